@@ -5,6 +5,9 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The most days that each month can have, by month number.
+_LONGEST_MONTHS = (0, 31, 29, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)
+
 
 def parse_int_date(column: str) -> Column:
     """The day that an eight-digit yyyyMMdd integer names, or null if it names none.
@@ -12,11 +15,12 @@ def parse_int_date(column: str) -> Column:
     Arithmetic keeps text parsing, and an exception per bad value, off the largest table.
     """
     year, month, day = f"`{column}` div 10000", f"`{column}` div 100 % 100", f"`{column}` % 100"
+    month_length = f"coalesce(get(array{_LONGEST_MONTHS}, {month}), 0)"
+    not_a_false_leap_day = f"`{column}` % 10000 != 229 OR dayofyear(make_date({year}, 3, 1)) = 61"
     return F.expr(
-        f"""CASE WHEN {year} BETWEEN 1000 AND 9999 AND {month} BETWEEN 1 AND 12 AND {day} >= 1 THEN
-              CASE WHEN {day} <= 28 OR {day} <= day(last_day(make_date({year}, {month}, 1)))
-                THEN make_date({year}, {month}, {day})
-              END
+        f"""CASE WHEN `{column}` >= 10000000 AND `{column}` <= 99999999
+                  AND {day} >= 1 AND {day} <= {month_length} AND ({not_a_false_leap_day})
+                 THEN make_date({year}, {month}, {day})
             END"""
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.measures import total
 from starloom.operators.ordering import number_rows
+from starloom.operators.skew import salted_join
 from starloom.schemas import DATE, EXTRACT_DAY, LONG, declare
 from starloom.sources.warehouse import Update, Warehouse
 
@@ -62,8 +63,8 @@ def late_customers(keyed_sales: DataFrame) -> DataFrame:
 
 
 def _with_keys(update: Update, sales: DataFrame) -> DataFrame:
-    keys = update.table(KEY_MAP)
-    return sales.join(keys, F.col("sls_cust_id") == F.col("customer_id"), "left").selectExpr(
+    keys = update.table(KEY_MAP).withColumnRenamed("customer_id", "sls_cust_id")
+    return salted_join(sales, keys, ["sls_cust_id"], "left").selectExpr(
         *sales.columns,
         "customer_key",
         "first_seen AS resolved_on",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from starloom.functions.text import match_key
 from starloom.incremental import upsert
 from starloom.operators.cleanse import audit_stamp, conform_schema
-from starloom.operators.skew import join_groups, reusable
+from starloom.operators.skew import reusable, salted_join
 from starloom.operators.versions import keep_latest
 from starloom.plans.layers import record_load_time
 from starloom.plans.silver import cleanse_products
@@ -39,10 +39,11 @@ def merge_product_feed(warehouse: Warehouse, feed: DataFrame, as_of: datetime) -
     ids = arriving.select("prd_id").distinct()
     with warehouse.update() as update:
         stored = upsert.source_rows(update.table(TABLE))
-        contenders = stored.join(ids, "prd_id", "left_semi").unionByName(arriving)
+        contenders = salted_join(stored, ids, ["prd_id"], "left_semi").unionByName(arriving)
         histories = materialize(contenders.select(match_key("prd_key").alias("history")).distinct())
-        others = stored.join(ids, "prd_id", "left_anti").withColumn("history", match_key("prd_key"))
-        siblings = join_groups(others, histories, ["history"], "left_semi").drop("history")
+        keyed = stored.withColumn("history", match_key("prd_key"))
+        affected = reusable(salted_join(keyed, histories, ["history"], "left_semi", match_nulls=True))
+        siblings = salted_join(affected.drop("history"), ids, ["prd_id"], "left_anti")
         versions = reusable(keep_latest(contenders, ["prd_id"], [EXTRACT_DAY]).unionByName(siblings))
 
         stored_history = match_key(f"{upsert.SOURCE_ROW}.prd_key")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starloom.functions.text import code_key
 from starloom.incremental import upsert
 from starloom.operators.cleanse import conform_schema
+from starloom.operators.skew import salted_join
 from starloom.plans.layers import record_load_time
 from starloom.plans.silver import cleanse_sales
 from starloom.plans.star import FACT_NAMES
@@ -51,7 +52,7 @@ def merge_sales_feed(warehouse: Warehouse, feed: DataFrame, as_of: datetime) ->
             .join(_latest_extracts(merged).toDF("order", "merged_dt"), "order", "left")
             .where(f"merged_dt IS NULL OR {EXTRACT_DAY} > merged_dt")
         )
-        lines = arriving.join(newer, ["order", EXTRACT_DAY], "left_semi").drop("order")
+        lines = salted_join(arriving, newer, ["order", EXTRACT_DAY], "left_semi").drop("order")
         upsert.replace_keys(update, TABLE, order, newer.select("order"), _stored_form(lines))
         upsert.quarantine_feed_rows(update, SALES_FEED, feed.where("sls_ord_num IS NULL"))
         record_load_time(update, SALES, as_of)

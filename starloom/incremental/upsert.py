@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.skew import join_groups
+from starloom.operators.skew import clustered, salted_join
 from starloom.schemas import EXTRACT_DAY, LOAD_STAMP, RAW_SCHEMAS
 from starloom.sources.warehouse import Update, Warehouse
 
@@ -44,7 +44,7 @@ def make_mergeable(
         stored = update.state.tables.get(f"silver.{table}")
         if stored is None or stored.partition_by != partition_by:
             raw = update.table(f"bronze.{table}").withColumn(EXTRACT_DAY, F.expr("date(NULL)"))
-            update.replace(f"silver.{table}", cleanse(raw), partition_by)
+            update.replace(f"silver.{table}", clustered(cleanse(raw), partition_by), partition_by)
 
 
 def replace_keys(update: Update, name: str, key: Column, keys: DataFrame, rows: DataFrame) -> None:
@@ -55,10 +55,11 @@ def replace_keys(update: Update, name: str, key: Column, keys: DataFrame, rows:
     partition = update.state.files(name).partition_by
     stored = update.table(name).withColumn("_key", key)
     keys = keys.toDF("_key")
-    losing = join_groups(stored, keys, ["_key"], "left_semi").select(partition).distinct()
-    touched = [value for (value,) in losing.collect()]
-    kept = join_groups(stored.where(is_one_of(partition, touched)), keys, ["_key"], "left_anti")
-    update.replace_partitions(name, touched, kept.drop("_key").unionByName(rows))
+    losing = salted_join(stored, keys, ["_key"], "left_semi", match_nulls=True)
+    touched = [value for (value,) in losing.select(partition).distinct().collect()]
+    in_touched = stored.where(is_one_of(partition, touched))
+    kept = salted_join(in_touched, keys, ["_key"], "left_anti", match_nulls=True)
+    update.replace_partitions(name, touched, clustered(kept.drop("_key").unionByName(rows), partition))
 
 
 def quarantine_feed_rows(update: Update, feed: str, rejected: DataFrame) -> None:
@@ -66,7 +67,7 @@ def quarantine_feed_rows(update: Update, feed: str, rejected: DataFrame) -> None
     name = f"quarantine.{feed}"
     update.create_if_missing(name, rejected.schema)
     seen = update.table(name).select(EXTRACT_DAY).distinct()
-    update.append(name, rejected.join(seen, EXTRACT_DAY, "left_anti").select(*rejected.columns))
+    update.append(name, salted_join(rejected, seen, [EXTRACT_DAY], "left_anti"))
 
 
 def is_one_of(column: str, values: Iterable[Any]) -> Column:

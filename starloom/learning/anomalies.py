@@ -5,13 +5,17 @@ orders in each bin (Goldstein and Dengel, "Histogram-based Outlier Score", KI 20
 examples of faults, and it can name the trait that makes an order stand out.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import day_literal
 from starloom.functions.text import code_key
-from starloom.operators.joins import flag_known
+from starloom.operators.joins import Lookup, enrich_left
 from starloom.operators.ordering import number_rows
-from starloom.operators.profiles import exact_median
+from starloom.operators.profiles import exact_median, value_counts
+from starloom.operators.skew import reusable
 from starloom.plans.layers import Layers
 from starloom.reports import measures as m
 from starloom.sources.scratch import materialize
@@ -22,17 +26,19 @@ TRAITS = {
     "order_value": "sum(sales_amount)",
     "largest_quantity": "max(quantity)",
     "smallest_quantity": "min(quantity)",
-    "price_above_usual": "round(max(price / usual_price))",
-    "price_below_usual": "round(max(try_divide(usual_price, price)))",
+    "price_above_usual": "rint(max(price / usual_price))",
+    "price_below_usual": "rint(max(try_divide(usual_price, price)))",
     "days_to_ship": "max(datediff(shipping_date, order_date))",
     "days_to_pay": "max(datediff(due_date, order_date))",
     "order_date_spread": "datediff(max(order_date), min(order_date))",
     "order_age_years": "floor(max(age_days) / 365)",
     "mixed_customers": "int(min(customer_id) != max(customer_id))",
-    "unknown_customer": "int(NOT bool_and(known_customer))",
+    "unknown_customer": "int(bool_or(known_customer IS NULL))",
 }
 
-_SHOWN = ("order_number", "customer_id", "order_date", "lines", "revenue")
+# Bins count from the most negative 64-bit value through zero to the largest; the last is for nulls.
+_ZERO_BIN = 64
+_NULL_BIN = 2 * _ZERO_BIN + 1
 
 
 def rank_unusual_orders(layers: Layers) -> DataFrame:
@@ -42,17 +48,14 @@ def rank_unusual_orders(layers: Layers) -> DataFrame:
     entirely typical order scores 0.
     """
     orders = materialize(_binned_orders(layers))
-    parts = ", ".join(
-        f"(surprise[{place}][bins[{place}]] AS points, '{trait}' AS trait)"
-        for place, trait in enumerate(TRAITS)
-    )
+    reasons = " ".join(f"WHEN {trait} THEN '{trait}'" for trait in TRAITS)
     scored = (
-        orders.withColumn("surprise", _surprise_by_bin(orders).scalar())
-        .selectExpr(*_SHOWN, f"array({parts}) AS parts")
+        orders.withColumns(_learn_points(orders))
+        .withColumn("most", F.greatest(*TRAITS))
         .selectExpr(
-            *_SHOWN,
-            "aggregate(parts.points, 0D, (sum, points) -> sum + points) AS anomaly_score",
-            "if(array_max(parts).points > 0, array_max(parts).trait, NULL) AS main_reason",
+            *(column for column in orders.columns if column not in TRAITS),
+            f"{' + '.join(TRAITS)} AS anomaly_score",
+            f"CASE most WHEN 0 THEN NULL {reasons} END AS main_reason",
         )
     )
     return number_rows(scored, [F.desc("anomaly_score"), "order_number"], "rank_no")
@@ -60,31 +63,38 @@ def rank_unusual_orders(layers: Layers) -> DataFrame:
 
 def _binned_orders(layers: Layers) -> DataFrame:
     lines = m.sales_lines(layers)
-    usual = exact_median(lines.where("price > 0"), ["product_number"], "price", "usual_price")
-    lines = flag_known(lines, F.col("customer_id"), layers.customer_ids, F.col("cst_id"), "known_customer")
-    bins = (f"coalesce(int(sign({v}) * floor(log2(1 + abs({v})))), {2**31 - 1})" for v in TRAITS.values())
+    usual = reusable(exact_median(lines.where("price > 0"), ["product_number"], "price", "usual_price"))
+    lookups = (
+        Lookup(usual, F.col("product_number"), F.col("product_number"), ["usual_price"], is_unique=True),
+        Lookup.presence(layers.customer_ids, F.col("cst_id"), F.col("customer_id"), "known_customer"),
+    )
     return (
-        lines.where("order_number IS NOT NULL")
-        .join(usual, "product_number", "left")
-        .withColumn("age_days", F.datediff(F.lit(layers.today), "order_date"))
+        enrich_left(lines.where("order_number IS NOT NULL"), *lookups)
+        .withColumn("age_days", F.datediff(day_literal(layers.today), "order_date"))
         .groupBy(code_key("order_number").alias("order_number"))
         .agg(
             F.min("customer_id").alias("customer_id"),
             F.min("order_date").alias("order_date"),
             m.lines(),
             m.revenue(),
-            F.expr(f"array({', '.join(bins)}) AS bins"),
+            *(_bin(value).alias(trait) for trait, value in TRAITS.items()),
         )
     )
 
 
-def _surprise_by_bin(orders: DataFrame) -> DataFrame:
-    """One row: for each trait, a map from bin to points. 64-bit values fill at most 128 bins."""
-    counts = orders.selectExpr("posexplode(bins) AS (trait, bin)").groupBy("trait", "bin").count()
-    commonest = F.max("count").over(Window.partitionBy("trait"))
-    return (
-        counts.withColumn("points", F.log(commonest / F.col("count")))
-        .groupBy("trait")
-        .agg(F.expr("map_from_entries(collect_list((bin, points))) AS points"))
-        .agg(F.expr("map_from_entries(collect_list((trait, points)))"))
-    )
+def _bin(value: str) -> Column:
+    magnitude = f"int(sign({value}) * floor(log2(1D + abs({value}))))"
+    return F.expr(f"coalesce({_ZERO_BIN} + {magnitude}, {_NULL_BIN})")
+
+
+def _learn_points(orders: DataFrame) -> dict[str, Column]:
+    """For each trait, an expression that turns its bin into points. Fetches one count per bin."""
+    histograms = {trait: [1] * (_NULL_BIN + 1) for trait in TRAITS}
+    for trait, bin_no, count in value_counts(orders, list(TRAITS)).collect():
+        histograms[trait][bin_no] = count
+
+    def points(trait: str, counts: list[int]) -> Column:
+        table = ", ".join(f"{math.log(max(counts) / count)}D" for count in counts)
+        return F.expr(f"array({table})[{trait}]")
+
+    return {trait: points(trait, counts) for trait, counts in histograms.items()}

@@ -22,7 +22,7 @@ _GROWTH_DAMPING = 0.8
 def forecast_demand(sales: DataFrame, cutoff: date) -> DataFrame:
     """Units per ``category`` for the six months from ``cutoff``, the first day of a month.
 
-    ``forecast_units`` uses earlier sales only. For judging it, ``actual_units`` is what was sold
+    ``forecast_units`` uses earlier sales only. For testing it, ``actual_units`` is what was sold
     and ``baseline_units`` is a twelfth of the year before the cutoff.
     """
     month_no = F.months_between(F.trunc("order_date", "month"), day_literal(cutoff)).cast("int")
@@ -77,7 +77,9 @@ def _seasons(history: DataFrame) -> DataFrame:
     )
     common = own.groupBy("season").agg(F.expr("(sum(units) + 1) / (sum(category_units) + 12) AS common"))
     return own.join(common, "season").selectExpr(
-        "category", "season", f"(units + {_PRIOR_UNITS} * common) / (category_units + {_PRIOR_UNITS}) AS share"
+        "category",
+        "season",
+        f"(units + {_PRIOR_UNITS} * common) / (category_units + {_PRIOR_UNITS}) AS share",
     )
 
 

@@ -1,6 +1,6 @@
 """Models learned from a warehouse or snapshot folder.
 
-Those that predict are kept from the last six complete months, so that they can be judged on them.
+Those that predict are kept from the last six complete months, so that they can be tested on them.
 """
 
 from pyspark.sql import DataFrame, SparkSession

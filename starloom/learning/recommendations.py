@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import day_literal
 from starloom.functions.text import match_key
 from starloom.operators.ordering import first_rows, number_within
+from starloom.operators.skew import reusable, salted_join, spread
 from starloom.operators.versions import keep_latest
 from starloom.plans.layers import Layers
-from starloom.reports.customers import of_known_customers
 from starloom.reports.measures import sales_lines
 from starloom.schemas import PRODUCTS
 from starloom.sources.scratch import materialize
@@ -41,25 +41,25 @@ def purchase_history(layers: Layers, cutoff: date) -> DataFrame:
         "prd_start_dt",
     )
     families = keep_latest(versions, ["product_number"], ["prd_start_dt"]).drop("prd_start_dt")
-    bought = (
+    bought = reusable(
         sales_lines(layers)
         .where(F.col("order_date") < day_literal(cutoff))
         .groupBy("customer_id", "product_number")
         .agg(F.datediff(day_literal(cutoff), F.max("order_date")).alias("age"))
     )
-    return of_known_customers(bought, layers).join(families, "product_number")
+    known = salted_join(bought, layers.customer_ids.toDF("customer_id"), ["customer_id"])
+    return salted_join(known, families, ["product_number"], count_keys_in=bought)
 
 
 def recommend_products(history: DataFrame, offers: int = OFFERS) -> DataFrame:
     """The best ``offers`` products that others have bought and the customer has not, ranked from 1."""
     history = materialize(history)
     lists = materialize(_popularity_lists(history))
-    owned = history.join(lists.select("product_number", "list", "place"), "product_number")
+    owned = history.selectExpr("customer_id", f"explode(array(family, '{_ALL_PRODUCTS}')) AS list")
     tastes = materialize(owned.groupBy("customer_id", "list").agg(F.count("*").alias("owned")))
     # The customer's own products can push the best new ones down a list by at most their number.
     candidates = (
-        _places_up_to(tastes, f"owned + {offers}")
-        .join(lists, ["list", "place"])
+        salted_join(_places_up_to(tastes, f"owned + {offers}"), lists, ["list", "place"])
         .groupBy("customer_id", "product_number")
         .agg(F.expr(f"max(owned * family_share + {_PRIOR_PRODUCTS} * overall_share) AS score"))
         .join(history, ["customer_id", "product_number"], "left_anti")
@@ -75,7 +75,7 @@ def _popularity_lists(history: DataFrame) -> DataFrame:
     products = materialize(history.groupBy("family", "product_number").agg(weight))
     families = products.groupBy("family").agg(F.sum("weight").alias("family_weight"))
     listed = (
-        products.join(families, "family")
+        salted_join(products, reusable(families), ["family"])
         .withColumn("overall_share", F.col("weight") / products.agg(F.sum("weight")).scalar())
         .selectExpr(
             "product_number",
@@ -90,6 +90,6 @@ def _popularity_lists(history: DataFrame) -> DataFrame:
 def _places_up_to(rows: DataFrame, last: str, page: int = 1000) -> DataFrame:
     """Repeat each row for every ``place`` from 1 to ``last``, spreading long runs over tasks."""
     pages = rows.selectExpr("*", f"explode(sequence(1L, {last}, {page})) AS first_place")
-    return pages.hint("rebalance", *pages.columns).selectExpr(
+    return spread(pages, *pages.columns).selectExpr(
         *rows.columns, f"explode(sequence(first_place, least(first_place + {page - 1}, {last}))) AS place"
     )

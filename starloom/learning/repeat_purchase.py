@@ -29,7 +29,7 @@ def score_repeat_purchases(purchase_days: DataFrame, cutoff: date) -> DataFrame:
     """For each customer with a purchase before ``cutoff``, the ``probability`` of another after it.
 
     A logistic regression learns from what followed earlier cutoffs, all of which had played out by
-    this one. ``bought_again`` is what really happened, and is used for nothing but judging.
+    this one. ``bought_again`` is what really happened, and is used for nothing but testing.
     """
     cutoffs = [month_start(cutoff, -HOLDOUT_MONTHS * back) for back in range(_TRAINING_PERIODS + 1)]
     cases = materialize(_cases(purchase_days, cutoffs)).withColumns(

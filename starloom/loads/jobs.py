@@ -80,9 +80,9 @@ def load_layers(
 ) -> str:
     """Load any of the layers as one load. ``gate`` may inspect and veto each table."""
     if not layers or set(layers) - set(LAYER_SCHEMAS):
-        raise ValueError(f"Choose layers from {', '.join(LAYER_SCHEMAS)}.")
+        raise WarehouseError("BAD_REQUEST", f"Choose layers from {', '.join(LAYER_SCHEMAS)}.")
     if "bronze" in layers and source_dir is None:
-        raise ValueError("The bronze layer needs a source folder.")
+        raise WarehouseError("BAD_REQUEST", "The bronze layer needs a source folder.")
     load = _Load(
         layers=[layer for layer in LAYER_SCHEMAS if layer in layers],
         as_of=(as_of or datetime.now()).isoformat(),

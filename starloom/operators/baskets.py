@@ -1,47 +1,72 @@
 """Exact counts of the items that occur together in baskets of any size.
 
-The input is a stored table of distinct (``basket``, ``item``) rows. A giant basket, such as a
-placeholder order number, is counted in full without being expanded into its pairs.
+A giant basket, such as a placeholder order number, counts in full, yet it is neither gathered in
+one task nor expanded into its pairs.
 """
 
-from pyspark.sql import DataFrame
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starloom.operators.ordering import first_rows
 from starloom.operators.reshape import union_all
-from starloom.sources.scratch import materialize
+from starloom.operators.skew import reusable, salted_join, spread
+from starloom.sources.scratch import materialize, materialize_counted
 
-# The most items that are paired within one row. Larger baskets are cut into tiles of about this size.
+# The most items that are paired in one piece. Larger baskets are cut into tiles of about this size.
 TILE_SIZE = 256
 
 # Holding back fewer baskets is just as exact; this keeps their selection cheap for a hot item.
 _MAX_HELD_BACK = 500
 
 
-def frequent_pairs(items: DataFrame, min_baskets: int, tile_size: int = TILE_SIZE) -> DataFrame:
+@dataclass(frozen=True)
+class Baskets:
+    """Stored basket contents, with what the counting needs to know about their sizes."""
+
+    items: DataFrame  # basket, item: each combination once
+    large: DataFrame  # basket, size: those with more than tile_size items
+    count: int
+    tile_size: int
+
+    @classmethod
+    def of(cls, lines: DataFrame, tile_size: int = TILE_SIZE) -> Baskets:
+        """Collect (``basket``, ``item``) lines. Repeats and lines with a null do not count."""
+        items = materialize(lines.select("basket", "item").dropna().distinct())
+        seen = Observation()
+        sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
+        large = materialize(sizes.observe(seen, F.count("*").alias("baskets")).where(f"size > {tile_size}"))
+        return cls(items, large, seen.get["baskets"], tile_size)
+
+    def item_counts(self) -> DataFrame:
+        """The number of ``baskets`` that hold each ``item``."""
+        return self.items.groupBy("item").agg(F.count("*").alias("baskets"))
+
+
+def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
     """All (``item_a`` < ``item_b``) that share at least ``min_baskets``, counted in ``baskets``.
 
     Large baskets go through a prefix filter (Chaudhuri, Ganti and Kaushik, ICDE 2006): two items
     that share ``min_baskets`` still meet if each is held back from its ``min_baskets - 1`` largest
     baskets. Pairs are formed from what remains, and only those are looked up in the rest.
     """
-    sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
-    large = materialize(sizes.where(F.col("size") > tile_size))
-    if large.isEmpty():
-        return _count_pairs(_pairs_in_small_baskets(items)).where(F.col("baskets") >= min_baskets)
+    if baskets.large.isEmpty():
+        return _count_pairs(_pairs_in_small_baskets(baskets.items)).where(F.col("baskets") >= min_baskets)
 
-    in_large = materialize(items.join(large, "basket"))
+    in_small = salted_join(baskets.items, baskets.large, ["basket"], "left_anti")
+    in_large = materialize(salted_join(baskets.items, baskets.large, ["basket"]))
     most_held = min(min_baskets - 1, _MAX_HELD_BACK)
-    largest_first = [F.desc("size"), "basket"]
-    held = materialize(
-        first_rows(in_large, ["item"], largest_first, most_held, "_place").select("basket", "item")
-    )
-    pairs = _pairs_in_small_baskets(items.join(large, "basket", "left_anti")).unionByName(
-        _pairs_by_tiles(in_large.join(held, ["basket", "item"], "left_anti"), tile_size)
+    held = first_rows(in_large, ["item"], [F.desc("size"), "basket"], most_held, "_place")
+    held = materialize(held.select("basket", "item"))
+    pairs = _pairs_in_small_baskets(in_small).unionByName(
+        _pairs_by_tiles(in_large.join(held, ["basket", "item"], "left_anti"), baskets.tile_size)
     )
     met = materialize(_count_pairs(pairs).where(F.col("baskets") >= min_baskets - most_held))
     shared_while_held = union_all(
-        met.join(held.withColumnRenamed("item", own), own)
+        salted_join(met, held.withColumnRenamed("item", own), [own])
         .join(in_large.withColumnRenamed("item", other), ["basket", other], "left_semi")
         .select("item_a", "item_b", "basket")
         for own, other in (("item_a", "item_b"), ("item_b", "item_a"))
@@ -54,34 +79,27 @@ def frequent_pairs(items: DataFrame, min_baskets: int, tile_size: int = TILE_SIZ
     )
 
 
-def frequent_sets(items: DataFrame, min_baskets: int, tile_size: int = TILE_SIZE) -> DataFrame:
+def frequent_sets(baskets: Baskets, min_baskets: int) -> DataFrame:
     """All sets of two or more items, as sorted ``members``, in at least ``min_baskets`` baskets.
 
     Sets grow by one item at a time (Agrawal and Srikant, VLDB 1994), and a basket is searched only
     for candidates, never expanded into its subsets. With ``min_baskets`` set to a share of all
     baskets, the number of frequent items, and so the length of each array, does not grow with them.
     """
-    pairs = materialize(frequent_pairs(only_frequent_items(items, min_baskets), min_baskets, tile_size))
+    frequent_items = materialize(baskets.item_counts().where(F.col("baskets") >= min_baskets))
+    pruned = replace(baskets, items=salted_join(baskets.items, frequent_items, ["item"], "left_semi"))
+    pairs = materialize(frequent_pairs(pruned, min_baskets))
     levels = [pairs.selectExpr("array(item_a, item_b) AS members", "baskets")]
-    contents = None
+    found = None
     while True:
-        candidates = materialize(_next_candidates(levels[-1], pairs))
-        if candidates.isEmpty():
+        candidates, remaining = materialize_counted(_next_candidates(levels[-1], pairs))
+        if remaining == 0:
             return union_all(levels)
-        if contents is None:
-            contents = materialize(_distinct_contents(items, candidates))
-        counted = _count_sets(contents, candidates, size=len(levels) + 2)
-        levels.append(materialize(counted.where(F.col("baskets") >= min_baskets)))
-
-
-def item_counts(items: DataFrame) -> DataFrame:
-    """The number of ``baskets`` that hold each ``item``."""
-    return items.groupBy("item").agg(F.count("*").alias("baskets"))
-
-
-def only_frequent_items(items: DataFrame, min_baskets: int) -> DataFrame:
-    """Leave out the items that are too rare to be part of any frequent set."""
-    return items.join(item_counts(items).where(F.col("baskets") >= min_baskets), "item", "left_semi")
+        if found is None:
+            found = _extend(_single_occurrences(baskets.items, candidates), candidates, length=1)
+        found = materialize(_extend(found, candidates, length=len(levels) + 1))
+        counted = found.groupBy("members").agg(F.sum("baskets").alias("baskets"))
+        levels.append(reusable(counted.where(F.col("baskets") >= min_baskets)))
 
 
 def _count_pairs(pairs: DataFrame) -> DataFrame:
@@ -89,25 +107,21 @@ def _count_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def _pairs_in_small_baskets(items: DataFrame) -> DataFrame:
-    baskets = items.groupBy("basket").agg(F.collect_list("item").alias("tile"))
-    return _ordered_pairs(baskets, "tile", "tile")
+    """Each item meets fewer than ``tile_size`` others, so the work is linear in the input."""
+    firsts = items.selectExpr("basket", "item AS item_a")
+    seconds = items.selectExpr("basket", "item AS item_b")
+    return firsts.join(seconds, "basket").where("item_a < item_b").select("item_a", "item_b")
 
 
 def _pairs_by_tiles(items: DataFrame, tile_size: int) -> DataFrame:
     """Pair the items of large baskets tile by tile, with the tiles spread over the cluster."""
-    tiles = items.groupBy(
-        "basket", F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / tile_size)).alias("tile_no")
-    ).agg(F.collect_list("item").alias("tile"))
-    others = tiles.selectExpr("basket", "tile_no AS other_no", "tile AS other")
-    width = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = tiles.join(others, "basket").repartition(width, "basket", "tile_no", "other_no")
-    return _ordered_pairs(spread, "tile", "other")
-
-
-def _ordered_pairs(tiles: DataFrame, first: str, second: str) -> DataFrame:
+    tile_no = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / tile_size)).alias("tile_no")
+    tiles = items.groupBy("basket", tile_no).agg(F.collect_list("item").alias("tile"))
+    others = tiles.toDF("basket", "other_no", "other")
     return (
-        tiles.selectExpr(f"explode({first}) AS item_a", second)
-        .selectExpr("item_a", f"explode({second}) AS item_b")
+        spread(tiles.join(others, "basket"), "basket", "tile_no", "other_no")
+        .selectExpr("explode(tile) AS item_a", "other")
+        .selectExpr("item_a", "explode(other) AS item_b")
         .where("item_a < item_b")
     )
 
@@ -125,31 +139,38 @@ def _next_candidates(sets: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_contents(items: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Baskets cut down to the candidates' items; equal ones merge into one weighted row."""
+def _single_occurrences(items: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each of the candidates' items in each basket, with the ``rest`` that follow it there.
+
+    Baskets that hold the same such items merge into one, weighted by ``baskets``.
+    """
     wanted = candidates.selectExpr("explode(members) AS item").distinct()
-    return (
-        items.join(wanted, "item", "left_semi")
+    contents = (
+        salted_join(items, wanted, ["item"], "left_semi")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list("item")).alias("content"))
         .where("size(content) > 2")
         .groupBy("content")
         .agg(F.count("*").alias("baskets"))
     )
+    return (
+        reusable(contents)
+        .selectExpr("*", "posexplode(content) AS (place, item)")
+        .selectExpr("array(item) AS members", "slice(content, place + 2, size(content)) AS rest", "baskets")
+    )
 
 
-def _count_sets(contents: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
-    """Follow each basket down the candidates' common beginnings, one member at a time."""
-    found = contents.selectExpr("*", "explode(content) AS item").selectExpr(
-        "content", "baskets", "array(item) AS members"
+def _extend(found: DataFrame, candidates: DataFrame, length: int) -> DataFrame:
+    """Add one item to occurrences of sets of ``length`` items, wherever that leads to a candidate."""
+    steps = candidates.groupBy(F.slice("members", 1, length).alias("members")).agg(
+        F.collect_set(F.get("members", length)).alias("next_items")
     )
-    for length in range(1, size):
-        steps = candidates.groupBy(F.slice("members", 1, length).alias("members")).agg(
-            F.collect_set(F.get("members", length)).alias("next_items")
-        )
-        found = (
-            found.join(steps, "members")
-            .selectExpr("*", "explode(array_intersect(next_items, content)) AS item")
-            .selectExpr("content", "baskets", "array_append(members, item) AS members")
+    return (
+        salted_join(found, steps, ["members"])
+        .selectExpr("*", "explode(array_intersect(next_items, rest)) AS item")
+        .selectExpr(
+            "array_append(members, item) AS members",
+            "slice(rest, array_position(rest, item) + 1, size(rest)) AS rest",
+            "baskets",
         )
-    return found.groupBy("members").agg(F.sum("baskets").alias("baskets"))
+    )

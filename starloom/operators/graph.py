@@ -2,12 +2,13 @@
 
 Uses the alternating large-star and small-star steps of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (SoCC 2014). The number of passes grows with the logarithm of a chain's
-length, and each step is an aggregation and a join, so a hub's neighbours are never gathered.
+length, and each step is an aggregation and a salted join, so a hub's neighbours are never gathered.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.skew import salted_join
 from starloom.sources.scratch import materialize
 
 # The most edges that a task holds in memory while it shortens chains on its own.
@@ -22,23 +23,23 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     downward = edges.where("a != b").selectExpr(
         "bigint(greatest(a, b)) AS node", "bigint(least(a, b)) AS root"
     )
-    forest = materialize(_contract_blocks(downward.distinct(), edges_per_block))
+    forest = materialize(_flatten_blocks(downward.distinct(), edges_per_block))
     while not _is_star_forest(forest):
-        forest = materialize(_small_star(_large_star(forest)))
+        forest = materialize(_small_star(materialize(_large_star(forest))))
     return forest
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its smallest neighbour."""
-    lowest = edges.groupBy(F.col("node").alias("hub")).agg(F.min("root").alias("lowest"))
-    linked = edges.join(lowest, F.col("root") == F.col("hub"), "left")
+    lowest = edges.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
+    linked = salted_join(edges, lowest, ["root"], "left")
     return linked.selectExpr("node", "coalesce(lowest, root) AS root").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
-    linked = edges.join(lowest, "node")
+    linked = salted_join(edges, lowest, ["node"])
     return linked.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 
@@ -49,7 +50,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return uses.where("points AND edges > 1").isEmpty()
 
 
-def _contract_blocks(edges: DataFrame, edges_per_block: int) -> DataFrame:
+def _flatten_blocks(edges: DataFrame, edges_per_block: int) -> DataFrame:
     """Replace each block of edges by stars that connect the same nodes, which saves passes."""
 
     # Being closures, these functions reach executors without the package being installed there.
@@ -69,7 +70,7 @@ def _contract_blocks(edges: DataFrame, edges_per_block: int) -> DataFrame:
         points = ids != ids[parent]
         return pa.record_batch({"node": ids[points], "root": ids[parent][points]})
 
-    def contract(batches):
+    def flatten(batches):
         block, size = [], 0
         for batch in batches:
             block.append(batch)
@@ -80,4 +81,4 @@ def _contract_blocks(edges: DataFrame, edges_per_block: int) -> DataFrame:
         if size:
             yield as_stars(block)
 
-    return edges.mapInArrow(contract, "node bigint, root bigint")
+    return edges.mapInArrow(flatten, "node bigint, root bigint")

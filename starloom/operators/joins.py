@@ -1,74 +1,68 @@
-"""Lookups and anti-joins.
+"""Lookups, anti-joins and the as-of join, all safe against a hot key on either side.
 
-No side is ever forced into a broadcast: Spark chooses one only where the measured size allows it,
-and otherwise shuffles and splits the hot keys of the left side at run time.
+No input is forced into a broadcast: Spark chooses one only where the input's size allows it.
 """
 
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.ordering import Order, first_rows
-from starloom.operators.skew import hot_groups, reusable
+from starloom.operators.skew import hot_groups, reusable, salted_join
 
 # The most versions that one row is compared with in the last step of an as-of join.
 VERSIONS_PER_BLOCK = 64
 
 
-def enrich_left(df: DataFrame, key: Column, lookup: DataFrame, lookup_key: Column, *columns: str) -> DataFrame:
-    """Add ``columns`` of every lookup row with an equal key, or nulls if there is none.
+@dataclass(frozen=True)
+class Lookup:
+    """Where to find ``columns`` for a row: in the rows of ``table`` whose ``key`` equals its ``on``."""
 
-    Null matches nothing, and a repeated lookup key multiplies the row. The rows of a lookup key
-    that repeats massively are dealt out to several tasks, each of which gets the key's partners.
-    """
-    rows = df.withColumn("_key", key)
-    lookup = lookup.select(lookup_key.alias("_key"), *columns).where("_key IS NOT NULL")
-    hot = hot_groups(lookup, ["_key"])
-    if hot is None:
-        return rows.join(lookup, "_key", "left").drop("_key")
-
-    ordinary = rows.join(hot, "_key", "left_anti").join(
-        lookup.join(hot, "_key", "left_anti"), "_key", "left"
-    )
-    dealt = (
-        lookup.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *columns))
-        .join(hot, "_key")
-        .select("_key", F.pmod("_salt", "_pieces").alias("_piece"), *columns)
-    )
-    repeated = rows.join(hot, "_key").withColumn("_piece", F.expr("explode(sequence(0, _pieces - 1))"))
-    spread = repeated.join(dealt, ["_key", "_piece"]).drop("_piece", "_pieces")
-    return ordinary.unionByName(spread).drop("_key")
-
-
-def flag_known(df: DataFrame, key: Column, parent: DataFrame, parent_key: Column, name: str) -> DataFrame:
-    """Add a boolean that tells whether the key occurs in the parent. Null is never known."""
-    known = _distinct_keys(parent, parent_key)
-    return (
-        df.join(known, key == F.col("_parent"), "left")
-        .withColumn(name, F.isnotnull("_parent"))
-        .drop("_parent")
-    )
+    table: DataFrame
+    key: Column
+    on: Column
+    columns: Sequence[str]
+    is_unique: bool = False
 
+    @classmethod
+    def presence(cls, table: DataFrame, key: Column, on: Column, name: str) -> Lookup:
+        """A lookup of one column, ``name``, that is true if the key occurs at all and else null."""
+        keys = table.select(key.alias("_key"), F.lit(True).alias(name)).distinct()
+        return cls(keys, F.col("_key"), on, [name], is_unique=True)
 
-def keep_known(df: DataFrame, key: Column, parent: DataFrame, parent_key: Column) -> DataFrame:
-    """The rows whose key occurs in the parent."""
-    return df.join(_distinct_keys(parent, parent_key), key == F.col("_parent"), "left_semi")
 
+def enrich_left(df: DataFrame, *lookups: Lookup) -> DataFrame:
+    """Add the columns of every matching row of each lookup, or nulls where there is none.
 
-def anti_unmatched(df: DataFrame, key: Column, parent: DataFrame, parent_key: Column) -> DataFrame:
-    """The rows whose key does not occur in the parent, including those with a null key."""
-    return df.join(_distinct_keys(parent, parent_key), key == F.col("_parent"), "left_anti")
+    Null matches nothing, and a key that repeats in a lookup multiplies the row.
+    """
+    enriched = df
+    for lookup in lookups:
+        keyed = enriched.withColumn("_key", lookup.on)
+        enriched = _look_up(keyed, lookup, df.select(lookup.on.alias("_key"))).drop("_key")
+    return enriched
+
+
+def anti_unmatched(df: DataFrame, on: Column, parent: DataFrame, key: Column) -> DataFrame:
+    """The rows whose ``on`` is no ``key`` of the parent, including those where it is null."""
+    keys = parent.select(key.alias("_key")).distinct()
+    return salted_join(df.withColumn("_key", on), keys, ["_key"], "left_anti").drop("_key")
 
 
-def anti_not_in(df: DataFrame, key: Column, parent: DataFrame, parent_key: Column) -> DataFrame:
-    """The rows for which SQL's ``key NOT IN (parent)`` is true.
+def anti_not_in(df: DataFrame, on: Column, parent: DataFrame, key: Column) -> DataFrame:
+    """The rows for which SQL's ``on NOT IN (SELECT key FROM parent)`` is true.
 
-    One null in the parent hides every row, and a null key qualifies only if the parent is empty.
+    One null in the parent hides every row, and a null ``on`` qualifies only if the parent is empty.
     Spark's own ``NOT IN`` would broadcast the parent whatever its size; this plan does not.
     """
     # True if the parent holds a null key, false if it does not, and null if it has no rows.
-    has_null = parent.agg(F.bool_or(F.isnull(parent_key))).scalar()
-    decided = F.isnull(has_null) | (F.isnotnull(key) & ~has_null)
-    return anti_unmatched(df.where(decided), key, parent, parent_key)
+    has_null = parent.agg(F.bool_or(F.isnull(key))).scalar()
+    decided = F.isnull(has_null) | (F.isnotnull(on) & ~has_null)
+    return anti_unmatched(df.where(decided), on, parent, key)
 
 
 def join_as_of(
@@ -91,23 +85,30 @@ def join_as_of(
     history = Window.partitionBy(key).orderBy(start)
     spans = reusable(
         daily.select(
-            F.col(key).alias("_key"),
+            key,
             F.unix_date(start).alias("_from"),
             F.lead(F.unix_date(start), default=2**31 - 1).over(history).alias("_until"),
             F.ceil(F.row_number().over(history) / block_size).alias("_block"),
             *added,
         )
     )
-    covers = F.expr(f"`{key}` = _key AND unix_date(`{day}`) >= _from AND unix_date(`{day}`) < _until")
+    covers = F.expr(f"unix_date(`{day}`) >= _from AND unix_date(`{day}`) < _until")
     if spans.where("_block > 1").isEmpty():
-        return df.join(spans, covers, "left").select(*df.columns, *added)
+        return salted_join(df, spans, [key], "left", covers).select(*df.columns, *added)
+
+    blocks = spans.groupBy(key, "_block").agg(F.min("_from").alias("_from"), F.max("_until").alias("_until"))
+    located = salted_join(df, blocks, [key], "left", covers).drop("_from", "_until")
+    return salted_join(located, spans, [key, "_block"], "left", covers).select(*df.columns, *added)
 
-    blocks = spans.groupBy("_key", F.col("_block").alias("_found")).agg(
-        F.min("_from").alias("_from"), F.max("_until").alias("_until")
-    )
-    located = df.join(blocks, covers, "left").select(*df.columns, "_found")
-    return located.join(spans, covers & F.expr("_found = _block"), "left").select(*df.columns, *added)
 
+def _look_up(rows: DataFrame, lookup: Lookup, keys: DataFrame) -> DataFrame:
+    table = lookup.table.select(lookup.key.alias("_key"), *lookup.columns).where("_key IS NOT NULL")
+    crowded = None if lookup.is_unique else hot_groups(table, ["_key"])
+    if crowded is None:
+        return salted_join(rows, table, ["_key"], "left", count_keys_in=keys)
 
-def _distinct_keys(parent: DataFrame, parent_key: Column) -> DataFrame:
-    return parent.select(parent_key.alias("_parent")).distinct()
+    # For keys that are hot in the lookup the sides swap, as every row with such a key has a match.
+    ordinary_rows, ordinary_table = (side.join(crowded, "_key", "left_anti") for side in (rows, table))
+    crowded_rows, crowded_table = (side.join(crowded, "_key", "left_semi") for side in (rows, table))
+    ordinary = salted_join(ordinary_rows, ordinary_table, ["_key"], "left", count_keys_in=keys)
+    return ordinary.unionByName(salted_join(crowded_table, crowded_rows, ["_key"]))

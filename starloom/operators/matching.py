@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.skew import salted_join
 from starloom.sources.scratch import materialize
 
 # The members of a larger profile are paired in tiles of about this size, spread over the cluster.
@@ -21,7 +22,7 @@ TILE_SIZE = 1000
 class NearMatches:
     """Matches between profiles. A profile is named by its block and its smallest id, ``leader``."""
 
-    members: DataFrame  # block, leader, id
+    members: DataFrame  # block, leader, size, id
     profiles: DataFrame  # block, leader, size
     neighbours: DataFrame  # block, leader, other: each pair of profiles that are one edit apart
 
@@ -36,16 +37,15 @@ class NearMatches:
             "block", "leader", "leader AS other", "0 AS distance"
         )
         matches = twins.unionByName(self.neighbours.withColumn("distance", F.lit(1)))
-        tiled = self.profiles.selectExpr("block", "leader AS other", f"ceil(size / {tile_size}) AS tiles")
-        firsts = (
-            matches.join(tiled, ["block", "other"])
-            .join(self.members, ["block", "leader"])
-            .selectExpr("block", "other", "distance", "id", "explode(sequence(0, tiles - 1)) AS tile")
+        tiles = f"ceil(size / {tile_size})"
+        tiled_matches = (
+            matches.join(self.profiles.withColumnRenamed("leader", "other"), ["block", "other"])
+            .selectExpr("*", f"explode(sequence(0, {tiles} - 1)) AS tile")
+            .drop("size")
         )
-        seconds = (
-            self.members.selectExpr("block", "leader AS other", "id AS other_id")
-            .join(tiled, ["block", "other"])
-            .selectExpr("block", "other", "other_id", "pmod(xxhash64(other_id), tiles) AS tile")
+        firsts = salted_join(self.members, materialize(tiled_matches), ["block", "leader"])
+        seconds = self.members.selectExpr(
+            "block", "leader AS other", "id AS other_id", f"pmod(xxhash64(id), {tiles}) AS tile"
         )
         return (
             firsts.join(seconds, ["block", "other", "tile"])
@@ -58,8 +58,8 @@ class NearMatches:
 def near_matches(df: DataFrame, id_column: str, block: str, texts: Sequence[str]) -> NearMatches:
     """Match rows of the same ``block`` whose edit distances over all ``texts`` add up to 0 or 1.
 
-    An edit inserts, deletes or replaces one code point. Rows with a null in any of these columns
-    match nothing.
+    An edit inserts, deletes or replaces one code point. An id may have one row in each block. Rows
+    with a null in any of these columns match nothing.
     """
     records = df.dropna(subset=[id_column, block, *texts]).select(
         F.col(id_column).alias("id"), F.col(block).alias("block"), F.array(*texts).alias("texts")
@@ -68,7 +68,7 @@ def near_matches(df: DataFrame, id_column: str, block: str, texts: Sequence[str]
     profiles = materialize(
         records.groupBy("block", "texts").agg(F.min("id").alias("leader"), F.count("*").alias("size"))
     )
-    members = records.join(profiles, ["block", "texts"]).select("block", "leader", "id")
+    members = salted_join(records, profiles, ["block", "texts"]).select("block", "leader", "size", "id")
     return NearMatches(members, profiles.drop("texts"), _one_edit_apart(profiles))
 
 

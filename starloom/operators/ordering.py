@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import total
-from starloom.operators.skew import hot_groups, join_groups
+from starloom.operators.skew import hot_groups, join_groups, salted_join
 from starloom.sources.scratch import checkpoint, materialize
 
 Order = Sequence[str | Column]
@@ -57,7 +57,7 @@ def running_total(
         before_row = F.col(name) - F.zeroifnull(value)
         before_group = summed.groupBy(*keys).agg(F.min_by(before_row, "_position").alias("_before"))
         return (
-            join_groups(summed, before_group, keys, "inner")
+            salted_join(summed, materialize(before_group), keys, match_nulls=True)
             .withColumn(name, F.col(name) - F.col("_before"))
             .drop("_position", "_before")
         )

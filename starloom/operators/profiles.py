@@ -9,7 +9,8 @@ from starloom.functions.measures import total
 from starloom.operators.checks import count_rows
 from starloom.operators.ordering import running_total
 from starloom.operators.reshape import union_labelled
-from starloom.operators.skew import join_groups, reusable
+from starloom.operators.skew import salted_join
+from starloom.sources.scratch import materialize
 
 # 2**14 HyperLogLog registers give a standard error of 0.8 percent in 8 KB.
 HLL_PRECISION = 14
@@ -35,11 +36,11 @@ def key_coverage(keys: Mapping[str, DataFrame], key: str) -> DataFrame:
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Each group's value at position ceil(n / 2), found from counts so that no group is gathered."""
-    counts = reusable(count_rows(df.dropna(subset=[value]), *keys, value))
+    counts = materialize(count_rows(df.dropna(subset=[value]), *keys, value))
     sizes = counts.groupBy(*keys).agg(F.sum("row_count").alias("_size"))
     reached = running_total(counts, keys, [value], "row_count", "_reached")
-    upper_half = join_groups(reached, sizes, keys, "inner").where("_reached * 2 >= _size")
-    return upper_half.groupBy(*keys).agg(F.min(value).alias(name))
+    sized = salted_join(reached, sizes, keys, match_nulls=True, count_keys_in=counts)
+    return sized.where("_reached * 2 >= _size").groupBy(*keys).agg(F.min(value).alias(name))
 
 
 def quantile_cuts(df: DataFrame, columns: Sequence[str], parts: int) -> dict[str, list[int]]:
@@ -47,14 +48,15 @@ def quantile_cuts(df: DataFrame, columns: Sequence[str], parts: int) -> dict[str
 
     Only these few values are fetched; a column without values has no cuts.
     """
-    counts = reusable(value_counts(df, columns).dropna())
+    counts = materialize(value_counts(df, columns).dropna())
     sizes = counts.groupBy("column_name").agg(F.sum("row_count").alias("_size"))
     reached = running_total(counts, ["column_name"], ["raw_value"], "row_count", "_reached")
     cuts = (
         F.expr(f"min(raw_value) FILTER (WHERE _reached * {parts} >= _size * {part})")
         for part in range(1, parts)
     )
-    found = reached.join(sizes, "column_name").groupBy("column_name").agg(F.array(*cuts))
+    # There is one size per column.
+    found = reached.join(F.broadcast(sizes), "column_name").groupBy("column_name").agg(F.array(*cuts))
     return {**dict.fromkeys(columns, []), **dict(found.collect())}
 
 

@@ -1,34 +1,91 @@
-"""Find the groups that are too large for one task, so that operators can spread them out.
+"""Keep a key that holds a large share of all rows from landing in one task.
 
-Spark's adaptive execution splits a hot key on the streamed side of a join, and partial
-aggregation absorbs one in a ``groupBy``. Neither helps a window or the lookup side of an outer
-join. The operators for those treat ordinary and hot groups differently; both ways are exact, so
-the limit below affects speed only.
+Partial aggregation absorbs such a key in a ``groupBy``, but not in a join or a window. Spark's
+adaptive execution splits only some joins: not one whose other side is an aggregate, for example.
+Operators therefore count keys first and give the hot ones a path of their own. Both paths are
+exact, so the limit below affects speed only.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize, materialize_counted
 
 MAX_GROUP_ROWS_SETTING = "spark.starloom.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 1_000_000
 
+# A longer list of hot keys is joined like any other table instead of being broadcast.
+MAX_BROADCAST_KEYS = 1_000_000
+
 # Roughly what a narrow row takes up in Parquet.
 _STORED_BYTES_PER_ROW = 8
 
 
-def max_group_rows(df: DataFrame) -> int:
-    """The most rows of one key that a single task is given."""
-    return int(df.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+def hot_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys with more rows than one task should get, and the ``_pieces`` to cut each into.
+
+    Returns ``None`` if there are none. The result has at most one row per limit's worth of input.
+    """
+    if is_small(df):
+        return None
+    limit = _max_group_rows(df)
+    counts = df.groupBy(*keys).agg(F.count("*").alias("_rows")).where(f"_rows > {limit}")
+    pieces = f"least(ceil(_rows / {limit}), {_shuffle_width(df)}) AS _pieces"
+    hot, found = materialize_counted(counts.select(*keys, F.expr(pieces)))
+    if found == 0:
+        return None
+    return F.broadcast(hot) if found <= MAX_BROADCAST_KEYS else hot
+
+
+def salted_join(
+    df: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    condition: Column | None = None,
+    match_nulls: bool = False,
+    count_keys_in: DataFrame | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join in which any key of ``df``, also null, may be hot.
+
+    A hot key's rows are cut into pieces, and its partners in ``other`` are copied to each piece.
+    Nothing is counted if ``other`` is small enough for Spark to broadcast it. ``count_keys_in``
+    may name a table with the same keys as ``df`` that is cheaper to read.
+    """
+    counted = df if count_keys_in is None else count_keys_in
+    hot = None if _fits_broadcast(other) else hot_groups(counted, keys)
+    if hot is None:
+        return _join_on(df, other, keys, how, condition, match_nulls)
+
+    # The input partition picks the piece. Unlike a random salt, it is the same when a task reruns.
+    salted = (
+        join_groups(df.withColumn("_salt", F.spark_partition_id()), hot, keys, "left")
+        .withColumn("_salt", F.expr("coalesce(_salt % _pieces, 0)"))
+        .drop("_pieces")
+    )
+    copied = (
+        join_groups(other, hot, keys, "left")
+        .withColumn("_salt", F.expr("explode(sequence(0, coalesce(_pieces, 1) - 1))"))
+        .drop("_pieces")
+    )
+    return _join_on(salted, copied, [*keys, "_salt"], how, condition, match_nulls).drop("_salt")
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether, going by the size of its input files, all of ``df`` is within the group limit."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) <= max_group_rows(df) * _STORED_BYTES_PER_ROW
+def join_groups(df: DataFrame, groups: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A plain join on grouping columns, for which null is a value like any other."""
+    return _join_on(df, groups, keys, how, condition=None, match_nulls=True)
+
+
+def clustered(df: DataFrame, column: str) -> DataFrame:
+    """Arrange rows for a write with many partitions: one file for a small one, many for a large one."""
+    return df.hint("rebalance", column)
+
+
+def spread(df: DataFrame, *columns: str) -> DataFrame:
+    """Deal rows out to all tasks, however few the rows are, before each is expanded into many."""
+    return df.repartition(_shuffle_width(df), *columns)
 
 
 def reusable(df: DataFrame) -> DataFrame:
@@ -36,20 +93,38 @@ def reusable(df: DataFrame) -> DataFrame:
     return df if is_small(df) else materialize(df)
 
 
-def hot_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys with more rows than the limit, and the number of ``_pieces`` that each needs.
+def is_small(df: DataFrame) -> bool:
+    """Whether, going by the size of its input files, all of ``df`` would not overload one task."""
+    return _estimated_bytes(df) <= _max_group_rows(df) * _STORED_BYTES_PER_ROW
 
-    Returns ``None`` if there are none. The result has at most one row per limit's worth of input.
-    """
-    if is_small(df):
-        return None
-    pieces = F.ceil(F.count("*") / max_group_rows(df)).alias("_pieces")
-    hot = materialize(df.groupBy(*keys).agg(pieces).where("_pieces > 1"))
-    return None if hot.isEmpty() else hot
 
+def _join_on(
+    df: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    condition: Column | None,
+    match_nulls: bool,
+) -> DataFrame:
+    aliases = {key: f"_other_{key}" for key in keys}
+    equals = "<=>" if match_nulls else "="
+    same_keys = F.expr(" AND ".join(f"`{key}` {equals} `{alias}`" for key, alias in aliases.items()))
+    on = same_keys if condition is None else same_keys & condition
+    return df.join(other.withColumnsRenamed(aliases), on, how).drop(*aliases.values())
 
-def join_groups(df: DataFrame, groups: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on grouping columns, for which null is a value like any other."""
-    aliases = {key: f"_group_{key}" for key in keys}
-    same_group = [F.equal_null(key, alias) for key, alias in aliases.items()]
-    return df.join(groups.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
+
+def _fits_broadcast(df: DataFrame) -> bool:
+    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _estimated_bytes(df) <= threshold
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _max_group_rows(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+
+
+def _shuffle_width(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -6,8 +6,10 @@ from datetime import date, datetime
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom import schemas
+from starloom.operators.joins import Lookup, enrich_left
 from starloom.parallel import parallel_map
 from starloom.plans import star
 from starloom.plans.silver import silver_table
@@ -145,12 +147,13 @@ class StoredLayers(Layers):
         return self._read(f"gold.{schemas.DIM_PRODUCTS}")
 
     def sales_with(self, *attributes: str) -> DataFrame:
-        lines = self._read(f"gold.{schemas.FACT_SALES}")
+        lookups = []
         dimensions = {"product_key": self.dim_products, "customer_key": self.dim_customers}
         for key, dimension in dimensions.items():
             wanted = [name for name in attributes if name != key and name in dimension.columns]
             if wanted:
-                lines = lines.join(dimension.select(key, *wanted), key, "left")
+                lookups.append(Lookup(dimension, F.col(key), F.col(key), wanted, is_unique=True))
+        lines = enrich_left(self._read(f"gold.{schemas.FACT_SALES}"), *lookups)
         return lines.select(*star.FACT_NAMES.values(), *attributes)
 
     def _read(self, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import match_key, prefer_source
-from starloom.operators.joins import enrich_left
+from starloom.operators.joins import Lookup, enrich_left
 from starloom.operators.ordering import number_rows
 from starloom.operators.versions import current_versions
 from starloom.schemas import FACT_SALES, GOLD_SCHEMAS
@@ -27,16 +27,18 @@ FACT_NAMES = {
 }
 
 
-def attach_erp(customers: DataFrame, erp: DataFrame, *columns: str) -> DataFrame:
-    """Add columns of a cleansed ERP table to cleansed customers, by customer number."""
-    return enrich_left(customers, match_key("cst_key"), erp, match_key("cid"), *columns)
+def erp_lookup(erp: DataFrame, *columns: str) -> Lookup:
+    """Finds columns of a cleansed ERP table for cleansed customers, by customer number."""
+    return Lookup(erp, match_key("cid"), match_key("cst_key"), columns)
 
 
 def customer_attributes(
     customers: DataFrame, demographics: DataFrame, locations: DataFrame
 ) -> DataFrame:
     """The customer dimension before numbering. The CRM has the last word on gender."""
-    enriched = attach_erp(attach_erp(customers, demographics, "bdate", "gen"), locations, "cntry")
+    enriched = enrich_left(
+        customers, erp_lookup(demographics, "bdate", "gen"), erp_lookup(locations, "cntry")
+    )
     return enriched.withColumn("gender", prefer_source("cst_gndr", "gen")).selectExpr(
         "cst_id AS customer_id",
         "cst_key AS customer_number",
@@ -52,10 +54,8 @@ def customer_attributes(
 
 def product_attributes(products: DataFrame, categories: DataFrame) -> DataFrame:
     """The product dimension before numbering: current versions with their category."""
-    current = current_versions(products, "prd_end_dt")
-    return enrich_left(
-        current, match_key("cat_id"), categories, match_key("id"), "cat", "subcat", "maintenance"
-    ).selectExpr(
+    category = Lookup(categories, match_key("id"), match_key("cat_id"), ["cat", "subcat", "maintenance"])
+    return enrich_left(current_versions(products, "prd_end_dt"), category).selectExpr(
         "prd_id AS product_id",
         "prd_key AS product_number",
         "prd_nm AS product_name",
@@ -96,9 +96,10 @@ def describe_sales(
     of_product = [name for name in attributes if name in products.columns]
     of_customer = [name for name in attributes if name not in of_product]
     lines = enrich_left(
-        sales, match_key("sls_prd_key"), products, match_key("product_number"), *of_product
+        sales,
+        Lookup(products, match_key("product_number"), match_key("sls_prd_key"), of_product),
+        Lookup(customers, F.col("customer_id"), F.col("sls_cust_id"), of_customer),
     )
-    lines = enrich_left(lines, F.col("sls_cust_id"), customers, F.col("customer_id"), *of_customer)
     return lines.selectExpr(*(f"{old} AS {new}" for old, new in FACT_NAMES.items()), *attributes)
 
 

@@ -1,6 +1,6 @@
 """Audits that account for what cleansing and joining did to the data."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import parse_int_date
@@ -8,6 +8,7 @@ from starloom.functions.measures import total
 from starloom.functions.text import code_key, match_key
 from starloom.operators.checks import count_rows
 from starloom.operators.profiles import exact_median, key_coverage
+from starloom.operators.skew import reusable, salted_join
 from starloom.plans.layers import Layers
 from starloom.plans.silver import SALES_DATES, sales_rules
 from starloom.quality.star_checks import erp_customer_numbers
@@ -92,15 +93,12 @@ def price_outliers(sales: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
         .select("sls_ord_num", match_key("sls_prd_key"), "sls_order_dt", "sls_quantity", "sls_price")
         .toDF("order_number", "product_number", "order_date", "quantity", "price")
     )
-    medians = exact_median(lines, ["product_number"], "price", "median_price")
-    return (
-        lines.join(medians, "product_number")
-        .where(f"price > median_price * {factor} OR price * {factor} < median_price")
-        .select(*lines.columns, "median_price")
-    )
+    medians = reusable(exact_median(lines, ["product_number"], "price", "median_price"))
+    far_off = F.expr(f"price > median_price * {factor} OR price * {factor} < median_price")
+    return salted_join(lines, medians, ["product_number"], condition=far_off)
 
 
-def _by_month(lines: DataFrame, day: str | Column):
+def _by_month(lines: DataFrame, day: str | Column) -> GroupedData:
     return lines.groupBy(F.trunc(day, "month").alias("order_month"))
 
 

@@ -7,6 +7,7 @@ from starloom.functions.dates import day_literal
 from starloom.functions.text import match_key
 from starloom.operators.graph import connected_components
 from starloom.operators.matching import NearMatches, near_matches
+from starloom.operators.skew import salted_join
 from starloom.plans.layers import Layers
 from starloom.quality.raw_checks import EARLIEST_BIRTHDATE
 from starloom.schemas import CUSTOMERS, DEMOGRAPHICS
@@ -23,14 +24,18 @@ def identity_groups(layers: Layers) -> DataFrame:
     Ids are grouped through chains of duplicate candidates and of shared customer numbers.
     """
     links = _shared_number_links(layers.raw(CUSTOMERS)).unionByName(_lookalikes(layers).links())
-    masters = connected_components(links).toDF("customer_id", "master_id")
-    followers = masters.groupBy("master_id").agg(F.count("*").alias("followers"))
+    followers = connected_components(links).toDF("customer_id", "master_id")
+    groups = followers.groupBy("master_id").agg(F.expr("count(*) + 1 AS group_size"))
+    masters = groups.selectExpr("master_id AS customer_id", "*")
+    grouped = salted_join(followers, groups, ["master_id"]).unionByName(masters)
     return (
         layers.customer_ids.toDF("customer_id")
-        .join(masters, "customer_id", "left")
-        .selectExpr("customer_id", "coalesce(master_id, customer_id) AS master_id")
-        .join(followers, "master_id", "left")
-        .selectExpr("customer_id", "master_id", "1 + coalesce(followers, 0) AS group_size")
+        .join(grouped, "customer_id", "left")
+        .selectExpr(
+            "customer_id",
+            "coalesce(master_id, customer_id) AS master_id",
+            "coalesce(group_size, 1) AS group_size",
+        )
     )
 
 
@@ -47,15 +52,13 @@ def _lookalikes(layers: Layers) -> NearMatches:
         .select("cst_id", match_key("cst_key"), F.lower("cst_firstname"), F.lower("cst_lastname"))
         .toDF("cst_id", "number", "first_name", "last_name")
     )
-    return near_matches(names.join(birthdates, "number"), "cst_id", "bdate", ["first_name", "last_name"])
+    people = salted_join(names, birthdates, ["number"])
+    return near_matches(people, "cst_id", "bdate", ["first_name", "last_name"])
 
 
 def _shared_number_links(raw_customers: DataFrame) -> DataFrame:
     """Link every id that ever held a customer number to the smallest id that did."""
-    holders = (
-        raw_customers.select(F.col("cst_id").alias("a"), match_key("cst_key").alias("number"))
-        .where("a IS NOT NULL AND number != ''")
-        .distinct()
-    )
-    smallest = holders.groupBy("number").agg(F.min("a").alias("b"), F.count("*").alias("ids"))
-    return holders.join(smallest.where("ids > 1"), "number").select("a", "b")
+    numbers = raw_customers.select(F.col("cst_id").alias("a"), match_key("cst_key").alias("number"))
+    holders = numbers.where("a IS NOT NULL AND number != ''")
+    ends = holders.groupBy("number").agg(F.min("a").alias("b"), F.max("a").alias("largest"))
+    return salted_join(holders, ends.where("b < largest"), ["number"]).select("a", "b")

@@ -43,7 +43,13 @@ def profile_gender_sources(layers: Layers) -> DataFrame:
     """How many customers have each combination of CRM and ERP gender, and which value wins."""
     erp = layers.silver(DEMOGRAPHICS).select(match_key("cid"), "gen").toDF("number", "erp_gender")
     crm = layers.silver(CUSTOMERS).select(match_key("cst_key"), "cst_gndr").toDF("number", "crm_gender")
-    pairs = count_rows(crm.join(erp.distinct(), "number", "left"), "crm_gender", "erp_gender")
+    # Reduced like this, neither side has more than three rows per customer number.
+    pairs = (
+        count_rows(crm, "number", "crm_gender")
+        .join(erp.distinct(), "number", "left")
+        .groupBy("crm_gender", "erp_gender")
+        .agg(F.sum("row_count").alias("customers"))
+    )
     # The sources conflict if trusting the other one first would change the outcome.
     resolved = prefer_source("crm_gender", "erp_gender")
     return pairs.select(
@@ -51,7 +57,7 @@ def profile_gender_sources(layers: Layers) -> DataFrame:
         "erp_gender",
         resolved.alias("resolved_gender"),
         (resolved != prefer_source("erp_gender", "crm_gender")).alias("is_conflict"),
-        F.col("row_count").alias("customers"),
+        "customers",
     )
 
 

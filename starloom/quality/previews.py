@@ -10,26 +10,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from starloom.functions import text
 from starloom.operators import versions
+from starloom.operators.joins import enrich_left
 from starloom.plans import silver, star
 from starloom.plans.layers import open_layers
 from starloom.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 
 
-def preview(raw: DataFrame, rules: Mapping[str, Column], *columns: str) -> DataFrame:
-    """Add what the rules would make of ``columns`` to the unchanged raw rows."""
-    return raw.withColumns({f"new_{column}": rules[column] for column in columns})
-
-
 def trim_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Raw customers with their names as trimming leaves them."""
     raw = open_layers(spark, folder).raw(CUSTOMERS)
-    return preview(raw, silver.customer_rules(), "cst_firstname", "cst_lastname")
+    return _preview(raw, silver.customer_rules(), "cst_firstname", "cst_lastname")
 
 
 def decode_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Raw customers with the labels of their marital status and gender codes."""
     raw = open_layers(spark, folder).raw(CUSTOMERS)
-    return preview(raw, silver.customer_rules(), "cst_marital_status", "cst_gndr")
+    return _preview(raw, silver.customer_rules(), "cst_marital_status", "cst_gndr")
 
 
 def keep_latest(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,18 +37,18 @@ def keep_latest(spark: SparkSession, folder: str) -> DataFrame:
 def split_composite_key(spark: SparkSession, folder: str) -> DataFrame:
     """Raw products with the category id and product number cut from their key."""
     raw = open_layers(spark, folder).raw(PRODUCTS)
-    return preview(raw, silver.product_rules(), "cat_id", "prd_key")
+    return _preview(raw, silver.product_rules(), "cat_id", "prd_key")
 
 
 def fill_missing(spark: SparkSession, folder: str) -> DataFrame:
     """Raw products with the cost and line that they get, defaults included."""
     raw = open_layers(spark, folder).raw(PRODUCTS)
-    return preview(raw, silver.product_rules(), "prd_cost", "prd_line")
+    return _preview(raw, silver.product_rules(), "prd_cost", "prd_line")
 
 
 def truncate_to_date(spark: SparkSession, folder: str) -> DataFrame:
     """Raw products with their start reduced to its day."""
-    return preview(open_layers(spark, folder).raw(PRODUCTS), silver.product_rules(), "prd_start_dt")
+    return _preview(open_layers(spark, folder).raw(PRODUCTS), silver.product_rules(), "prd_start_dt")
 
 
 def close_intervals(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,45 +63,45 @@ def current_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_int_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Raw sales with the days that their three integer dates name."""
-    return preview(open_layers(spark, folder).raw(SALES), silver.sales_rules(), *silver.SALES_DATES)
+    return _preview(open_layers(spark, folder).raw(SALES), silver.sales_rules(), *silver.SALES_DATES)
 
 
 def repair_amount(spark: SparkSession, folder: str) -> DataFrame:
     """Raw sales with the amount that follows from quantity and price."""
-    return preview(open_layers(spark, folder).raw(SALES), silver.sales_rules(), "sls_sales")
+    return _preview(open_layers(spark, folder).raw(SALES), silver.sales_rules(), "sls_sales")
 
 
 def repair_price(spark: SparkSession, folder: str) -> DataFrame:
     """Raw sales with a price worked out from the amount wherever theirs is unusable."""
-    return preview(open_layers(spark, folder).raw(SALES), silver.sales_rules(), "sls_price")
+    return _preview(open_layers(spark, folder).raw(SALES), silver.sales_rules(), "sls_price")
 
 
 def strip_prefix(spark: SparkSession, folder: str) -> DataFrame:
     """Raw ERP demographics with the customer number that remains without the system's prefix."""
     layers = open_layers(spark, folder)
-    return preview(layers.raw(DEMOGRAPHICS), silver.demographic_rules(layers.today), "cid")
+    return _preview(layers.raw(DEMOGRAPHICS), silver.demographic_rules(layers.today), "cid")
 
 
 def null_future_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Raw ERP demographics with their birth date, unless it lies after the load day."""
     layers = open_layers(spark, folder)
-    return preview(layers.raw(DEMOGRAPHICS), silver.demographic_rules(layers.today), "bdate")
+    return _preview(layers.raw(DEMOGRAPHICS), silver.demographic_rules(layers.today), "bdate")
 
 
 def strip_separators(spark: SparkSession, folder: str) -> DataFrame:
     """Raw ERP locations with the customer number that remains without hyphens."""
-    return preview(open_layers(spark, folder).raw(LOCATIONS), silver.location_rules(), "cid")
+    return _preview(open_layers(spark, folder).raw(LOCATIONS), silver.location_rules(), "cid")
 
 
 def standardize_aliases(spark: SparkSession, folder: str) -> DataFrame:
     """Raw ERP locations with their standard country name."""
-    return preview(open_layers(spark, folder).raw(LOCATIONS), silver.location_rules(), "cntry")
+    return _preview(open_layers(spark, folder).raw(LOCATIONS), silver.location_rules(), "cntry")
 
 
 def prefer_source(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's CRM and ERP gender, with the value that the dimension takes."""
     layers = open_layers(spark, folder)
-    both = star.attach_erp(layers.silver(CUSTOMERS), layers.silver(DEMOGRAPHICS), "gen")
+    both = enrich_left(layers.silver(CUSTOMERS), star.erp_lookup(layers.silver(DEMOGRAPHICS), "gen"))
     return both.select("cst_id", "cst_gndr", "gen", text.prefer_source("cst_gndr", "gen").alias("gender"))
 
 
@@ -117,3 +113,8 @@ def customer_attributes(spark: SparkSession, folder: str) -> DataFrame:
 def product_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """The product dimension as the category join leaves it, before keys are assigned."""
     return open_layers(spark, folder).product_attributes
+
+
+def _preview(raw: DataFrame, rules: Mapping[str, Column], *columns: str) -> DataFrame:
+    """Add what the rules would make of ``columns`` to the unchanged raw rows."""
+    return raw.withColumns({f"new_{column}": rules[column] for column in columns})

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import out_of_order
 from starloom.functions.measures import has_bad_measures
 from starloom.functions.text import match_key
-from starloom.operators.joins import flag_known
+from starloom.operators.joins import Lookup, enrich_left
 from starloom.plans.layers import Layers
 from starloom.plans.silver import SALES_MEASURES
 from starloom.quality.raw_checks import SALES_DATE_ORDER
@@ -19,15 +19,18 @@ QUARANTINED_SALES = "quarantine.cleansed_sales"
 
 def screen_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Add ``reasons``: the rules that a cleansed line breaks, joined by commas, or empty text."""
-    lines = flag_known(sales, match_key("sls_prd_key"), products, match_key("prd_key"), "has_product")
-    lines = flag_known(lines, F.col("sls_cust_id"), customers, F.col("cst_id"), "has_customer")
+    lines = enrich_left(
+        sales,
+        Lookup.presence(products, match_key("prd_key"), match_key("sls_prd_key"), "has_product"),
+        Lookup.presence(customers, F.col("cst_id"), F.col("sls_cust_id"), "has_customer"),
+    )
     rules = {
         "no_order_number": F.expr("sls_ord_num IS NULL OR sls_ord_num = ''"),
         "no_order_date": F.isnull("sls_order_dt"),
         "date_order": out_of_order(*SALES_DATE_ORDER),
         "bad_measures": has_bad_measures(*SALES_MEASURES),
-        "unknown_product": ~F.col("has_product"),
-        "unknown_customer": ~F.col("has_customer"),
+        "unknown_product": F.isnull("has_product"),
+        "unknown_customer": F.isnull("has_customer"),
     }
     reasons = F.concat_ws(",", *(F.when(broken, name) for name, broken in rules.items()))
     return lines.select(*sales.columns, reasons.alias("reasons"))

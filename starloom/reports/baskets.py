@@ -1,10 +1,12 @@
 """Which products are ordered together."""
 
+import math
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starloom.functions.text import code_key
-from starloom.operators.baskets import frequent_pairs, frequent_sets, item_counts
+from starloom.operators.baskets import Baskets, frequent_pairs, frequent_sets
+from starloom.operators.skew import reusable, salted_join
 from starloom.plans.layers import Layers
 from starloom.reports import measures as m
 from starloom.sources.scratch import materialize
@@ -18,36 +20,27 @@ MIN_SET_BASKETS = 5
 
 def basket_pairs(layers: Layers, min_baskets: int = MIN_PAIR_BASKETS) -> DataFrame:
     """Pairs of products that share at least ``min_baskets`` orders, with confidence and lift."""
-    items, all_baskets = _basket_items(layers)
-    singles = item_counts(items)
-    return (
-        frequent_pairs(items, min_baskets)
-        .toDF("product_a", "product_b", "baskets_both")
-        .join(singles.toDF("product_a", "baskets_a"), "product_a")
-        .join(singles.toDF("product_b", "baskets_b"), "product_b")
-        .selectExpr(
-            "product_a",
-            "product_b",
-            "baskets_both",
-            "baskets_a",
-            "baskets_b",
-            "baskets_both / baskets_a AS confidence",
-            f"double(baskets_both) * {all_baskets} / (double(baskets_a) * baskets_b) AS lift",
-        )
+    orders = _orders(layers)
+    singles = reusable(orders.item_counts())
+    pairs = materialize(frequent_pairs(orders, min_baskets)).toDF("product_a", "product_b", "baskets_both")
+    with_a = salted_join(pairs, singles.toDF("product_a", "baskets_a"), ["product_a"])
+    counted = salted_join(with_a, singles.toDF("product_b", "baskets_b"), ["product_b"], count_keys_in=pairs)
+    return counted.selectExpr(
+        "*",
+        "baskets_both / baskets_a AS confidence",
+        f"double(baskets_both) * {orders.count} / (double(baskets_a) * baskets_b) AS lift",
     )
 
 
 def frequent_product_sets(layers: Layers) -> DataFrame:
     """All sets of two or more products that are often in one order."""
-    items, all_baskets = _basket_items(layers)
-    min_baskets = max(MIN_SET_BASKETS, -(-all_baskets // BASKETS_PER_OCCURRENCE))
-    return frequent_sets(items, min_baskets).selectExpr(
-        "members AS products", "size(members) AS set_size", "baskets", f"baskets / {all_baskets} AS support"
+    orders = _orders(layers)
+    min_baskets = max(MIN_SET_BASKETS, math.ceil(orders.count / BASKETS_PER_OCCURRENCE))
+    return frequent_sets(orders, min_baskets).selectExpr(
+        "members AS products", "size(members) AS set_size", "baskets", f"baskets / {orders.count} AS support"
     )
 
 
-def _basket_items(layers: Layers) -> tuple[DataFrame, int]:
-    """Each order's different products, and the number of orders."""
+def _orders(layers: Layers) -> Baskets:
     lines = m.sales_lines(layers).select(code_key("order_number"), "product_number")
-    items = materialize(lines.toDF("basket", "item").dropna().distinct())
-    return items, items.agg(F.count_distinct("basket")).first()[0]
+    return Baskets.of(lines.toDF("basket", "item"))

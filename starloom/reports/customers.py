@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import completed_years, day_literal
 from starloom.functions.measures import total
-from starloom.operators.joins import keep_known
 from starloom.operators.profiles import quantile_cuts
 from starloom.plans.layers import Layers
 from starloom.reports import measures as m
@@ -63,7 +62,7 @@ def customer_value(layers: Layers) -> DataFrame:
         .groupBy("customer_id")
         .agg(F.datediff(today, F.max("order_date")).alias("recency_days"), m.orders(), m.revenue())
     )
-    return of_known_customers(totals, layers)
+    return _of_known_customers(totals, layers)
 
 
 def customer_rfm(layers: Layers) -> DataFrame:
@@ -77,7 +76,7 @@ def customer_rfm(layers: Layers) -> DataFrame:
 def cohort_retention(layers: Layers) -> DataFrame:
     """For each month's first-time buyers: how many buy in each later month, and for how much."""
     months = m.sales_lines(layers).groupBy("customer_id", m.order_month()).agg(m.revenue()).dropna()
-    in_cohorts = of_known_customers(months, layers).withColumn(
+    in_cohorts = _of_known_customers(months, layers).withColumn(
         "cohort_month", F.min("order_month").over(Window.partitionBy("customer_id"))
     )
     months_since = F.months_between("order_month", "cohort_month").cast("int").alias("months_since")
@@ -101,7 +100,7 @@ def cohort_retention(layers: Layers) -> DataFrame:
 def purchase_days(layers: Layers) -> DataFrame:
     """The different days, as ``order_date``, on which each known customer ordered."""
     days = m.sales_lines(layers).select("customer_id", "order_date").dropna().distinct()
-    return of_known_customers(days, layers)
+    return _of_known_customers(days, layers)
 
 
 def repeat_purchase_gaps(layers: Layers) -> DataFrame:
@@ -128,9 +127,10 @@ def repeat_purchase_gaps(layers: Layers) -> DataFrame:
     )
 
 
-def of_known_customers(rows: DataFrame, layers: Layers) -> DataFrame:
-    """The rows whose ``customer_id`` the CRM knows."""
-    return keep_known(rows, F.col("customer_id"), layers.customer_ids, F.col("cst_id"))
+def _of_known_customers(rows: DataFrame, layers: Layers) -> DataFrame:
+    """Of at most one row per customer and day, those whose ``customer_id`` the CRM knows."""
+    # Not a semi join, which Spark may move below the aggregation that tames a hot customer.
+    return rows.join(layers.customer_ids.toDF("customer_id"), "customer_id")
 
 
 def _grade(merit: Column, cuts: list[int]) -> Column:

@@ -7,7 +7,7 @@ from starloom.functions.dates import day_literal
 from starloom.functions.text import match_key
 from starloom.operators.joins import join_as_of
 from starloom.operators.ordering import accumulate_rows, first_rows
-from starloom.operators.skew import join_groups
+from starloom.operators.skew import reusable, salted_join
 from starloom.plans.layers import Layers
 from starloom.reports import measures as m
 from starloom.schemas import PRODUCTS, SALES
@@ -48,7 +48,7 @@ def category_rollup(layers: Layers) -> DataFrame:
         "if(depth > 2, subcategory, NULL) AS parent_subcategory",
     )
     parent_keys = ["depth", "parent_category", "parent_subcategory"]
-    return join_groups(children, parents, parent_keys, "left").selectExpr(
+    return salted_join(children, reusable(parents), parent_keys, "left", match_nulls=True).selectExpr(
         "depth", *_HIERARCHY, "orders", "revenue", "try_divide(revenue, parent_revenue) AS share_of_parent"
     )
 

@@ -51,11 +51,15 @@ def shipping_lead_times(layers: Layers) -> DataFrame:
 
     Exact percentiles come from a count of lines per lead time, whose size the calendar bounds.
     """
+    # Lines without a lead time are dropped after counting; a filter before it would parse dates twice.
     histogram = (
         layers.sales_with("country")
-        .where("shipping_date >= order_date")
         .groupBy("country", m.order_year(), F.datediff("shipping_date", "order_date").alias("days"))
-        .agg(F.count("*").alias("n"), F.expr("count_if(shipping_date > due_date) AS overdue"))
+        .agg(
+            F.expr("count_if(shipping_date >= order_date) AS n"),
+            F.expr("count_if(shipping_date > due_date) AS overdue"),
+        )
+        .where("n > 0")
     )
     group = Window.partitionBy("country", "order_year")
     cumulated = histogram.withColumns(

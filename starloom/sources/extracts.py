@@ -1,4 +1,4 @@
-"""CSV extracts: find a table's files, split their lines into typed fields and judge each line.
+"""CSV extracts: find a table's files, split their lines into typed fields and check each line.
 
 The sources write a header line and never quote a field, so a quote is an ordinary character and
 every comma separates. Spark's CSV reader would drop lines of spaces unseen, accept loosely

@@ -2,7 +2,8 @@
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.errors import WarehouseError
 from starloom.sources.paths import SharedPath
@@ -37,6 +38,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(str(folder.path))
 
 
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, with the number of rows as counted during the write."""
+    written = Observation()
+    stored = materialize(df.observe(written, F.count("*").alias("rows")))
+    return stored, written.get["rows"]
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, keeping its partitions and their row order."""
     scratch_root(df.sparkSession)

@@ -240,6 +240,5 @@ class Update:
         if partition_by is None:
             rows.write.parquet(str(folder))
             return TableFiles(rows.schema, (str(folder),))
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(str(folder))
+        rows.write.partitionBy(partition_by).parquet(str(folder))
         return TableFiles(rows.schema, tuple(folder.glob(f"{partition_by}=*")), partition_by)

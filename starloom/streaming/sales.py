@@ -7,8 +7,7 @@ from starloom.functions.dates import out_of_order, parse_int_date
 from starloom.functions.measures import has_bad_measures
 from starloom.incremental.upsert import is_one_of
 from starloom.loads.bronze import store_lines
-from starloom.operators.joins import flag_known
-from starloom.operators.skew import join_groups
+from starloom.operators.skew import clustered, join_groups
 from starloom.plans import star
 from starloom.plans.silver import SALES_MEASURES, cleanse_sales
 from starloom.quality.raw_checks import SALES_DATE_ORDER
@@ -55,7 +54,7 @@ def deduplicate_sales(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
         distinct = materialize(batch.distinct())
         months = [month for (month,) in distinct.select("order_month").distinct().collect()]
         delivered = update.table(table).where(is_one_of("order_month", months))
-        update.append(table, join_groups(distinct, delivered, columns, "left_anti"))
+        update.append(table, clustered(join_groups(distinct, delivered, columns, "left_anti"), "order_month"))
 
     return StreamJob(warehouse, table, lines.schema, lines, apply, partition_by="order_month")
 
@@ -110,7 +109,8 @@ def count_faults(feed: DataFrame, customers: DataFrame) -> DataFrame:
     per_customer = feed.groupBy(EXTRACT_DAY, "sls_cust_id").agg(
         m.lines(), *(F.count_if(fault).alias(name) for name, fault in faults.items())
     )
-    flagged = flag_known(per_customer, F.col("sls_cust_id"), customers, F.col("cst_id"), "known")
+    known = customers.selectExpr("cst_id AS sls_cust_id", "true AS known").distinct()
+    flagged = per_customer.join(known, "sls_cust_id", "left")
     return _sum_per_extract(
         flagged.selectExpr(EXTRACT_DAY, "lines", *faults, "if(known, 0, lines) AS unknown_customers")
     )

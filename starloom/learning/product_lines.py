@@ -3,6 +3,7 @@
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,13 +49,18 @@ def _predict(products: DataFrame) -> DataFrame:
     lines = sorted(line for (line,) in training.select("product_line").distinct().collect())
     if len(lines) < 2:
         return products.withColumn("suggested_line", F.lit(lines[0] if lines else None).cast("string"))
-    model = Pipeline(
-        stages=[
-            HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASH_BUCKETS),
-            LogisticRegression(
-                regParam=_REGULARISATION, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-3
-            ),
-        ]
-    ).fit(training.withColumn("label", F.array_position(F.lit(lines), F.col("product_line")) - 1))
-    predicted = F.get(F.lit(lines), F.col("prediction").cast("int"))
-    return model.transform(products).withColumn("suggested_line", predicted)
+    # Labels count from 1, which gives the model at least three classes. A two-class model holds on
+    # to the session, and Spark 4.1 cannot send that to executors once it has run an observation.
+    labelled = training.withColumn("label", F.array_position(F.lit(lines), F.col("product_line")))
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASH_BUCKETS)
+    regression = LogisticRegression(
+        regParam=_REGULARISATION, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-3
+    )
+    model = Pipeline(stages=[hashing, regression]).fit(labelled)
+    scores = F.slice(vector_to_array(F.col("rawPrediction")), 2, len(lines))
+    best = F.array_position("scores", F.array_max("scores")).cast("int")
+    return (
+        model.transform(products)
+        .withColumn("scores", scores)
+        .withColumn("suggested_line", F.element_at(F.lit(lines), best))
+    )

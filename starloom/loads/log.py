@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from starloom.schemas import DOUBLE, INT, LONG, TEXT, TIMESTAMP, declare
+from starloom.sources.paths import as_pattern
 from starloom.sources.tables import TableFiles
 from starloom.sources.warehouse import Warehouse
 
@@ -39,4 +40,4 @@ def read_log(warehouse: Warehouse) -> DataFrame:
     folder = warehouse.root / _FOLDER
     if not folder.exists():
         return TableFiles(LOG_SCHEMA).read(warehouse.spark)
-    return warehouse.spark.read.json(str(folder), LOG_SCHEMA)
+    return warehouse.spark.read.json(as_pattern(folder), LOG_SCHEMA)

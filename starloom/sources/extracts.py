@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 
 from starloom.errors import WarehouseError
 from starloom.schemas import DATE, INT, LONG, MAX_TEXT_LENGTH, RAW_SCHEMAS, TEXT, TIMESTAMP
-from starloom.sources.paths import SharedPath
+from starloom.sources.paths import SharedPath, as_pattern
 from starloom.sources.snapshot import BYTES_PER_BATCH
 
 REJECT_COLUMNS = ("source_file", "line_text", "field_count", "reason", "column_name")
@@ -36,7 +36,7 @@ def read_extract(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     pattern = extract_pattern(table)
     if not source.glob(pattern):
         raise WarehouseError("MISSING_EXTRACT", f"{source} holds no extract of {table}.")
-    text = spark.read.text(str(source / pattern), lineSep="\n", recursiveFileLookup=True)
+    text = spark.read.text(f"{as_pattern(source)}/{pattern}", lineSep="\n", recursiveFileLookup=True)
     return parse_lines(_data_lines(text), RAW_SCHEMAS[table])
 
 
@@ -45,7 +45,7 @@ def stream_extract(
 ) -> DataFrame:
     """Like ``read_extract``, as a stream of the files that arrive in ``source_dir``."""
     text = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch).text(
-        f"{source_dir}/{extract_pattern(table)}", lineSep="\n", recursiveFileLookup=True
+        f"{as_pattern(source_dir)}/{extract_pattern(table)}", lineSep="\n", recursiveFileLookup=True
     )
     return parse_lines(_data_lines(text), RAW_SCHEMAS[table])
 

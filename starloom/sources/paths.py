@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import copy
+import re
 import threading
 import uuid
 
@@ -12,6 +13,11 @@ from pyspark.sql import SparkSession
 _RENAME_LOCK = threading.Lock()
 
 
+def as_pattern(path: str | SharedPath) -> str:
+    """The glob pattern that matches just this path. Spark's readers take every path as a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", str(path))
+
+
 class SharedPath:
     """A fully qualified path, accessed with the session's own Hadoop settings and credentials."""
 
@@ -36,7 +42,7 @@ class SharedPath:
 
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match a Hadoop glob pattern, in name order."""
-        matches = self._files.globStatus((self / pattern)._location()) or []
+        matches = self._files.globStatus(self._hadoop_path(f"{as_pattern(self)}/{pattern}")) or []
         return sorted(match.getPath().toString() for match in matches)
 
     def make_folder(self) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.errors import WarehouseError
-from starloom.sources.paths import SharedPath
+from starloom.sources.paths import SharedPath, as_pattern
 
 
 def scratch_root(spark: SparkSession) -> SharedPath:
@@ -35,7 +35,7 @@ def materialize(df: DataFrame) -> DataFrame:
     folder = scratch_root(spark).new_folder("stage")
     df.write.parquet(str(folder.path))
     folder.remove_at_exit()
-    return spark.read.schema(df.schema).parquet(str(folder.path))
+    return spark.read.schema(df.schema).parquet(as_pattern(folder.path))
 
 
 def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:

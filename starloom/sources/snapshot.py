@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.schemas import FEED_SCHEMAS, RAW_SCHEMAS
+from starloom.sources.paths import as_pattern
 
 # A snapshot does not record when it was taken; this load time applies unless one is given.
 DEFAULT_SNAPSHOT_TIME = datetime(2025, 1, 1)
@@ -22,7 +23,7 @@ def table_path(folder: str, table: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read a raw table or feed with its declared schema."""
-    return spark.read.schema(_SCHEMAS[table]).parquet(table_path(folder, table))
+    return spark.read.schema(_SCHEMAS[table]).parquet(table_path(as_pattern(folder), table))
 
 
 def stream_table(
@@ -31,4 +32,4 @@ def stream_table(
     """Read a raw table or feed as a stream that picks up files as they are added."""
     reader = spark.readStream.schema(_SCHEMAS[table]).option("maxBytesPerTrigger", bytes_per_batch)
     # A file stream takes a folder or a pattern; the braces let it take a single file as well.
-    return reader.parquet(table_path(folder, "{" + table + "}"))
+    return reader.parquet(table_path(as_pattern(folder), "{" + table + "}"))

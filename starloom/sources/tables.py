@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starloom.errors import WarehouseError
+from starloom.sources.paths import as_pattern
 
 # The folder name that Spark gives to the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -44,20 +45,21 @@ class TableFiles:
             return spark.sql(self.as_sql())
         reader = spark.read.schema(self.schema)
         if self.partition_by is None:
-            return reader.parquet(*self.folders)
-        rows = reader.option("basePath", self._table_folder()).parquet(*self.folders)
+            return reader.parquet(*map(as_pattern, self.folders))
+        rows = reader.option("basePath", self._table_folder()).parquet(*map(as_pattern, self.folders))
         return rows.select(*self.schema.names)
 
     def as_sql(self) -> str:
         """A statement that selects the same rows as ``read``."""
+        types = {f"`{field.name}`": field.dataType.simpleString() for field in self.schema}
         if not self.folders:
-            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
+            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items())
             return f"SELECT {', '.join(nulls)} WHERE false"
         parent = posixpath.dirname(posixpath.commonprefix(self.folders))
         choices = ",".join(folder.removeprefix(f"{parent}/") for folder in self.folders)
         options = f" WITH ('basePath' = {self._table_folder()!r})" if self.partition_by else ""
-        columns = ", ".join(f"`{name}`" for name in self.schema.names)
-        return f"SELECT {columns} FROM parquet.`{parent}/{{{choices}}}`{options}"
+        columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items())
+        return f"SELECT {columns} FROM parquet.`{as_pattern(parent)}/{{{choices}}}`{options}"
 
     def partitions(self) -> dict[str | None, list[str]]:
         """The folders of each partition, by its value as text."""

@@ -76,6 +76,25 @@ def write_snapshot(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> st
     return str(folder)
 
 
+def snapshot_rows(folder: str, table: str) -> list[tuple]:
+    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet").to_pylist()]
+
+
+def write_text(file: Path, text: str) -> None:
+    """Write text with its line ends exactly as given."""
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_bytes(text.encode())
+
+
+def write_csv(file: Path, rows: Iterable[Sequence]) -> None:
+    lines = (",".join("" if value is None else str(value) for value in row) for row in rows)
+    write_text(file, "\r\n".join(["header", *lines]))
+
+
+def local_path(url: object) -> Path:
+    return Path(str(url).removeprefix("file:"))
+
+
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.errors import WarehouseError
+from starloom.incremental.compaction import compact_table
 from starloom.incremental.customers import merge_customer_feed
 from starloom.incremental.products import merge_product_feed
 from starloom.incremental.sales import merge_sales_feed, refresh_monthly_summary
@@ -140,6 +141,11 @@ def _sql(args: argparse.Namespace) -> None:
     _deliver(warehouse.spark.sql(args.statement), args)
 
 
+def _compact(args: argparse.Namespace) -> None:
+    """Gather the small folders that streams and merges have added to a table."""
+    compact_table(_open(args), args.table)
+
+
 def _unused(args: argparse.Namespace) -> None:
     """List the folders of earlier loads that no table needs any more."""
     for folder in _open(args).unused_folders():
@@ -217,6 +223,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("source", help="the folder in which CSV files arrive")
     ingest.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
     command("sql", _sql, warehouse, result).add_argument("statement")
+    command("compact", _compact, warehouse).add_argument("table", help="as <layer>.<table>")
     command("unused", _unused, warehouse)
     query = command("query", _query, result)
     query.add_argument("folder", help="a warehouse or a snapshot")

@@ -12,11 +12,14 @@ from starloom.sources.scratch import materialize
 
 _HISTORY_YEARS = 3
 
-# A category's own seasons count for half once it has sold this many units; the rest is everyone's.
-_PRIOR_UNITS = 2000
+# Thin histories are mostly noise. With so many units sold, a category is half trusted on its seasons
+# (against everyone's), on single months (against their neighbours) and on its growth (against everyone's).
+_UNITS_FOR_OWN_SEASONS = 200
+_UNITS_FOR_SINGLE_MONTHS = 10_000
+_UNITS_FOR_OWN_GROWTH = 10_000
 
 # The part of last year's growth that is expected to recur.
-_GROWTH_DAMPING = 0.8
+_GROWTH_DAMPING = 0.9
 
 
 def forecast_demand(sales: DataFrame, cutoff: date) -> DataFrame:
@@ -70,28 +73,36 @@ def _history(monthly: DataFrame) -> DataFrame:
 
 def _seasons(history: DataFrame) -> DataFrame:
     """Each calendar month's ``share`` of a category's year."""
+    category = Window.partitionBy("category")
+    year = category.orderBy("season")
+    whole_year = year.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    month_before = F.coalesce(F.lag("units").over(year), F.last("units").over(whole_year))
+    month_after = F.coalesce(F.lead("units").over(year), F.first("units").over(whole_year))
     own = (
         history.groupBy("category", "season")
         .agg(F.expr("sum(if(complete, greatest(units, 0), 0)) AS units"))
-        .withColumn("category_units", F.sum("units").over(Window.partitionBy("category")))
-    )
-    common = own.groupBy("season").agg(F.expr("(sum(units) + 1) / (sum(category_units) + 12) AS common"))
-    return own.join(common, "season").selectExpr(
-        "category",
-        "season",
-        f"(units + {_PRIOR_UNITS} * common) / (category_units + {_PRIOR_UNITS}) AS share",
+        .withColumns({"sold": F.sum("units").over(category), "adjacent": month_before + month_after})
     )
+    common = own.groupBy("season").agg(F.expr("(sum(units) + 1) / (sum(sold) + 12) AS common"))
+    smoothed = _blend("units", "(units + adjacent) / 3", "sold", _UNITS_FOR_SINGLE_MONTHS)
+    share = _blend(f"{smoothed} / greatest(sold, 1)", "common", "sold", _UNITS_FOR_OWN_SEASONS)
+    return own.join(common, "season").selectExpr("category", "season", f"{share} AS share")
 
 
 def _yearly_levels(history: DataFrame) -> DataFrame:
     """Each category's units in the last year, and those expected in the next."""
-    return (
-        history.groupBy("category")
-        .agg(
-            F.expr("sum(units) FILTER (WHERE year_no = -1) AS last_year"),
-            F.expr("12 * avg(units) FILTER (WHERE year_no = -1 AND on_sale) AS level"),
-            F.expr("sum(units) FILTER (WHERE year_no = -2 AND complete) AS year_before"),
-        )
-        .withColumn("growth", F.expr("if(year_before > 0, level - year_before, 0)"))
-        .selectExpr("category", "last_year", f"greatest(level + {_GROWTH_DAMPING} * growth, 0) AS next_year")
+    levels = history.groupBy("category").agg(
+        F.expr("sum(units) FILTER (WHERE year_no = -1) AS last_year"),
+        F.expr("greatest(12 * avg(units) FILTER (WHERE year_no = -1 AND on_sale), 0) AS level"),
+        F.expr("greatest(sum(units) FILTER (WHERE year_no = -2 AND complete), 0) AS year_before"),
     )
+    common_rate = levels.where("year_before > 0").selectExpr("try_divide(sum(level - year_before), sum(level))")
+    growth = _blend("level - year_before", "level * common_rate", "year_before", _UNITS_FOR_OWN_GROWTH)
+    return levels.withColumn("common_rate", F.zeroifnull(common_rate.scalar())).selectExpr(
+        "category", "last_year", f"greatest(level + {_GROWTH_DAMPING} * {growth}, 0) AS next_year"
+    )
+
+
+def _blend(own: str, fallback: str, evidence: str, evidence_for_half: int) -> str:
+    """SQL for a weighted mean in which ``own`` counts the more, the more ``evidence`` there is."""
+    return f"((({own}) * {evidence} + ({fallback}) * {evidence_for_half}) / ({evidence} + {evidence_for_half}))"

@@ -7,7 +7,7 @@ tables before the failing one are new and all others are as they were.
 import time
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
 from datetime import datetime, timezone
 from typing import Any
 
@@ -61,6 +61,7 @@ class Run:
         self._gate = gate
         self._job_tag = f"starloom-{load_id}-{run_no}"
         self._open_steps: dict[str, int] = {}
+        self._totals = {field.name: 0 for field in fields(Counts)}
         self.visible_tables: list[str] = []
 
     def execute(self, phases: Sequence[Sequence[Step]]) -> None:
@@ -78,9 +79,9 @@ class Run:
         except LoadFailed as failure:
             for name in list(self._open_steps):
                 self._close_step(name, status="skipped")
-            self._log(seconds=time.monotonic() - started, **_describe(failure))
+            self._log(seconds=time.monotonic() - started, **(_describe(failure) | self._totals))
             raise
-        self._log(seconds=time.monotonic() - started, status="loaded")
+        self._log(seconds=time.monotonic() - started, status="loaded", **self._totals)
 
     def _run_phase(self, steps: Sequence[Step]) -> None:
         spark = self._warehouse.spark
@@ -123,6 +124,8 @@ class Run:
 
     def _close_step(self, name: str, **outcome: Any) -> None:
         layer, _, table = name.partition(".")
+        for count in self._totals:
+            self._totals[count] += outcome.get(count) or 0
         self._log(step_no=self._open_steps.pop(name), layer=layer, table_name=table, **outcome)
 
     def _log(self, **entry: Any) -> None:

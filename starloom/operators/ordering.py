@@ -22,6 +22,9 @@ Order = Sequence[str | Column]
 # monotonically_increasing_id counts the rows of each partition in its lower 33 bits.
 _ROW_IN_PARTITION = 2**33 - 1
 
+# Bounds the list of offsets, and keeps part numbers at five digits so that file names sort correctly.
+_MAX_RANGES = 100_000
+
 
 def number_rows(df: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
     """Put a gap-free number, counting from ``start`` in the given order, before the columns."""
@@ -111,11 +114,12 @@ def _by_group_size(
 
 def _sort_into_ranges(df: DataFrame, order: Order) -> DataFrame:
     """Add ``_range`` and ``_row``. Spark picks new bounds on each run, so store the result."""
+    at_most = [_MAX_RANGES] if shuffle_width(df) > _MAX_RANGES else []
     # The input partition breaks ties: it spreads a mass of identical rows over several ranges
     # and, unlike a random salt, is the same when a lost task runs again.
     return (
         df.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
+        .repartitionByRange(*at_most, *order, "_origin")
         .sortWithinPartitions(*order)
         .select(
             *df.columns,

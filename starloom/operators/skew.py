@@ -32,7 +32,7 @@ def hot_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         return None
     limit = _max_group_rows(df)
     counts = df.groupBy(*keys).agg(F.count("*").alias("_rows")).where(f"_rows > {limit}")
-    pieces = f"least(ceil(_rows / {limit}), {_shuffle_width(df)}) AS _pieces"
+    pieces = f"least(ceil(_rows / {limit}), {shuffle_width(df)}) AS _pieces"
     hot, found = materialize_counted(counts.select(*keys, F.expr(pieces)))
     if found == 0:
         return None
@@ -85,7 +85,7 @@ def clustered(df: DataFrame, column: str) -> DataFrame:
 
 def spread(df: DataFrame, *columns: str) -> DataFrame:
     """Deal rows out to all tasks, however few the rows are, before each is expanded into many."""
-    return df.repartition(_shuffle_width(df), *columns)
+    return df.repartition(shuffle_width(df), *columns)
 
 
 def reusable(df: DataFrame) -> DataFrame:
@@ -98,6 +98,13 @@ def is_small(df: DataFrame) -> bool:
     return _estimated_bytes(df) <= _max_group_rows(df) * _STORED_BYTES_PER_ROW
 
 
+def shuffle_width(df: DataFrame) -> int:
+    """The number of partitions that a shuffle starts out with."""
+    conf = df.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or conf.get("spark.sql.shuffle.partitions"))
+
+
 def _join_on(
     df: DataFrame,
     other: DataFrame,
@@ -124,7 +131,3 @@ def _estimated_bytes(df: DataFrame) -> int:
 
 def _max_group_rows(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-
-
-def _shuffle_width(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

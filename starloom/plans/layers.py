@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.operators.joins import Lookup, enrich_left
+from starloom.operators.skew import reusable
 from starloom.parallel import parallel_map
 from starloom.plans import star
 from starloom.plans.silver import silver_table
@@ -94,6 +95,12 @@ class DerivedLayers(Layers):
     def customer_ids(self) -> DataFrame:
         return self.raw(schemas.CUSTOMERS).select("cst_id").where("cst_id IS NOT NULL").distinct()
 
+    @cached_property
+    def customer_attributes(self) -> DataFrame:
+        # The ERP joins count the customers' keys first, which should not deduplicate them anew.
+        customers = reusable(self.silver(schemas.CUSTOMERS))
+        return star.customer_attributes(customers, self.silver(schemas.DEMOGRAPHICS), self.silver(schemas.LOCATIONS))
+
     @cached_property
     def dim_customers(self) -> DataFrame:
         return star.dim_customers(self.customer_attributes)

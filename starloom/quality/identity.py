@@ -7,7 +7,7 @@ from starloom.functions.dates import day_literal
 from starloom.functions.text import match_key
 from starloom.operators.graph import connected_components
 from starloom.operators.matching import NearMatches, near_matches
-from starloom.operators.skew import salted_join
+from starloom.operators.skew import reusable, salted_join
 from starloom.plans.layers import Layers
 from starloom.quality.raw_checks import EARLIEST_BIRTHDATE
 from starloom.schemas import CUSTOMERS, DEMOGRAPHICS
@@ -46,7 +46,7 @@ def _lookalikes(layers: Layers) -> NearMatches:
         .select(match_key("cid").alias("number"), "bdate")
         .distinct()
     )
-    names = (
+    names = reusable(
         layers.silver(CUSTOMERS)
         .where("cst_firstname != '' AND cst_lastname != ''")
         .select("cst_id", match_key("cst_key"), F.lower("cst_firstname"), F.lower("cst_lastname"))

@@ -7,7 +7,7 @@ from starloom.functions.text import match_key
 from starloom.operators.checks import check_unique
 from starloom.operators.joins import anti_unmatched
 from starloom.operators.profiles import key_coverage
-from starloom.operators.skew import salted_join
+from starloom.operators.skew import reusable, salted_join
 from starloom.plans.layers import Layers
 from starloom.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS
 
@@ -27,7 +27,7 @@ def check_customer_fanout(layers: Layers) -> DataFrame:
     combinations = F.expr("greatest(demographic_rows, 1) * greatest(location_rows, 1)")
     repeated = erp_rows.withColumn("row_count", combinations).where("row_count > 1")
     customers = layers.silver(CUSTOMERS).select("cst_id", match_key("cst_key").alias("customer_number"))
-    return salted_join(customers, repeated, ["customer_number"]).drop("customer_number")
+    return salted_join(reusable(customers), repeated, ["customer_number"]).drop("customer_number")
 
 
 def check_current_product_unique(layers: Layers) -> DataFrame:

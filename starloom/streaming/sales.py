@@ -81,7 +81,7 @@ def total_daily_sales(warehouse: Warehouse, raw_sales: DataFrame) -> StreamJob:
     )
 
     def apply(update: Update, all_days: DataFrame) -> None:
-        update.replace(table, all_days.repartition(1))
+        update.replace(table, all_days)
 
     return StreamJob(warehouse, table, totals.schema, totals, apply, output_mode="complete")
 

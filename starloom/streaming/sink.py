@@ -52,6 +52,7 @@ class StreamJob:
             if batch_id <= done["batch_id"]:
                 # The batch must still run, as that is what saves the state of an aggregation.
                 batch.write.format("noop").mode("append").save()
+                self.warehouse.publish([self.table])
                 return
             self.apply(update, batch)
             update.mark(mark, {"query_id": query_id, "batch_id": batch_id})

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.incremental import customers, keys, products, sales, upsert
+from starloom.incremental.compaction import compact_table
 from starloom.loads import jobs
 from starloom.loads.bronze import adopt_snapshot
 from starloom.plans.silver import cleanse_sales
@@ -107,3 +108,15 @@ def test_a_filter_on_partition_values_reads_only_those_folders(warehouse, small_
     chosen.collect()
     scan = chosen._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numPartitions").value() == 2
+
+
+@pytest.mark.parametrize(("partition_by", "folders"), [(None, 1), ("part", 3)])
+def test_compaction_keeps_the_rows_in_fewer_folders(spark, warehouse, partition_by, folders):
+    rows = spark.range(9).selectExpr("id", "nullif(int(id % 3), 0) AS part")
+    with warehouse.update() as update:
+        update.replace("demo.scattered", rows, partition_by)
+        update.append("demo.scattered", rows.where("id < 2"))
+    before = bag(warehouse.table("demo.scattered"))
+    compact_table(warehouse, "demo.scattered")
+    assert bag(warehouse.view("demo.scattered")) == before
+    assert len(warehouse.state().files("demo.scattered").folders) == folders

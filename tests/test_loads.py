@@ -74,6 +74,7 @@ def test_a_refresh_logs_every_table_and_the_batch(loaded):
     sales = log["bronze", SALES]
     assert len(log) == 6 + 6 + 3 + 1
     assert all(row.status == "loaded" and row.seconds > 0 and row.logged_at_utc for row in log.values())
+    assert log.pop((None, None)).rows_written == sum(row.rows_written for row in log.values())
     assert (sales.rows_rejected, sales.rows_read - sales.rows_written) == (1, 1)
     assert bag(rejected_lines(loaded).select("source_table", "line_text")) == bag([(SALES, "made up,cut short")])
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import total
-from starloom.operators.skew import hot_groups, join_groups, salted_join
+from starloom.operators.skew import hot_groups, join_groups, salted_join, shuffle_width
 from starloom.sources.scratch import checkpoint, materialize
 
 Order = Sequence[str | Column]

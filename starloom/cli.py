@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.errors import WarehouseError
+from starloom.incremental import keys
 from starloom.incremental.compaction import compact_table
 from starloom.incremental.customers import merge_customer_feed
 from starloom.incremental.products import merge_product_feed
@@ -24,20 +25,29 @@ from starloom.quality import queries as quality_queries
 from starloom.quality.quarantine import quarantine_sales
 from starloom.reports import queries as report_queries
 from starloom.reports.publish import publish_reports
-from starloom.schemas import CUSTOMER_FEED, FEED_SCHEMAS, PRODUCT_FEED, SALES_FEED
+from starloom.schemas import CUSTOMER_FEED, CUSTOMERS, FEED_SCHEMAS, PRODUCT_FEED, SALES, SALES_FEED
 from starloom.session import build_session
+from starloom.sources.snapshot import stream_table
 from starloom.sources.warehouse import Warehouse
-from starloom.streaming.sales import ingest_sales
+from starloom.streaming import sales as sales_streams
+from starloom.streaming.customers import keep_customers_current
+from starloom.streaming.sink import StreamJob
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 _QUERY_MODULES = (model_queries, previews, quality_queries, report_queries, learning_queries)
-_SUITES = {"raw": suites.run_raw_suite, "gold": suites.run_gold_suite}
+_SUITES = {"raw": suites.run_raw_suite, "silver": suites.run_silver_suite, "gold": suites.run_gold_suite}
 _MERGES = {CUSTOMER_FEED: merge_customer_feed, PRODUCT_FEED: merge_product_feed, SALES_FEED: merge_sales_feed}
 _EXPORTS = {
     "sorted": (exports.export_sales_sorted, exports.SORTED_SALES),
     "wide": (exports.export_sales_wide, exports.WIDE_SALES),
 }
+_PARQUET_STREAMS = {
+    "dedup": (sales_streams.deduplicate_sales, SALES_FEED),
+    "facts": (sales_streams.append_facts, SALES),
+    "daily": (sales_streams.total_daily_sales, SALES),
+    "customers": (keep_customers_current, CUSTOMERS),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -119,15 +129,28 @@ def _export(args: argparse.Namespace) -> None:
 def _merge(args: argparse.Namespace) -> None:
     """Merge daily extracts, given as Parquet, into their cleansed table."""
     warehouse = _open(args)
-    feed = warehouse.spark.read.schema(FEED_SCHEMAS[args.feed]).parquet(*args.paths)
+    feed = _read_feed(warehouse.spark, args.feed, args.paths)
     _MERGES[args.feed](warehouse, feed, args.as_of or datetime.now())
     if args.feed == SALES_FEED:
         refresh_monthly_summary(warehouse)
 
 
-def _ingest(args: argparse.Namespace) -> None:
-    """Append newly arrived sales CSV files to the raw sales."""
-    job = ingest_sales(_open(args), args.source)
+def _keys(args: argparse.Namespace) -> None:
+    """Give lasting keys to new customers, and pass them on to the sales that wait for them."""
+    warehouse = _open(args)
+    layers = _layers(warehouse)
+    keys.assign_customer_keys(warehouse, layers.raw(CUSTOMERS))
+    if args.paths:
+        keys.assign_customer_keys(warehouse, _read_feed(warehouse.spark, CUSTOMER_FEED, args.paths))
+    if args.rebuild_sales or keys.KEYED_SALES not in warehouse.state().tables:
+        keys.store_keyed_sales(warehouse, layers.silver(SALES))
+    else:
+        keys.repair_late_customers(warehouse)
+
+
+def _stream(args: argparse.Namespace) -> None:
+    """Bring a table up to date with the files that have arrived, once or continuously."""
+    job = _stream_job(args.job, _open(args), args.source)
     if args.every:
         job.follow(args.every).awaitTermination()
     else:
@@ -171,6 +194,20 @@ def _layers(warehouse: Warehouse) -> Layers:
     return StoredLayers(warehouse.spark, warehouse.state())
 
 
+def _read_feed(spark: SparkSession, feed: str, paths: Sequence[str]) -> DataFrame:
+    return spark.read.schema(FEED_SCHEMAS[feed]).parquet(*paths)
+
+
+def _stream_job(name: str, warehouse: Warehouse, source: str) -> StreamJob:
+    if name == "ingest":
+        return sales_streams.ingest_sales(warehouse, source)
+    if name == "quality":
+        feed = stream_table(warehouse.spark, source, SALES_FEED)
+        return sales_streams.monitor_quality(warehouse, feed, _layers(warehouse).customer_ids)
+    build, table = _PARQUET_STREAMS[name]
+    return build(warehouse, stream_table(warehouse.spark, source, table))
+
+
 def _show_last_run(warehouse: Warehouse) -> None:
     log = read_log(warehouse)
     last = log.selectExpr("max_by(load_id, logged_at_utc) AS load_id")
@@ -219,9 +256,13 @@ def _parser() -> argparse.ArgumentParser:
     merge = command("merge", _merge, warehouse, clock)
     merge.add_argument("feed", choices=_MERGES)
     merge.add_argument("paths", nargs="+", help="Parquet files or folders")
-    ingest = command("ingest", _ingest, warehouse)
-    ingest.add_argument("source", help="the folder in which CSV files arrive")
-    ingest.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
+    lasting = command("keys", _keys, warehouse)
+    lasting.add_argument("paths", nargs="*", help="daily customer extracts, as Parquet files or folders")
+    lasting.add_argument("--rebuild-sales", action="store_true", help="key all cleansed sales afresh")
+    stream = command("stream", _stream, warehouse)
+    stream.add_argument("job", choices=["ingest", "quality", *_PARQUET_STREAMS])
+    stream.add_argument("source", help="a folder of CSV files for ingest, otherwise a growing snapshot")
+    stream.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
     command("sql", _sql, warehouse, result).add_argument("statement")
     command("compact", _compact, warehouse).add_argument("table", help="as <layer>.<table>")
     command("unused", _unused, warehouse)

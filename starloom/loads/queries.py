@@ -1,7 +1,5 @@
 """Trial loads of a snapshot folder: each runs a job in a new sandbox and returns the outcome."""
 
-from contextlib import suppress
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.errors import LoadFailed, WarehouseError
@@ -14,6 +12,7 @@ from starloom.sources.snapshot import DEFAULT_SNAPSHOT_TIME
 from starloom.sources.warehouse import Update, Warehouse
 
 _DERIVED_LAYERS = ("silver", "gold")
+_STOPPED = "STOPPED_BY_DRILL"
 
 
 def sandbox_over(spark: SparkSession, folder: str) -> Warehouse:
@@ -56,11 +55,21 @@ def load_gold(spark: SparkSession, folder: str) -> DataFrame:
     return totals.withColumnRenamed("table_name", "view_name")
 
 
+def load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Load silver and gold and return the log: rows and seconds per table, and for the whole run."""
+    warehouse = sandbox_over(spark, folder)
+    jobs.load_layers(warehouse, _DERIVED_LAYERS, as_of=DEFAULT_SNAPSHOT_TIME)
+    return read_log(warehouse)
+
+
 def warehouse_restart(spark: SparkSession, folder: str) -> DataFrame:
     """A recovery drill: stop a load at the sales, resume it, and show which run built each table."""
     first = sandbox_over(spark, folder)
-    with suppress(LoadFailed):
+    try:
         jobs.load_layers(first, _DERIVED_LAYERS, as_of=DEFAULT_SNAPSHOT_TIME, gate=_stop_at_sales)
+    except LoadFailed as failure:
+        if failure.code != _STOPPED:
+            raise
 
     reopened = Warehouse(spark, str(first.root), first.catalog_prefix)
     jobs.resume_load(reopened)
@@ -89,4 +98,4 @@ def export_sales_wide(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stop_at_sales(name: str, update: Update) -> None:
     if name == f"silver.{SALES}":
-        raise WarehouseError("STOPPED", "The drill stopped the load before the table became visible.")
+        raise WarehouseError(_STOPPED, "The drill stopped the load before the table became visible.")

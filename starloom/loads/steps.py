@@ -19,7 +19,7 @@ from starloom.errors import LoadFailed, RejectedData, error_code
 from starloom.loads.log import write_log
 from starloom.sources.warehouse import Update, Warehouse
 
-# Tables of this layer are finished but wait for a later step; the catalog does not show them.
+# Tables of this layer are finished but wait for a later step; a load does not publish them.
 PENDING_LAYER = "pending"
 
 

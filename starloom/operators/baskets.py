@@ -109,7 +109,7 @@ def _count_pairs(pairs: DataFrame) -> DataFrame:
 def _pairs_in_small_baskets(items: DataFrame) -> DataFrame:
     """Each item meets fewer than ``tile_size`` others, so the work is linear in the input."""
     firsts = items.selectExpr("basket", "item AS item_a")
-    seconds = items.selectExpr("basket", "item AS item_b")
+    seconds = items.selectExpr("basket", "item AS item_b").hint("merge")
     return firsts.join(seconds, "basket").where("item_a < item_b").select("item_a", "item_b")
 
 

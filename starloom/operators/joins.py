@@ -1,7 +1,4 @@
-"""Lookups, anti-joins and the as-of join, all safe against a hot key on either side.
-
-No input is forced into a broadcast: Spark chooses one only where the input's size allows it.
-"""
+"""Lookups, anti-joins and the as-of join, all safe against a hot key on either side."""
 
 from __future__ import annotations
 

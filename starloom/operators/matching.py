@@ -91,8 +91,10 @@ def _one_edit_apart(profiles: DataFrame) -> DataFrame:
             "block", "context", "left(text, cut) AS head", "substr(text, cut + gap + 1) AS tail", "leader"
         )
     )
+    # Spark's size estimate overlooks the explosion above, so it might otherwise broadcast the cuts.
+    other_cuts = cuts.withColumnRenamed("leader", "other").hint("merge")
     return (
-        cuts.join(cuts.withColumnRenamed("leader", "other"), ["block", "context", "head", "tail"])
+        cuts.join(other_cuts, ["block", "context", "head", "tail"])
         .where("leader < other")
         .select("block", "leader", "other")
         .distinct()

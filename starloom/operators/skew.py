@@ -50,12 +50,13 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join in which any key of ``df``, also null, may be hot.
 
-    A hot key's rows are cut into pieces, and its partners in ``other`` are copied to each piece.
-    Nothing is counted if ``other`` is small enough for Spark to broadcast it. ``count_keys_in``
-    may name a table with the same keys as ``df`` that is cheaper to read.
+    If ``other`` is within the session's broadcast threshold, it is broadcast and ``df`` stays in place.
+    Otherwise a hot key's rows are cut into pieces, and its partners are copied to each piece.
+    ``count_keys_in`` may name a table with the same keys as ``df`` that is cheaper to read.
     """
-    counted = df if count_keys_in is None else count_keys_in
-    hot = None if _fits_broadcast(other) else hot_groups(counted, keys)
+    if _fits_broadcast(other):
+        return _join_on(df, F.broadcast(other), keys, how, condition, match_nulls)
+    hot = hot_groups(df if count_keys_in is None else count_keys_in, keys)
     if hot is None:
         return _join_on(df, other, keys, how, condition, match_nulls)
 

@@ -66,6 +66,11 @@ def check_current_product_unique(spark: SparkSession, folder: str) -> DataFrame:
     return star_checks.check_current_product_unique(open_layers(spark, folder))
 
 
+def check_product_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Categories missing from the ERP list, whose products reports can show under no category."""
+    return star_checks.check_product_categories(open_layers(spark, folder))
+
+
 def check_orphan_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Sales facts that belong to no current product."""
     return star_checks.check_orphan_facts(open_layers(spark, folder))
@@ -81,6 +86,11 @@ def raw_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
     return suites.run_raw_suite(Warehouse.sandbox(spark), open_layers(spark, folder))
 
 
+def silver_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeat the seven value checks after cleansing, store their findings and return the scorecard."""
+    return suites.run_silver_suite(Warehouse.sandbox(spark), open_layers(spark, folder))
+
+
 def gold_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
     """Run the three star checks, store their findings and return the pass or fail scorecard."""
     return suites.run_gold_suite(Warehouse.sandbox(spark), open_layers(spark, folder))

@@ -87,14 +87,15 @@ def check_birthdate_range(layers: Layers) -> DataFrame:
     return checks.check_date_range(layers.raw(DEMOGRAPHICS), "bdate", EARLIEST_BIRTHDATE, layers.today)
 
 
-ALL_CHECKS = (
+# These look at the values of one table, and apply to its cleansed form just as well.
+VALUE_CHECKS = (
     check_primary_keys,
     check_whitespace,
     check_product_cost,
     check_product_date_order,
-    check_sales_foreign_keys,
-    check_sales_int_dates,
     check_sales_date_order,
     check_sales_measures,
     check_birthdate_range,
 )
+
+ALL_CHECKS = (*VALUE_CHECKS, check_sales_foreign_keys, check_sales_int_dates)

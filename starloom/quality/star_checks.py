@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import match_key
-from starloom.operators.checks import check_unique
+from starloom.operators.checks import check_unique, count_rows
 from starloom.operators.joins import anti_unmatched
 from starloom.operators.profiles import key_coverage
 from starloom.operators.skew import reusable, salted_join
+from starloom.operators.versions import current_versions
 from starloom.plans.layers import Layers
-from starloom.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS
+from starloom.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS
 
 
 def erp_customer_numbers(layers: Layers) -> dict[str, DataFrame]:
@@ -35,6 +36,13 @@ def check_current_product_unique(layers: Layers) -> DataFrame:
     return check_unique(layers.product_attributes, match_key("product_number").alias("product_number"))
 
 
+def check_product_categories(layers: Layers) -> DataFrame:
+    """Category ids that current products use and the ERP does not list, with their product counts."""
+    products = current_versions(layers.silver(PRODUCTS), "prd_end_dt")
+    used = count_rows(products, match_key("cat_id").alias("category_id"))
+    return anti_unmatched(used, F.col("category_id"), layers.silver(CATEGORIES), match_key("id"))
+
+
 def check_orphan_facts(layers: Layers) -> DataFrame:
     """Fact rows without a row in the product dimension."""
     key = F.col("product_key")

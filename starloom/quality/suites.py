@@ -1,6 +1,7 @@
 """Run all checks of a layer and store a scorecard together with each check's offending rows.
 
-Findings never stop a suite. The rows of a check are kept in the table ``quality.<check>``.
+Findings never stop a suite. The rows of a check are kept in the table ``quality.<check>``, or
+in ``quality.silver_<check>`` where it ran on the cleansed layer.
 """
 
 from collections.abc import Callable
@@ -9,11 +10,12 @@ from pyspark.sql import DataFrame
 
 from starloom.operators.reshape import union_labelled
 from starloom.parallel import parallel_map
-from starloom.plans.layers import Layers
+from starloom.plans.layers import DerivedLayers, Layers
 from starloom.quality import raw_checks, star_checks
 from starloom.sources.warehouse import Update, Warehouse
 
 RAW_SCORECARD = "quality.raw_scorecard"
+SILVER_SCORECARD = "quality.silver_scorecard"
 GOLD_SCORECARD = "quality.gold_scorecard"
 
 Check = Callable[[Layers], DataFrame]
@@ -27,6 +29,15 @@ def run_raw_suite(warehouse: Warehouse, layers: Layers) -> DataFrame:
     return warehouse.table(RAW_SCORECARD)
 
 
+def run_silver_suite(warehouse: Warehouse, layers: Layers) -> DataFrame:
+    """Check the cleansed tables as if they were raw, to show which faults cleansing leaves."""
+    cleansed = DerivedLayers(layers.spark, read_raw=layers.silver, as_of=layers.as_of)
+    with warehouse.update() as update:
+        scores = _run_checks(update, cleansed, raw_checks.VALUE_CHECKS, prefix="silver_")
+        update.replace(SILVER_SCORECARD, scores)
+    return warehouse.table(SILVER_SCORECARD)
+
+
 def run_gold_suite(warehouse: Warehouse, layers: Layers) -> DataFrame:
     """Check the star schema and return the stored scorecard, with the size of each checked table."""
     checked = {
@@ -44,9 +55,9 @@ def run_gold_suite(warehouse: Warehouse, layers: Layers) -> DataFrame:
     return warehouse.table(GOLD_SCORECARD)
 
 
-def _run_checks(update: Update, layers: Layers, checks: tuple[Check, ...]) -> DataFrame:
+def _run_checks(update: Update, layers: Layers, checks: tuple[Check, ...], prefix: str = "") -> DataFrame:
     def run(check: Check) -> tuple[str, DataFrame]:
-        findings = f"quality.{check.__name__}"
+        findings = f"quality.{prefix}{check.__name__}"
         update.replace(findings, check(layers))
         score = update.table(findings).selectExpr("count(*) AS violations", "count(*) = 0 AS passed")
         return check.__name__, score

@@ -7,7 +7,7 @@ from starloom.functions.dates import out_of_order, parse_int_date
 from starloom.functions.measures import has_bad_measures
 from starloom.incremental.upsert import is_one_of
 from starloom.loads.bronze import store_lines
-from starloom.operators.skew import clustered, join_groups
+from starloom.operators.skew import clustered, join_groups, reusable
 from starloom.plans import star
 from starloom.plans.silver import SALES_MEASURES, cleanse_sales
 from starloom.quality.raw_checks import SALES_DATE_ORDER
@@ -89,15 +89,16 @@ def total_daily_sales(warehouse: Warehouse, raw_sales: DataFrame) -> StreamJob:
 def monitor_quality(warehouse: Warehouse, feed: DataFrame, customers: DataFrame) -> StreamJob:
     """Keep each extract's fault counts current, by adding every batch's counts to the stored ones."""
     table = "quality.sales_extract_faults"
+    customer_ids = reusable(customers.select("cst_id").distinct())
 
     def apply(update: Update, batch: DataFrame) -> None:
-        counts = update.table(table).unionByName(count_faults(batch, customers))
+        counts = update.table(table).unionByName(count_faults(batch, customer_ids))
         update.replace(table, _sum_per_extract(counts))
 
-    return StreamJob(warehouse, table, count_faults(feed, customers).schema, feed, apply)
+    return StreamJob(warehouse, table, count_faults(feed, customer_ids).schema, feed, apply)
 
 
-def count_faults(feed: DataFrame, customers: DataFrame) -> DataFrame:
+def count_faults(feed: DataFrame, customer_ids: DataFrame) -> DataFrame:
     """Per extract day, the number of raw lines and of lines with each kind of fault."""
     order_date = parse_int_date("sls_order_dt")
     faults = {
@@ -109,7 +110,7 @@ def count_faults(feed: DataFrame, customers: DataFrame) -> DataFrame:
     per_customer = feed.groupBy(EXTRACT_DAY, "sls_cust_id").agg(
         m.lines(), *(F.count_if(fault).alias(name) for name, fault in faults.items())
     )
-    known = customers.selectExpr("cst_id AS sls_cust_id", "true AS known").distinct()
+    known = customer_ids.selectExpr("cst_id AS sls_cust_id", "true AS known")
     flagged = per_customer.join(known, "sls_cust_id", "left")
     return _sum_per_extract(
         flagged.selectExpr(EXTRACT_DAY, "lines", *faults, "if(known, 0, lines) AS unknown_customers")

@@ -1,17 +1,25 @@
 """A day in the life of a warehouse, from the command line."""
 
 import pyarrow.parquet as pq
+import pytest
 
 from starloom.cli import main
-from tests.helpers import local_path, stated_rows
+from tests.helpers import bag, local_path, stated_rows
 
 
-def test_load_check_report_and_export(spark, awkward_snapshot, tmp_path, capsys):
-    def run(command, *arguments):
-        code = main([command, str(tmp_path / "warehouse"), *arguments])
+@pytest.fixture
+def run(warehouse, capsys):
+    """Run a command on the warehouse; gives its exit code and what it printed."""
+
+    def command(name, *arguments):
+        code = main([name, str(warehouse.root), *arguments])
         printed = capsys.readouterr()
         return code, printed.out + printed.err
 
+    return command
+
+
+def test_load_check_report_and_export(run, awkward_snapshot, tmp_path):
     assert run("adopt", awkward_snapshot)[0] == 0
     code, printed = run("load", "--layers", "silver", "gold", "--as-of", "2025-01-01")
     assert code == 0 and "fact_sales" in printed
@@ -31,9 +39,21 @@ def test_load_check_report_and_export(spark, awkward_snapshot, tmp_path, capsys)
     assert first_export in run("unused")[1]
 
 
-def test_a_failure_gives_its_code_and_a_non_zero_exit(spark, tmp_path, capsys):
-    assert main(["load", str(tmp_path / "warehouse"), "--source", str(tmp_path / "nowhere")]) == 1
-    assert "MISSING_EXTRACT" in capsys.readouterr().err
+def test_keys_and_streams(run, warehouse, awkward_snapshot):
+    run("adopt", awkward_snapshot)
+    run("load", "--layers", "silver")
+    run("keys")
+    run("keys", f"{awkward_snapshot}/crm_cust_feed.parquet")
+    run("stream", "quality", awkward_snapshot)
+    results = {"silver.customer_keys": "stable_customer_keys", "quality.sales_extract_faults": "stream_quality_monitor"}
+    for table, statement in results.items():
+        assert bag(warehouse.table(table)) == bag(stated_rows(awkward_snapshot, statement))
+
+
+def test_a_failure_gives_its_code_and_a_non_zero_exit(run, tmp_path):
+    code, printed = run("load", "--source", str(tmp_path / "nowhere"))
+    assert code == 1 and "MISSING_EXTRACT" in printed
+    assert "skipped" in run("log")[1]
 
 
 def test_queries_are_listed_with_their_purpose(capsys):

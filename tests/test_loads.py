@@ -12,6 +12,7 @@ from starloom.errors import LoadFailed, WarehouseError
 from starloom.loads import exports, jobs
 from starloom.loads.bronze import adopt_snapshot, rejected_lines
 from starloom.loads.log import read_log
+from starloom.loads.queries import load_audit
 from starloom.plans.layers import open_layers
 from starloom.quality import quarantine, suites
 from starloom.schemas import CUSTOMERS, PRODUCTS, SALES, SOURCE_TABLES
@@ -110,6 +111,12 @@ def test_a_suite_keeps_each_checks_rows(spark, loaded, loaded_snapshot):
         assert assert_matches_sql(findings, loaded_snapshot, STATEMENTS[score.check_name]) == score.violations
 
 
+def test_the_audit_counts_what_each_step_wrote(spark, awkward_snapshot):
+    log = load_audit(spark, awkward_snapshot).where("seconds > 0")
+    expected = {step_no: rows for _, step_no, _, rows, _ in stated_rows(awkward_snapshot, "warehouse_restart")}
+    assert dict(log.select("step_no", "rows_written").collect()) == {**expected, None: sum(expected.values())}
+
+
 def test_accepted_and_quarantined_lines_make_up_all_sales(spark, warehouse, small_snapshot):
     for _ in range(2):
         quarantine.quarantine_sales(warehouse, open_layers(spark, small_snapshot))

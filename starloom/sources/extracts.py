@@ -33,10 +33,10 @@ _FORMATS = {
 def read_extract(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """The parsed lines of all files of ``table``; see ``parse_lines`` for the columns."""
     source = SharedPath(spark, source_dir)
-    pattern = extract_pattern(table)
-    if not source.glob(pattern):
+    paths = source.reader_paths(extract_pattern(table))
+    if not paths:
         raise WarehouseError("MISSING_EXTRACT", f"{source} holds no extract of {table}.")
-    text = spark.read.text(f"{as_pattern(source)}/{pattern}", lineSep="\n", recursiveFileLookup=True)
+    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
     return parse_lines(_data_lines(text), RAW_SCHEMAS[table])
 
 

@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 # A local disk lets a rename overwrite its target, so threads take turns to check and rename.
 _RENAME_LOCK = threading.Lock()
 
+# Fetching each of more paths than this from the JVM takes longer than letting Spark match them again.
+_MAX_NAMED_PATHS = 100
+
 
 def as_pattern(path: str | SharedPath) -> str:
     """The glob pattern that matches just this path. Spark's readers take every path as a pattern."""
@@ -42,8 +45,14 @@ class SharedPath:
 
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match a Hadoop glob pattern, in name order."""
-        matches = self._files.globStatus(self._hadoop_path(f"{as_pattern(self)}/{pattern}")) or []
-        return sorted(match.getPath().toString() for match in matches)
+        return sorted(match.getPath().toString() for match in self._matches(pattern))
+
+    def reader_paths(self, pattern: str) -> list[str]:
+        """What to give a Spark reader for a pattern: its matches, or the pattern if they are many."""
+        matches = self._matches(pattern)
+        if len(matches) > _MAX_NAMED_PATHS:
+            return [f"{as_pattern(self)}/{pattern}"]
+        return [as_pattern(match.getPath().toString()) for match in matches]
 
     def make_folder(self) -> None:
         """Create this folder and any missing parents."""
@@ -78,6 +87,9 @@ class SharedPath:
         """Choose a folder below this one under a name that has never been used."""
         return OwnFolder(self / f"{prefix}-{uuid.uuid4().hex}")
 
+    def _matches(self, pattern: str):
+        return self._files.globStatus(self._hadoop_path(f"{as_pattern(self)}/{pattern}")) or []
+
     def _location(self):
         return self._hadoop_path(self._text)
 

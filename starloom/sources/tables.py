@@ -55,11 +55,9 @@ class TableFiles:
         if not self.folders:
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items())
             return f"SELECT {', '.join(nulls)} WHERE false"
-        parent = posixpath.dirname(posixpath.commonprefix(self.folders))
-        choices = ",".join(folder.removeprefix(f"{parent}/") for folder in self.folders)
         options = f" WITH ('basePath' = {self._table_folder()!r})" if self.partition_by else ""
         columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items())
-        return f"SELECT {columns} FROM parquet.`{as_pattern(parent)}/{{{choices}}}`{options}"
+        return f"SELECT {columns} FROM parquet.`{self._pattern()}`{options}"
 
     def partitions(self) -> dict[str | None, list[str]]:
         """The folders of each partition, by its value as text."""
@@ -92,6 +90,13 @@ class TableFiles:
         partitioning = f" by {self.partition_by}" if self.partition_by else ""
         return self.schema.simpleString() + partitioning
 
+    def _pattern(self) -> str:
+        if len(self.folders) == 1:
+            return as_pattern(self.folders[0])
+        parent = posixpath.dirname(posixpath.commonprefix(self.folders))
+        choices = ",".join(as_pattern(folder.removeprefix(f"{parent}/")) for folder in self.folders)
+        return f"{as_pattern(parent)}/{{{choices}}}"
+
     def _table_folder(self) -> str:
         return self.folders[0].rpartition("/load=")[0]
 

@@ -11,7 +11,7 @@ from starloom.quality.queries import approx_column_profile, approx_heavy_keys
 from starloom.reports import estimates
 from starloom.reports.queries import approx_buyers_by_period, approx_order_value_quantiles
 from starloom.schemas import RAW_SCHEMAS, SALES
-from tests.helpers import snapshot_rows, stated_rows
+from tests.helpers import snapshot_rows, stated_rows, write_snapshot
 
 
 @pytest.fixture(params=["medium_snapshot", "awkward_snapshot"])
@@ -49,6 +49,10 @@ def test_heavy_keys(spark, folder):
         assert abs(estimate - exact[key]) <= 0.005 * len(lines)
 
 
+def test_null_is_never_a_heavy_key(spark, tmp_path):
+    assert approx_heavy_keys(spark, write_snapshot(tmp_path, {SALES: [(None,) * 9] * 3})).collect() == []
+
+
 def test_buyers_by_period(spark, folder):
     buyers = defaultdict(list)
     for day, customer in dated_buyers(folder):

@@ -74,6 +74,12 @@ def test_files_are_found_by_table_name_or_in_a_folder_per_system(spark, tmp_path
     assert bag(csv_ingest(spark, str(tmp_path), LOCATIONS)) == bag((name, "DE") for name in found)
 
 
+def test_many_files_are_all_read(spark, tmp_path):
+    for number in range(150):
+        write_text(tmp_path / "[new]" / f"erp_loc_a101_{number}.csv", f"header\nK{number},DE\n")
+    assert bag(csv_ingest(spark, str(tmp_path / "[new]"), LOCATIONS)) == bag((f"K{n}", "DE") for n in range(150))
+
+
 def test_bytes_that_are_not_utf8_do_not_stop_the_read(spark, tmp_path):
     (tmp_path / "erp_loc_a101.csv").write_bytes(b"header\nK1,Per\xfa\r\nK2,DE\n")
     assert bag(csv_ingest(spark, str(tmp_path), LOCATIONS)) == bag([("K1", "Per�"), ("K2", "DE")])

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.ordering import Order, first_rows
-from starloom.operators.skew import hot_groups, reusable, salted_join
+from starloom.operators.skew import fits_broadcast, hot_groups, reusable, salted_join
+from starloom.sources.scratch import materialize
 
 # The most versions that one row is compared with in the last step of an as-of join.
 VERSIONS_PER_BLOCK = 64
@@ -46,8 +47,14 @@ def enrich_left(df: DataFrame, *lookups: Lookup) -> DataFrame:
 
 def anti_unmatched(df: DataFrame, on: Column, parent: DataFrame, key: Column) -> DataFrame:
     """The rows whose ``on`` is no ``key`` of the parent, including those where it is null."""
-    keys = parent.select(key.alias("_key")).distinct()
-    return salted_join(df.withColumn("_key", on), keys, ["_key"], "left_anti").drop("_key")
+    rows, keys = df.withColumn("_key", on), parent.select(key.alias("_key")).distinct()
+    if fits_broadcast(keys):
+        return salted_join(rows, keys, ["_key"], "left_anti").drop("_key")
+    # Missing keys tend to be few enough to broadcast, and then no whole row is ever shuffled.
+    both = rows.selectExpr("_key", "false AS _in_parent").union(parent.select(key, F.lit(True)))
+    found = both.groupBy("_key").agg(F.bool_or("_in_parent").alias("_found"))
+    missing = materialize(found.where("_key IS NULL OR NOT _found"))
+    return salted_join(rows, missing, ["_key"], "left_semi", match_nulls=True).drop("_key")
 
 
 def anti_not_in(df: DataFrame, on: Column, parent: DataFrame, key: Column) -> DataFrame:
@@ -100,6 +107,10 @@ def join_as_of(
 
 def _look_up(rows: DataFrame, lookup: Lookup, keys: DataFrame) -> DataFrame:
     table = lookup.table.select(lookup.key.alias("_key"), *lookup.columns).where("_key IS NOT NULL")
+    if not lookup.columns and not fits_broadcast(table):
+        # With nothing to add, only the few keys that multiply rows matter.
+        repeated = materialize(table.groupBy("_key").count().where("count > 1"))
+        table = materialize(salted_join(table, repeated, ["_key"], "left_semi"))
     crowded = None if lookup.is_unique else hot_groups(table, ["_key"])
     if crowded is None:
         return salted_join(rows, table, ["_key"], "left", count_keys_in=keys)

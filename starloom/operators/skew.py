@@ -8,19 +8,20 @@ exact, so the limit below affects speed only.
 
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.sources.scratch import materialize, materialize_counted
 
 MAX_GROUP_ROWS_SETTING = "spark.starloom.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 1_000_000
+DEFAULT_MAX_GROUP_ROWS = 250_000
 
 # A longer list of hot keys is joined like any other table instead of being broadcast.
 MAX_BROADCAST_KEYS = 1_000_000
 
-# Roughly what a narrow row takes up in Parquet.
-_STORED_BYTES_PER_ROW = 8
+# Roughly what a whole row takes up in Parquet.
+_STORED_BYTES_PER_ROW = 32
 
 
 def hot_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -54,7 +55,7 @@ def salted_join(
     Otherwise a hot key's rows are cut into pieces, and its partners are copied to each piece.
     ``count_keys_in`` may name a table with the same keys as ``df`` that is cheaper to read.
     """
-    if _fits_broadcast(other):
+    if fits_broadcast(other):
         return _join_on(df, F.broadcast(other), keys, how, condition, match_nulls)
     hot = hot_groups(df if count_keys_in is None else count_keys_in, keys)
     if hot is None:
@@ -96,7 +97,17 @@ def reusable(df: DataFrame) -> DataFrame:
 
 def is_small(df: DataFrame) -> bool:
     """Whether, going by the size of its input files, all of ``df`` would not overload one task."""
-    return _estimated_bytes(df) <= _max_group_rows(df) * _STORED_BYTES_PER_ROW
+    plan = _optimized_plan(df)
+    inputs = plan.collectLeaves()
+    # Choosing few columns shrinks the estimate but not the number of rows, so the inputs count too.
+    input_bytes = sum(_estimated_bytes(inputs.apply(index)) for index in range(inputs.size()))
+    return max(input_bytes, _estimated_bytes(plan)) <= _max_group_rows(df) * _STORED_BYTES_PER_ROW
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark's estimate of the size of ``df`` is within the session's broadcast threshold."""
+    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _estimated_bytes(_optimized_plan(df)) <= threshold
 
 
 def shuffle_width(df: DataFrame) -> int:
@@ -121,13 +132,12 @@ def _join_on(
     return df.join(other.withColumnsRenamed(aliases), on, how).drop(*aliases.values())
 
 
-def _fits_broadcast(df: DataFrame) -> bool:
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(df) <= threshold
+def _optimized_plan(df: DataFrame) -> JavaObject:
+    return df._jdf.queryExecution().optimizedPlan()
 
 
-def _estimated_bytes(df: DataFrame) -> int:
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def _estimated_bytes(plan: JavaObject) -> int:
+    return int(plan.stats().sizeInBytes())
 
 
 def _max_group_rows(df: DataFrame) -> int:

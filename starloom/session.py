@@ -33,6 +33,7 @@ def local_session(cores: int, overrides: Mapping[str, str] | None = None) -> Spa
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.files.openCostInBytes": "1m",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             **(overrides or {}),

@@ -65,6 +65,7 @@ def test_a_lookup_keeps_unmatched_rows_and_multiplies_repeats(left, right, both_
         for label in [label for other, label in RIGHT if other == key and key is not None] or [None]
     ]
     assert bag(enrich_left(left, Lookup(right, F.col("key"), F.col("key"), ["label"]))) == bag(expected)
+    assert bag(enrich_left(left, Lookup(right, F.col("key"), F.col("key"), []))) == bag(row[:2] for row in expected)
 
 
 @pytest.mark.parametrize("hot_key", ["-1", "NULL"])
@@ -88,7 +89,7 @@ def test_a_hot_key_is_ranked_by_several_tasks(spark, no_help_from_spark):
     ("parents", "not_in", "unmatched"),
     [([1], {2}, {2, None}), ([1, None], set(), {2, None}), ([], {1, 2, None}, {1, 2, None})],
 )
-def test_the_two_anti_joins_differ_on_nulls(spark, parents, not_in, unmatched):
+def test_the_two_anti_joins_differ_on_nulls(spark, both_ways, parents, not_in, unmatched):
     children = spark.createDataFrame([(1,), (2,), (None,)], "child int")
     parent = spark.createDataFrame([(key,) for key in parents], "key int")
     arguments = (children, F.col("child"), parent, F.col("key"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starloom.errors import LoadFailed, RejectedData, error_code
 from starloom.loads.log import write_log
+from starloom.sources.scratch import short_lived_results
 from starloom.sources.warehouse import Update, Warehouse
 
 # Tables of this layer are finished but wait for a later step; a load does not publish them.
@@ -112,7 +113,8 @@ class Run:
         started = time.monotonic()
         update.spark.sparkContext.addJobTag(self._job_tag)
         update.spark.sparkContext.setJobDescription(f"Load {step.name}")
-        counts = step.build(update)
+        with short_lived_results():
+            counts = step.build(update)
         return {"status": "loaded", "seconds": time.monotonic() - started, **asdict(counts)}
 
     def _commit(self, step: Step, update: Update) -> None:

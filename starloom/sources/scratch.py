@@ -1,12 +1,17 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.errors import WarehouseError
-from starloom.sources.paths import SharedPath, as_pattern
+from starloom.sources.paths import OwnFolder, SharedPath, as_pattern
+
+_short_lived: ContextVar[list[OwnFolder] | None] = ContextVar("short_lived", default=None)
 
 
 def scratch_root(spark: SparkSession) -> SharedPath:
@@ -34,7 +39,10 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     folder = scratch_root(spark).new_folder("stage")
     df.write.parquet(str(folder.path))
-    folder.remove_at_exit()
+    if (short_lived := _short_lived.get()) is None:
+        folder.remove_at_exit()
+    else:
+        short_lived.append(folder)
     return spark.read.schema(df.schema).parquet(as_pattern(folder.path))
 
 
@@ -45,6 +53,22 @@ def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return stored, written.get["rows"]
 
 
+@contextmanager
+def short_lived_results() -> Iterator[None]:
+    """Remove what this thread materializes within the block when it ends, not with the application.
+
+    For work that leaves its results in the warehouse, such as a batch of an endless stream.
+    """
+    folders: list[OwnFolder] = []
+    token = _short_lived.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, keeping its partitions and their row order."""
     scratch_root(df.sparkSession)

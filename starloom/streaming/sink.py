@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from starloom.errors import WarehouseError
 from starloom.sources.paths import SharedPath
+from starloom.sources.scratch import short_lived_results
 from starloom.sources.warehouse import Update, Warehouse
 
 
@@ -54,7 +55,8 @@ class StreamJob:
                 batch.write.format("noop").mode("append").save()
                 self.warehouse.publish([self.table])
                 return
-            self.apply(update, batch)
+            with short_lived_results():
+                self.apply(update, batch)
             update.mark(mark, {"query_id": query_id, "batch_id": batch_id})
 
     def _checkpoint(self) -> SharedPath:

@@ -6,8 +6,10 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starloom.errors import WarehouseError
 from starloom.plans.layers import open_layers
 from starloom.schemas import CUSTOMERS, SALES, SALES_FEED
+from starloom.sources.scratch import scratch_root
 from starloom.sources.snapshot import read_table, stream_table
 from starloom.streaming import customers, sales
 from tests.helpers import STATEMENTS, bag, local_path, run_sql, snapshot_rows, write_rows, write_text
@@ -85,10 +87,17 @@ def test_csv_files_are_loaded_once_and_bad_lines_do_not_stop_the_stream(warehous
     assert bag(warehouse.table(f"quarantine.{SALES}").select("line_text")) == bag([("made-up bad line",)])
 
 
+def test_batches_leave_no_intermediate_tables_behind(spark, warehouse, awkward_snapshot):
+    before = scratch_root(spark).glob("stage-*")
+    stored = sales.deduplicate_sales(warehouse, stream_table(spark, awkward_snapshot, SALES_FEED)).catch_up()
+    assert stored.count() > 0
+    assert scratch_root(spark).glob("stage-*") == before
+
+
 def test_a_stream_refuses_to_go_on_from_a_foreign_checkpoint(spark, warehouse, awkward_snapshot):
     job = sales.total_daily_sales(warehouse, stream_table(spark, awkward_snapshot, SALES))
     write_text(local_path(warehouse.root) / "_streams" / job.table / "metadata", '{"id": "new"}')
     with warehouse.update() as update:
         update.mark(f"stream/{job.table}", {"query_id": "old", "batch_id": 5})
-    with pytest.raises(Exception, match="checkpoint"):
+    with pytest.raises(WarehouseError, match="checkpoint"):
         job.write_batch(spark.range(0), 0)

@@ -34,6 +34,8 @@ def segment_customers(values: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         seed=_SEED,
         maxIter=_MAX_ITERATIONS,
         tol=_TOLERANCE,
+        # The block solver fails when there are fewer different points than segments.
+        solver="row",
     ).fit(points)
     return model.transform(points).drop("point")
 

@@ -134,6 +134,7 @@ class Update:
         self._base = warehouse.state()
         self._marks: dict[str, Any] = {}
         self._folders: list[OwnFolder] = []
+        self._opened: dict[TableFiles, DataFrame] = {}
 
     def __enter__(self) -> Update:
         return self
@@ -152,7 +153,11 @@ class Update:
 
     def table(self, name: str) -> DataFrame:
         """The rows of a table as this update sees them."""
-        return self.state.files(name).read(self.spark)
+        files = self.state.files(name)
+        # Opening a table lists its files, which is worth doing only once.
+        if files not in self._opened:
+            self._opened[files] = files.read(self.spark)
+        return self._opened[files]
 
     def mark(self, name: str, value: Any) -> None:
         """Record a JSON value with the commit."""

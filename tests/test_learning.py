@@ -67,6 +67,12 @@ def test_equal_customers_share_a_segment(spark):
     assert {row.segment for row in segment_customers(values).collect()} == {0}
 
 
+@pytest.mark.parametrize("customers", [1, 3])
+def test_fewer_customers_than_segments_get_one_each(spark, customers):
+    values = spark.range(customers).selectExpr("id AS customer_id", "id AS recency_days", "1 AS orders", "1 AS revenue")
+    assert sorted(row.segment for row in segment_customers(values).collect()) == list(range(customers))
+
+
 def test_repeat_purchase_scores_rank_and_are_calibrated(spark, medium_snapshot):
     scores = queries.repeat_purchase_scores(spark, medium_snapshot).toPandas()
     bought = scores.bought_again

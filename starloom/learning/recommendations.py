@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import day_literal
 from starloom.functions.text import match_key
 from starloom.operators.ordering import first_rows, number_within
-from starloom.operators.skew import reusable, salted_join, spread
+from starloom.operators.skew import hot_groups, reusable, salted_join, spread
 from starloom.operators.versions import keep_latest
 from starloom.plans.layers import Layers
 from starloom.reports.measures import sales_lines
@@ -48,7 +48,8 @@ def purchase_history(layers: Layers, cutoff: date) -> DataFrame:
         .agg(F.datediff(day_literal(cutoff), F.max("order_date")).alias("age"))
     )
     known = salted_join(bought, layers.customer_ids.toDF("customer_id"), ["customer_id"])
-    return salted_join(known, families, ["product_number"], count_keys_in=bought)
+    product = ["product_number"]
+    return salted_join(known, families, product, find_hot=lambda: hot_groups(bought, product))
 
 
 def recommend_products(history: DataFrame, offers: int = OFFERS) -> DataFrame:

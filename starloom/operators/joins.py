@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.ordering import Order, first_rows
-from starloom.operators.skew import fits_broadcast, hot_groups, reusable, salted_join
+from starloom.operators.skew import fits_broadcast, hot_groups, hot_values, reusable, salted_join
 from starloom.sources.scratch import materialize
 
 # The most versions that one row is compared with in the last step of an as-of join.
@@ -38,10 +39,11 @@ def enrich_left(df: DataFrame, *lookups: Lookup) -> DataFrame:
 
     Null matches nothing, and a key that repeats in a lookup multiplies the row.
     """
+    hot_keys = cache(lambda: hot_values(df, [lookup.on for lookup in lookups], "_key"))
     enriched = df
-    for lookup in lookups:
+    for place, lookup in enumerate(lookups):
         keyed = enriched.withColumn("_key", lookup.on)
-        enriched = _look_up(keyed, lookup, df.select(lookup.on.alias("_key"))).drop("_key")
+        enriched = _look_up(keyed, lookup, lambda place=place: hot_keys()[place]).drop("_key")
     return enriched
 
 
@@ -105,7 +107,7 @@ def join_as_of(
     return salted_join(located, spans, [key, "_block"], "left", covers).select(*df.columns, *added)
 
 
-def _look_up(rows: DataFrame, lookup: Lookup, keys: DataFrame) -> DataFrame:
+def _look_up(rows: DataFrame, lookup: Lookup, find_hot: Callable[[], DataFrame | None]) -> DataFrame:
     table = lookup.table.select(lookup.key.alias("_key"), *lookup.columns).where("_key IS NOT NULL")
     if not lookup.columns and not fits_broadcast(table):
         # With nothing to add, only the few keys that multiply rows matter.
@@ -113,10 +115,10 @@ def _look_up(rows: DataFrame, lookup: Lookup, keys: DataFrame) -> DataFrame:
         table = materialize(salted_join(table, repeated, ["_key"], "left_semi"))
     crowded = None if lookup.is_unique else hot_groups(table, ["_key"])
     if crowded is None:
-        return salted_join(rows, table, ["_key"], "left", count_keys_in=keys)
+        return salted_join(rows, table, ["_key"], "left", find_hot=find_hot)
 
     # For keys that are hot in the lookup the sides swap, as every row with such a key has a match.
     ordinary_rows, ordinary_table = (side.join(crowded, "_key", "left_anti") for side in (rows, table))
     crowded_rows, crowded_table = (side.join(crowded, "_key", "left_semi") for side in (rows, table))
-    ordinary = salted_join(ordinary_rows, ordinary_table, ["_key"], "left", count_keys_in=keys)
+    ordinary = salted_join(ordinary_rows, ordinary_table, ["_key"], "left", find_hot=find_hot)
     return ordinary.unionByName(salted_join(crowded_table, crowded_rows, ["_key"]))

@@ -9,7 +9,7 @@ from starloom.functions.measures import total
 from starloom.operators.checks import count_rows
 from starloom.operators.ordering import running_total
 from starloom.operators.reshape import union_labelled
-from starloom.operators.skew import salted_join
+from starloom.operators.skew import hot_groups, salted_join
 from starloom.sources.scratch import materialize
 
 # 2**14 HyperLogLog registers give a standard error of 0.8 percent in 8 KB.
@@ -39,7 +39,7 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str) -> D
     counts = materialize(count_rows(df.dropna(subset=[value]), *keys, value))
     sizes = counts.groupBy(*keys).agg(F.sum("row_count").alias("_size"))
     reached = running_total(counts, keys, [value], "row_count", "_reached")
-    sized = salted_join(reached, sizes, keys, match_nulls=True, count_keys_in=counts)
+    sized = salted_join(reached, sizes, keys, match_nulls=True, find_hot=lambda: hot_groups(counts, keys))
     return sized.where("_reached * 2 >= _size").groupBy(*keys).agg(F.min(value).alias(name))
 
 

@@ -6,7 +6,7 @@ Operators therefore count keys first and give the hot ones a path of their own.
 exact, so the limit below affects speed only.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
@@ -29,17 +29,37 @@ def hot_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
     Returns ``None`` if there are none. The result has at most one row per limit's worth of input.
     """
-    if is_small(df):
-        return None
-    limit = _max_group_rows(df)
-    counts = df.groupBy(*keys).agg(F.count("*").alias("_rows")).where(f"_rows > {limit}")
-    pieces = f"least(ceil(_rows / {limit}), {shuffle_width(df)}) AS _pieces"
-    hot, found = materialize_counted(counts.select(*keys, F.expr(pieces)))
+    return None if is_small(df) else hot_among(df.groupBy(*keys).agg(F.count("*").alias("_rows")), keys)
+
+
+def hot_among(key_counts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """``hot_groups`` for keys that are counted already: a table of them and their number of ``_rows``."""
+    limit = _max_group_rows(key_counts)
+    pieces = f"least(ceil(_rows / {limit}), {shuffle_width(key_counts)}) AS _pieces"
+    hot, found = materialize_counted(key_counts.where(f"_rows > {limit}").select(*keys, F.expr(pieces)))
     if found == 0:
         return None
     return F.broadcast(hot) if found <= MAX_BROADCAST_KEYS else hot
 
 
+def hot_values(df: DataFrame, columns: Sequence[Column], name: str) -> list[DataFrame | None]:
+    """``hot_groups`` for each of several columns, as a key called ``name``, from one pass over ``df``."""
+    if is_small(df):
+        return [None] * len(columns)
+    names = [f"_value_{place}" for place in range(len(columns))]
+    values = df.select(*(column.alias(alias) for column, alias in zip(columns, names)))
+    place = F.array_position(F.array(*map(F.grouping, names)), F.lit(0).cast("tinyint")) - 1
+    counts = values.groupingSets([[alias] for alias in names], *names).agg(
+        place.alias("_place"), F.count("*").alias("_rows")
+    )
+    hot = hot_among(counts, ["_place", *names])
+    places = set() if hot is None else {row[0] for row in hot.select("_place").distinct().collect()}
+    return [
+        hot.where(f"_place = {place}").select(F.col(alias).alias(name), "_pieces") if place in places else None
+        for place, alias in enumerate(names)
+    ]
+
+
 def salted_join(
     df: DataFrame,
     other: DataFrame,
@@ -47,17 +67,17 @@ def salted_join(
     how: str = "inner",
     condition: Column | None = None,
     match_nulls: bool = False,
-    count_keys_in: DataFrame | None = None,
+    find_hot: Callable[[], DataFrame | None] | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which any key of ``df``, also null, may be hot.
 
     If ``other`` is within the session's broadcast threshold, it is broadcast and ``df`` stays in place.
     Otherwise a hot key's rows are cut into pieces, and its partners are copied to each piece.
-    ``count_keys_in`` may name a table with the same keys as ``df`` that is cheaper to read.
+    ``find_hot`` may offer a cheaper way to the result of ``hot_groups`` than counting in ``df``.
     """
     if fits_broadcast(other):
         return _join_on(df, F.broadcast(other), keys, how, condition, match_nulls)
-    hot = hot_groups(df if count_keys_in is None else count_keys_in, keys)
+    hot = find_hot() if find_hot else hot_groups(df, keys)
     if hot is None:
         return _join_on(df, other, keys, how, condition, match_nulls)
 

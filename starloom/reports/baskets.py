@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.text import code_key
 from starloom.operators.baskets import Baskets, frequent_pairs, frequent_sets
-from starloom.operators.skew import reusable, salted_join
+from starloom.operators.skew import hot_groups, reusable, salted_join
 from starloom.plans.layers import Layers
 from starloom.reports import measures as m
 from starloom.sources.scratch import materialize
@@ -24,7 +24,8 @@ def basket_pairs(layers: Layers, min_baskets: int = MIN_PAIR_BASKETS) -> DataFra
     singles = reusable(orders.item_counts())
     pairs = materialize(frequent_pairs(orders, min_baskets)).toDF("product_a", "product_b", "baskets_both")
     with_a = salted_join(pairs, singles.toDF("product_a", "baskets_a"), ["product_a"])
-    counted = salted_join(with_a, singles.toDF("product_b", "baskets_b"), ["product_b"], count_keys_in=pairs)
+    second = ["product_b"]
+    counted = salted_join(with_a, singles.toDF(*second, "baskets_b"), second, find_hot=lambda: hot_groups(pairs, second))
     return counted.selectExpr(
         "*",
         "baskets_both / baskets_a AS confidence",

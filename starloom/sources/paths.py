@@ -58,14 +58,18 @@ class SharedPath:
         """Create this folder and any missing parents."""
         self._files.mkdirs(self._location())
 
-    def read_text(self) -> str:
-        """The content of a small UTF-8 file."""
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
         stream = self._files.open(self._location())
         try:
-            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            return bytes(self._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
+        return self.read_bytes().decode()
+
     def write_new(self, text: str) -> bool:
         """Make this file appear with its whole content. Returns false if the name is taken."""
         target = self._location()

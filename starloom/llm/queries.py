@@ -18,6 +18,7 @@ from starloom.llm.personal_data import ALWAYS_REPORTED, find_personal_data
 from starloom.llm.quality import fit_log_ratios, judge_quality
 from starloom.llm.tables import join_keys
 from starloom.llm.token_counts import count_tokens
+from starloom.llm.toxicity import fit_toxicity, score_toxicity
 from starloom.llm.warc.pages import archive_pages, restore_pages
 from starloom.sources.paths import as_pattern
 from starloom.sources.scratch import scratch_root
@@ -134,6 +135,14 @@ def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be toxic, learned from the labels of four fifths of the documents."""
+    docs = _documents(spark, folder)
+    labels = read_corpus_table(spark, folder, "labels").select("doc_id", "toxic").dropna().where(~_held_out(5, 0))
+    model = fit_toxicity(join_keys(docs, labels.distinct(), ["doc_id"], "inner"))
+    return score_toxicity(docs, model).select("doc_id", _held_out(5, 0), "score", "predicted", "peak_gain")
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_corpus_table(spark, folder, "documents").select("doc_id", "text")
 

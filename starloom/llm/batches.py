@@ -44,7 +44,12 @@ def annotate(
             columns = [pa.array(values[field.name], field.type) for field in added_schema]
             yield pa.record_batch([*rows.select(kept_places).columns, *columns], [*kept.names, *fields.names])
 
-    return docs.mapInArrow(annotate_partition, StructType([*kept, *fields]))
+    return numbered_columns(docs).mapInArrow(annotate_partition, StructType([*kept, *fields]))
+
+
+def numbered_columns(df: DataFrame) -> DataFrame:
+    """The table with its columns named ``_0``, ``_1`` and so on, which need no quoting and clash with nothing."""
+    return df.toDF(*(f"_{place}" for place in range(len(df.columns))))
 
 
 def text_slices(

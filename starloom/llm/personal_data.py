@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from starloom.llm.batches import annotate, text_slices
+from starloom.llm.batches import annotate, numbered_columns, text_slices
 
 MIN_SCORE = 0.5
 CONTEXT_CHARS = 40
@@ -78,18 +78,20 @@ def redact_personal_data(
     together. Where a text changes, ``length_column`` gets its new number of characters. Null stays null,
     and texts without a finding and all other columns are unchanged.
     """
+    source, length = docs.columns.index(text_column), docs.columns.index(length_column or text_column)
 
     def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, _ in text_slices(batches, text_column):
-            texts, columns = rows[text_column], dict(zip(rows.schema.names, rows.columns))
+        for rows, _ in text_slices(batches, source):
+            columns, texts = rows.columns, rows.column(source)
             masked = pa.array([text and _masked(text, min_score) for text in texts.to_pylist()], texts.type)
-            columns[text_column] = masked
+            columns[source] = masked
             if length_column:
-                changed, lengths = pc.not_equal(masked, texts).fill_null(False), rows[length_column]
-                columns[length_column] = pc.if_else(changed, pc.utf8_length(masked).cast(lengths.type), lengths)
-            yield pa.record_batch(columns)
+                changed, lengths = pc.not_equal(masked, texts).fill_null(False), columns[length]
+                columns[length] = pc.if_else(changed, pc.utf8_length(masked).cast(lengths.type), lengths)
+            yield pa.record_batch(columns, schema=rows.schema)
 
-    return docs.mapInArrow(redact, docs.schema)
+    numbered = numbered_columns(docs)
+    return numbered.mapInArrow(redact, numbered.schema).toDF(*docs.columns)
 
 
 def find_spans(text: str, min_score: float = MIN_SCORE) -> list[Span]:

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import Annotator, annotate, offsets_of, owners_of, text_slices
+from starloom.llm.batches import Annotator, annotate, numbered_columns, offsets_of, owners_of, text_slices
 from starloom.llm.sampling import sample_per_label
 from starloom.llm.tables import column
 
@@ -28,7 +28,9 @@ UNDETERMINED = "und"
 FEATURE_BITS = 13
 CENTROIDS_PER_LANGUAGE = 4
 SAMPLE_PER_LANGUAGE = 2000
-MIN_RELATIVE_COSINE = 0.6
+
+# Text in an unknown language reaches about a fifth of the usual cosine, and odd text in a known one about half.
+MIN_RELATIVE_COSINE = 1 / 3
 
 # N-grams in a smaller share of the texts all weigh about the same, however large the corpus is.
 _RARE_SHARE = 0.02
@@ -122,9 +124,9 @@ def drop_rejected(
     docs: DataFrame, model: LanguageModel, min_relative_cosine: float = MIN_RELATIVE_COSINE, text_column: str = "text"
 ) -> DataFrame:
     """The documents that ``identify_languages`` does not reject, with all their columns unchanged."""
-    places = [f"_{place}" for place in range(len(docs.columns))]
-    identified = identify_languages(docs.toDF(*places), model, min_relative_cosine, places[docs.columns.index(text_column)])
-    return identified.where("NOT rejected").select(*places).toDF(*docs.columns)
+    numbered = numbered_columns(docs)
+    identified = identify_languages(numbered, model, min_relative_cosine, f"_{docs.columns.index(text_column)}")
+    return identified.where("NOT rejected").select(*numbered.columns).toDF(*docs.columns)
 
 
 class _Vectorizer:

@@ -15,7 +15,7 @@ def sample_per_label(labelled: DataFrame, size: int) -> DataFrame:
     A text's hash decides, so the sample does not depend on the order or partitioning of the rows. A filter
     on that hash leaves only a small multiple of ``size`` to be shuffled.
     """
-    counts = labelled.groupBy("label").count().limit(MAX_LABELS + 1).collect()
+    counts = labelled.groupBy("label").agg(F.approx_count_distinct("text")).limit(MAX_LABELS + 1).collect()
     if len(counts) > MAX_LABELS:
         raise ValueError(f"There are more than {MAX_LABELS} different labels.")
     if not counts:

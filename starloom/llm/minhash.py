@@ -149,8 +149,8 @@ def _longest_band(threshold: float, miss_probability: float) -> int:
 def _min_matches(threshold: float, miss_probability: float) -> list[int]:
     """For each batch, the fewest matches so far at which a pair is kept.
 
-    With a uniform prior on the similarity, fewer matches leave too small a posterior probability of
-    its reaching the threshold.
+    The prior on the similarity is uniform. With fewer matches, the posterior probability of its reaching the
+    threshold has fallen below the prior one times the batch's share of ``miss_probability``.
     """
     steps = 4000
     similarity = (np.arange(steps) + 0.5) / steps
@@ -161,5 +161,5 @@ def _min_matches(threshold: float, miss_probability: float) -> list[int]:
         matches = np.arange(count + 1)[:, None]
         likelihood = _agreement(similarity) ** matches * (1 - _agreement(similarity)) ** (count - matches)
         posterior = likelihood[:, reaches].sum(axis=1) / likelihood.sum(axis=1)
-        needed.append(int(np.argmax(posterior >= miss_probability / len(compared))))
+        needed.append(int(np.argmax(posterior >= reaches.mean() * miss_probability / len(compared))))
     return needed

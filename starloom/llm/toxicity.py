@@ -4,8 +4,9 @@ A toxic text differs from an ordinary one in a few words. Dictionaries of raw te
 matches of syllables, so each word is first spelled as two fixed-width codes, for its stem and for itself.
 Each class's zstandard dictionary is then trained from the codes that both classes use often and those that set
 the class apart. A text is cut into windows, and a window's gain is its compressed length under the ordinary
-dictionary less that under the toxic one. A logistic fit to the labelled documents turns the gain of the worst
-passage and that of the whole text into a probability, which puts the threshold at 0.5.
+dictionary less that under the toxic one. The gain of the worst passage and that of the whole text each get a
+logistic curve, fitted to the labelled documents. The score is the higher of the two probabilities, so a
+document is toxic if either gain reaches its threshold.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import Annotator, annotate, owners_of, text_slices
@@ -43,17 +44,17 @@ _MIN_GAIN_BYTES = 2
 # zstandard stores a block raw unless it shrinks by some bytes, which would hide a first match.
 _PADDING = bytes(32)
 
-_MEASURES = "peak_gain long, mean_gain double"
+_GAINS = ("peak_gain", "mean_gain")
 _CALIBRATION_STEP = 0.02
 _RIDGE = 0.1
 
 
 class ToxicityModel(NamedTuple):
-    """The content of the two dictionaries, and the intercept and weights of the calibration."""
+    """The content of the two dictionaries, and the intercept and slope of each gain's curve."""
 
     toxic_dictionary: bytes
     ordinary_dictionary: bytes
-    weights: tuple[float, float, float]
+    curves: dict[str, tuple[float, float]]
 
 
 def fit_toxicity(docs: DataFrame, text_column: str = "text", label_column: str = "toxic") -> ToxicityModel:
@@ -66,22 +67,23 @@ def fit_toxicity(docs: DataFrame, text_column: str = "text", label_column: str =
     labelled = labelled.where("label IN (0, 1)")
     dictionaries = _train_dictionaries(labelled)
 
-    # Rounding the two features bounds the rows that are fetched, however many documents there are.
-    features = [F.round(feature / _CALIBRATION_STEP) * _CALIBRATION_STEP for feature in _features()]
-    cells = _measure(labelled, "text", *dictionaries).groupBy(*features).agg(F.count("*"), F.sum("label")).collect()
-    return ToxicityModel(*dictionaries, _fit_logistic(np.array([(0, 0, 1, 0), *sorted(cells)], float)))
+    # Rounding the gains bounds the rows that are fetched, however many documents there are.
+    rounded = [F.round(F.asinh(gain) / _CALIBRATION_STEP) * _CALIBRATION_STEP for gain in _GAINS]
+    cells = _measure(labelled, "text", *dictionaries).groupBy(*rounded).agg(F.count("*"), F.sum("label")).collect()
+    one_ordinary_text = (0, 0, 1, 0)
+    *gains, total, toxic = np.array([one_ordinary_text, *sorted(cells)], float).T
+    return ToxicityModel(*dictionaries, {name: _fit_logistic(gain, total, toxic) for name, gain in zip(_GAINS, gains)})
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
     """Add ``score`` (0 to 1), ``predicted`` (1 from 0.5 on) and the gains in bytes that they come from.
 
-    ``peak_gain`` is that of the worst run of ``PASSAGE_WINDOWS`` windows, and ``mean_gain`` is per window.
+    Both are per window: ``peak_gain`` in the worst run of ``PASSAGE_WINDOWS``, and ``mean_gain`` in the whole text.
     Null and empty texts have no gain and score like any text without one. Every window of a long text is
     compressed, and nothing is shuffled. Every row is returned, repeated or not. Columns with the added
     names are replaced, and all others pass through.
     """
-    intercept, *slopes = model.weights
-    log_odds = sum((slope * feature for slope, feature in zip(slopes, _features())), F.lit(intercept))
+    log_odds = F.greatest(*(intercept + slope * F.asinh(gain) for gain, (intercept, slope) in model.curves.items()))
     return (
         _measure(docs, text_column, model.toxic_dictionary, model.ordinary_dictionary)
         .withColumn("score", 1 / (1 + F.exp(-log_odds)))
@@ -156,7 +158,7 @@ def _measure(docs: DataFrame, text_column: str, toxic_dictionary: bytes, ordinar
         def measure(texts: pa.Array) -> dict:
             codes, offsets = _word_codes(texts)
             gains = [gains_of(codes[start:stop]) for start, stop in pairwise(offsets)]
-            passage = np.ones(PASSAGE_WINDOWS, np.int64)
+            passage = np.full(PASSAGE_WINDOWS, 1 / PASSAGE_WINDOWS)
             return {
                 "peak_gain": [np.convolve(gain, passage).max() for gain in gains],
                 "mean_gain": [gain.mean() for gain in gains],
@@ -164,7 +166,7 @@ def _measure(docs: DataFrame, text_column: str, toxic_dictionary: bytes, ordinar
 
         return measure
 
-    return annotate(docs, text_column, _MEASURES, make_meter)
+    return annotate(docs, text_column, "peak_gain double, mean_gain double", make_meter)
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -177,15 +179,13 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
-def _features() -> list[Column]:
-    return [F.asinh(F.col("peak_gain") / PASSAGE_WINDOWS), F.asinh("mean_gain")]
+def _fit_logistic(values: np.ndarray, total: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """The intercept and slope for so many ``toxic`` of the ``total`` texts at each value.
 
-
-def _fit_logistic(cells: np.ndarray) -> tuple[float, float, float]:
-    """Fit rows of two features, documents and toxic documents, by steps that can only raise the likelihood."""
-    inputs, total, toxic = np.column_stack([np.ones(len(cells)), cells[:, :2]]), cells[:, 2], cells[:, 3]
-    step = np.linalg.inv(inputs.T * total @ inputs / 4 + _RIDGE * np.eye(3))
-    weights = np.zeros(3)
+    The steps use a fixed bound on the curvature, so each raises the likelihood, even if the classes are separable.
+    """
+    inputs, weights = np.column_stack([np.ones(len(values)), values]), np.zeros(2)
+    step = np.linalg.inv((inputs.T * total) @ inputs / 4 + _RIDGE * np.eye(2))
     for _ in range(1000):
         expected = total * (1 + np.tanh(inputs @ weights / 2)) / 2
         weights += step @ (inputs.T @ (toxic - expected) - _RIDGE * weights)

@@ -63,8 +63,7 @@ def restore_pages(spark: SparkSession, path: str) -> DataFrame:
 
     def records(record_type: str, payloads: bool) -> DataFrame:
         return (
-            read_warc(spark, path, _PAGE_HEADERS, payloads)
-            .where(F.col("record_type") == record_type)
+            read_warc(spark, path, F.col("record_type") == record_type, _PAGE_HEADERS, payloads)
             .withColumn("page_id", F.col("page_id").cast("long"))
             .withColumnRenamed("target_uri", "url")
         )

@@ -19,7 +19,7 @@ from itertools import chain
 
 import pyarrow as pa
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as ds
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -63,17 +63,21 @@ _COMPARISONS = {
 def read_warc(
     spark: SparkSession,
     path: str,
+    where: Column | str = "true",
     header_columns: Mapping[str, str] | None = None,
     payloads: bool = True,
     skip_damaged: bool = False,
     partition_bytes: int = PARTITION_BYTES,
 ) -> DataFrame:
-    """One row per record of an archive, or of all archives below a folder.
+    """The records of an archive, or of all archives below a folder, that meet the condition ``where``.
 
     The columns are ``HEADER_COLUMNS``, any further ``header_columns`` (column name to header name),
     ``content_length``, all ``headers`` by lower-case name, ``http_headers``, ``payload`` and ``file``. A missing
     header is null. The payload is the block after any HTTP headers, as stored; without ``payloads`` both are
     null and no block is read. Damage raises an error, or with ``skip_damaged`` ends that file.
+
+    Only ``where`` is pushed into the reader. Spark keeps one Python reader per load, so conditions pushed by
+    one use of the result would leak into every other; the final generator keeps later filters out.
     """
     _register(spark)
     return (
@@ -82,6 +86,8 @@ def read_warc(
         .options(payloads=payloads, skip_damaged=skip_damaged, partition_bytes=partition_bytes)
         .option("min_partitions", spark.sparkContext.defaultParallelism)
         .load(path)
+        .where(where)
+        .selectExpr("inline(array(struct(*)))")
     )
 
 

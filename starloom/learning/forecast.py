@@ -10,7 +10,8 @@ from starloom.learning.holdout import HOLDOUT_MONTHS
 from starloom.reports import measures as m
 from starloom.sources.scratch import materialize
 
-_HISTORY_YEARS = 3
+# All history counts, each year by this much of the year after it.
+_YEARLY_WEIGHT = 0.8
 
 # Thin histories are mostly noise. With so many units sold, a category is half trusted on its seasons
 # (against everyone's), on single months (against their neighbours) and on its growth (against everyone's).
@@ -48,31 +49,35 @@ def forecast_demand(sales: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _history(monthly: DataFrame) -> DataFrame:
-    """Every recent month of every category, with 0 for months without sales.
+    """Every month of the last year and of all years in which a category was ``on_sale``, with 0 for no sales.
 
-    Years end at the cutoff. One is ``complete`` if the category was on sale from its start.
+    A category is on sale for twelve months from each sale, so a placeholder date such as 1900-01-01 adds one
+    faint year and not a century of empty ones. Years end at the cutoff, and their ``weight`` falls with age.
     """
+    past = monthly.where("month_no < 0")
+    years = "array_distinct(array(floor(month_no / 12), least(floor(month_no / 12) + 1, -1), -1))"
+    in_year = Window.partitionBy("category", "year_no")
     return (
-        monthly.where("month_no < 0")
-        .groupBy("category")
+        past.selectExpr("*", f"explode({years}) AS year_no")
+        .selectExpr("*", "explode(sequence(0, 11)) AS season")
+        .withColumn("months_since", F.expr("year_no * 12 + season - month_no"))
+        .groupBy("category", "year_no", "season")
         .agg(
-            F.min("month_no").alias("first_month"),
-            F.expr("map_from_entries(collect_list((month_no, units))) AS sold"),
+            F.expr("sum(if(months_since = 0, units, 0)) AS units"),
+            F.expr("bool_or(months_since BETWEEN 0 AND 11) AS on_sale"),
         )
-        .selectExpr("*", f"explode(sequence({-12 * _HISTORY_YEARS}, -1)) AS month_no")
-        .selectExpr(
-            "category",
-            "coalesce(sold[month_no], 0) AS units",
-            "pmod(month_no, 12) AS season",
-            "floor(month_no / 12) AS year_no",
-            "month_no >= first_month AS on_sale",
-            "floor(month_no / 12) * 12 >= first_month AS complete",
+        .withColumns(
+            {
+                "level": F.greatest(12 * F.avg(F.expr("if(on_sale, units, NULL)")).over(in_year), F.lit(0)),
+                "complete": F.bool_and("on_sale").over(in_year),
+                "weight": F.pow(F.lit(_YEARLY_WEIGHT), -1 - F.col("year_no")),
+            }
         )
     )
 
 
 def _seasons(history: DataFrame) -> DataFrame:
-    """Each calendar month's ``share`` of a category's year."""
+    """Each calendar month's ``share`` of a category's year: what it sold, against an even share of those years."""
     category = Window.partitionBy("category")
     year = category.orderBy("season")
     whole_year = year.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -80,8 +85,10 @@ def _seasons(history: DataFrame) -> DataFrame:
     month_after = F.coalesce(F.lead("units").over(year), F.first("units").over(whole_year))
     own = (
         history.groupBy("category", "season")
-        .agg(F.expr("sum(if(complete, greatest(units, 0), 0)) AS units"))
-        .withColumns({"sold": F.sum("units").over(category), "adjacent": month_before + month_after})
+        .agg(F.expr("sum(weight * greatest(units, 0)) AS seen"), F.expr("sum(weight * level / 12 * int(on_sale)) AS even"))
+        .withColumns({"ratio": F.expr("coalesce(try_divide(seen, even), 1)"), "sold": F.sum("seen").over(category)})
+        .withColumn("units", F.zeroifnull(F.col("sold") * F.try_divide("ratio", F.sum("ratio").over(category))))
+        .withColumn("adjacent", month_before + month_after)
     )
     common = own.groupBy("season").agg(F.expr("(sum(units) + 1) / (sum(sold) + 12) AS common"))
     smoothed = _blend("units", "(units + adjacent) / 3", "sold", _UNITS_FOR_SINGLE_MONTHS)
@@ -90,14 +97,21 @@ def _seasons(history: DataFrame) -> DataFrame:
 
 
 def _yearly_levels(history: DataFrame) -> DataFrame:
-    """Each category's units in the last year, and those expected in the next."""
-    levels = history.groupBy("category").agg(
+    """Each category's units in the last year, and those expected in the next from its past yearly changes."""
+    following = F.lead("level").over(Window.partitionBy("category").orderBy("year_no"))
+    years = (
+        history.groupBy("category", "year_no", "level", "complete", "weight")
+        .agg(F.sum("units").alias("units"))
+        .withColumn("change", F.when(F.col("complete"), following - F.col("level")))
+    )
+    levels = years.groupBy("category").agg(
         F.expr("sum(units) FILTER (WHERE year_no = -1) AS last_year"),
-        F.expr("greatest(12 * avg(units) FILTER (WHERE year_no = -1 AND on_sale), 0) AS level"),
-        F.expr("greatest(sum(units) FILTER (WHERE year_no = -2 AND complete), 0) AS year_before"),
+        F.expr("sum(level) FILTER (WHERE year_no = -1) AS level"),
+        F.expr("zeroifnull(try_divide(sum(weight * change), sum(weight) FILTER (WHERE change IS NOT NULL))) AS change"),
+        F.expr("zeroifnull(sum(weight * level) FILTER (WHERE change IS NOT NULL)) AS evidence"),
     )
-    common_rate = levels.where("year_before > 0").selectExpr("try_divide(sum(level - year_before), sum(level))")
-    growth = _blend("level - year_before", "level * common_rate", "year_before", _UNITS_FOR_OWN_GROWTH)
+    common_rate = levels.where("evidence > 0 AND level > 0").selectExpr("sum(change) / sum(level)")
+    growth = _blend("change", "level * common_rate", "evidence", _UNITS_FOR_OWN_GROWTH)
     return levels.withColumn("common_rate", F.zeroifnull(common_rate.scalar())).selectExpr(
         "category", "last_year", f"greatest(level + {_GROWTH_DAMPING} * {growth}, 0) AS next_year"
     )

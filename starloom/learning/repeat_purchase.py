@@ -11,8 +11,9 @@ from starloom.functions.dates import day_literal
 from starloom.learning.holdout import HOLDOUT_MONTHS, month_start
 from starloom.sources.scratch import materialize
 
-# The number of earlier half years whose outcomes the model learns from; two cover all seasons.
-_TRAINING_PERIODS = 2
+# The default bound on the labelled sample: so many earlier half years. Two cover all seasons.
+TRAINING_PERIODS = 2
+
 _REGULARISATION = 1e-3
 
 _FEATURES = """array(
@@ -25,13 +26,18 @@ _FEATURES = """array(
     log1p(recency_days * all_days / tenure_days))"""
 
 
-def score_repeat_purchases(purchase_days: DataFrame, cutoff: date) -> DataFrame:
+def score_repeat_purchases(
+    purchase_days: DataFrame, cutoff: date, training_periods: int = TRAINING_PERIODS
+) -> DataFrame:
     """For each customer with a purchase before ``cutoff``, the ``probability`` of another after it.
 
-    A logistic regression learns from what followed earlier cutoffs, all of which had played out by
-    this one. ``bought_again`` is what really happened, and is used for nothing but testing.
+    A logistic regression learns from what followed the last ``training_periods`` earlier cutoffs, half a
+    year apart, all of which had played out by this one. That bounds the labelled cases only: the features of
+    every case cover the customer's whole history.
+
+    ``bought_again`` is what really happened, and is used for nothing but testing.
     """
-    cutoffs = [month_start(cutoff, -HOLDOUT_MONTHS * back) for back in range(_TRAINING_PERIODS + 1)]
+    cutoffs = [month_start(cutoff, -HOLDOUT_MONTHS * back) for back in range(training_periods + 1)]
     cases = materialize(_cases(purchase_days, cutoffs)).withColumns(
         {"features": array_to_vector(F.expr(_FEATURES)), "label": F.expr("double(bought_again)")}
     )

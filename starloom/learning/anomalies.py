@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import day_literal
-from starloom.functions.text import code_key
+from starloom.functions.text import code_key, match_key
 from starloom.operators.joins import Lookup, enrich_left
 from starloom.operators.ordering import number_rows
 from starloom.operators.profiles import exact_median, value_counts
-from starloom.operators.skew import reusable
+from starloom.operators.skew import reusable, salted_join
+from starloom.parallel import parallel_map
 from starloom.plans.layers import Layers
 from starloom.reports import measures as m
 from starloom.sources.scratch import materialize
@@ -33,9 +34,18 @@ TRAITS = {
     "order_date_spread": "datediff(max(order_date), min(order_date))",
     "order_age_years": "floor(max(age_days) / 365)",
     "mixed_customers": "int(min(customer_id) != max(customer_id))",
-    "unknown_customer": "int(bool_or(known_customer IS NULL))",
+    "unknown_customer": "int(bool_or(compatriots IS NULL))",
+    "unknown_product": "CASE count(cost) WHEN count(*) THEN 0 WHEN 0 THEN -1 ELSE 1 END",
+    "price_below_cost": "max(if(price > 0 AND price < cost, ceil(cost / price), 0))",
+    "category_mix": "bit_count(coalesce(bit_or(category_bit), 1))",
+    "rare_country": "min(compatriots)",
+    "customer_age": "floor(min(datediff(order_date, birthdate)) / 3652)",
+    "no_order_number": "int(bool_and(order_number IS NULL))",
 }
 
+# Traits by which money is lost count half as much again.
+_WEIGHTS = {"price_below_cost": 1.5, "unknown_product": 1.5}
+
 # Bins count from the most negative 64-bit value through zero to the largest; the last is for nulls.
 _ZERO_BIN = 64
 _NULL_BIN = 2 * _ZERO_BIN + 1
@@ -44,34 +54,41 @@ _NULL_BIN = 2 * _ZERO_BIN + 1
 def rank_unusual_orders(layers: Layers) -> DataFrame:
     """Every order with its ``anomaly_score``, the trait that adds most to it, and its rank.
 
-    A trait adds the logarithm of how much rarer its bin is than the trait's commonest bin, so an
-    entirely typical order scores 0.
+    A trait's points are the logarithm of how much rarer its bin is than the trait's commonest bin. The score
+    is the root of their squares, so a typical order scores 0 and one extreme trait outweighs many mild ones.
+    A missing value leaves several traits unknown, and of those only the rarest counts.
+
+    A customer's lines of one day without an order number count as one order.
     """
     orders = materialize(_binned_orders(layers))
+    points = _learn_points(orders)
+    known = (F.when(F.col(trait) != _NULL_BIN, own**2).otherwise(0) for trait, own in points.items())
+    unknown = (F.when(F.col(trait) == _NULL_BIN, own**2).otherwise(0) for trait, own in points.items())
     reasons = " ".join(f"WHEN {trait} THEN '{trait}'" for trait in TRAITS)
     scored = (
-        orders.withColumns(_learn_points(orders))
+        orders.withColumns(points | {"anomaly_score": F.sqrt(sum(known, F.greatest(*unknown)))})
         .withColumn("most", F.greatest(*TRAITS))
         .selectExpr(
             *(column for column in orders.columns if column not in TRAITS),
-            f"{' + '.join(TRAITS)} AS anomaly_score",
+            "anomaly_score",
             f"CASE most WHEN 0 THEN NULL {reasons} END AS main_reason",
         )
     )
-    return number_rows(scored, [F.desc("anomaly_score"), "order_number"], "rank_no")
+    return number_rows(scored, [F.desc("anomaly_score"), "order_number", "customer_id", "order_date"], "rank_no")
 
 
 def _binned_orders(layers: Layers) -> DataFrame:
-    lines = m.sales_lines(layers)
-    usual = reusable(exact_median(lines.where("price > 0"), ["product_number"], "price", "usual_price"))
+    lines, number, customer = m.sales_lines(layers), F.col("product_number"), F.col("customer_id")
+    products, customers = parallel_map(layers.spark, lambda build: materialize(build(layers)), [_products, _customers])
     lookups = (
-        Lookup(usual, F.col("product_number"), F.col("product_number"), ["usual_price"], is_unique=True),
-        Lookup.presence(layers.customer_ids, F.col("cst_id"), F.col("customer_id"), "known_customer"),
+        Lookup(products, number, number, ["usual_price", "cost", "category_bit"], is_unique=True),
+        Lookup(customers, customer, customer, ["compatriots", "birthdate"], is_unique=True),
     )
+    unnumbered = F.when(F.isnull("order_number"), F.struct("customer_id", "order_date")).alias("unnumbered")
     return (
-        enrich_left(lines.where("order_number IS NOT NULL"), *lookups)
+        enrich_left(lines, *lookups)
         .withColumn("age_days", F.datediff(day_literal(layers.today), "order_date"))
-        .groupBy(code_key("order_number").alias("order_number"))
+        .groupBy(code_key("order_number").alias("order_number"), unnumbered)
         .agg(
             F.min("customer_id").alias("customer_id"),
             F.min("order_date").alias("order_date"),
@@ -79,7 +96,28 @@ def _binned_orders(layers: Layers) -> DataFrame:
             m.revenue(),
             *(_bin(value).alias(trait) for trait, value in TRAITS.items()),
         )
+        .drop("unnumbered")
+    )
+
+
+def _products(layers: Layers) -> DataFrame:
+    """Per product number: its usual price and, if it is a current product, its cost and a bit for its category."""
+    usual = exact_median(m.sales_lines(layers).where("price > 0"), ["product_number"], "price", "usual_price")
+    known = layers.product_attributes.groupBy(match_key("product_number").alias("product_number")).agg(
+        F.min("cost").alias("cost"), F.expr("shiftleft(1L, hash(min(category))) AS category_bit")
+    )
+    return usual.join(known, "product_number", "full")
+
+
+def _customers(layers: Layers) -> DataFrame:
+    """Per customer: the birth date, and the number of ``compatriots``, the customers in the same country."""
+    people = reusable(
+        layers.customer_attributes.groupBy("customer_id").agg(
+            F.min("country").alias("country"), F.max("birthdate").alias("birthdate")
+        )
     )
+    countries = people.groupBy("country").agg(F.count("*").alias("compatriots"))
+    return salted_join(people, reusable(countries), ["country"], match_nulls=True)
 
 
 def _bin(value: str) -> Column:
@@ -94,7 +132,7 @@ def _learn_points(orders: DataFrame) -> dict[str, Column]:
         histograms[trait][bin_no] = count
 
     def points(trait: str, counts: list[int]) -> Column:
-        table = ", ".join(f"{math.log(max(counts) / count)}D" for count in counts)
+        table = ", ".join(f"{_WEIGHTS.get(trait, 1) * math.log(max(counts) / count)}D" for count in counts)
         return F.expr(f"array({table})[{trait}]")
 
     return {trait: points(trait, counts) for trait, counts in histograms.items()}

@@ -145,6 +145,16 @@ def test_the_forecast_beats_last_years_average(spark, medium_snapshot):
     assert error <= 0.9 * (months.baseline_units - months.actual_units).abs().sum()
 
 
+def test_old_sales_shape_the_forecast_but_placeholder_dates_do_not(spark):
+    def july_forecast(*extra):
+        steady = [("tents", date(year, month, 1), 100) for year in range(2018, 2025) for month in range(1, 13)]
+        sales = spark.createDataFrame([*steady, *extra], "category string, order_date date, quantity int")
+        return forecast_demand(sales, CUTOFF).where("month(order_month) = 7").first().forecast_units
+
+    assert july_forecast(("tents", date(1900, 1, 1), 5000)) == pytest.approx(100)
+    assert 105 < july_forecast(("tents", date(2019, 7, 9), 900)) < july_forecast(("tents", date(2020, 7, 9), 900))
+
+
 def test_odd_histories_get_sound_forecasts(spark):
     rows = [
         ("new", date(2024, 6, 3), 10),
@@ -204,23 +214,28 @@ def test_only_lines_of_training_rows_are_suggested(spark, awkward_snapshot, line
 def test_planted_faults_rank_near_the_top_with_their_reason(spark, medium_snapshot, tmp_path):
     lines = snapshot_rows(medium_snapshot, SALES)
     (product, customer, price), _ = Counter((line[1], line[2], line[8]) for line in lines).most_common(1)[0]
+    cost = min(row[8] for row in stated_rows(medium_snapshot, "dim_products") if row[2] == product)
 
-    def order(number, quantity=1, unit_price=price, shipped=20240304):
-        return (number, product, customer, 20240301, shipped, 20240315, quantity * unit_price, quantity, unit_price)
+    def order(number, quantity=1, unit_price=price, shipped=20240304, item=product):
+        return (number, item, customer, 20240301, shipped, 20240315, quantity * unit_price, quantity, unit_price)
 
-    # Made-up orders that pass every fixed check.
+    # Made-up orders whose dates and measures pass every fixed check.
     planted = [order("BULK", quantity=900), order("DEAR", unit_price=price * 20), order("SLOW", shipped=20280301)]
+    planted += [order("LOSS", unit_price=cost - 1), order("WHAT", item="NO-SUCH-PRODUCT")]
     folder = with_sales(medium_snapshot, tmp_path, [*lines, *planted, order("PLAIN")])
-    ranked = {row.order_number: row for row in queries.sales_anomaly_scores(spark, folder).collect()}
+    rows = queries.sales_anomaly_scores(spark, folder).collect()
+    ranked = {row.order_number: row for row in rows}
 
-    assert sorted(row.rank_no for row in ranked.values()) == list(range(1, len(ranked) + 1))
-    assert all(ranked[name].rank_no <= 0.02 * len(ranked) for name in ("BULK", "DEAR", "SLOW"))
-    assert ranked["PLAIN"].rank_no > 0.2 * len(ranked)
-    assert (ranked["DEAR"].main_reason, ranked["SLOW"].main_reason) == ("price_above_usual", "days_to_ship")
+    assert sorted(row.rank_no for row in rows) == list(range(1, len(rows) + 1))
+    assert not [ranked[name] for name, *_ in planted if ranked[name].rank_no > 0.02 * len(rows)]
+    assert ranked["PLAIN"].rank_no > 0.2 * len(rows)
+    reasons = [ranked[name].main_reason for name in ("DEAR", "SLOW", "LOSS", "WHAT")]
+    assert reasons == ["price_above_usual", "days_to_ship", "price_below_cost", "unknown_product"]
 
 
-def test_every_odd_order_gets_a_score(spark, awkward_snapshot):
+def test_every_odd_line_is_in_a_scored_order(spark, awkward_snapshot):
     rows = queries.sales_anomaly_scores(spark, awkward_snapshot).collect()
     orders = [row[0] for row in stated_rows(awkward_snapshot, "order_headers")]
-    assert sorted(row.order_number for row in rows) == sorted(orders)
+    assert sorted(row.order_number for row in rows if row.order_number is not None) == sorted(orders)
+    assert sum(row.lines for row in rows) == len(snapshot_rows(awkward_snapshot, SALES))
     assert all(0 <= row.anomaly_score < float("inf") for row in rows)

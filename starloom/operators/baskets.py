@@ -113,16 +113,30 @@ def _pairs_in_small_baskets(items: DataFrame) -> DataFrame:
     return firsts.join(seconds, "basket").where("item_a < item_b").select("item_a", "item_b")
 
 
+def tile_pairs(items: DataFrame, tile_size: int) -> DataFrame:
+    """Each basket's tiles, paired once with each other and with themselves.
+
+    Every tile names its own partners, so no task ever holds all tiles of a basket.
+    """
+    n_tiles = F.ceil(F.col("size") / tile_size)
+    tiles = (
+        spread(items.withColumn("own", F.pmod(F.xxhash64("item"), n_tiles)), "basket", "own")
+        .groupBy("basket", "own", n_tiles.alias("n_tiles"))
+        .agg(F.collect_list("item").alias("tile"))
+    )
+    firsts = tiles.selectExpr("basket", "own AS tile_no", "explode(sequence(own, n_tiles - 1)) AS other_no", "tile")
+    seconds = tiles.selectExpr("basket", "explode(sequence(0L, own)) AS tile_no", "own AS other_no", "tile AS other")
+    meeting = ["basket", "tile_no", "other_no"]
+    return spread(firsts, *meeting).join(spread(seconds, *meeting).hint("merge"), meeting)
+
+
 def _pairs_by_tiles(items: DataFrame, tile_size: int) -> DataFrame:
-    """Pair the items of large baskets tile by tile, with the tiles spread over the cluster."""
-    tile_no = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / tile_size)).alias("tile_no")
-    tiles = items.groupBy("basket", tile_no).agg(F.collect_list("item").alias("tile"))
-    others = tiles.toDF("basket", "other_no", "other")
     return (
-        spread(tiles.join(others, "basket"), "basket", "tile_no", "other_no")
-        .selectExpr("explode(tile) AS item_a", "other")
-        .selectExpr("item_a", "explode(other) AS item_b")
-        .where("item_a < item_b")
+        tile_pairs(items, tile_size)
+        .selectExpr("explode(tile) AS one", "other", "tile_no < other_no AS apart")
+        .selectExpr("one", "explode(other) AS two", "apart")
+        .where("apart OR one < two")
+        .selectExpr("least(one, two) AS item_a", "greatest(one, two) AS item_b")
     )
 
 

@@ -119,8 +119,9 @@ def dormant_products(layers: Layers) -> DataFrame:
         .groupBy(F.col("product_number").alias("sold_number"))
         .agg(F.max("order_date").alias("last_order_date"))
     )
+    products = layers.dim_products.withColumn("sold_number", match_key("product_number"))
     return (
-        layers.dim_products.join(last_sales, match_key("product_number") == F.col("sold_number"), "left")
+        salted_join(products, last_sales, ["sold_number"], "left")
         .where(F.isnull("last_order_date") | (F.col("last_order_date") < F.add_months(today, -12)))
         .select(
             "product_key",

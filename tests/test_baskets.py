@@ -5,8 +5,9 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from starloom.operators.baskets import Baskets, frequent_pairs, frequent_sets
+from starloom.operators.baskets import Baskets, frequent_pairs, frequent_sets, tile_pairs
 from tests.helpers import bag
 
 _chance = random.Random(11)
@@ -48,3 +49,16 @@ def test_giant_baskets_count_without_being_expanded(spark):
     giants = spark.range(200_000).selectExpr("id % 2 AS basket", "id div 2 AS item")
     small = spark.createDataFrame([(7, 10), (7, 20), (7, -1)], giants.schema)
     assert frequent_pairs(Baskets.of(giants.union(small)), min_baskets=3).collect() == [(10, 20, 3)]
+
+
+def test_three_giant_baskets_are_counted_exactly(spark):
+    giants = spark.range(3).selectExpr("id AS basket", "explode(sequence(id * 200, id * 200 + 499)) AS item")
+    found = frequent_pairs(Baskets.of(giants, tile_size=16), min_baskets=3)
+    assert bag(found) == bag((*pair, 3) for pair in combinations(range(400, 500), 2))
+
+
+def test_the_tiles_of_one_basket_are_paired_by_all_tasks(spark):
+    items = spark.range(4000).selectExpr("id div 4000 AS basket", "id AS item", "4000 AS size")
+    per_task = dict(tile_pairs(items, 100).groupBy(F.spark_partition_id()).count().collect())
+    assert sum(per_task.values()) == 40 * 41 // 2
+    assert len(per_task) == 8 and max(per_task.values()) < 2 * min(per_task.values())

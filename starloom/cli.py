@@ -9,25 +9,24 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.errors import WarehouseError
-from starloom.incremental import keys
+from starloom.incremental import daily, keys
 from starloom.incremental.compaction import compact_table
-from starloom.incremental.customers import merge_customer_feed
-from starloom.incremental.products import merge_product_feed
-from starloom.incremental.sales import merge_sales_feed, refresh_monthly_summary
+from starloom.incremental.sales import refresh_monthly_summary
 from starloom.learning import queries as learning_queries
-from starloom.loads import exports, jobs
+from starloom.loads import admission, exports, jobs
 from starloom.loads.bronze import adopt_snapshot
 from starloom.loads.log import read_log
+from starloom.operators.cleanse import conform_schema
 from starloom.plans import queries as model_queries
-from starloom.plans.layers import Layers, StoredLayers
+from starloom.plans.layers import Layers, StoredLayers, warn_if_star_outdated
 from starloom.quality import previews, suites
 from starloom.quality import queries as quality_queries
 from starloom.quality.quarantine import quarantine_sales
 from starloom.reports import queries as report_queries
 from starloom.reports.publish import publish_reports
-from starloom.schemas import CUSTOMER_FEED, CUSTOMERS, FEED_SCHEMAS, PRODUCT_FEED, SALES, SALES_FEED
+from starloom.schemas import CUSTOMER_FEED, CUSTOMERS, FEED_SCHEMAS, MAX_TEXT_LENGTH, SALES, SALES_FEED
 from starloom.session import build_session
-from starloom.sources.snapshot import stream_table
+from starloom.sources.snapshot import read_table, stream_table
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming import sales as sales_streams
 from starloom.streaming.customers import keep_customers_current
@@ -37,7 +36,6 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 _QUERY_MODULES = (model_queries, previews, quality_queries, report_queries, learning_queries)
 _SUITES = {"raw": suites.run_raw_suite, "silver": suites.run_silver_suite, "gold": suites.run_gold_suite}
-_MERGES = {CUSTOMER_FEED: merge_customer_feed, PRODUCT_FEED: merge_product_feed, SALES_FEED: merge_sales_feed}
 _EXPORTS = {
     "sorted": (exports.export_sales_sorted, exports.SORTED_SALES),
     "wide": (exports.export_sales_wide, exports.WIDE_SALES),
@@ -97,6 +95,12 @@ def _adopt(args: argparse.Namespace) -> None:
     warehouse.publish()
 
 
+def _admit(args: argparse.Namespace) -> None:
+    """Check a raw table or feed that arrives as Parquet, and copy it into the bronze layer."""
+    warehouse = _open(args)
+    admission.admit_tables(warehouse, {args.table: warehouse.spark.read.parquet(*args.paths)}).show(truncate=False)
+
+
 def _check(args: argparse.Namespace) -> None:
     """Run a quality suite and store its scorecard and findings."""
     warehouse = _open(args)
@@ -130,11 +134,20 @@ def _merge(args: argparse.Namespace) -> None:
     """Merge daily extracts, given as Parquet, into their cleansed table."""
     warehouse = _open(args)
     feed = _read_feed(warehouse.spark, args.feed, args.paths)
-    _MERGES[args.feed](warehouse, feed, args.as_of or datetime.now())
+    checked = conform_schema(feed, feed.schema, MAX_TEXT_LENGTH if args.check_lengths else None)
+    daily.MERGES[args.feed](warehouse, checked, args.as_of or datetime.now())
     if args.feed == SALES_FEED:
         refresh_monthly_summary(warehouse)
 
 
+def _update(args: argparse.Namespace) -> None:
+    """Merge all three daily feeds and publish the star anew."""
+    warehouse = _open(args)
+    feeds = {name: read_table(warehouse.spark, args.feeds, name) for name in daily.MERGES}
+    daily.apply_feeds(warehouse, feeds, args.as_of)
+    refresh_monthly_summary(warehouse)
+
+
 def _keys(args: argparse.Namespace) -> None:
     """Give lasting keys to new customers, and pass them on to the sales that wait for them."""
     warehouse = _open(args)
@@ -151,6 +164,8 @@ def _keys(args: argparse.Namespace) -> None:
 def _stream(args: argparse.Namespace) -> None:
     """Bring a table up to date with the files that have arrived, once or continuously."""
     job = _stream_job(args.job, _open(args), args.source)
+    if args.rewind:
+        job.rewind()
     if args.every:
         job.follow(args.every).awaitTermination()
     else:
@@ -161,6 +176,7 @@ def _sql(args: argparse.Namespace) -> None:
     """Run Spark SQL over the warehouse's tables, such as gold.fact_sales."""
     warehouse = _open(args)
     warehouse.publish()
+    warn_if_star_outdated(warehouse.state())
     _deliver(warehouse.spark.sql(args.statement), args)
 
 
@@ -201,6 +217,8 @@ def _read_feed(spark: SparkSession, feed: str, paths: Sequence[str]) -> DataFram
 def _stream_job(name: str, warehouse: Warehouse, source: str) -> StreamJob:
     if name == "ingest":
         return sales_streams.ingest_sales(warehouse, source)
+    if name == "warehouse":
+        return sales_streams.keep_warehouse_current(warehouse, source)
     if name == "quality":
         feed = stream_table(warehouse.spark, source, SALES_FEED)
         return sales_streams.monitor_quality(warehouse, feed, _layers(warehouse).customer_ids)
@@ -247,6 +265,9 @@ def _parser() -> argparse.ArgumentParser:
     command("resume", _resume, warehouse)
     command("log", _log, warehouse)
     command("adopt", _adopt, warehouse).add_argument("snapshot", help="the folder of raw Parquet tables")
+    admit = command("admit", _admit, warehouse)
+    admit.add_argument("table", choices=admission.ADMISSIBLE)
+    admit.add_argument("paths", nargs="+", help="Parquet files or folders")
     check = command("check", _check, warehouse)
     check.add_argument("suite", choices=_SUITES)
     check.add_argument("--fail-on-findings", action="store_true", help="exit with 1 unless all checks pass")
@@ -254,14 +275,17 @@ def _parser() -> argparse.ArgumentParser:
     command("reports", _reports, warehouse)
     command("export", _export, warehouse).add_argument("layout", choices=_EXPORTS)
     merge = command("merge", _merge, warehouse, clock)
-    merge.add_argument("feed", choices=_MERGES)
+    merge.add_argument("feed", choices=daily.MERGES)
     merge.add_argument("paths", nargs="+", help="Parquet files or folders")
+    merge.add_argument("--check-lengths", action="store_true", help="fail on text of over 50 characters")
+    command("update", _update, warehouse, clock).add_argument("feeds", help="the folder of each <feed>.parquet")
     lasting = command("keys", _keys, warehouse)
     lasting.add_argument("paths", nargs="*", help="daily customer extracts, as Parquet files or folders")
     lasting.add_argument("--rebuild-sales", action="store_true", help="key all cleansed sales afresh")
     stream = command("stream", _stream, warehouse)
-    stream.add_argument("job", choices=["ingest", "quality", *_PARQUET_STREAMS])
-    stream.add_argument("source", help="a folder of CSV files for ingest, otherwise a growing snapshot")
+    stream.add_argument("job", choices=["ingest", "warehouse", "quality", *_PARQUET_STREAMS])
+    stream.add_argument("source", help="a folder of CSV files for ingest and warehouse, otherwise a growing snapshot")
+    stream.add_argument("--rewind", action="store_true", help="read the source from its beginning again")
     stream.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
     command("sql", _sql, warehouse, result).add_argument("statement")
     command("compact", _compact, warehouse).add_argument("table", help="as <layer>.<table>")

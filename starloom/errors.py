@@ -29,6 +29,10 @@ class LoadFailed(WarehouseError):
         self.is_due_to_data = isinstance(cause, RejectedData)
 
 
+class OutdatedStarWarning(UserWarning):
+    """The star is whole, but cleansed tables have changed since it was built. A gold load brings it up to date."""
+
+
 def error_code(error: Exception) -> str:
     """The warehouse's or Spark's name for the cause of an error, or else the name of its class."""
     if isinstance(error, WarehouseError):

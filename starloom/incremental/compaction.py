@@ -1,7 +1,5 @@
 """Gather the many small folders that streams and merges add to a table over time."""
 
-from starloom.incremental.upsert import is_one_of
-from starloom.operators.skew import clustered
 from starloom.sources.warehouse import Warehouse
 
 
@@ -9,9 +7,7 @@ def compact_table(warehouse: Warehouse, name: str) -> None:
     """Rewrite each partition that consists of several folders as one. The rows stay the same."""
     with warehouse.update() as update:
         files = update.state.files(name)
-        if files.partition_by is None:
-            if len(files.folders) > 1:
-                update.replace(name, update.table(name))
-        elif scattered := [value for value, folders in files.partitions().items() if len(folders) > 1]:
-            rows = update.table(name).where(is_one_of(files.partition_by, scattered))
-            update.replace_partitions(name, scattered, clustered(rows, files.partition_by))
+        if files.partition_by:
+            files = files.only(value for value, folders in files.partitions().items() if len(folders) > 1)
+        if len(files.folders) > 1:
+            update.rewrite(name, files)

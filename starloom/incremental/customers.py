@@ -6,50 +6,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.incremental import upsert
+from starloom.loads.silver import load_if_missing
 from starloom.operators.cleanse import audit_stamp, conform_schema
 from starloom.operators.reshape import column_changes
 from starloom.operators.versions import keep_latest
+from starloom.plans import stored
 from starloom.plans.layers import record_load_time
-from starloom.plans.silver import customer_rules, latest_customers
 from starloom.schemas import CUSTOMER_FEED, CUSTOMERS, EXTRACT_DAY, FEED_SCHEMAS, RAW_SCHEMAS
 from starloom.sources.scratch import materialize
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.warehouse import Update, Warehouse
 
 TABLE = f"silver.{CUSTOMERS}"
 
 
-def prepare_customers(warehouse: Warehouse, as_of: datetime) -> None:
-    """Store the initial cleansed customers in mergeable form, if that has not happened yet."""
-
-    def cleanse(raw: DataFrame) -> DataFrame:
-        return _stored_form(audit_stamp(latest_customers(raw), as_of))
-
-    upsert.make_mergeable(warehouse, CUSTOMERS, cleanse, upsert.ID_BLOCK)
-
-
 def merge_customer_feed(warehouse: Warehouse, feed: DataFrame, as_of: datetime) -> None:
     """Insert new customers and replace changed ones whole; rows without an id are dropped.
 
     The latest create date wins, then the latest extract. A stale row that arrives late therefore
     changes nothing, and extracts may be applied in any order and grouping.
     """
-    prepare_customers(warehouse, as_of)
-    feed = conform_schema(feed, FEED_SCHEMAS[CUSTOMER_FEED])
-    arriving = audit_stamp(feed.where("cst_id IS NOT NULL"), as_of)
+    load_if_missing(warehouse, CUSTOMERS, as_of)
     with warehouse.update() as update:
-        rivals = update.table(TABLE).join(arriving.select("cst_id").distinct(), "cst_id", "left_semi")
-        contenders = upsert.source_rows(rivals).unionByName(arriving)
-        winners = materialize(keep_latest(contenders, ["cst_id"], ["cst_create_date", EXTRACT_DAY]))
-        upsert.replace_keys(update, TABLE, F.col("cst_id"), winners.select("cst_id"), _stored_form(winners))
-        record_load_time(update, CUSTOMERS, as_of)
+        upsert_customers(update, conform_schema(feed, FEED_SCHEMAS[CUSTOMER_FEED]), as_of)
+
+
+def upsert_customers(update: Update, feed: DataFrame, as_of: datetime) -> None:
+    """The work of ``merge_customer_feed``, as part of a larger update."""
+    arriving = audit_stamp(feed.where("cst_id IS NOT NULL"), as_of)
+    blocks = [block for (block,) in arriving.select(stored.id_block("cst_id")).distinct().collect()]
+    rivals = update.table(TABLE, blocks).join(arriving.select("cst_id").distinct(), "cst_id", "left_semi")
+    contenders = stored.source_rows(rivals).unionByName(arriving)
+    winners = materialize(keep_latest(contenders, ["cst_id"], ["cst_create_date", EXTRACT_DAY]))
+    upsert.replace_keys(update, TABLE, F.col("cst_id"), winners.select("cst_id"), stored.customer_rows(winners), rivals)
+    record_load_time(update, CUSTOMERS, as_of)
 
 
 def customer_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The cleansed values that differ between two states of the customer table."""
     key, *values = RAW_SCHEMAS[CUSTOMERS].names
     return column_changes(before, after, key, values)
-
-
-def _stored_form(latest: DataFrame) -> DataFrame:
-    rules = {**customer_rules(), upsert.ID_BLOCK: upsert.id_block("cst_id")}
-    return upsert.with_source_row(latest, CUSTOMERS).withColumns(rules)

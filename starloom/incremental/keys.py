@@ -11,6 +11,7 @@ from starloom.functions.measures import total
 from starloom.operators.ordering import number_rows
 from starloom.operators.skew import salted_join
 from starloom.schemas import DATE, EXTRACT_DAY, LONG, declare
+from starloom.sources.tables import TableFiles
 from starloom.sources.warehouse import Update, Warehouse
 
 KEY_MAP = "silver.customer_keys"
@@ -31,7 +32,7 @@ def assign_customer_keys(warehouse: Warehouse, customers: DataFrame) -> None:
         .agg(F.min(extract_day).alias("first_seen"))
     )
     with warehouse.update() as update:
-        update.create_if_missing(KEY_MAP, _KEY_MAP_SCHEMA)
+        update.create_if_missing(KEY_MAP, TableFiles(_KEY_MAP_SCHEMA))
         known = update.table(KEY_MAP)
         newcomers = ids.join(known, "customer_id", "left_anti")
         keyed = number_rows(newcomers, ["first_seen", "customer_id"], "customer_key", known.count() + 1)

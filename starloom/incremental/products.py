@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.text import match_key
 from starloom.incremental import upsert
+from starloom.loads.silver import load_if_missing
 from starloom.operators.cleanse import audit_stamp, conform_schema
 from starloom.operators.skew import reusable, salted_join
 from starloom.operators.versions import keep_latest
 from starloom.plans.layers import record_load_time
-from starloom.plans.silver import cleanse_products
-from starloom.schemas import EXTRACT_DAY, FEED_SCHEMAS, PRODUCT_FEED, PRODUCTS, SILVER_SCHEMAS
+from starloom.plans.stored import SOURCE_ROW, product_rows, source_rows
+from starloom.schemas import EXTRACT_DAY, FEED_SCHEMAS, PRODUCT_FEED, PRODUCTS
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Warehouse
 
@@ -20,25 +21,18 @@ TABLE = f"silver.{PRODUCTS}"
 _USABLE = "prd_id IS NOT NULL AND prd_key IS NOT NULL"
 
 
-def prepare_products(warehouse: Warehouse, as_of: datetime) -> None:
-    """Store the initial version history in mergeable form, if that has not happened yet."""
-    upsert.make_mergeable(
-        warehouse, PRODUCTS, lambda raw: _stored_form(audit_stamp(raw, as_of)), upsert.ID_BLOCK
-    )
-
-
 def merge_product_feed(warehouse: Warehouse, feed: DataFrame, as_of: datetime) -> None:
     """Upsert versions by ``prd_id``, the latest extract winning, and rebuild end dates.
 
     Only the histories that gain or lose a version are rebuilt. Feed rows without an id or a key
     go to the quarantine.
     """
-    prepare_products(warehouse, as_of)
+    load_if_missing(warehouse, PRODUCTS, as_of)
     feed = conform_schema(feed, FEED_SCHEMAS[PRODUCT_FEED])
     arriving = audit_stamp(feed.where(_USABLE), as_of)
     ids = arriving.select("prd_id").distinct()
     with warehouse.update() as update:
-        stored = upsert.source_rows(update.table(TABLE))
+        stored = source_rows(update.table(TABLE))
         contenders = salted_join(stored, ids, ["prd_id"], "left_semi").unionByName(arriving)
         histories = materialize(contenders.select(match_key("prd_key").alias("history")).distinct())
         keyed = stored.withColumn("history", match_key("prd_key"))
@@ -46,16 +40,7 @@ def merge_product_feed(warehouse: Warehouse, feed: DataFrame, as_of: datetime) -
         siblings = salted_join(affected.drop("history"), ids, ["prd_id"], "left_anti")
         versions = reusable(keep_latest(contenders, ["prd_id"], [EXTRACT_DAY]).unionByName(siblings))
 
-        stored_history = match_key(f"{upsert.SOURCE_ROW}.prd_key")
-        upsert.replace_keys(update, TABLE, stored_history, histories, _stored_form(versions))
+        stored_history = match_key(f"{SOURCE_ROW}.prd_key")
+        upsert.replace_keys(update, TABLE, stored_history, histories, product_rows(versions))
         upsert.quarantine_feed_rows(update, PRODUCT_FEED, feed.where(f"NOT ({_USABLE})"))
         record_load_time(update, PRODUCTS, as_of)
-
-
-def _stored_form(versions: DataFrame) -> DataFrame:
-    return cleanse_products(upsert.with_source_row(versions, PRODUCTS)).select(
-        *SILVER_SCHEMAS[PRODUCTS].names,
-        EXTRACT_DAY,
-        upsert.SOURCE_ROW,
-        upsert.id_block("prd_id").alias(upsert.ID_BLOCK),
-    )

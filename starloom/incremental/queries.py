@@ -1,37 +1,31 @@
 """Trial merges of a snapshot's feeds into its tables, each in a new sandbox warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.incremental import customers, keys, products, sales, upsert
+from starloom.incremental import customers, daily, keys, products, sales
+from starloom.loads.jobs import load_layers
 from starloom.loads.queries import sandbox_over
+from starloom.loads.silver import load_if_missing
+from starloom.operators.joins import Lookup, enrich_left
 from starloom.plans.silver import cleanse_sales
-from starloom.schemas import (
-    CUSTOMER_FEED,
-    CUSTOMERS,
-    EXTRACT_DAY,
-    LOAD_STAMP,
-    PRODUCT_FEED,
-    SALES,
-    SALES_FEED,
-)
+from starloom.schemas import CUSTOMER_FEED, CUSTOMERS, EXTRACT_DAY, PRODUCT_FEED, SALES, SALES_FEED
 from starloom.sources.snapshot import DEFAULT_SNAPSHOT_TIME, read_table
 from starloom.sources.warehouse import Warehouse
 
-_BOOKKEEPING = (LOAD_STAMP, upsert.SOURCE_ROW, upsert.ID_BLOCK)
-
 
 def merge_customer_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The cleansed customers after all daily extracts, with the extract each row came from."""
     warehouse = sandbox_over(spark, folder)
     feed = read_table(spark, folder, CUSTOMER_FEED)
     customers.merge_customer_feed(warehouse, feed, DEFAULT_SNAPSHOT_TIME)
-    return warehouse.table(customers.TABLE).drop(*_BOOKKEEPING)
+    return warehouse.table(customers.TABLE, EXTRACT_DAY)
 
 
 def customer_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     """What the daily extracts change in the cleansed customers, value by value."""
     warehouse = sandbox_over(spark, folder)
-    customers.prepare_customers(warehouse, DEFAULT_SNAPSHOT_TIME)
+    load_if_missing(warehouse, CUSTOMERS, DEFAULT_SNAPSHOT_TIME)
     before = warehouse.table(customers.TABLE)
     feed = read_table(spark, folder, CUSTOMER_FEED)
     customers.merge_customer_feed(warehouse, feed, DEFAULT_SNAPSHOT_TIME)
@@ -43,14 +37,30 @@ def merge_product_feed(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = sandbox_over(spark, folder)
     feed = read_table(spark, folder, PRODUCT_FEED)
     products.merge_product_feed(warehouse, feed, DEFAULT_SNAPSHOT_TIME)
-    return warehouse.table(products.TABLE).drop(EXTRACT_DAY, *_BOOKKEEPING)
+    return warehouse.table(products.TABLE)
 
 
 def merge_sales_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The cleansed sales after new, late and restated orders have been merged in."""
     warehouse = sandbox_over(spark, folder)
     sales.merge_sales_feed(warehouse, read_table(spark, folder, SALES_FEED), DEFAULT_SNAPSHOT_TIME)
-    return warehouse.table(sales.TABLE).drop(sales.MONTH)
+    return warehouse.table(sales.TABLE, EXTRACT_DAY)
+
+
+def warehouse_apply_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the star, run the daily update with all three feeds, and read the fact with its dimensions."""
+    warehouse = sandbox_over(spark, folder)
+    load_layers(warehouse, ["silver", "gold"], as_of=DEFAULT_SNAPSHOT_TIME)
+    daily.apply_feeds(warehouse, {name: read_table(spark, folder, name) for name in daily.MERGES}, DEFAULT_SNAPSHOT_TIME)
+
+    def lookup(dimension: str, key: str, *columns: str) -> Lookup:
+        return Lookup(warehouse.view(dimension), F.col(key), F.col(key), columns, is_unique=True)
+
+    return enrich_left(
+        warehouse.view("gold.fact_sales"),
+        lookup("gold.dim_products", "product_key", "product_id", "product_number", "cost"),
+        lookup("gold.dim_customers", "customer_key", "customer_id", "last_name", "country"),
+    )
 
 
 def refresh_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Merge daily sales extracts into the cleansed sales, and keep a monthly summary in step.
 
-The sales are partitioned by order month. Feeds mostly restate recent orders, so a merge rewrites
-a few months however long the history is, yet no order is too old to be merged.
+The sales are partitioned by order month and sorted by order number. Feeds mostly restate recent orders, so
+a merge searches and rewrites a few months however long the history is, yet no order is too old to be merged.
 """
 
 from datetime import datetime
@@ -9,51 +9,46 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.text import code_key
 from starloom.incremental import upsert
+from starloom.loads.silver import load_if_missing
 from starloom.operators.cleanse import conform_schema
+from starloom.operators.ranges import covering_ranges
 from starloom.operators.skew import salted_join
 from starloom.plans.layers import record_load_time
-from starloom.plans.silver import cleanse_sales
 from starloom.plans.star import FACT_NAMES
+from starloom.plans.stored import MONTH, ORDER_KEY, sales_rows
 from starloom.reports import measures as m
 from starloom.schemas import EXTRACT_DAY, FEED_SCHEMAS, SALES, SALES_FEED
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize, short_lived_results
+from starloom.sources.tables import TableFiles
 from starloom.sources.warehouse import Warehouse
 
 TABLE = f"silver.{SALES}"
 MONTHLY_SUMMARY = "gold.report_monthly_totals"
 
-MONTH = "order_month"
-
 # The sales folders from which each month of the summary was computed.
 _SUMMARISED_MARK = f"summarised/{MONTHLY_SUMMARY}"
 
 
-def prepare_sales(warehouse: Warehouse) -> None:
-    """Store the initial cleansed sales in mergeable form, if that has not happened yet."""
-    upsert.make_mergeable(warehouse, SALES, _stored_form, MONTH)
-
-
 def merge_sales_feed(warehouse: Warehouse, feed: DataFrame, as_of: datetime) -> None:
     """Replace each order in the feed by all lines of its latest extract, or add it.
 
     An order stays as it is if its stored lines come from the same or a later extract. Lines
     without an order number go to the quarantine.
     """
-    prepare_sales(warehouse)
+    load_if_missing(warehouse, SALES, as_of)
     feed = conform_schema(feed, FEED_SCHEMAS[SALES_FEED])
-    order = code_key("sls_ord_num")
-    arriving = feed.where("sls_ord_num IS NOT NULL").withColumn("order", order)
-    with warehouse.update() as update:
-        merged = update.table(TABLE).dropna(subset=[EXTRACT_DAY]).withColumn("order", order)
-        newer = materialize(
-            _latest_extracts(arriving)
-            .join(_latest_extracts(merged).toDF("order", "merged_dt"), "order", "left")
-            .where(f"merged_dt IS NULL OR {EXTRACT_DAY} > merged_dt")
-        )
-        lines = salted_join(arriving, newer, ["order", EXTRACT_DAY], "left_semi").drop("order")
-        upsert.replace_keys(update, TABLE, order, newer.select("order"), _stored_form(lines))
+    arriving = sales_rows(feed.where("sls_ord_num IS NOT NULL"))
+    with warehouse.update() as update, short_lived_results():
+        sent = materialize(_latest_extracts(arriving))
+        nearby = update.table(TABLE).where(covering_ranges(sent, ORDER_KEY))
+        known = materialize(_latest_extracts(salted_join(nearby, sent, [ORDER_KEY], "left_semi"), MONTH))
+        is_merged = (sent[ORDER_KEY] == known[ORDER_KEY]) & (sent[EXTRACT_DAY] <= known[EXTRACT_DAY])
+        newer = materialize(sent.join(known, is_merged, "left_anti"))
+
+        lines = salted_join(arriving, newer, [ORDER_KEY, EXTRACT_DAY], "left_semi")
+        restated = known.join(newer, ORDER_KEY, "left_semi")
+        upsert.replace_keys(update, TABLE, F.col(ORDER_KEY), newer.select(ORDER_KEY), lines, restated)
         upsert.quarantine_feed_rows(update, SALES_FEED, feed.where("sls_ord_num IS NULL"))
         record_load_time(update, SALES, as_of)
 
@@ -63,15 +58,15 @@ def refresh_monthly_summary(warehouse: Warehouse) -> set[str | None]:
 
     Only those months' sales are read. Returns their first days as text, ``None`` for undated lines.
     """
-    prepare_sales(warehouse)
+    load_if_missing(warehouse, SALES, datetime.now())
     with warehouse.update() as update:
         current = update.state.files(TABLE).partitions()
         summarised = dict(update.state.marks.get(_SUMMARISED_MARK, []))
         stale = {month for month in {*current, *summarised} if current.get(month) != summarised.get(month)}
         is_stale = upsert.is_one_of(MONTH, stale)
-        lines = update.table(TABLE).where(is_stale).withColumnsRenamed(FACT_NAMES)
+        lines = update.table(TABLE, stale).withColumnsRenamed(FACT_NAMES)
         fresh = lines.groupBy(MONTH).agg(m.lines(), m.orders(), m.revenue())
-        update.create_if_missing(MONTHLY_SUMMARY, fresh.schema)
+        update.create_if_missing(MONTHLY_SUMMARY, TableFiles(fresh.schema))
         if stale:
             others = update.table(MONTHLY_SUMMARY).where(~is_stale)
             update.replace(MONTHLY_SUMMARY, others.unionByName(fresh))
@@ -91,9 +86,5 @@ def describe_refresh(before: DataFrame, after: DataFrame, refreshed: set[str | N
     )
 
 
-def _latest_extracts(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("order").agg(F.max(EXTRACT_DAY).alias(EXTRACT_DAY))
-
-
-def _stored_form(raw: DataFrame) -> DataFrame:
-    return cleanse_sales(raw).withColumn(MONTH, F.trunc("sls_order_dt", "month"))
+def _latest_extracts(lines: DataFrame, *also_by: str) -> DataFrame:
+    return lines.groupBy(ORDER_KEY, *also_by).agg(F.max(EXTRACT_DAY).alias(EXTRACT_DAY))

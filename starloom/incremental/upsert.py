@@ -1,73 +1,41 @@
 """The steps that all merges share."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.skew import clustered, salted_join
-from starloom.schemas import EXTRACT_DAY, LOAD_STAMP, RAW_SCHEMAS
-from starloom.sources.warehouse import Update, Warehouse
+from starloom.operators.skew import salted_join
+from starloom.schemas import EXTRACT_DAY
+from starloom.sources.warehouse import Update
 
-# The raw row behind a cleansed one. Ties between versions are settled on raw values.
-SOURCE_ROW = "dwh_source"
 
-ID_BLOCK = "dwh_id_block"
-IDS_PER_BLOCK = 2**22
-MAX_ID_BLOCKS = 4096
-
-
-def id_block(id_column: str) -> Column:
-    """A partition value under which neighbouring ids lie together, as new and active ones tend to."""
-    return F.expr(f"int(pmod(`{id_column}` div {IDS_PER_BLOCK}, {MAX_ID_BLOCKS}))")
-
-
-def with_source_row(rows: DataFrame, table: str) -> DataFrame:
-    """Keep a copy of the raw columns of ``table`` before they are cleansed."""
-    return rows.withColumn(SOURCE_ROW, F.struct(*RAW_SCHEMAS[table].names))
-
-
-def source_rows(stored: DataFrame) -> DataFrame:
-    """The raw rows behind stored ones, each with its extract day and load time."""
-    return stored.select(f"{SOURCE_ROW}.*", EXTRACT_DAY, LOAD_STAMP)
-
-
-def make_mergeable(
-    warehouse: Warehouse, table: str, cleanse: Callable[[DataFrame], DataFrame], partition_by: str
+def replace_keys(
+    update: Update, name: str, key: Column, keys: DataFrame, rows: DataFrame, losing: DataFrame | None = None
 ) -> None:
-    """Store ``silver.<table>`` from the raw layer in the partitioned form that merges need.
-
-    This happens before the first merge after a full load; otherwise nothing is done.
-    """
-    with warehouse.update() as update:
-        stored = update.state.tables.get(f"silver.{table}")
-        if stored is None or stored.partition_by != partition_by:
-            raw = update.table(f"bronze.{table}").withColumn(EXTRACT_DAY, F.expr("date(NULL)"))
-            update.replace(f"silver.{table}", clustered(cleanse(raw), partition_by), partition_by)
-
-
-def replace_keys(update: Update, name: str, key: Column, keys: DataFrame, rows: DataFrame) -> None:
     """Remove the stored rows whose ``key`` is among the distinct ``keys``, and add ``rows``.
 
-    A scan of the key columns finds the partitions that lose rows; only those are rewritten.
+    Only the partitions that lose rows are rewritten. A scan of the key columns finds them, unless the
+    caller has found them already and gives their values as a column of ``losing``.
     """
-    partition = update.state.files(name).partition_by
-    stored = update.table(name).withColumn("_key", key)
-    keys = keys.toDF("_key")
-    losing = salted_join(stored, keys, ["_key"], "left_semi", match_nulls=True)
+    partition, keys = update.state.files(name).partition_by, keys.toDF("_key")
+    if losing is None:
+        losing = salted_join(update.table(name).withColumn("_key", key), keys, ["_key"], "left_semi", match_nulls=True)
     touched = [value for (value,) in losing.select(partition).distinct().collect()]
-    in_touched = stored.where(is_one_of(partition, touched))
+    in_touched = update.table(name, partitions=touched).withColumn("_key", key)
     kept = salted_join(in_touched, keys, ["_key"], "left_anti", match_nulls=True)
-    update.replace_partitions(name, touched, clustered(kept.drop("_key").unionByName(rows), partition))
+    update.replace_partitions(name, touched, kept.drop("_key").unionByName(rows))
 
 
 def quarantine_feed_rows(update: Update, feed: str, rejected: DataFrame) -> None:
-    """Add rejected rows to ``quarantine.<feed>``, unless their extract's rejects are there already."""
+    """Add rejected rows to ``quarantine.<feed>``, except those that it holds already, copy for copy."""
     name = f"quarantine.{feed}"
-    update.create_if_missing(name, rejected.schema)
-    seen = update.table(name).select(EXTRACT_DAY).distinct()
-    update.append(name, salted_join(rejected, seen, [EXTRACT_DAY], "left_anti"))
+    if name not in update.state.tables:
+        update.replace(name, rejected)
+        return
+    days = rejected.select(EXTRACT_DAY).distinct()
+    update.append(name, rejected.exceptAll(salted_join(update.table(name), days, [EXTRACT_DAY], "left_semi")))
 
 
 def is_one_of(column: str, values: Iterable[Any]) -> Column:

@@ -2,13 +2,14 @@
 
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starloom.errors import RejectedData
 from starloom.loads.steps import Counts, Step
 from starloom.operators.reshape import union_labelled
-from starloom.schemas import RAW_SCHEMAS, SOURCE_TABLES
+from starloom.schemas import RAW_SCHEMAS, SALES, SOURCE_TABLES
 from starloom.sources.extracts import REJECT_COLUMNS, bad_lines_per_file, is_good_line, read_extract
 from starloom.sources.paths import SharedPath
 from starloom.sources.snapshot import table_path
@@ -24,9 +25,9 @@ def bronze_steps(source_dir: str, max_bad_lines: int | None) -> list[Step]:
     ]
 
 
-def store_lines(update: Update, table: str, lines: DataFrame, append: bool = False) -> None:
-    """Put good lines into ``bronze.<table>`` and bad ones into ``quarantine.<table>``."""
-    update.split(
+def store_lines(update: Update, table: str, lines: DataFrame, append: bool = False) -> TableFiles:
+    """Put good lines into ``bronze.<table>`` and bad ones into ``quarantine.<table>``. Returns the good ones."""
+    return update.split(
         lines,
         is_good_line(),
         good=(f"bronze.{table}", RAW_SCHEMAS[table].names),
@@ -35,6 +36,23 @@ def store_lines(update: Update, table: str, lines: DataFrame, append: bool = Fal
     )
 
 
+def record_files(update: Update, table: str, files: list[str]) -> None:
+    """Note in ``manifest.<table>`` that the raw table holds these files' lines, so that no stream takes them again."""
+    name, origin = f"manifest.{table}", update.state.files(f"bronze.{table}").origin
+    paths = update.spark.createDataFrame(pa.table({"path": pa.array(files, pa.string())}))
+    rows = paths.withColumn("table_origin", F.lit(origin)).coalesce(1)
+    update.create_if_missing(name, TableFiles(rows.schema))
+    update.append(name, rows)
+
+
+def unloaded_files(update: Update, table: str, files: DataFrame) -> list[str]:
+    """Those of a bounded number of files, given by ``path``, that were not loaded since the raw table was replaced."""
+    if (name := f"manifest.{table}") in update.state.tables:
+        loaded = update.table(name).where(F.col("table_origin") == update.state.files(f"bronze.{table}").origin)
+        files = files.join(loaded, "path", "left_anti")
+    return sorted(path for (path,) in files.collect())
+
+
 def rejected_lines(warehouse: Warehouse) -> DataFrame:
     """The lines that the current raw tables were loaded without, and why."""
     rejects = {table: warehouse.table(f"quarantine.{table}") for table in SOURCE_TABLES}
@@ -46,16 +64,16 @@ def adopt_snapshot(warehouse: Warehouse, folder: str) -> None:
     snapshot = str(SharedPath(warehouse.spark, folder))
     update = warehouse.update()
     for table, schema in RAW_SCHEMAS.items():
-        update.point(f"bronze.{table}", TableFiles(schema, (table_path(snapshot, table),)))
+        update.adopt(f"bronze.{table}", TableFiles(schema, (table_path(snapshot, table),)))
     update.commit()
 
 
 def _load_table(source_dir: str, table: str, max_bad_lines: int | None, update: Update) -> Counts:
-    seen = Observation()
-    lines = read_extract(update.spark, source_dir, table).observe(
-        seen, F.count("*").alias("lines"), F.count_if(is_good_line()).alias("good")
-    )
+    seen, extract = Observation(), read_extract(update.spark, source_dir, table)
+    lines = extract.lines.observe(seen, F.count("*").alias("lines"), F.count_if(is_good_line()).alias("good"))
     store_lines(update, table, lines)
+    if table == SALES:
+        record_files(update, table, extract.files)
     read, good = seen.get["lines"], seen.get["good"]
     if max_bad_lines is not None and read - good > max_bad_lines:
         files = bad_lines_per_file(update.table(f"quarantine.{table}"))

@@ -6,10 +6,14 @@ wait out of sight until the fact has been built from them; then all three appear
 
 from functools import partial
 
+from pyspark.sql import DataFrame
+
+from starloom import schemas
 from starloom.loads.steps import PENDING_LAYER, Counts, Step, replace_counted
 from starloom.plans import star
 from starloom.plans.layers import StoredLayers
-from starloom.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, SALES
+from starloom.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, GOLD_SCHEMAS
+from starloom.sources.tables import TableFiles
 from starloom.sources.warehouse import Update
 
 _DIMENSIONS = {
@@ -17,6 +21,12 @@ _DIMENSIONS = {
     DIM_PRODUCTS: lambda layers: star.dim_products(layers.product_attributes),
 }
 
+_SOURCES = {
+    DIM_CUSTOMERS: (schemas.CUSTOMERS, schemas.DEMOGRAPHICS, schemas.LOCATIONS),
+    DIM_PRODUCTS: (schemas.PRODUCTS, schemas.CATEGORIES),
+    FACT_SALES: (schemas.SALES,),
+}
+
 
 def gold_phases() -> list[list[Step]]:
     """The steps for the two dimensions, followed by the step for the fact."""
@@ -25,13 +35,18 @@ def gold_phases() -> list[list[Step]]:
 
 
 def _load_dimension(name: str, update: Update) -> Counts:
-    rows = _DIMENSIONS[name](StoredLayers(update.spark, update.state))
-    return Counts(replace_counted(update, f"{PENDING_LAYER}.{name}", rows))
+    return _store(update, PENDING_LAYER, name, _DIMENSIONS[name](StoredLayers(update.spark, update.state)))
 
 
 def _load_fact(update: Update) -> Counts:
     for name in _DIMENSIONS:
-        update.point(f"gold.{name}", update.state.files(f"{PENDING_LAYER}.{name}"))
-    layers = StoredLayers(update.spark, update.state)
-    fact = star.fact_sales(layers.silver(SALES), layers.dim_products, layers.dim_customers)
-    return Counts(replace_counted(update, f"gold.{FACT_SALES}", fact))
+        update.adopt(f"gold.{name}", update.state.files(f"{PENDING_LAYER}.{name}"))
+    sales = StoredLayers(update.spark, update.state).silver(schemas.SALES)
+    fact = star.fact_sales(sales, update.table(f"gold.{DIM_PRODUCTS}"), update.table(f"gold.{DIM_CUSTOMERS}"))
+    return _store(update, "gold", FACT_SALES, fact)
+
+
+def _store(update: Update, layer: str, table: str, rows: DataFrame) -> Counts:
+    written = replace_counted(update, f"{layer}.{table}", rows, TableFiles(GOLD_SCHEMAS[table]))
+    update.record_sources(f"{layer}.{table}", (f"silver.{source}" for source in _SOURCES[table]))
+    return Counts(written)

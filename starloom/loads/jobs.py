@@ -14,7 +14,9 @@ from starloom.loads.bronze import bronze_steps
 from starloom.loads.gold import gold_phases
 from starloom.loads.silver import silver_steps
 from starloom.loads.steps import Gate, Run, Step
+from starloom.plans.stored import SILVER_LAYOUTS
 from starloom.schemas import GOLD_SCHEMAS, RAW_SCHEMAS, SILVER_SCHEMAS
+from starloom.sources.tables import TableFiles
 from starloom.sources.warehouse import Warehouse
 
 LAYER_SCHEMAS = {"bronze": RAW_SCHEMAS, "silver": SILVER_SCHEMAS, "gold": GOLD_SCHEMAS}
@@ -107,7 +109,8 @@ def _run(warehouse: Warehouse, load: _Load, gate: Gate | None) -> str:
     opening.mark(_OPEN_LOAD_MARK, asdict(load))
     for layer in load.layers:
         for table, schema in LAYER_SCHEMAS[layer].items():
-            opening.create_if_missing(f"{layer}.{table}", schema)
+            layout = SILVER_LAYOUTS[table] if layer == "silver" else TableFiles(schema)
+            opening.create_if_missing(f"{layer}.{table}", layout)
     opening.commit()
 
     run = Run(warehouse, load.load_id, load.run_no, gate)

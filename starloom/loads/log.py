@@ -21,6 +21,7 @@ LOG_SCHEMA = declare(
     rows_read=LONG,
     rows_written=LONG,
     rows_rejected=LONG,
+    rows_discarded=LONG,
     logged_at_utc=TIMESTAMP,
     seconds=DOUBLE,
     error_code=TEXT,

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.errors import LoadFailed, WarehouseError
-from starloom.loads import exports, jobs, summary
+from starloom.loads import admission, exports, jobs, summary
 from starloom.loads.bronze import adopt_snapshot
 from starloom.loads.log import read_log
 from starloom.plans.layers import open_layers
 from starloom.schemas import GOLD_SCHEMAS, SALES
-from starloom.sources.snapshot import DEFAULT_SNAPSHOT_TIME
+from starloom.sources.snapshot import DEFAULT_SNAPSHOT_TIME, read_table
 from starloom.sources.warehouse import Update, Warehouse
 
 _DERIVED_LAYERS = ("silver", "gold")
@@ -22,6 +22,15 @@ def sandbox_over(spark: SparkSession, folder: str) -> Warehouse:
     return warehouse
 
 
+def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Admit the typed tables and feeds; per text column, its lengths and whether its table was stored."""
+    tables = {name: read_table(spark, folder, name) for name in admission.ADMISSIBLE}
+    try:
+        return admission.admit_tables(Warehouse.sandbox(spark), tables)
+    except admission.TablesRefused as refusal:
+        return refusal.report
+
+
 def load_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Load the cleansed layer; per table, the rows read and written and the null and n/a cells."""
     warehouse = sandbox_over(spark, folder)

@@ -6,14 +6,15 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from starloom.errors import RejectedData
+from starloom.errors import RejectedData, WarehouseError
 from starloom.functions.dates import is_impossible_int_date
 from starloom.functions.measures import implied_amount
 from starloom.loads.steps import Counts, Step, replace_counted
 from starloom.plans.layers import record_load_time
-from starloom.plans.silver import SALES_DATES, silver_table
-from starloom.schemas import SALES, SOURCE_TABLES
-from starloom.sources.warehouse import Update
+from starloom.plans.silver import SALES_DATES
+from starloom.plans.stored import SILVER_LAYOUTS, initial_rows
+from starloom.schemas import EXTRACT_DAY, SALES, SOURCE_TABLES
+from starloom.sources.warehouse import Update, Warehouse
 
 
 def silver_steps(as_of: datetime, strict: bool) -> list[Step]:
@@ -23,6 +24,17 @@ def silver_steps(as_of: datetime, strict: bool) -> list[Step]:
     ]
 
 
+def load_if_missing(warehouse: Warehouse, table: str, as_of: datetime) -> None:
+    """Store a cleansed table from the raw layer if the warehouse has none. One that exists is left as it is."""
+    with warehouse.update() as update:
+        stored = update.state.tables.get(f"silver.{table}")
+        if stored is None:
+            rows = initial_rows(table, update.table(f"bronze.{table}"), as_of)
+            update.rebuild(f"silver.{table}", rows, SILVER_LAYOUTS[table])
+        elif stored.hidden != SILVER_LAYOUTS[table].hidden:
+            raise WarehouseError("SCHEMA_MISMATCH", f"silver.{table} cannot be merged into until it is loaded again.")
+
+
 def fatal_sales(raw: DataFrame) -> DataFrame:
     """Raw lines with an impossible date, or with an amount that 32-bit systems could not hold."""
     oversized = ~implied_amount("sls_quantity", "sls_price").between(-(2**31), 2**31 - 1)
@@ -34,6 +46,15 @@ def _load_table(table: str, as_of: datetime, strict: bool, update: Update) -> Co
     if strict and table == SALES and (fatal := fatal_sales(raw).count()):
         message = f"{fatal} sales lines have an impossible date or an oversized amount."
         raise RejectedData("FATAL_SALES_LINES", message, rows_rejected=fatal)
-    written = replace_counted(update, f"silver.{table}", silver_table(table, raw, as_of))
+    name, discarded = f"silver.{table}", _merged_rows(update, f"silver.{table}")
+    written = replace_counted(update, name, initial_rows(table, raw, as_of), SILVER_LAYOUTS[table])
     record_load_time(update, table, as_of)
-    return Counts(rows_read=raw.count(), rows_written=written)
+    return Counts(rows_read=raw.count(), rows_written=written, rows_discarded=discarded)
+
+
+def _merged_rows(update: Update, name: str) -> int:
+    """The rows that came from daily feeds. The raw layer lacks them, so a full load discards them."""
+    files = update.state.files(name)
+    if not files.revision or EXTRACT_DAY not in files.schema.names:
+        return 0
+    return update.table(name).dropna(subset=[EXTRACT_DAY]).count()

@@ -12,12 +12,12 @@ from datetime import datetime, timezone
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from starloom.errors import LoadFailed, RejectedData, error_code
 from starloom.loads.log import write_log
 from starloom.sources.scratch import short_lived_results
+from starloom.sources.tables import TableFiles
 from starloom.sources.warehouse import Update, Warehouse
 
 # Tables of this layer are finished but wait for a later step; a load does not publish them.
@@ -31,6 +31,7 @@ class Counts:
     rows_written: int
     rows_read: int | None = None
     rows_rejected: int = 0
+    rows_discarded: int = 0
 
 
 @dataclass(frozen=True)
@@ -45,11 +46,10 @@ class Step:
 Gate = Callable[[str, Update], None]
 
 
-def replace_counted(update: Update, name: str, rows: DataFrame) -> int:
-    """Replace a table, counting its rows during the write."""
-    written = Observation()
-    update.replace(name, rows.observe(written, F.count("*").alias("rows")))
-    return written.get["rows"]
+def replace_counted(update: Update, name: str, rows: DataFrame, layout: TableFiles) -> int:
+    """Replace a table, and count the rows that its new files say they hold."""
+    update.rebuild(name, rows, layout)
+    return update.table(name).count()
 
 
 class Run:

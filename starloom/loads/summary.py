@@ -1,15 +1,21 @@
 """Control totals of stored tables, for checking a load against what it should have written."""
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import parse_int_date
+from starloom.functions.measures import total
 from starloom.functions.text import UNKNOWN
 from starloom.loads.log import read_log
 from starloom.operators.profiles import null_cells
 from starloom.operators.reshape import union_labelled
-from starloom.schemas import SOURCE_TABLES, TEXT
+from starloom.plans.layers import StoredLayers
+from starloom.plans.star import FACT_NAMES
+from starloom.reports import measures as m
+from starloom.schemas import SALES, SOURCE_TABLES, TEXT
 from starloom.sources.warehouse import Warehouse
 
 Measures = Callable[[DataFrame], Sequence[Column]]
@@ -50,3 +56,20 @@ def load_summary(
     logged = read_log(warehouse).where((F.col("load_id") == load_id) & (F.col("layer") == layer))
     stored = control_totals(lambda table: warehouse.table(f"{layer}.{table}"), SOURCE_TABLES, measures)
     return logged.join(stored, "table_name")
+
+
+def monthly_layer_totals(warehouse: Warehouse) -> DataFrame:
+    """Per order month, the lines and amounts that each layer stores, and the keys that the fact uses."""
+    layers = StoredLayers(warehouse.spark, warehouse.state())
+    raw = layers.raw(SALES).select(parse_int_date("sls_order_dt").alias("order_date"))
+    cleansed = layers.silver(SALES).withColumnsRenamed(FACT_NAMES)
+    keys = (F.count_distinct(key).alias(f"{key}s") for key in ("customer_key", "product_key"))
+    lines, amount, month = m.lines(), m.revenue(), m.order_month()
+    per_layer = [
+        raw.groupBy(month).agg(lines.alias("raw_lines")),
+        cleansed.groupBy(month).agg(lines.alias("silver_lines"), amount.alias("silver_amount")),
+        layers.fact_sales.groupBy(month).agg(lines.alias("fact_lines"), amount.alias("fact_amount"), *keys),
+    ]
+    figures = "raw_lines silver_lines fact_lines silver_amount fact_amount customer_keys product_keys".split()
+    together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), per_layer)
+    return together.groupBy("order_month").agg(*(total(figure).alias(figure) for figure in figures))

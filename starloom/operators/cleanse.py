@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from starloom.errors import WarehouseError
 from starloom.functions.dates import time_literal
-from starloom.schemas import LOAD_STAMP
+from starloom.schemas import LOAD_STAMP, TEXT
 
 
 def trimmed(*columns: str) -> dict[str, Column]:
@@ -21,12 +21,20 @@ def audit_stamp(df: DataFrame, as_of: datetime) -> DataFrame:
     return df.withColumn(LOAD_STAMP, time_literal(as_of))
 
 
-def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
+def conform_schema(df: DataFrame, schema: StructType, max_text_length: int | None = None) -> DataFrame:
     """Hold rows to a table's declared columns, their order and their types.
 
-    A missing column, an unsafe conversion or a number that does not fit is an error.
+    A missing column, an unsafe conversion or a number that does not fit is an error. So is reading a text
+    of more than ``max_text_length`` characters, if that is given; nothing is ever cut.
     """
     missing = [name for name in schema.names if name not in df.columns]
     if missing:
         raise WarehouseError("SCHEMA_MISMATCH", f"Missing columns: {', '.join(missing)}.")
-    return df.to(schema)
+    if max_text_length is None:
+        return df.to(schema)
+
+    def checked(name: str) -> Column:
+        error = F.raise_error(f"{name} has text of over {max_text_length} characters.")
+        return F.when(F.length(name) > max_text_length, error).otherwise(F.col(name))
+
+    return df.to(schema).withColumns({field.name: checked(field.name) for field in schema if field.dataType == TEXT})

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.ordering import Order, first_rows
-from starloom.operators.skew import fits_broadcast, hot_groups, hot_values, reusable, salted_join
+from starloom.operators.skew import count_values, fits_broadcast, hot_among, hot_groups, hot_values, reusable, salted_join
 from starloom.sources.scratch import materialize
 
 # The most versions that one row is compared with in the last step of an as-of join.
@@ -65,10 +65,25 @@ def anti_not_in(df: DataFrame, on: Column, parent: DataFrame, key: Column) -> Da
     One null in the parent hides every row, and a null ``on`` qualifies only if the parent is empty.
     Spark's own ``NOT IN`` would broadcast the parent whatever its size; this plan does not.
     """
-    # True if the parent holds a null key, false if it does not, and null if it has no rows.
-    has_null = parent.agg(F.bool_or(F.isnull(key))).scalar()
-    decided = F.isnull(has_null) | (F.isnotnull(on) & ~has_null)
-    return anti_unmatched(df.where(decided), on, parent, key)
+    return flag_not_in(df, {"_missing": (on, parent.select(key))}).where("_missing").drop("_missing")
+
+
+def flag_not_in(df: DataFrame, links: Mapping[str, tuple[Column, DataFrame]]) -> DataFrame:
+    """Add a column per link, a value and a one-column parent, that is true where ``anti_not_in`` holds and else null.
+
+    One pass over ``df`` finds the missing keys of all links. They tend to be few enough to broadcast,
+    and then no whole row is ever shuffled.
+    """
+    flagged = df
+    for (name, (on, parent)), used in zip(links.items(), count_values(df, [on for on, _ in links.values()], "_key")):
+        keys = reusable(parent.toDF("_key").distinct())
+        # True if the parent holds a null key, false if it does not, and null if it has no rows.
+        has_null = keys.agg(F.bool_or(F.isnull("_key"))).scalar()
+        decided = used.where(F.isnull(has_null) | (F.isnotnull("_key") & ~has_null))
+        missing = materialize(decided.join(keys, "_key", "left_anti").select("_key", F.lit(True).alias(name)))
+        keyed, find_hot = flagged.withColumn("_key", on), partial(hot_among, used, ["_key"])
+        flagged = salted_join(keyed, missing, ["_key"], "left", match_nulls=True, find_hot=find_hot)
+    return flagged.drop("_key")
 
 
 def join_as_of(

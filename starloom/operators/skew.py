@@ -46,18 +46,18 @@ def hot_values(df: DataFrame, columns: Sequence[Column], name: str) -> list[Data
     """``hot_groups`` for each of several columns, as a key called ``name``, from one pass over ``df``."""
     if is_small(df):
         return [None] * len(columns)
-    names = [f"_value_{place}" for place in range(len(columns))]
-    values = df.select(*(column.alias(alias) for column, alias in zip(columns, names)))
-    place = F.array_position(F.array(*map(F.grouping, names)), F.lit(0).cast("tinyint")) - 1
-    counts = values.groupingSets([[alias] for alias in names], *names).agg(
-        place.alias("_place"), F.count("*").alias("_rows")
+    return [hot_among(counts, [name]) for counts in count_values(df, columns, name, _max_group_rows(df))]
+
+
+def count_values(df: DataFrame, columns: Sequence[Column], name: str, above: int = 0) -> list[DataFrame]:
+    """For each column, its values (as ``name``) that have more ``_rows`` than ``above``. Reads ``df`` once."""
+    aliases = [f"_value_{place}" for place in range(len(columns))]
+    values = df.select(*(column.alias(alias) for column, alias in zip(columns, aliases)))
+    counts = values.groupingSets([[alias] for alias in aliases], *aliases).agg(
+        F.count("*").alias("_rows"), *(F.grouping(alias).alias(f"{alias}_unused") for alias in aliases)
     )
-    hot = hot_among(counts, ["_place", *names])
-    places = set() if hot is None else {row[0] for row in hot.select("_place").distinct().collect()}
-    return [
-        hot.where(f"_place = {place}").select(F.col(alias).alias(name), "_pieces") if place in places else None
-        for place, alias in enumerate(names)
-    ]
+    stored = materialize(counts.where(F.col("_rows") > above))
+    return [stored.where(f"{alias}_unused = 0").select(F.col(alias).alias(name), "_rows") for alias in aliases]
 
 
 def salted_join(
@@ -100,11 +100,6 @@ def join_groups(df: DataFrame, groups: DataFrame, keys: Sequence[str], how: str)
     return _join_on(df, groups, keys, how, condition=None, match_nulls=True)
 
 
-def clustered(df: DataFrame, column: str) -> DataFrame:
-    """Arrange rows for a write with many partitions: one file for a small one, many for a large one."""
-    return df.hint("rebalance", column)
-
-
 def spread(df: DataFrame, *columns: str) -> DataFrame:
     """Deal rows out to all tasks, however few the rows are, before each is expanded into many."""
     return df.repartition(shuffle_width(df), *columns)

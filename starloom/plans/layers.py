@@ -1,5 +1,6 @@
 """One way to read the three layers, whether they are stored or derived on the fly."""
 
+import warnings
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -9,13 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import schemas
-from starloom.operators.joins import Lookup, enrich_left
+from starloom.errors import OutdatedStarWarning
+from starloom.functions.text import match_key
+from starloom.operators.joins import Lookup, anti_unmatched, enrich_left
 from starloom.operators.skew import reusable
 from starloom.parallel import parallel_map
 from starloom.plans import star
 from starloom.plans.silver import silver_table
+from starloom.sources.catalog import STAR_TABLES, outdated_star_sources
 from starloom.sources.scratch import materialize
 from starloom.sources.snapshot import DEFAULT_SNAPSHOT_TIME, read_table
+from starloom.sources.tables import TableFiles
 from starloom.sources.warehouse import State, Update, Warehouse
 
 _LOAD_TIME_MARK = "load_time/"
@@ -60,6 +65,14 @@ class Layers(ABC):
     def sales_with(self, *attributes: str) -> DataFrame:
         """One row per fact row: its order number, dates and measures, and dimension columns."""
 
+    @abstractmethod
+    def unmatched_facts(self, key: str) -> DataFrame:
+        """The fact rows whose ``product_key`` or ``customer_key``, whichever is named, finds no dimension row."""
+
+    @abstractmethod
+    def star_row_counts(self) -> dict[str, DataFrame]:
+        """For each table of the star, one row with its ``count`` of rows."""
+
     @property
     def fact_sales(self) -> DataFrame:
         """The sales fact."""
@@ -117,6 +130,31 @@ class DerivedLayers(Layers):
         )
         return star.describe_sales(self.silver(schemas.SALES), products, customers, attributes)
 
+    def unmatched_facts(self, key: str) -> DataFrame:
+        # The natural key finds these few lines, so only they are looked up in the other dimension.
+        sales = self.silver(schemas.SALES)
+        no_products, no_customers = (
+            TableFiles(schemas.GOLD_SCHEMAS[name]).read(self.spark)
+            for name in (schemas.DIM_PRODUCTS, schemas.DIM_CUSTOMERS)
+        )
+        if key == "product_key":
+            lines = anti_unmatched(sales, match_key("sls_prd_key"), self._product_numbers, match_key("product_number"))
+            return star.fact_sales(reusable(lines), no_products, self.dim_customers)
+        lines = anti_unmatched(sales, F.col("sls_cust_id"), self.customer_ids, F.col("cst_id"))
+        return star.fact_sales(reusable(lines), self.dim_products, no_customers)
+
+    def star_row_counts(self) -> dict[str, DataFrame]:
+        products, customers = self._product_numbers, self.dim_customers
+        return {
+            schemas.DIM_PRODUCTS: products.groupBy().count(),
+            schemas.DIM_CUSTOMERS: customers.groupBy().count(),
+            schemas.FACT_SALES: star.count_facts(self.silver(schemas.SALES), products, customers),
+        }
+
+    @cached_property
+    def _product_numbers(self) -> DataFrame:
+        return self._products_for(())
+
     def _products_for(self, attributes: Sequence[str]) -> DataFrame:
         if "product_key" in attributes:
             return self.dim_products
@@ -129,7 +167,10 @@ class DerivedLayers(Layers):
 
 
 class StoredLayers(Layers):
-    """Layers read from one commit of a warehouse, so that facts and dimensions always agree."""
+    """Layers read from one commit of a warehouse, so that facts and dimensions always agree.
+
+    Reading the star after cleansed tables have changed gives an ``OutdatedStarWarning``.
+    """
 
     def __init__(self, spark: SparkSession, state: State, as_of: datetime | None = None):
         super().__init__(spark, as_of or _latest_load_time(state))
@@ -163,7 +204,16 @@ class StoredLayers(Layers):
         lines = enrich_left(self._read(f"gold.{schemas.FACT_SALES}"), *lookups)
         return lines.select(*star.FACT_NAMES.values(), *attributes)
 
+    def unmatched_facts(self, key: str) -> DataFrame:
+        dimension = self.dim_products if key == "product_key" else self.dim_customers
+        return anti_unmatched(self.fact_sales, F.col(key), dimension, F.col(key))
+
+    def star_row_counts(self) -> dict[str, DataFrame]:
+        return {name: self._read(f"gold.{name}").groupBy().count() for name in schemas.GOLD_SCHEMAS}
+
     def _read(self, name: str) -> DataFrame:
+        if name in STAR_TABLES:
+            warn_if_star_outdated(self._state)
         return self._state.files(name).read(self.spark)
 
 
@@ -175,6 +225,12 @@ def open_layers(spark: SparkSession, folder: str, as_of: datetime | None = None)
     return DerivedLayers(spark, partial(read_table, spark, folder), as_of or DEFAULT_SNAPSHOT_TIME)
 
 
+def warn_if_star_outdated(state: State) -> None:
+    """Give an ``OutdatedStarWarning`` that names the cleansed tables which the star does not reflect."""
+    if changed := outdated_star_sources(state.tables):
+        warnings.warn(f"The star is older than {', '.join(changed)}; load the gold layer.", OutdatedStarWarning)
+
+
 def record_load_time(update: Update, table: str, as_of: datetime) -> None:
     """Note when a cleansed table was loaded. Reports count from the latest such time."""
     update.mark(_LOAD_TIME_MARK + table, as_of.replace(tzinfo=None).isoformat())

@@ -6,7 +6,7 @@ together with the dimensions that it was built from.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import match_key, prefer_source
@@ -14,6 +14,7 @@ from starloom.operators.joins import Lookup, enrich_left
 from starloom.operators.ordering import number_rows
 from starloom.operators.versions import current_versions
 from starloom.schemas import FACT_SALES, GOLD_SCHEMAS
+from starloom.sources.scratch import materialize
 
 # The business names of a sales line's own columns.
 FACT_NAMES = {
@@ -103,6 +104,21 @@ def describe_sales(
     return lines.selectExpr(*(f"{old} AS {new}" for old, new in FACT_NAMES.items()), *attributes)
 
 
+def count_facts(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """One row with the size of the fact. Only the few repeated natural keys are joined, to weigh their lines."""
+
+    def repeats(dimension: DataFrame, key: Column, on: Column, name: str) -> Lookup:
+        counts = dimension.groupBy(key.alias("key")).agg(F.count("*").alias(name)).where(F.col(name) > 1)
+        return Lookup(materialize(counts), F.col("key"), on, [name], is_unique=True)
+
+    weighed = enrich_left(
+        sales.select("sls_prd_key", "sls_cust_id"),
+        repeats(products, match_key("product_number"), match_key("sls_prd_key"), "product_rows"),
+        repeats(customers, F.col("customer_id"), F.col("sls_cust_id"), "customer_rows"),
+    )
+    return weighed.selectExpr("coalesce(sum(coalesce(product_rows, 1) * coalesce(customer_rows, 1)), 0) AS count")
+
+
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Cleansed sales with the surrogate keys of both dimensions in place of their natural keys."""
     keyed = describe_sales(sales, products, customers, ["product_key", "customer_key"])

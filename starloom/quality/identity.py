@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import day_literal
-from starloom.functions.text import match_key
+from starloom.functions.text import UNKNOWN, match_key
 from starloom.operators.graph import connected_components
 from starloom.operators.matching import NearMatches, near_matches
 from starloom.operators.skew import reusable, salted_join
 from starloom.plans.layers import Layers
 from starloom.quality.raw_checks import EARLIEST_BIRTHDATE
+from starloom.reports import measures as m
 from starloom.schemas import CUSTOMERS, DEMOGRAPHICS
+from starloom.sources.scratch import materialize
 
 
 def duplicate_candidates(layers: Layers) -> DataFrame:
@@ -39,6 +41,26 @@ def identity_groups(layers: Layers) -> DataFrame:
     )
 
 
+def master_records(layers: Layers) -> DataFrame:
+    """One record per identity group: the newest known value of each attribute, and its sales counted once.
+
+    Rows of one day count in the order of the customer dimension.
+    """
+    groups = materialize(identity_groups(layers))
+    texts = ("first_name", "last_name", "country", "marital_status", "gender")
+    is_known = {text: ~F.col(text).isin("", UNKNOWN) for text in texts}
+    is_known["birthdate"] = F.col("birthdate") >= day_literal(EARLIEST_BIRTHDATE)
+    precedence = F.struct(F.isnull("create_date"), -F.unix_date("create_date"), "customer_id", *is_known)
+    people = (
+        salted_join(reusable(layers.customer_attributes), groups, ["customer_id"])
+        .groupBy("master_id", F.col("group_size").alias("accounts"))
+        .agg(*(F.min_by(name, F.when(known, precedence)).alias(name) for name, known in is_known.items()))
+    )
+    lines = salted_join(m.sales_lines(layers), groups, ["customer_id"])
+    bought = lines.groupBy("master_id").agg(m.orders(), m.revenue())
+    return people.join(bought, "master_id", "left").fillna(0, ["orders", "revenue"])
+
+
 def _lookalikes(layers: Layers) -> NearMatches:
     birthdates = (
         layers.silver(DEMOGRAPHICS)

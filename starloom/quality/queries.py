@@ -169,3 +169,8 @@ def customer_duplicate_candidates(spark: SparkSession, folder: str) -> DataFrame
 def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """A master id for every customer, uniting ids that share a number or look like one person."""
     return identity.identity_groups(open_layers(spark, folder))
+
+
+def customer_master(spark: SparkSession, folder: str) -> DataFrame:
+    """One consolidated record per person, with the sales of all their accounts."""
+    return identity.master_records(open_layers(spark, folder))

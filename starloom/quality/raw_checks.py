@@ -5,13 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import out_of_order
+from starloom.functions.measures import has_bad_measures
 from starloom.functions.text import match_key
 from starloom.operators import checks
-from starloom.operators.joins import anti_not_in
+from starloom.operators.joins import flag_not_in
 from starloom.operators.reshape import union_labelled
 from starloom.plans.layers import Layers
 from starloom.plans.silver import SALES_MEASURES
-from starloom.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, PRODUCTS, SALES
+from starloom.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, PRODUCTS, RAW_SCHEMAS, SALES
 
 EARLIEST_BIRTHDATE = date(1924, 1, 1)
 
@@ -59,12 +61,7 @@ def check_product_date_order(layers: Layers) -> DataFrame:
 
 def check_sales_foreign_keys(layers: Layers) -> DataFrame:
     """Sales lines whose product or customer is ``NOT IN`` the cleansed master table, per link."""
-    sales, products = layers.raw(SALES), layers.silver(PRODUCTS)
-    broken = {
-        "product": anti_not_in(sales, match_key("sls_prd_key"), products, match_key("prd_key")),
-        "customer": anti_not_in(sales, F.col("sls_cust_id"), layers.customer_ids, F.col("cst_id")),
-    }
-    return union_labelled(broken, "broken_link")
+    return broken_links(_with_link_flags(layers))
 
 
 def check_sales_int_dates(layers: Layers) -> DataFrame:
@@ -87,6 +84,27 @@ def check_birthdate_range(layers: Layers) -> DataFrame:
     return checks.check_date_range(layers.raw(DEMOGRAPHICS), "bdate", EARLIEST_BIRTHDATE, layers.today)
 
 
+def suspect_sales(layers: Layers) -> DataFrame:
+    """The raw lines that any check of the sales objects to. Each check finds the same in these as in all lines."""
+    simple_faults = "lacks_product OR lacks_customer OR sls_order_dt <= 0 OR sls_ord_num != trim(sls_ord_num)"
+    is_suspect = F.expr(simple_faults) | out_of_order(*SALES_DATE_ORDER) | has_bad_measures(*SALES_MEASURES)
+    return _with_link_flags(layers).where(is_suspect)
+
+
+def broken_links(suspects: DataFrame) -> DataFrame:
+    """The findings of ``check_sales_foreign_keys``, from the flags that ``suspect_sales`` carry."""
+    links = "explode(array_compact(array(if(lacks_product, 'product', NULL), if(lacks_customer, 'customer', NULL))))"
+    return suspects.where("lacks_product OR lacks_customer").selectExpr(f"{links} AS broken_link", *RAW_SCHEMAS[SALES].names)
+
+
+def _with_link_flags(layers: Layers) -> DataFrame:
+    links = {
+        "lacks_product": (match_key("sls_prd_key"), layers.silver(PRODUCTS).select(match_key("prd_key"))),
+        "lacks_customer": (F.col("sls_cust_id"), layers.customer_ids),
+    }
+    return flag_not_in(layers.raw(SALES), links)
+
+
 # These look at the values of one table, and apply to its cleansed form just as well.
 VALUE_CHECKS = (
     check_primary_keys,

@@ -45,11 +45,9 @@ def check_product_categories(layers: Layers) -> DataFrame:
 
 def check_orphan_facts(layers: Layers) -> DataFrame:
     """Fact rows without a row in the product dimension."""
-    key = F.col("product_key")
-    return anti_unmatched(layers.fact_sales, key, layers.dim_products, key)
+    return layers.unmatched_facts("product_key")
 
 
 def check_customerless_facts(layers: Layers) -> DataFrame:
     """Fact rows without a row in the customer dimension."""
-    key = F.col("customer_key")
-    return anti_unmatched(layers.fact_sales, key, layers.dim_customers, key)
+    return layers.unmatched_facts("customer_key")

@@ -4,7 +4,8 @@ Findings never stop a suite. The rows of a check are kept in the table ``quality
 in ``quality.silver_<check>`` where it ran on the cleansed layer.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +13,8 @@ from starloom.operators.reshape import union_labelled
 from starloom.parallel import parallel_map
 from starloom.plans.layers import DerivedLayers, Layers
 from starloom.quality import raw_checks, star_checks
+from starloom.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, RAW_SCHEMAS, SALES
+from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Update, Warehouse
 
 RAW_SCORECARD = "quality.raw_scorecard"
@@ -22,10 +25,16 @@ Check = Callable[[Layers], DataFrame]
 
 
 def run_raw_suite(warehouse: Warehouse, layers: Layers) -> DataFrame:
-    """Check the raw layer and return the stored scorecard."""
+    """Check the raw layer and return the stored scorecard. The sales are read twice: keys first, then whole lines."""
+    suspects = materialize(raw_checks.suspect_sales(layers))
+
+    def read_raw(table: str) -> DataFrame:
+        return suspects.select(*RAW_SCHEMAS[SALES].names) if table == SALES else layers.raw(table)
+
+    checks = _bound(raw_checks.ALL_CHECKS, DerivedLayers(layers.spark, read_raw, layers.as_of))
+    checks[raw_checks.check_sales_foreign_keys.__name__] = partial(raw_checks.broken_links, suspects)
     with warehouse.update() as update:
-        scores = _run_checks(update, layers, raw_checks.ALL_CHECKS)
-        update.replace(RAW_SCORECARD, scores)
+        update.replace(RAW_SCORECARD, _run_checks(update, checks))
     return warehouse.table(RAW_SCORECARD)
 
 
@@ -33,33 +42,33 @@ def run_silver_suite(warehouse: Warehouse, layers: Layers) -> DataFrame:
     """Check the cleansed tables as if they were raw, to show which faults cleansing leaves."""
     cleansed = DerivedLayers(layers.spark, read_raw=layers.silver, as_of=layers.as_of)
     with warehouse.update() as update:
-        scores = _run_checks(update, cleansed, raw_checks.VALUE_CHECKS, prefix="silver_")
+        scores = _run_checks(update, _bound(raw_checks.VALUE_CHECKS, cleansed), prefix="silver_")
         update.replace(SILVER_SCORECARD, scores)
     return warehouse.table(SILVER_SCORECARD)
 
 
 def run_gold_suite(warehouse: Warehouse, layers: Layers) -> DataFrame:
     """Check the star schema and return the stored scorecard, with the size of each checked table."""
+    row_counts = layers.star_row_counts()
     checked = {
-        star_checks.check_orphan_facts: layers.fact_sales,
-        star_checks.check_customer_fanout: layers.dim_customers,
-        star_checks.check_current_product_unique: layers.dim_products,
-    }
-    sizes = {
-        check.__name__: table.selectExpr("count(*) AS rows_checked")
-        for check, table in checked.items()
+        star_checks.check_orphan_facts: row_counts[FACT_SALES],
+        star_checks.check_customer_fanout: row_counts[DIM_CUSTOMERS],
+        star_checks.check_current_product_unique: row_counts[DIM_PRODUCTS],
     }
+    sizes = union_labelled({check.__name__: size.toDF("rows_checked") for check, size in checked.items()}, "check_name")
     with warehouse.update() as update:
-        scores = _run_checks(update, layers, tuple(checked))
-        update.replace(GOLD_SCORECARD, union_labelled(sizes, "check_name").join(scores, "check_name"))
+        update.replace(GOLD_SCORECARD, sizes.join(_run_checks(update, _bound(checked, layers)), "check_name"))
     return warehouse.table(GOLD_SCORECARD)
 
 
-def _run_checks(update: Update, layers: Layers, checks: tuple[Check, ...], prefix: str = "") -> DataFrame:
-    def run(check: Check) -> tuple[str, DataFrame]:
-        findings = f"quality.{prefix}{check.__name__}"
-        update.replace(findings, check(layers))
-        score = update.table(findings).selectExpr("count(*) AS violations", "count(*) = 0 AS passed")
-        return check.__name__, score
+def _bound(checks: Iterable[Check], layers: Layers) -> dict[str, Callable[[], DataFrame]]:
+    return {check.__name__: partial(check, layers) for check in checks}
+
+
+def _run_checks(update: Update, checks: Mapping[str, Callable[[], DataFrame]], prefix: str = "") -> DataFrame:
+    def run(name: str) -> tuple[str, DataFrame]:
+        findings = f"quality.{prefix}{name}"
+        update.replace(findings, checks[name]())
+        return name, update.table(findings).selectExpr("count(*) AS violations", "count(*) = 0 AS passed")
 
     return union_labelled(dict(parallel_map(update.spark, run, checks)), "check_name")

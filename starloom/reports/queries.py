@@ -26,6 +26,11 @@ def daily_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
     return sales.daily_sales_trend(open_layers(spark, folder))
 
 
+def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each month's revenue differs from a year earlier: volumes, prices, and products gained or lost."""
+    return sales.revenue_bridge(open_layers(spark, folder))
+
+
 def shipping_lead_times(spark: SparkSession, folder: str) -> DataFrame:
     """How long shipping takes per country and year: mean, median, 90th percentile and worst."""
     return sales.shipping_lead_times(open_layers(spark, folder))

@@ -46,6 +46,45 @@ def daily_sales_trend(layers: Layers) -> DataFrame:
     return in_windows.withColumns(trends).where("own").select(*days.columns, *trends)
 
 
+def revenue_bridge(layers: Layers) -> DataFrame:
+    """Each month's change in revenue against a year earlier, split into five effects that add up to it.
+
+    A product sold in both months has a volume effect, its change in units at the old price, and the rest is
+    its price effect. One sold in only one of them was gained or lost. Lines without a product are other effects.
+    """
+    monthly = m.sales_lines(layers).groupBy(m.order_month(), "product_number").agg(m.units(), m.revenue())
+    both_years = monthly.dropna(subset=["order_month"]).selectExpr(
+        "product_number",
+        """stack(2, order_month, true, units, revenue, 0L, 0L, add_months(order_month, 12), false, 0L, 0L, units, revenue)
+           AS (month, is_own, own_units, own_revenue, old_units, old_revenue)""",
+    )
+    sums = (F.sum(figure).alias(figure) for figure in ("own_units", "own_revenue", "old_units", "old_revenue"))
+    products = both_years.groupBy("month", "product_number").agg(
+        F.expr("bool_or(is_own) AS has_own"), F.expr("bool_or(NOT is_own) AS has_old"), *sums
+    )
+    kind = """CASE WHEN product_number IS NULL THEN 'other' WHEN own_units > 0 AND old_units > 0 THEN 'price'
+              WHEN own_units > 0 THEN 'gained' WHEN old_units > 0 THEN 'lost' ELSE 'other' END"""
+    volume = "if(kind = 'price', CAST(own_units - old_units AS decimal(19)) * old_revenue div old_units, 0)"
+    effects = (
+        F.expr(f"sum(if(kind = '{name}', own_revenue - old_revenue - volume, 0)) AS {name}_effect")
+        for name in ("price", "gained", "lost", "other")
+    )
+    return (
+        products.withColumn("kind", F.expr(kind))
+        .withColumn("volume", F.expr(volume))
+        .groupBy(F.col("month").alias("order_month"))
+        .agg(
+            F.expr("sum(own_revenue) AS revenue"),
+            F.expr("sum(old_revenue) AS previous_revenue"),
+            F.expr("sum(volume) AS volume_effect"),
+            *effects,
+            F.expr("bool_or(has_own) AND bool_or(has_old) AS is_comparable"),
+        )
+        .where("is_comparable")
+        .drop("is_comparable")
+    )
+
+
 def shipping_lead_times(layers: Layers) -> DataFrame:
     """Days from order to shipping per country and year.
 

@@ -1,6 +1,6 @@
 """A Spark session with the settings that suit the warehouse jobs.
 
-Every job gives the same results on a default session; these settings only affect speed.
+Every job gives the same results on a default session; these settings only affect speed and disk use.
 """
 
 from collections.abc import Mapping
@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2000 partitions Spark averages block sizes, which would hide skew from the above.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Remove the checkpoint of a sorted export once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

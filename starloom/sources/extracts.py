@@ -6,6 +6,12 @@ written numbers and dates, and not say which field was wrong. The files are ther
 text, in parallel splits, and parsed with column expressions.
 """
 
+import logging
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -13,10 +19,17 @@ from pyspark.sql.types import StructField, StructType
 from starloom.errors import WarehouseError
 from starloom.schemas import DATE, INT, LONG, MAX_TEXT_LENGTH, RAW_SCHEMAS, TEXT, TIMESTAMP
 from starloom.sources.paths import SharedPath, as_pattern
-from starloom.sources.snapshot import BYTES_PER_BATCH
 
 REJECT_COLUMNS = ("source_file", "line_text", "field_count", "reason", "column_name")
 
+# Bounds the file names that one batch of a stream hands to its reader.
+FILES_PER_BATCH = 10_000
+
+# Backups and unfinished uploads, such as x.csv.bak and x.csv.tmp, end otherwise.
+_DATA_FILE = r"(?i)\.(csv|txt)(\.(gz|bz2|zst|lz4|snappy|deflate))?$"
+
+_log = logging.getLogger(__name__)
+
 _INTEGER = "[+-]?[0-9]+"
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
@@ -30,29 +43,50 @@ _FORMATS = {
 }
 
 
-def read_extract(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """The parsed lines of all files of ``table``; see ``parse_lines`` for the columns."""
+@dataclass(frozen=True)
+class Extract:
+    """The paths of a table's data ``files``, and their ``lines`` as ``parse_lines`` gives them."""
+
+    files: list[str]
+    lines: DataFrame
+
+
+def read_extract(spark: SparkSession, source_dir: str, table: str) -> Extract:
+    """All data files of ``table`` in a folder."""
     source = SharedPath(spark, source_dir)
     paths = source.reader_paths(extract_pattern(table))
     if not paths:
         raise WarehouseError("MISSING_EXTRACT", f"{source} holds no extract of {table}.")
-    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-    return parse_lines(_data_lines(text), RAW_SCHEMAS[table])
+    return read_files(spark, paths, table)
+
 
+def read_files(spark: SparkSession, patterns: Sequence[str], table: str) -> Extract:
+    """The data files that some glob patterns match, as files of ``table``. Any others are logged and ignored."""
+    text = _one_split_per_task(spark).read.text(list(patterns), lineSep="\n", recursiveFileLookup=True)
+    found = sorted(unquote(url).replace(":///", ":/", 1) for url in text.inputFiles())
+    if ignored := [path for path in found if not re.search(_DATA_FILE, path)]:
+        _log.warning("Ignoring %d files of %s that are not named like data: %s", len(ignored), table, ignored[:100])
+    files = [path for path in found if re.search(_DATA_FILE, path)]
+    # A union belongs to the session of its first part, while the scan keeps the settings of its own.
+    lines = spark.sql("SELECT '' AS source_file, '' AS line_text LIMIT 0").union(_data_lines(text))
+    return Extract(files, parse_lines(lines, RAW_SCHEMAS[table]))
 
-def stream_extract(
-    spark: SparkSession, source_dir: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH
-) -> DataFrame:
-    """Like ``read_extract``, as a stream of the files that arrive in ``source_dir``."""
-    text = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch).text(
-        f"{as_pattern(source_dir)}/{extract_pattern(table)}", lineSep="\n", recursiveFileLookup=True
+
+def arriving_files(spark: SparkSession, source_dir: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A stream of the ``path`` of each data file of ``table`` that is or arrives in a folder. None is opened."""
+    return (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
+        .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, maxFileAge="36500d")
+        .load(f"{as_pattern(source_dir)}/{extract_pattern(table)}")
+        .select("path")
+        .where(F.col("path").rlike(_DATA_FILE))
     )
-    return parse_lines(_data_lines(text), RAW_SCHEMAS[table])
 
 
 def csv_ingest(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """The typed rows of a table's files, exactly as written, leaving out lines that do not fit."""
-    lines = read_extract(spark, source_dir, table)
+    lines = read_extract(spark, source_dir, table).lines
     return lines.where(is_good_line()).select(*RAW_SCHEMAS[table].names)
 
 
@@ -122,30 +156,28 @@ def _fault_branch(cell: str, field: StructField) -> str:
     return f"WHEN {unparsed} THEN array('{reason}', '{field.name}')"
 
 
+def _one_split_per_task(spark: SparkSession) -> SparkSession:
+    """A session like this one, except that its scans never pack several files into a task."""
+    session = spark.newSession()
+    defaults = session.conf.getAll
+    for key, value in spark.conf.getAll.items():
+        if defaults.get(key) != value:
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    return session
+
+
 def _data_lines(text: DataFrame) -> DataFrame:
-    """Drop each file's first line, one trailing carriage return per line, and empty lines."""
-
-    # The text source tells no line numbers, so headers are recognised by their place in the scan.
-    # Being a closure, the function reaches executors without the package being installed there.
-    def skip_headers(batches):
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        last_file = ""
-        for batch in batches:
-            files = pc.if_else(batch["opens_file"], batch["source_file"], "")
-            before = pa.concat_arrays([pa.array([last_file], files.type), files])
-            is_header = pc.and_(batch["opens_file"], pc.not_equal(files, before[:-1]))
-            last_file = before[-1].as_py()
-            yield batch.filter(pc.invert(is_header))
-
-    located = text.selectExpr(
+    """Drop each file's first line, one trailing carriage return per line, and empty lines.
+
+    The text source tells no line numbers. But with one split per task, a header is the first row of a task
+    whose split opens its file.
+    """
+    numbered = text.where(F.col("_metadata.file_name").rlike(_DATA_FILE)).selectExpr(
         "_metadata.file_path AS source_file",
-        "_metadata.file_block_start = 0 AS opens_file",
-        r"binary(if(endswith(value, '\r'), left(value, length(value) - 1), value)) AS line",
-    )
-    return (
-        located.mapInArrow(skip_headers, located.schema)
-        .where("length(line) > 0")
-        .selectExpr("source_file", "string(line) AS line_text")
+        "_metadata.file_block_start AS split_start",
+        f"monotonically_increasing_id() % {2**33} AS row_in_split",
+        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
     )
+    return numbered.where("split_start + row_in_split > 0 AND line_text != ''").select("source_file", "line_text")

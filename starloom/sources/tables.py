@@ -19,30 +19,41 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class TableFiles:
-    """A schema and its folders: ``<table>/load=<id>``, or ``.../<column>=<value>`` below that."""
+    """A schema and its folders: ``<table>/load=<id>``, or ``.../<column>=<value>`` below that.
+
+    With ``sort_by``, rows are gathered by partition and sorted before they are written. Only the warehouse's
+    own jobs see the ``hidden`` columns. ``origin`` names the last write of the whole table, ``revision`` counts
+    the changes to its rows since, and ``sources`` holds the name and ``version`` of tables that it was built from.
+    """
 
     schema: StructType
     folders: tuple[str, ...] = ()
     partition_by: str | None = None
+    sort_by: str | None = None
+    hidden: tuple[str, ...] = ()
+    origin: str = ""
+    revision: int = 0
+    sources: tuple[tuple[str, str], ...] = ()
 
     @classmethod
     def from_json(cls, stored: dict[str, Any]) -> TableFiles:
         """The inverse of ``to_json``."""
-        schema = StructType.fromJson(stored["schema"])
-        return cls(schema, tuple(stored["folders"]), stored["partition_by"])
+        values = {name: _frozen(value) for name, value in stored.items()}
+        return cls(**values | {"schema": StructType.fromJson(stored["schema"])})
 
     def to_json(self) -> dict[str, Any]:
         """The form in which a commit file holds the table."""
-        return {
-            "schema": self.schema.jsonValue(),
-            "folders": self.folders,
-            "partition_by": self.partition_by,
-        }
+        return vars(self) | {"schema": self.schema.jsonValue()}
+
+    @property
+    def version(self) -> str:
+        """A name for the table's rows, which compaction does not change."""
+        return f"{self.origin}+{self.revision}"
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All rows. A filter on the partition column skips the other partitions' files."""
+        """All rows and columns. A filter on the partition column skips the other partitions' files."""
         if not self.folders:
-            return spark.sql(self.as_sql())
+            return spark.sql(replace(self, hidden=()).as_sql())
         reader = spark.read.schema(self.schema)
         if self.partition_by is None:
             return reader.parquet(*map(as_pattern, self.folders))
@@ -50,8 +61,9 @@ class TableFiles:
         return rows.select(*self.schema.names)
 
     def as_sql(self) -> str:
-        """A statement that selects the same rows as ``read``."""
-        types = {f"`{field.name}`": field.dataType.simpleString() for field in self.schema}
+        """A statement that selects all rows, without the hidden columns."""
+        shown = (field for field in self.schema if field.name not in self.hidden)
+        types = {f"`{field.name}`": field.dataType.simpleString() for field in shown}
         if not self.folders:
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items())
             return f"SELECT {', '.join(nulls)} WHERE false"
@@ -73,18 +85,25 @@ class TableFiles:
             for folder in self.folders
         }
 
+    def only(self, values: Iterable[Any]) -> TableFiles:
+        """The part of the table in the partitions with these values."""
+        wanted = {None if value is None else str(value) for value in values}
+        return replace(self, folders=tuple(folder for folder in self.folders if partition_value(folder) in wanted))
+
     def without(self, values: Iterable[Any]) -> TableFiles:
         """The table less the partitions with these values."""
-        dropped = {None if value is None else str(value) for value in values}
-        kept = (folder for folder in self.folders if partition_value(folder) not in dropped)
-        return replace(self, folders=tuple(kept))
+        dropped = set(self.only(values).folders)
+        return self._changed_to(tuple(folder for folder in self.folders if folder not in dropped))
 
     def plus(self, added: TableFiles) -> TableFiles:
         """The table with further files of the same columns and layout."""
         have, got = self._layout(), added._layout()
         if have != got:
             raise WarehouseError("SCHEMA_MISMATCH", f"Cannot add {got} to a table of {have}.")
-        return replace(self, folders=self.folders + added.folders)
+        return self._changed_to(self.folders + added.folders)
+
+    def _changed_to(self, folders: tuple[str, ...]) -> TableFiles:
+        return replace(self, folders=folders, revision=self.revision + (folders != self.folders))
 
     def _layout(self) -> str:
         partitioning = f" by {self.partition_by}" if self.partition_by else ""
@@ -105,3 +124,7 @@ def partition_value(folder: str) -> str | None:
     """The value, as text, that the rows in a partition's folder share."""
     value = folder.rpartition("=")[2]
     return None if value == _NULL_PARTITION else value
+
+
+def _frozen(value: Any) -> Any:
+    return tuple(map(_frozen, value)) if isinstance(value, list) else value

@@ -9,9 +9,10 @@ holds *marks*, notes of progress that must change together with the tables.
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
 from typing import Any
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.errors import WarehouseError
-from starloom.parallel import parallel_map
+from starloom.sources.catalog import Catalog
 from starloom.sources.paths import OwnFolder, SharedPath
 from starloom.sources.scratch import scratch_root
 from starloom.sources.tables import TableFiles
@@ -53,6 +54,10 @@ class Warehouse:
         self.root = SharedPath(spark, folder)
         self.catalog_prefix = catalog_prefix
         self._known = State()
+        self._catalog = Catalog(spark, self.root / "_catalog", catalog_prefix)
+        self._unpublished: set[str] = set()
+        self._timer: threading.Timer | None = None
+        self._publishing, self._scheduling = threading.Lock(), threading.Lock()
 
     @classmethod
     def sandbox(cls, spark: SparkSession) -> Warehouse:
@@ -75,32 +80,41 @@ class Warehouse:
             known = self._known = State(number, tables, stored["marks"])
         return known
 
-    def table(self, name: str) -> DataFrame:
-        """The current rows of a table. Later commits do not change the returned DataFrame."""
-        return self.state().files(name).read(self.spark)
+    def table(self, name: str, *hidden: str) -> DataFrame:
+        """The current rows of a table, with the named hidden columns. Later commits do not change them."""
+        files = self.state().files(name)
+        return files.read(self.spark).drop(*set(files.hidden).difference(hidden))
 
     def view(self, name: str) -> DataFrame:
         """A table as SQL users see it, read through its name in Spark's catalog."""
         return self.spark.table(self.catalog_prefix + name)
 
-    def update(self) -> Update:
-        """Begin a set of changes; use it in a ``with`` block."""
-        return Update(self)
+    def update(self, view_delay: float = 0) -> Update:
+        """Begin a set of changes, for a ``with`` block. Their views follow within ``view_delay`` seconds."""
+        return Update(self, view_delay)
 
     def publish(self, names: Iterable[str] | None = None) -> None:
         """Point the catalog at the current files of some tables, or of all of them."""
-        state = self.state()
-        names = list(state.tables if names is None else names)
-        for layer in {name.partition(".")[0] for name in names}:
-            self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS {self.catalog_prefix}{layer} LOCATION :folder",
-                args={"folder": str(self.root / "_catalog" / layer)},
-            )
-        statements = [
-            f"CREATE OR REPLACE VIEW {self.catalog_prefix}{name} AS {state.files(name).as_sql()}"
-            for name in names
-        ]
-        parallel_map(self.spark, self.spark.sql, statements)
+        with self._publishing:
+            tables = self.state().tables
+            self._catalog.publish(tables, list(tables if names is None else names))
+
+    def publish_later(self, names: Iterable[str], seconds: float) -> None:
+        """Publish tables in the background within so many seconds, once for all the changes until then."""
+        with self._scheduling:
+            self._unpublished.update(names)
+            if self._unpublished and self._timer is None:
+                self._timer = threading.Timer(seconds, self.publish_pending)
+                self._timer.daemon = True
+                self._timer.start()
+
+    def publish_pending(self) -> None:
+        """Publish now what ``publish_later`` has been asked for."""
+        with self._scheduling:
+            if self._timer:
+                self._timer.cancel()
+            names, self._unpublished, self._timer = self._unpublished, set(), None
+        self.publish(names)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier or broken-off loads that no table needs any more.
@@ -127,8 +141,9 @@ class Update:
     Leaving the ``with`` block commits and publishes them; an error discards them.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, view_delay: float = 0):
         self.warehouse = warehouse
+        self._view_delay = view_delay
         self.spark = warehouse.spark
         self.changed: dict[str, TableFiles] = {}
         self._base = warehouse.state()
@@ -140,20 +155,23 @@ class Update:
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
-        if error is None:
-            self.commit()
-            self.warehouse.publish(self.changed)
-        else:
+        if error is not None:
             self.discard()
+            return
+        self.commit()
+        if self._view_delay:
+            self.warehouse.publish_later(self.changed, self._view_delay)
+        else:
+            self.warehouse.publish(self.changed)
 
     @property
     def state(self) -> State:
         """The warehouse as this update sees it."""
         return self._applied_to(self._base)
 
-    def table(self, name: str) -> DataFrame:
-        """The rows of a table as this update sees them."""
-        files = self.state.files(name)
+    def table(self, name: str, partitions: Iterable[Any] | None = None) -> DataFrame:
+        """The rows of a table, or of some of its partitions, as this update sees them and with all columns."""
+        files = self.state.files(name) if partitions is None else self.state.files(name).only(partitions)
         # Opening a table lists its files, which is worth doing only once.
         if files not in self._opened:
             self._opened[files] = files.read(self.spark)
@@ -163,18 +181,34 @@ class Update:
         """Record a JSON value with the commit."""
         self._marks[name] = value
 
-    def point(self, name: str, files: TableFiles) -> None:
-        """Make existing Parquet files the content of a table, without copying them."""
-        self.changed[name] = files
+    def adopt(self, name: str, files: TableFiles) -> None:
+        """Make existing Parquet files the whole content of a table, without copying them."""
+        self.changed[name] = replace(files, origin=uuid.uuid4().hex, revision=0)
 
-    def create_if_missing(self, name: str, schema: StructType, partition_by: str | None = None) -> None:
+    def create_if_missing(self, name: str, layout: TableFiles) -> None:
         """Declare a table without rows, unless it exists."""
         if name not in self.state.tables:
-            self.point(name, TableFiles(schema, partition_by=partition_by))
+            self.adopt(name, layout)
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Replace all rows of a table, creating it if it is missing."""
-        self.point(name, self._write(name, rows, partition_by))
+        self.rebuild(name, rows, TableFiles(rows.schema, partition_by=partition_by))
+
+    def rebuild(self, name: str, rows: DataFrame, layout: TableFiles) -> None:
+        """Like ``replace``, for a table whose columns and arrangement are declared."""
+        self.adopt(name, layout.plus(self._write(name, rows, layout)))
+
+    def rewrite(self, name: str, part: TableFiles) -> None:
+        """Gather some of a table's folders into a new one. Its rows, and so its version, stay the same."""
+        files, gathered = self.state.files(name), set(part.folders)
+        others = tuple(folder for folder in files.folders if folder not in gathered)
+        self.changed[name] = replace(files, folders=others + self._write(name, part.read(self.spark), files).folders)
+
+    def record_sources(self, name: str, sources: Iterable[str]) -> None:
+        """Note that a table reflects the present rows of these others."""
+        state = self.state
+        versions = tuple((source, state.files(source).version) for source in sources)
+        self.changed[name] = replace(state.files(name), sources=versions)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table."""
@@ -183,7 +217,7 @@ class Update:
     def replace_partitions(self, name: str, values: Iterable[Any], rows: DataFrame) -> None:
         """Empty the partitions with these values, then add ``rows``. No other file is touched."""
         files = self.state.files(name)
-        self.point(name, files.without(values).plus(self._write(name, rows, files.partition_by)))
+        self.changed[name] = files.without(values).plus(self._write(name, rows, files))
 
     def split(
         self,
@@ -192,15 +226,17 @@ class Update:
         good: tuple[str, Sequence[str]],
         bad: tuple[str, Sequence[str]],
         append: bool = False,
-    ) -> None:
-        """Fill two tables, each given as (name, columns), in a single pass over ``rows``."""
+    ) -> TableFiles:
+        """Fill two tables, each given as (name, columns), in a single pass. Returns the good rows' files."""
         folder = self._new_folder(good[0])
         routed = rows.withColumn("verdict", F.when(is_good, "good").otherwise("bad"))
         routed.write.partitionBy("verdict").parquet(str(folder))
-        store = self._extend if append else self.point
-        for verdict, (name, columns) in {"good": good, "bad": bad}.items():
+        store = self._extend if append else self.adopt
+        for verdict, (name, columns) in {"bad": bad, "good": good}.items():
             schema = StructType([rows.schema[column] for column in columns])
-            store(name, TableFiles(schema, tuple(folder.glob(f"verdict={verdict}"))))
+            written = TableFiles(schema, tuple(folder.glob(f"verdict={verdict}")))
+            store(name, written)
+        return written
 
     def commit(self) -> None:
         """Make the changes visible, unless another writer has changed the same tables or marks."""
@@ -222,7 +258,8 @@ class Update:
             self._folders = written
 
     def discard(self) -> None:
-        """Remove the folders that this update wrote and did not commit."""
+        """Give up the changes that were not committed, and remove the folders that were written for them."""
+        self.changed, self._marks = {}, {}
         while self._folders:
             self._folders.pop().remove()
 
@@ -232,7 +269,7 @@ class Update:
 
     def _extend(self, name: str, files: TableFiles) -> None:
         stored = self.state.tables.get(name)
-        self.point(name, stored.plus(files) if stored else files)
+        self.changed[name] = stored.plus(files) if stored else files
 
     def _new_folder(self, name: str) -> SharedPath:
         started = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
@@ -240,10 +277,13 @@ class Update:
         self._folders.append(folder)
         return folder.path
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> TableFiles:
-        folder = self._new_folder(name)
+    def _write(self, name: str, rows: DataFrame, layout: TableFiles) -> TableFiles:
+        folder, partition_by = self._new_folder(name), layout.partition_by
         if partition_by is None:
             rows.write.parquet(str(folder))
             return TableFiles(rows.schema, (str(folder),))
+        if layout.sort_by:
+            # One file for a small partition, and many for a large one.
+            rows = rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, layout.sort_by)
         rows.write.partitionBy(partition_by).parquet(str(folder))
         return TableFiles(rows.schema, tuple(folder.glob(f"{partition_by}=*")), partition_by)

@@ -1,13 +1,15 @@
 """The results of the queries, stated a second time in plain SQL that DuckDB can run.
 
 Each package keeps one ``sql/<name>.sql`` file per result. A file may select from the raw tables
-and from the results of other files. The tests compare every query with its statement.
+and from the results of other files. A line ``-- With a as b.`` makes all of those read result a in place of b.
+The tests compare every query with its statement.
 """
 
 import re
 from pathlib import Path
 
 _SOURCE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+_STAND_IN = re.compile(r"^-- With (\w+) as (\w+)\.$", re.MULTILINE)
 
 
 def load_statements(*more_folders: Path) -> dict[str, str]:
@@ -18,7 +20,9 @@ def load_statements(*more_folders: Path) -> dict[str, str]:
 
 
 def _standalone(name: str, bodies: dict[str, str]) -> str:
-    parts = ",\n".join(f"{part} AS (\n{bodies[part]})" for part in dict.fromkeys(_needed(name, bodies)))
+    stand_ins = {replaced: _standalone(other, bodies) for other, replaced in _STAND_IN.findall(bodies[name])}
+    needed = dict.fromkeys(_needed(name, bodies | dict.fromkeys(stand_ins, "")))
+    parts = ",\n".join(f"{part} AS (\n{(bodies | stand_ins)[part]})" for part in needed)
     return f"WITH {parts}\nSELECT * FROM {name}"
 
 

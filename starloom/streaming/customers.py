@@ -1,23 +1,35 @@
-"""A cleansed customer table that follows a stream of raw customer rows."""
+"""Keep the cleansed customer table current from a stream of raw customer rows."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.incremental import upsert
-from starloom.plans.silver import customer_rules
-from starloom.schemas import CUSTOMERS, RAW_SCHEMAS
+from starloom.incremental.customers import TABLE, upsert_customers
+from starloom.plans import stored
+from starloom.schemas import CUSTOMERS, INT, LOAD_STAMP, LONG, RAW_SCHEMAS, declare
 from starloom.sources.scratch import materialize
+from starloom.sources.tables import TableFiles
 from starloom.sources.warehouse import Update, Warehouse
 from starloom.streaming.sink import StreamJob
 
+ARRIVALS = "silver.customer_arrivals"
+
+_ARRIVALS_LAYOUT = TableFiles(
+    declare(cst_id=LONG, rows_seen=LONG, **{stored.ID_BLOCK: INT}),
+    partition_by=stored.ID_BLOCK,
+    sort_by="cst_id",
+    hidden=(stored.ID_BLOCK,),
+)
+
 
 def keep_customers_current(warehouse: Warehouse, raw_customers: DataFrame) -> StreamJob:
-    """Upsert each id's latest row, cleansed, with the number of rows seen for it.
+    """Upsert each id's latest row into the cleansed customers, and count its rows in ``ARRIVALS``.
 
     The latest row is a minimum over the rows' values, so arrival order plays no part, a hot id is
-    reduced before the shuffle, and the state is one row per customer.
+    reduced before the shuffle, and the state is one row per customer. A stored row that is newer stays.
     """
-    table = "silver.current_customers"
     key, *values = RAW_SCHEMAS[CUSTOMERS].names
     age = F.expr(f"coalesce(-unix_date(cst_create_date), {2**31 - 1}) AS age")
     latest = (
@@ -25,13 +37,18 @@ def keep_customers_current(warehouse: Warehouse, raw_customers: DataFrame) -> St
         .groupBy(key)
         .agg(F.min(F.struct(age, *values)).alias("latest"), F.count("*").alias("rows_seen"))
         .select(key, *(f"latest.{value}" for value in values), "rows_seen")
-        .withColumns({**customer_rules(), upsert.ID_BLOCK: upsert.id_block(key)})
     )
 
     def apply(update: Update, batch: DataFrame) -> None:
         changed = materialize(batch)
-        upsert.replace_keys(update, table, F.col(key), changed.select(key), changed)
+        update.create_if_missing(TABLE, stored.SILVER_LAYOUTS[CUSTOMERS])
+        upsert_customers(update, stored.without_extract(changed.drop("rows_seen")), datetime.now())
+        counts = changed.select(key, "rows_seen", stored.id_block(key).alias(stored.ID_BLOCK))
+        upsert.replace_keys(update, ARRIVALS, F.col(key), changed.select(key), counts)
 
-    return StreamJob(
-        warehouse, table, latest.schema, latest, apply, partition_by=upsert.ID_BLOCK, output_mode="update"
-    )
+    return StreamJob(warehouse, ARRIVALS, _ARRIVALS_LAYOUT, latest, apply, "update", TABLE, is_repeatable=True)
+
+
+def streamed_customers(warehouse: Warehouse) -> DataFrame:
+    """The cleansed row of every customer that the stream has seen, with the number of ``rows_seen``."""
+    return warehouse.table(TABLE).drop(LOAD_STAMP).join(warehouse.table(ARRIVALS), "cst_id")

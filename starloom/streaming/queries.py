@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.incremental.upsert import ID_BLOCK
 from starloom.parallel import parallel_map
 from starloom.plans.layers import open_layers
 from starloom.schemas import CUSTOMERS, DIM_CUSTOMERS, DIM_PRODUCTS, SALES, SALES_FEED
@@ -22,8 +21,9 @@ def stream_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_latest_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the raw customers into a table of each one's latest cleansed row."""
-    raw = stream_table(spark, folder, CUSTOMERS)
-    return customers.keep_customers_current(Warehouse.sandbox(spark), raw).catch_up().drop(ID_BLOCK)
+    warehouse = Warehouse.sandbox(spark)
+    customers.keep_customers_current(warehouse, stream_table(spark, folder, CUSTOMERS)).catch_up()
+    return customers.streamed_customers(warehouse)
 
 
 def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +35,7 @@ def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
 def stream_dedup_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the sales feed into a table that holds each delivered line only once."""
     feed = stream_table(spark, folder, SALES_FEED)
-    return sales.deduplicate_sales(Warehouse.sandbox(spark), feed).catch_up().drop("order_month")
+    return sales.deduplicate_sales(Warehouse.sandbox(spark), feed).catch_up()
 
 
 def stream_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:

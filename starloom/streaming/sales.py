@@ -1,43 +1,60 @@
 """Streams of sales lines: loading, deduplication, the fact, daily totals and quality counts."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import out_of_order, parse_int_date
 from starloom.functions.measures import has_bad_measures
-from starloom.incremental.upsert import is_one_of
-from starloom.loads.bronze import store_lines
-from starloom.operators.skew import clustered, join_groups, reusable
-from starloom.plans import star
+from starloom.loads.bronze import record_files, store_lines, unloaded_files
+from starloom.loads.jobs import refresh_warehouse
+from starloom.operators.skew import MAX_BROADCAST_KEYS, join_groups, reusable
+from starloom.plans import star, stored
 from starloom.plans.silver import SALES_MEASURES, cleanse_sales
 from starloom.quality.raw_checks import SALES_DATE_ORDER
 from starloom.reports import measures as m
-from starloom.schemas import (
-    DIM_CUSTOMERS,
-    DIM_PRODUCTS,
-    EXTRACT_DAY,
-    FACT_SALES,
-    GOLD_SCHEMAS,
-    RAW_SCHEMAS,
-    SALES,
-)
-from starloom.sources.extracts import stream_extract
-from starloom.sources.scratch import materialize
+from starloom.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, EXTRACT_DAY, FACT_SALES, GOLD_SCHEMAS, RAW_SCHEMAS, SALES
+from starloom.sources.catalog import outdated_star_sources
+from starloom.sources.extracts import FILES_PER_BATCH, arriving_files, read_files
+from starloom.sources.paths import as_pattern
+from starloom.sources.scratch import materialize_counted
+from starloom.sources.tables import TableFiles
 from starloom.sources.warehouse import Update, Warehouse
 from starloom.streaming.sink import StreamJob
 
+RAW_SALES, CLEANSED_SALES, FACT = f"bronze.{SALES}", f"silver.{SALES}", f"gold.{FACT_SALES}"
+
 # A line is late if it was ordered more than this many days before its extract.
 LATE_AFTER_DAYS = 7
 
 
-def ingest_sales(warehouse: Warehouse, source_dir: str) -> StreamJob:
-    """Append arriving CSV files to the raw sales; bad lines go to the quarantine."""
+def ingest_sales(
+    warehouse: Warehouse, source_dir: str, through_all_layers: bool = False, files_per_batch: int = FILES_PER_BATCH
+) -> StreamJob:
+    """Append arriving CSV files to the raw sales; bad lines go to the quarantine.
+
+    Files that a load or an earlier batch has taken are not even opened. With ``through_all_layers``, the
+    same commit carries the lines on into the cleansed sales and the fact.
+    """
 
-    def apply(update: Update, lines: DataFrame) -> None:
-        store_lines(update, SALES, lines, append=True)
+    def apply(update: Update, arrived: DataFrame) -> None:
+        if files := unloaded_files(update, SALES, arrived):
+            lines = read_files(update.spark, list(map(as_pattern, files)), SALES).lines
+            added = store_lines(update, SALES, lines, append=True)
+            record_files(update, SALES, files)
+            if through_all_layers:
+                _append_to_star(update, added.read(update.spark))
 
-    lines = stream_extract(warehouse.spark, source_dir, SALES)
-    return StreamJob(warehouse, f"bronze.{SALES}", RAW_SCHEMAS[SALES], lines, apply)
+    paths = arriving_files(warehouse.spark, source_dir, SALES, files_per_batch)
+    return StreamJob(warehouse, RAW_SALES, TableFiles(RAW_SCHEMAS[SALES]), paths, apply, is_repeatable=True)
+
+
+def keep_warehouse_current(warehouse: Warehouse, source_dir: str, as_of: datetime | None = None) -> StreamJob:
+    """Carry a folder's arriving sales files through all layers. A new warehouse first loads what is there."""
+    if FACT not in warehouse.state().tables:
+        refresh_warehouse(warehouse, source_dir, as_of)
+    return ingest_sales(warehouse, source_dir, through_all_layers=True)
 
 
 def deduplicate_sales(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
@@ -46,28 +63,39 @@ def deduplicate_sales(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
     Stream state would have to hold every line for ever, so the table itself is the memory. A copy
     has the order month of its original, and only the months that occur in a batch are searched.
     """
-    columns = RAW_SCHEMAS[SALES].names
     table = "bronze.distinct_sales"
-    lines = feed.select(*columns, F.trunc(parse_int_date("sls_order_dt"), "month").alias("order_month"))
+    month = F.trunc(parse_int_date("sls_order_dt"), "month").alias(stored.MONTH)
+    lines = feed.select(*RAW_SCHEMAS[SALES].names, month)
 
     def apply(update: Update, batch: DataFrame) -> None:
-        distinct = materialize(batch.distinct())
-        months = [month for (month,) in distinct.select("order_month").distinct().collect()]
-        delivered = update.table(table).where(is_one_of("order_month", months))
-        update.append(table, clustered(join_groups(distinct, delivered, columns, "left_anti"), "order_month"))
+        distinct, count = materialize_counted(batch.distinct())
+        months = [month for (month,) in distinct.select(stored.MONTH).distinct().collect()]
+        update.append(table, undelivered_lines(distinct, count, update.table(table, months)))
 
-    return StreamJob(warehouse, table, lines.schema, lines, apply, partition_by="order_month")
+    layout = TableFiles(lines.schema, partition_by=stored.MONTH, sort_by="sls_ord_num", hidden=(stored.MONTH,))
+    return StreamJob(warehouse, table, layout, lines, apply, is_repeatable=True)
 
 
-def append_facts(warehouse: Warehouse, raw_sales: DataFrame) -> StreamJob:
-    """Cleanse raw lines and append them to the fact, with the keys of the published dimensions."""
-    table = f"gold.{FACT_SALES}"
+def undelivered_lines(batch: DataFrame, batch_rows: int, delivered: DataFrame) -> DataFrame:
+    """The lines of a batch that are not among the ``delivered`` ones.
+
+    The batch's hashes first cut those down, so that the exact comparison moves no more rows than the batch
+    has. They are broadcast unless the batch is itself large.
+    """
+    line_hash = F.xxhash64(*batch.columns)
+    hashes = batch.select(line_hash.alias("_hash"))
+    wanted = F.broadcast(hashes) if batch_rows <= MAX_BROADCAST_KEYS else hashes
+    suspects = delivered.withColumn("_hash", line_hash).join(wanted, "_hash", "left_semi").drop("_hash")
+    return join_groups(batch, suspects, batch.columns, "left_anti")
 
-    def apply(update: Update, sales: DataFrame) -> None:
-        products, customers = update.table(f"gold.{DIM_PRODUCTS}"), update.table(f"gold.{DIM_CUSTOMERS}")
-        update.append(table, star.fact_sales(sales, products, customers))
 
-    return StreamJob(warehouse, table, GOLD_SCHEMAS[FACT_SALES], cleanse_sales(raw_sales), apply)
+def append_facts(warehouse: Warehouse, raw_sales: DataFrame) -> StreamJob:
+    """Append raw lines to the cleansed sales and to the fact, with the keys of the published dimensions.
+
+    A gold load keeps the lines. A silver load does not, and the stream then stops until it is rewound.
+    """
+    layout = TableFiles(GOLD_SCHEMAS[FACT_SALES])
+    return StreamJob(warehouse, FACT, layout, raw_sales, _append_to_star, kept_in=CLEANSED_SALES)
 
 
 def total_daily_sales(warehouse: Warehouse, raw_sales: DataFrame) -> StreamJob:
@@ -83,7 +111,7 @@ def total_daily_sales(warehouse: Warehouse, raw_sales: DataFrame) -> StreamJob:
     def apply(update: Update, all_days: DataFrame) -> None:
         update.replace(table, all_days)
 
-    return StreamJob(warehouse, table, totals.schema, totals, apply, output_mode="complete")
+    return StreamJob(warehouse, table, TableFiles(totals.schema), totals, apply, output_mode="complete")
 
 
 def monitor_quality(warehouse: Warehouse, feed: DataFrame, customers: DataFrame) -> StreamJob:
@@ -95,7 +123,7 @@ def monitor_quality(warehouse: Warehouse, feed: DataFrame, customers: DataFrame)
         counts = update.table(table).unionByName(count_faults(batch, customer_ids))
         update.replace(table, _sum_per_extract(counts))
 
-    return StreamJob(warehouse, table, count_faults(feed, customer_ids).schema, feed, apply)
+    return StreamJob(warehouse, table, TableFiles(count_faults(feed, customer_ids).schema), feed, apply)
 
 
 def count_faults(feed: DataFrame, customer_ids: DataFrame) -> DataFrame:
@@ -117,5 +145,15 @@ def count_faults(feed: DataFrame, customer_ids: DataFrame) -> DataFrame:
     )
 
 
+def _append_to_star(update: Update, raw: DataFrame) -> None:
+    update.create_if_missing(CLEANSED_SALES, stored.SILVER_LAYOUTS[SALES])
+    was_current = CLEANSED_SALES not in outdated_star_sources(update.state.tables)
+    products, customers = update.table(f"gold.{DIM_PRODUCTS}"), update.table(f"gold.{DIM_CUSTOMERS}")
+    update.append(CLEANSED_SALES, stored.sales_rows(stored.without_extract(raw)))
+    update.append(FACT, star.fact_sales(cleanse_sales(raw), products, customers))
+    if was_current:
+        update.record_sources(FACT, [CLEANSED_SALES])
+
+
 def _sum_per_extract(counts: DataFrame) -> DataFrame:
     return counts.groupBy(EXTRACT_DAY).agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))

@@ -2,6 +2,9 @@
 
 Spark may deliver a batch again after a failure. Each batch's number is therefore committed
 together with its rows, and a batch whose number is already there is passed over.
+
+A full load that replaces a stream's table takes the streamed rows with it. A stream that recognises
+rows which the table has already then starts from the beginning. Any other refuses to go on until told to.
 """
 
 import json
@@ -10,61 +13,100 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from starloom.errors import WarehouseError
 from starloom.sources.paths import SharedPath
 from starloom.sources.scratch import short_lived_results
-from starloom.sources.warehouse import Update, Warehouse
+from starloom.sources.tables import TableFiles
+from starloom.sources.warehouse import State, Update, Warehouse
+
+# Making a view lists all of a table's files, so a running stream does that only this often, beside its batches.
+VIEW_DELAY_SECONDS = 60
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream of ``rows``, and how each batch of them is applied to a table."""
+    """A stream of ``rows``, and how each batch of them is applied to a ``table`` of the given ``layout``.
+
+    ``kept_in`` names the table on which the streamed rows depend for their survival, if that is another.
+    """
 
     warehouse: Warehouse
     table: str
-    schema: StructType
+    layout: TableFiles
     rows: DataFrame
     apply: Callable[[Update, DataFrame], None]
-    partition_by: str | None = None
     output_mode: str = "append"
+    kept_in: str | None = None
+    is_repeatable: bool = False
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived since the last run, and return the table."""
-        self._start(availableNow=True).awaitTermination()
+        try:
+            self._start(availableNow=True).awaitTermination()
+        finally:
+            self.warehouse.publish_pending()
         return self.warehouse.table(self.table)
 
     def follow(self, interval: str) -> StreamingQuery:
         """Keep running, with a batch every ``interval``, such as ``"1 minute"``."""
         return self._start(processingTime=interval)
 
+    def rewind(self) -> None:
+        """Have the next run read its source from the beginning, with a new checkpoint."""
+        with self.warehouse.update() as update:
+            update.mark(self._mark, {"rewinds": self._progress(update.state)["rewinds"] + 1})
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch, unless it has been applied before."""
-        mark = f"stream/{self.table}"
         query_id = json.loads((self._checkpoint() / "metadata").read_text())["id"]
-        with self.warehouse.update() as update:
-            done = update.state.marks.get(mark, {"query_id": query_id, "batch_id": -1})
-            if done["query_id"] != query_id:
+        with self.warehouse.update(view_delay=VIEW_DELAY_SECONDS) as update:
+            done = self._progress(update.state)
+            if done.get("query_id", query_id) != query_id:
                 raise WarehouseError(
-                    "CHECKPOINT_LOST",
-                    f"The checkpoint of {self.table} is not the one that it was written from.",
+                    "CHECKPOINT_LOST", f"The checkpoint of {self.table} is not the one that it was written from."
                 )
+            self._require_same_table(update.state)
             if batch_id <= done["batch_id"]:
                 # The batch must still run, as that is what saves the state of an aggregation.
                 batch.write.format("noop").mode("append").save()
-                self.warehouse.publish([self.table])
                 return
             with short_lived_results():
                 self.apply(update, batch)
-            update.mark(mark, {"query_id": query_id, "batch_id": batch_id})
+            tables, origin = sorted({*done["tables"], *update.changed}), self._origin(update.state)
+            update.mark(self._mark, done | {"query_id": query_id, "batch_id": batch_id, "origin": origin, "tables": tables})
+
+    @property
+    def _mark(self) -> str:
+        return f"stream/{self.table}"
+
+    def _progress(self, state: State) -> dict:
+        return {"rewinds": 0, "batch_id": -1, "tables": []} | state.marks.get(self._mark, {})
+
+    def _origin(self, state: State) -> str:
+        return state.files(self.kept_in or self.table).origin
+
+    def _was_replaced(self, state: State) -> bool:
+        done = self._progress(state)
+        return "origin" in done and done["origin"] != self._origin(state)
+
+    def _require_same_table(self, state: State) -> None:
+        if self._was_replaced(state):
+            message = f"{self.kept_in or self.table} was replaced, and the streamed rows with it. Rewind the stream."
+            raise WarehouseError("TABLE_REPLACED", message)
 
     def _checkpoint(self) -> SharedPath:
-        return self.warehouse.root / "_streams" / self.table
+        rewinds = self._progress(self.warehouse.state())["rewinds"]
+        return self.warehouse.root / "_streams" / (f"{self.table}.{rewinds}" if rewinds else self.table)
 
     def _start(self, **trigger) -> StreamingQuery:
-        with self.warehouse.update() as update:
-            update.create_if_missing(self.table, self.schema, self.partition_by)
+        if self.is_repeatable and self._was_replaced(self.warehouse.state()):
+            self.rewind()
+        with self.warehouse.update(view_delay=VIEW_DELAY_SECONDS) as update:
+            self._require_same_table(update.state)
+            update.create_if_missing(self.table, self.layout)
+        # The last run may have stopped before it showed its last batches.
+        self.warehouse.publish_later(self._progress(update.state)["tables"], VIEW_DELAY_SECONDS)
         return (
             self.rows.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", str(self._checkpoint()))

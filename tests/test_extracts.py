@@ -1,6 +1,7 @@
 """Reading CSV extracts. The lines here are made up, and many are corrupted on purpose."""
 
 import gzip
+import re
 from datetime import datetime
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from starloom.errors import WarehouseError
 from starloom.schemas import LOCATIONS, PRODUCTS
 from starloom.sources.extracts import csv_ingest, read_extract
-from tests.helpers import bag, write_text
+from tests.helpers import bag, plan_of, write_text
 
 GOOD_PRODUCTS = {
     '1,"q", a ,+007,R ,2024-02-29,': (1, '"q"', " a ", 7, "R ", datetime(2024, 2, 29), None),
@@ -41,7 +42,7 @@ BAD_PRODUCTS = {
 
 def test_fields_arrive_exactly_as_written_or_with_their_fault(spark, tmp_path):
     write_text(tmp_path / "crm_prd_info.csv", "\r\n".join(["header", *BAD_PRODUCTS, "", *GOOD_PRODUCTS]))
-    rejects = read_extract(spark, str(tmp_path), PRODUCTS).where("reason IS NOT NULL")
+    rejects = read_extract(spark, str(tmp_path), PRODUCTS).lines.where("reason IS NOT NULL")
     assert bag(csv_ingest(spark, str(tmp_path), PRODUCTS)) == bag(GOOD_PRODUCTS.values())
     assert bag(rejects.select("line_text", "field_count", "reason", "column_name")) == bag(
         (line, *fault) for line, fault in BAD_PRODUCTS.items()
@@ -60,7 +61,7 @@ def test_exactly_the_first_line_of_each_file_is_skipped(spark, settings, tmp_pat
         "spark.sql.files.maxPartitionBytes": split_bytes,
         "spark.sql.files.minPartitionNum": "1",
         "spark.sql.files.openCostInBytes": "1",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+        "spark.sql.files.maxPartitionNum": "2",
     }
     with settings(layout):
         rows = bag(csv_ingest(spark, str(tmp_path), LOCATIONS))
@@ -74,6 +75,15 @@ def test_files_are_found_by_table_name_or_in_a_folder_per_system(spark, tmp_path
     assert bag(csv_ingest(spark, str(tmp_path), LOCATIONS)) == bag((name, "DE") for name in found)
 
 
+def test_backups_and_unfinished_uploads_are_logged_and_ignored(spark, tmp_path, caplog):
+    for suffix in ("csv", "csv.bak", "csv.tmp"):
+        write_text(tmp_path / f"erp_loc_a101.{suffix}", "header\nK1,DE\n")
+    rows = csv_ingest(spark, str(tmp_path), LOCATIONS)
+    assert rows.collect() == [("K1", "DE")] and rows.sparkSession is spark
+    assert "erp_loc_a101.csv.bak" in caplog.text and "erp_loc_a101.csv.tmp" in caplog.text
+    assert not re.search("Python|Arrow|Exchange", plan_of(rows))
+
+
 def test_many_files_are_all_read(spark, tmp_path):
     for number in range(150):
         write_text(tmp_path / "[new]" / f"erp_loc_a101_{number}.csv", f"header\nK{number},DE\n")

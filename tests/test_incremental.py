@@ -1,19 +1,24 @@
 """Merges give one result however their extracts are ordered, grouped or repeated."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starloom import schemas
-from starloom.incremental import customers, keys, products, sales, upsert
+from starloom.errors import LoadFailed, OutdatedStarWarning
+from starloom.incremental import customers, daily, keys, products, sales, upsert
 from starloom.incremental.compaction import compact_table
 from starloom.loads import jobs
 from starloom.loads.bronze import adopt_snapshot
+from starloom.loads.log import read_log
+from starloom.loads.silver import load_if_missing
+from starloom.operators.ranges import covering_ranges
+from starloom.plans.layers import open_layers
 from starloom.plans.silver import cleanse_sales
 from starloom.sources.snapshot import DEFAULT_SNAPSHOT_TIME, read_table
-from tests.helpers import STATEMENTS, bag, run_sql, stated_rows
+from tests.helpers import STATEMENTS, bag, plan_of, run_sql, stated_rows
 
 EARLY, LATE = "extract_dt < '2025-01-05'", "extract_dt >= '2025-01-05'"
 
@@ -35,14 +40,14 @@ def test_extracts_may_come_out_of_order_and_twice(
         merge(warehouse, extracts, DEFAULT_SNAPSHOT_TIME)
 
     columns, expected = run_sql(awkward_snapshot, STATEMENTS[merge.__name__])
-    assert bag(warehouse.view(table).select(*dict(columns))) == bag(expected)
+    assert bag(warehouse.table(table, schemas.EXTRACT_DAY).select(*dict(columns))) == bag(expected)
     if rejected:
         assert bag(warehouse.table(f"quarantine.{feed_name}")) == bag(feed.where(rejected))
 
 
 def test_only_changed_customers_are_restamped_and_rewritten(spark, warehouse, awkward_snapshot):
     adopt_snapshot(warehouse, awkward_snapshot)
-    customers.prepare_customers(warehouse, DEFAULT_SNAPSHOT_TIME)
+    load_if_missing(warehouse, schemas.CUSTOMERS, DEFAULT_SNAPSHOT_TIME)
     before = warehouse.state().files(customers.TABLE).partitions()
     feed = read_table(spark, awkward_snapshot, schemas.CUSTOMER_FEED).where("cst_id = 77")
     for day in (2, 3):
@@ -56,13 +61,12 @@ def test_only_changed_customers_are_restamped_and_rewritten(spark, warehouse, aw
 
 def test_a_stopped_merge_leaves_the_previous_table(spark, warehouse, awkward_snapshot):
     adopt_snapshot(warehouse, awkward_snapshot)
-    sales.prepare_sales(warehouse)
+    load_if_missing(warehouse, schemas.SALES, DEFAULT_SNAPSHOT_TIME)
     feed = read_table(spark, awkward_snapshot, schemas.SALES_FEED)
     unreadable = feed.withColumn("sls_price", F.expr("int(raise_error('made-up fault'))"))
     with pytest.raises(PySparkException):
         sales.merge_sales_feed(warehouse, unreadable, DEFAULT_SNAPSHOT_TIME)
-    stored = warehouse.view(sales.TABLE).drop(schemas.EXTRACT_DAY, sales.MONTH)
-    assert bag(stored) == bag(stated_rows(awkward_snapshot, "silver_sales"))
+    assert bag(warehouse.view(sales.TABLE)) == bag(stated_rows(awkward_snapshot, "silver_sales"))
 
 
 def test_a_restated_order_moves_between_months_and_reaches_the_star(spark, warehouse, empty_snapshot):
@@ -84,6 +88,64 @@ def test_a_restated_order_moves_between_months_and_reaches_the_star(spark, wareh
     assert bag(warehouse.table("gold.fact_sales").select("order_number", "price")) == bag([("a", 6), ("B", 7)])
 
 
+def merge_lines(warehouse, *orders):
+    """Merge one extract with a line of May 2024 for each (order number, price)."""
+    rows = [(order, "P", 1, 20240501, 0, 0, price, 1, price, date(2025, 1, 2)) for order, price in orders]
+    feed = warehouse.spark.createDataFrame(rows, schemas.FEED_SCHEMAS[schemas.SALES_FEED]).coalesce(1)
+    sales.merge_sales_feed(warehouse, feed, DEFAULT_SNAPSHOT_TIME)
+
+
+def test_a_merge_publishes_no_refused_line_and_a_split_extract_keeps_all_rejects(warehouse, small_snapshot):
+    adopt_snapshot(warehouse, small_snapshot)
+    with pytest.raises(LoadFailed):
+        jobs.load_silver(warehouse, strict=True)
+    for part in ([(None, 1)], [("A", 2), (None, 3), (None, 3)], [(None, 1), (None, 3), (None, 3)]):
+        merge_lines(warehouse, *part)
+    assert warehouse.view(sales.TABLE).select("sls_price").collect() == [(2,)]
+    assert bag(warehouse.table(f"quarantine.{schemas.SALES_FEED}").select("sls_price")) == {(1,): 1, (3,): 2}
+
+
+def test_a_first_merge_leaves_other_months_alone_and_a_reload_logs_undoing_it(warehouse, small_snapshot):
+    adopt_snapshot(warehouse, small_snapshot)
+    jobs.load_silver(warehouse)
+    before = warehouse.state().files(sales.TABLE).partitions()
+    orders = warehouse.table(sales.TABLE, sales.MONTH, sales.ORDER_KEY).groupBy(sales.ORDER_KEY)
+    old_order = orders.agg(F.expr("bool_and(order_month <=> '2022-03-01') AS fits")).where("fits").first()[0]
+    merge_lines(warehouse, (old_order, 5), ("NEW", 6))
+    after = warehouse.state().files(sales.TABLE).partitions()
+    assert len(before) > 40 and {month for month in after if after[month] != before[month]} == {"2022-03-01", "2024-05-01"}
+
+    jobs.load_silver(warehouse)
+    discarded = read_log(warehouse).where("rows_discarded > 0").select("table_name", "rows_discarded")
+    assert dict(discarded.collect()) == {schemas.SALES: 2, None: 2}
+
+
+def test_key_ranges_cover_stray_keys_narrowly_and_reach_the_scan(spark, tmp_path):
+    spark.range(100_000).selectExpr("printf('SO%06d', id) AS key").write.parquet(str(tmp_path / "all"))
+    stored = spark.read.parquet(str(tmp_path / "all"))
+    keys = stored.where("key >= 'SO099000' OR key IN ('SO000007', 'SO050000')")
+    nearby = stored.where(covering_ranges(keys.union(spark.sql("VALUES (NULL), (''), ('é😀')")), "key"))
+    assert bag(nearby) == bag(keys) and "GreaterThanOrEqual(key" in plan_of(nearby)
+    assert stored.where(covering_ranges(keys.limit(0), "key")).isEmpty()
+
+
+def test_an_outdated_star_is_signalled_until_the_daily_update_rebuilds_it(spark, warehouse, awkward_snapshot):
+    def outdated():
+        return [row.source_table for row in warehouse.view("gold.star_status").where("NOT is_current").collect()]
+
+    adopt_snapshot(warehouse, awkward_snapshot)
+    jobs.load_layers(warehouse, ["silver", "gold"], as_of=DEFAULT_SNAPSHOT_TIME)
+    feeds = {name: read_table(spark, awkward_snapshot, name) for name in daily.MERGES}
+    customers.merge_customer_feed(warehouse, feeds[schemas.CUSTOMER_FEED].where(LATE), DEFAULT_SNAPSHOT_TIME)
+    with pytest.warns(OutdatedStarWarning, match=customers.TABLE):
+        open_layers(spark, str(warehouse.root)).sales_with()
+    assert outdated() == [customers.TABLE]
+
+    daily.apply_feeds(warehouse, feeds, DEFAULT_SNAPSHOT_TIME)
+    assert outdated() == []
+    assert bag(warehouse.view("gold.fact_sales")) == bag(row[:9] for row in stated_rows(awkward_snapshot, "warehouse_apply_feeds"))
+
+
 def test_keys_and_late_lines_come_out_the_same_day_by_day(spark, warehouse, small_snapshot):
     feed = read_table(spark, small_snapshot, schemas.CUSTOMER_FEED)
     lines = cleanse_sales(read_table(spark, small_snapshot, schemas.SALES))
@@ -103,8 +165,8 @@ def test_keys_and_late_lines_come_out_the_same_day_by_day(spark, warehouse, smal
 
 def test_a_filter_on_partition_values_reads_only_those_folders(warehouse, small_snapshot):
     adopt_snapshot(warehouse, small_snapshot)
-    sales.prepare_sales(warehouse)
-    chosen = warehouse.table(sales.TABLE).where(upsert.is_one_of(sales.MONTH, ["2024-03-01", None]))
+    load_if_missing(warehouse, schemas.SALES, DEFAULT_SNAPSHOT_TIME)
+    chosen = warehouse.table(sales.TABLE, sales.MONTH).where(upsert.is_one_of(sales.MONTH, ["2024-03-01", None]))
     chosen.collect()
     scan = chosen._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numPartitions").value() == 2
@@ -116,7 +178,8 @@ def test_compaction_keeps_the_rows_in_fewer_folders(spark, warehouse, partition_
     with warehouse.update() as update:
         update.replace("demo.scattered", rows, partition_by)
         update.append("demo.scattered", rows.where("id < 2"))
-    before = bag(warehouse.table("demo.scattered"))
+    before, version = bag(warehouse.table("demo.scattered")), warehouse.state().files("demo.scattered").version
     compact_table(warehouse, "demo.scattered")
     assert bag(warehouse.view("demo.scattered")) == before
     assert len(warehouse.state().files("demo.scattered").folders) == folders
+    assert warehouse.state().files("demo.scattered").version == version

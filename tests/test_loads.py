@@ -5,14 +5,17 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from starloom import schemas
 from starloom.cli import named_queries
 from starloom.errors import LoadFailed, WarehouseError
 from starloom.loads import exports, jobs
+from starloom.loads.admission import TablesRefused, admit_tables
 from starloom.loads.bronze import adopt_snapshot, rejected_lines
 from starloom.loads.log import read_log
 from starloom.loads.queries import load_audit
+from starloom.operators.cleanse import conform_schema
 from starloom.plans.layers import open_layers
 from starloom.quality import quarantine, suites
 from starloom.schemas import CUSTOMERS, PRODUCTS, SALES, SOURCE_TABLES
@@ -98,6 +101,7 @@ def loaded_snapshot(loaded, tmp_path_factory):
         "report_products",
         "cohort_retention",
         "gold_quality_suite",
+        "check_customerless_facts",
     ],
 )
 def test_queries_give_the_same_on_stored_layers(spark, loaded, loaded_snapshot, name):
@@ -176,6 +180,27 @@ def test_a_strict_load_fails_only_on_fatal_lines(warehouse, tmp_path, line, is_f
     assert warehouse.view(f"silver.{SALES}").count() == (0 if is_fatal else 1)
 
 
+def test_typed_tables_are_held_to_the_length_limit_each_on_its_own(spark, warehouse):
+    schema = schemas.RAW_SCHEMAS[schemas.LOCATIONS]
+    fitting, overlong = (spark.createDataFrame([(text, None)], schema) for text in ("😀" * 50, "x" * 50 + " "))
+    assert conform_schema(overlong, schema).count() == len(conform_schema(fitting, schema, 50).collect()) == 1
+    with pytest.raises(PySparkException, match="cid has text of over 50"):
+        conform_schema(overlong, schema, 50).collect()
+
+    admit_tables(warehouse, {schemas.LOCATIONS: fitting})
+    others = {schemas.DEMOGRAPHICS: fitting.selectExpr("cid", "date(NULL) AS bdate", "'' AS gen")}
+    with pytest.raises(TablesRefused, match=schemas.LOCATIONS) as refusal:
+        admit_tables(warehouse, {schemas.LOCATIONS: overlong, **others})
+    assert refusal.value.report.collect() == [
+        (schemas.LOCATIONS, "cid", 51, 1, "refused", 0),
+        (schemas.LOCATIONS, "cntry", None, 0, "refused", 0),
+        (schemas.DEMOGRAPHICS, "cid", 50, 0, "accepted", 1),
+        (schemas.DEMOGRAPHICS, "gen", 0, 0, "accepted", 1),
+    ]
+    assert bag(warehouse.view(f"bronze.{schemas.LOCATIONS}")) == bag(fitting) and warehouse.unused_folders() == []
+    assert warehouse.view(f"bronze.{schemas.DEMOGRAPHICS}").count() == 1
+
+
 def test_a_broken_off_load_never_mixes_stars_and_can_be_resumed(spark, warehouse, small_snapshot, empty_snapshot):
     adopt_snapshot(warehouse, empty_snapshot)
     jobs.load_layers(warehouse, ["silver", "gold"])

@@ -1,6 +1,7 @@
 """Every query against its SQL statement, on realistic, awkward and empty tables."""
 
 import inspect
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -9,6 +10,7 @@ from starloom.cli import named_queries
 from starloom.incremental import queries as incremental
 from starloom.loads import queries as loads
 from starloom.streaming import queries as streaming
+from tests.conftest import CLUSTER_LIKE
 from tests.helpers import STATEMENTS, assert_matches_sql
 
 QUERIES = named_queries() | {
@@ -20,17 +22,29 @@ QUERIES = named_queries() | {
 STATED = sorted(name for name in QUERIES if name in STATEMENTS)
 UNSTATED = sorted(name for name in QUERIES if name not in STATEMENTS)
 
+# Queries that only project, filter or aggregate one table have no other path for large tables.
+JOINING = [name for name in STATED if re.search(r"\b(JOIN|OVER)\b", STATEMENTS[name].replace("JOIN code_labels", ""))]
+
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, small_snapshot, awkward_snapshot, empty_snapshot):
     """Start the selected comparisons a few at a time, as on small tables they mostly wait."""
-    folders = {"small": small_snapshot, "awkward": awkward_snapshot, "empty": empty_snapshot}
+    like_a_cluster = spark.newSession()
+    for key, value in CLUSTER_LIKE.items():
+        like_a_cluster.conf.set(key, value)
+    setups = {
+        "small": (spark, small_snapshot),
+        "awkward": (spark, awkward_snapshot),
+        "empty": (spark, empty_snapshot),
+        "large": (like_a_cluster, awkward_snapshot),
+    }
 
     def compare(name, tables):
-        return assert_matches_sql(QUERIES[name](spark, folders[tables]), folders[tables], STATEMENTS[name])
+        session, folder = setups[tables]
+        return assert_matches_sql(QUERIES[name](session, folder), folder, STATEMENTS[name])
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
@@ -43,22 +57,10 @@ def test_query_matches_its_statement(comparisons, name, tables):
         assert rows > 0, "a check that finds nothing in these tables proves nothing"
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "fact_sales",
-        "rank_customer_versions",
-        "check_sales_foreign_keys",
-        "price_outliers",
-        "customer_rfm",
-        "product_abc",
-        "export_sales_sorted",
-        "merge_product_feed",
-        "merge_sales_feed",
-    ],
-)
-def test_paths_for_large_skewed_tables_give_the_same_rows(spark, awkward_snapshot, cluster_like, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_snapshot), awkward_snapshot, STATEMENTS[name])
+@pytest.mark.parametrize("tables", ["large"])
+@pytest.mark.parametrize("name", JOINING)
+def test_paths_for_large_skewed_tables_give_the_same_rows(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize("name", ["silver_products", "silver_demographics", "cohort_retention"])

@@ -2,17 +2,20 @@
 
 import random
 from dataclasses import replace
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from starloom.errors import WarehouseError
+from starloom.loads import jobs
 from starloom.plans.layers import open_layers
-from starloom.schemas import CUSTOMERS, SALES, SALES_FEED
+from starloom.schemas import CUSTOMERS, SALES, SALES_FEED, SOURCE_TABLES
+from starloom.sources.catalog import outdated_star_sources
 from starloom.sources.scratch import scratch_root
 from starloom.sources.snapshot import read_table, stream_table
 from starloom.streaming import customers, sales
-from tests.helpers import STATEMENTS, bag, local_path, run_sql, snapshot_rows, write_rows, write_text
+from tests.helpers import STATEMENTS, bag, local_path, run_sql, shuffled_rows, snapshot_rows, write_rows, write_text
 
 
 def facts(warehouse, rows, snapshot):
@@ -57,12 +60,14 @@ def test_no_row_is_lost_or_doubled_by_crashes(spark, warehouse, awkward_snapshot
         replace(job, apply=lambda update, batch: crash(job.apply(update, batch))).catch_up()
     assert warehouse.table(job.table).isEmpty()
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-        patch.setattr(warehouse, "publish", lambda names: names and crash())
+        patch.setattr(warehouse, "advance", lambda state, advance=warehouse.advance: crash(advance(state)))
         job.catch_up()
     assert not warehouse.table(job.table).isEmpty()
 
     job_after_arrival(1)
     result = job_after_arrival(2).catch_up()
+    if name == "stream_latest_customers":
+        result = customers.streamed_customers(warehouse)
     columns, expected = run_sql(awkward_snapshot, STATEMENTS[name])
     assert bag(result.select(*dict(columns))) == bag(expected)
 
@@ -87,6 +92,67 @@ def test_csv_files_are_loaded_once_and_bad_lines_do_not_stop_the_stream(warehous
     assert bag(warehouse.table(f"quarantine.{SALES}").select("line_text")) == bag([("made-up bad line",)])
 
 
+def test_loads_and_streams_share_one_warehouse(spark, warehouse, tmp_path):
+    inbox = tmp_path / "in box+100% [é]"
+
+    def deliver(order, suffix="csv"):
+        write_text(inbox / f"{SALES}_{order}.{suffix}", f"header\n{order},P,1,20240101,0,0,5,1,5\n")
+
+    def orders(*tables):
+        (found,) = {"".join(sorted(row[0] for row in warehouse.view(table).collect())) for table in tables}
+        return found
+
+    for table in SOURCE_TABLES:
+        write_text(inbox / f"{table}.csv", "header")
+    deliver("A")
+    files = sales.keep_warehouse_current(warehouse, str(inbox))
+    deliver("B")
+    deliver("X", suffix="csv.tmp")
+    files.catch_up()
+    assert orders(sales.RAW_SALES, sales.CLEANSED_SALES, sales.FACT) == "AB"
+    assert outdated_star_sources(warehouse.state().tables) == []
+
+    write_rows(tmp_path / f"{SALES}.parquet" / "1.parquet", SALES, [("C", "P", 1, 20240101, 0, 0, 5, 1, 5)])
+    write_rows(tmp_path / f"{CUSTOMERS}.parquet", CUSTOMERS, [(1, "K1", " Ada", "Lee", "S", "F", date(2024, 1, 1))])
+    typed_lines = sales.append_facts(warehouse, stream_table(spark, str(tmp_path), SALES))
+    people = customers.keep_customers_current(warehouse, stream_table(spark, str(tmp_path), CUSTOMERS))
+    typed_lines.catch_up()
+    people.catch_up()
+    jobs.load_gold(warehouse)
+    typed_lines.catch_up()
+    assert orders(sales.CLEANSED_SALES, sales.FACT) == "ABC"
+    assert bag(open_layers(spark, str(warehouse.root)).sales_with("first_name").select("first_name")) == {("Ada",): 3}
+
+    # A full load takes the files that are there, and undoes what came by other ways.
+    deliver("D")
+    jobs.refresh_warehouse(warehouse, str(inbox))
+    deliver("E")
+    files.catch_up()
+    people.catch_up()
+    with pytest.raises(WarehouseError, match="was replaced"):
+        typed_lines.catch_up()
+    typed_lines.rewind()
+    typed_lines.catch_up()
+    assert orders(sales.CLEANSED_SALES, sales.FACT) == "ABCDE"
+    assert customers.streamed_customers(warehouse).select("cst_firstname", "rows_seen").collect() == [("Ada", 1)]
+
+
+def test_what_a_batch_shuffles_does_not_grow_with_the_stored_lines(spark, cluster_like):
+    batch = spark.range(-5, 5)
+    new_lines = [sales.undelivered_lines(batch, 10, spark.range(stored)) for stored in (100, 100_000)]
+    assert [shuffled_rows(lines) for lines in new_lines] == [15, 15]
+    assert bag(new_lines[1]) == bag(spark.range(-5, 0))
+
+
+def test_views_are_made_once_for_many_batches(spark, warehouse, awkward_snapshot, tmp_path, monkeypatch):
+    for part, row in enumerate(snapshot_rows(awkward_snapshot, SALES_FEED)[:3]):
+        write_rows(tmp_path / f"{SALES_FEED}.parquet" / f"{part}.parquet", SALES_FEED, [row])
+    job, published = sales.deduplicate_sales(warehouse, stream_table(spark, str(tmp_path), SALES_FEED, 1)), []
+    monkeypatch.setattr(warehouse, "publish", published.extend)
+    job.catch_up()
+    assert warehouse.state().marks[f"stream/{job.table}"]["batch_id"] == 2 and published == [job.table]
+
+
 def test_batches_leave_no_intermediate_tables_behind(spark, warehouse, awkward_snapshot):
     before = scratch_root(spark).glob("stage-*")
     stored = sales.deduplicate_sales(warehouse, stream_table(spark, awkward_snapshot, SALES_FEED)).catch_up()

@@ -1,5 +1,6 @@
 """Tables change all at once or not at all."""
 
+from contextlib import suppress
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,9 +9,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from starloom.errors import WarehouseError
+from starloom.sources.catalog import STAR_TABLES
 from starloom.sources.scratch import materialize, scratch_root
 from starloom.sources.warehouse import Warehouse
-from tests.helpers import bag
+from tests.helpers import bag, plan_of
 
 MAY, JUNE = date(2024, 5, 1), date(2024, 6, 1)
 
@@ -69,6 +71,35 @@ def test_partitions_are_replaced_without_touching_the_others(spark, warehouse):
     assert warehouse.state().files("demo.months").partitions()[str(MAY)] == may_before
 
 
+def commit_star(warehouse, key):
+    """A star of one sale, of product 7 to customer 7, both of which have this surrogate key."""
+    update = warehouse.update()
+    for name, schema in STAR_TABLES.items():
+        values = {"product_key": key, "customer_key": key, "product_id": 7, "customer_id": 7}
+        columns = (f"CAST({values.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
+        update.replace(name, warehouse.spark.range(1, numPartitions=1).selectExpr(*columns))
+    update.commit()
+
+
+def test_the_star_is_whole_wherever_publishing_stops(spark, warehouse, monkeypatch):
+    commit_star(warehouse, key=100)
+    warehouse.publish()
+    run_sql, seen_keys = spark.sql, []
+    for allowed in range(7):
+        statements = iter(range(allowed))
+        commit_star(warehouse, key=allowed)
+        with monkeypatch.context() as patch, suppress(StopIteration, RuntimeError):
+            patch.setattr(spark, "sql", lambda *args, **options: (next(statements), run_sql(*args, **options)))
+            Warehouse(spark, str(warehouse.root)).publish()
+        (sale,) = spark.sql(
+            "FROM gold.fact_sales JOIN gold.dim_products USING (product_key) JOIN gold.dim_customers USING (customer_key)"
+        ).collect()
+        assert (sale.product_id, sale.customer_id) == (7, 7)
+        seen_keys.append(sale.product_key)
+    assert seen_keys == [100, 100, 2, 3, 4, 5, 6]
+    assert plan_of(warehouse.view("gold.dim_products")).count("FileScan") == 1
+
+
 def test_a_view_keeps_the_declared_types_whatever_the_partitions(spark, warehouse):
     store(warehouse, "demo.undated", spark.sql("SELECT date(NULL) AS month, 1 AS n"), partition_by="month")
     assert warehouse.view("demo.undated").dtypes == [("month", "date"), ("n", "int")]

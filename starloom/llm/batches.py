@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 2**20
 
 Annotator = Callable[[pa.Array], Mapping[str, Any]]
+Tally = Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]
 
 
 def annotate(
@@ -47,6 +49,21 @@ def annotate(
     return numbered_columns(docs).mapInArrow(annotate_partition, StructType([*kept, *fields]))
 
 
+def sum_arrays(rows: DataFrame, size: int, tally: Tally) -> np.ndarray:
+    """The sum of all arrays of a fixed ``size`` that ``tally`` yields in any task.
+
+    A task adds up its own arrays, so it sends at most ``size`` rows, and at most that many are fetched.
+    """
+
+    def tally_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(tally(batches), np.zeros(size))
+        yield pa.record_batch({"slot": np.flatnonzero(total), "value": total[total != 0]})
+
+    partial = rows.mapInArrow(tally_partition, "slot long, value double")
+    totals = partial.groupBy("slot").agg(F.sum("value").alias("value")).toArrow()
+    return np.bincount(totals["slot"].to_numpy(), totals["value"].to_numpy(), size)
+
+
 def numbered_columns(df: DataFrame) -> DataFrame:
     """The table with its columns named ``_0``, ``_1`` and so on, which need no quoting and clash with nothing."""
     return df.toDF(*(f"_{place}" for place in range(len(df.columns))))

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import Annotator, annotate, numbered_columns, offsets_of, owners_of, text_slices
+from starloom.llm.batches import Annotator, annotate, numbered_columns, offsets_of, owners_of, sum_arrays, text_slices
 from starloom.llm.sampling import sample_per_label
 from starloom.llm.tables import column
 
@@ -69,15 +69,19 @@ def fit_languages(
     labelled = labelled.where(F.isnotnull("label") & F.col("text").rlike(r"\p{L}"))
     idf = _inverse_document_frequencies(labelled, 2**feature_bits)
 
-    def cluster(texts: pa.Table) -> pa.Table:
+    def make_embedder() -> Annotator:
         vectorizer = _Vectorizer(idf)
-        slices = text_slices(texts.sort_by("text").to_batches(), "text", _SLICE_BYTES, _ROW_BYTES)
-        vectors = np.concatenate([vectorizer.vectors(part)[0] for _, part in slices])
+        return lambda texts: {"vector": list(map(bytes, vectorizer.vectors(texts)[0]))}
+
+    def cluster(sample: pa.Table) -> pa.Table:
+        vectors = np.stack([np.frombuffer(vector, np.float32) for vector in sorted(sample["vector"].to_pylist())])
         centroids = _spherical_k_means(vectors, centroids_per_language)
-        return pa.table({"label": texts["label"].take([0] * len(centroids)), "centroid": list(centroids)})
+        return pa.table({"label": sample["label"].take([0] * len(centroids)), "centroid": list(centroids)})
 
-    sample = sample_per_label(labelled, sample_per_language)
-    rows = sorted(sample.groupBy("label").applyInArrow(cluster, "label string, centroid array<float>").collect())
+    # A language's task gets vectors of fixed size, however long the sampled texts are.
+    texts = sample_per_label(labelled, sample_per_language)
+    vectors = annotate(texts, "text", "vector binary", make_embedder, _SLICE_BYTES, _ROW_BYTES).drop("text")
+    rows = sorted(vectors.groupBy("label").applyInArrow(cluster, "label string, centroid array<float>").collect())
     languages = sorted({row.label for row in rows})
     centroids = np.array([row.centroid for row in rows], np.float32).reshape(len(rows), len(idf))
     owners = np.array([languages.index(row.label) for row in rows], np.int64)
@@ -91,8 +95,9 @@ def identify_languages(
     """Add ``lang_pred``, ``score`` (the cosine, 0 to 1), ``n_letters`` and ``rejected``, from the text alone.
 
     A document is rejected if its cosine is below ``min_relative_cosine`` times the usual one; it still names
-    the nearest language. Equally near centroids go to the first language by name. A null text, one without
-    a letter, and any text under a model that learned nothing is ``und``, with score 0, and rejected.
+    the nearest language. Equally near centroids go to the first language by name. A null text or one without
+    a letter is ``und``, with score 0, and rejected. A model that learned nothing calls all others ``und`` too,
+    but has no ground to reject them.
 
     Long texts are read whole, and nothing is shuffled. Every row is returned, repeated or not. Columns with
     the added names are replaced, and all others pass through.
@@ -101,7 +106,7 @@ def identify_languages(
     names = pa.array([*model.languages, UNDETERMINED], pa.string())
     centroids = np.vstack([model.centroids, np.zeros_like(model.idf)])
     owners = np.append(model.owners, len(model.languages))
-    bars = np.vstack([min_relative_cosine * model.usual_cosines, np.full(_LENGTH_CLASSES, np.inf)])
+    bars = np.vstack([min_relative_cosine * model.usual_cosines, np.zeros(_LENGTH_CLASSES)])
 
     def make_identifier() -> Annotator:
         vectorizer = _Vectorizer(model.idf)
@@ -111,7 +116,7 @@ def identify_languages(
             cosines = np.vecdot(vectors[:, None, :], centroids)
             language = owners[np.where(n_letters > 0, cosines.argmax(axis=1), -1)]
             score = np.clip(cosines.max(axis=1).astype(np.float64), 0, 1)
-            rejected = score < bars[language, _length_class(n_letters)]
+            rejected = (n_letters == 0) | (score < bars[language, _length_class(n_letters)])
             return {"lang_pred": names.take(language), "score": score, "n_letters": n_letters, "rejected": rejected}
 
         return identify
@@ -139,18 +144,20 @@ class _Vectorizer:
     def counts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's n-gram counts, and its number of letters."""
         padded = [f" {text} " for text in pc.utf8_lower(texts).to_pylist()]
-        chars = self._letter_or_zero[np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)]
-        offsets, is_letter = offsets_of([len(text) for text in padded]), chars != 0
-        first_cells = owners_of(offsets) * len(self._idf)
-
-        bigrams = (chars[:-1] * _MULTIPLIER + chars[1:]) * _MULTIPLIER
-        trigrams = ((bigrams[:-1] ^ (bigrams[:-1] >> np.uint32(15))) + chars[2:]) * _MULTIPLIER
-        cells = [
-            (first_cells[:-1] + (bigrams >> self._shift))[is_letter[:-1] | is_letter[1:]],
-            (first_cells[:-2] + (trigrams >> self._shift))[is_letter[1:-1]],
-        ]
-        counts = np.bincount(np.concatenate(cells), minlength=len(texts) * len(self._idf))
-        return counts.reshape(len(texts), -1), np.add.reduceat(is_letter, offsets[:-1], dtype=np.int64)
+        joined, offsets = "".join([*padded, "  "]), offsets_of([len(text) for text in padded])
+        counts, n_letters = np.zeros(len(texts) * len(self._idf), np.int64), np.zeros(len(texts), np.int64)
+        for start in range(0, offsets[-1], _SLICE_BYTES):
+            piece = joined[start : start + _SLICE_BYTES + 2].encode("utf-32-le")
+            chars = self._letter_or_zero[np.frombuffer(piece, np.uint32)]
+            first, second, third = chars[:-2], chars[1:-1], chars[2:]
+            owners = owners_of(np.clip(offsets - start, 0, len(first)))
+
+            bigrams = (first * _MULTIPLIER + second) * _MULTIPLIER
+            trigrams = ((bigrams ^ (bigrams >> np.uint32(15))) + third) * _MULTIPLIER
+            for hashes, is_in_word in ((bigrams, (first | second) != 0), (trigrams, second != 0)):
+                np.add.at(counts, (owners * len(self._idf) + (hashes >> self._shift))[is_in_word], 1)
+            n_letters += np.bincount(owners[first != 0], minlength=len(texts))
+        return counts.reshape(len(texts), -1), n_letters
 
     def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's unit vector, and its number of letters. The square root tames repeated words."""
@@ -159,17 +166,13 @@ class _Vectorizer:
 
 
 def _inverse_document_frequencies(labelled: DataFrame, n_features: int) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The last slot counts the texts themselves.
-        vectorizer, holders = _Vectorizer(np.ones(n_features, np.float32)), np.zeros(n_features + 1, np.int64)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        vectorizer = _Vectorizer(np.ones(n_features, np.float32))
         for _, texts in text_slices(batches, "text", _SLICE_BYTES, _ROW_BYTES):
-            holders += np.append(np.count_nonzero(vectorizer.counts(texts)[0], axis=0), len(texts))
-        yield pa.record_batch({"slot": np.flatnonzero(holders), "texts": holders[holders > 0]})
+            # The last slot counts the texts themselves.
+            yield np.append(np.count_nonzero(vectorizer.counts(texts)[0], axis=0), len(texts))
 
-    partial = labelled.select("text").mapInArrow(count, "slot long, texts long")
-    totals = partial.groupBy("slot").agg(F.sum("texts").alias("texts")).toArrow()
-    holders = np.zeros(n_features + 1)
-    holders[totals["slot"].to_numpy()] = totals["texts"].to_numpy()
+    holders = sum_arrays(labelled.select("text"), n_features + 1, count)
     return (1 - np.log(holders[:-1] / max(holders[-1], 1) + _RARE_SHARE)).astype(np.float32)
 
 

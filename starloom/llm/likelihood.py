@@ -22,7 +22,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import Annotator, annotate, text_slices
+from starloom.llm.batches import Annotator, annotate, sum_arrays, text_slices
 from starloom.llm.lattice import Lattice, PieceTrie
 from starloom.llm.tables import read_vocabulary_file
 from starloom.llm.terms import MAX_BROADCAST_BYTES, count_terms, sum_over_terms
@@ -134,18 +134,13 @@ def score_likelihood(
 def refit(model: PieceModel, words: DataFrame, n_ends: int) -> PieceModel:
     """One pass of expectation maximisation over the distinct words (``term``, ``count``) of ``n_ends`` documents."""
 
-    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, expected = None, np.zeros(len(model.pieces))
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        trie = None
         for rows, terms in text_slices(batches, "term", _SLICE_BYTES):
             trie = trie or PieceTrie(model.pieces)
-            expected += _lattice(trie, model, terms).expected_counts(rows.column("count").to_numpy())
-        used = np.flatnonzero(expected)
-        yield pa.record_batch({"piece": used, "expected": expected[used]})
-
-    partial = words.mapInArrow(expect, "piece long, expected double")
-    totals = partial.groupBy("piece").agg(F.sum("expected").alias("expected")).toArrow()
-    weights = np.full(len(model.pieces), _PSEUDO_COUNT)
-    weights[totals["piece"].to_numpy()] += totals["expected"].to_numpy()
+            yield _lattice(trie, model, terms).expected_counts(rows.column("count").to_numpy())
+
+    weights = sum_arrays(words, len(model.pieces), expect) + _PSEUDO_COUNT
     return PieceModel.from_weights(model.pieces, weights, n_ends + _PSEUDO_COUNT)
 
 

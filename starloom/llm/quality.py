@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import annotate, owners_of, text_slices
+from starloom.llm.batches import annotate, owners_of, sum_arrays, text_slices
 from starloom.llm.tables import column
 from starloom.llm.words import Words, is_space, ngram_hashes, utf8_bytes
 
@@ -41,23 +41,17 @@ def fit_log_ratios(raw: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, t
     """For each bucket, the logarithm of its probability in ``trusted`` texts over that in ``raw`` ones.
 
     Both tables are counted whole, repeated rows as often as they occur. If either has no words, all ratios
-    are 0. A task sends at most one row per bucket, so the result is as small for any corpus.
+    are 0.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2 * buckets, np.int64)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for rows, texts in text_slices(batches, "text"):
             owners, hashed = _hashed_ngrams(texts, buckets)
-            counts += np.bincount(hashed + rows["first_slot"].to_numpy()[owners], minlength=len(counts))
-        slots = np.flatnonzero(counts)
-        yield pa.record_batch({"slot": slots, "count": counts[slots]})
+            yield np.bincount(hashed + rows["first_slot"].to_numpy()[owners], minlength=2 * buckets)
 
     text = column(text_column).alias("text")
     both = raw.select(text, F.lit(0).alias("first_slot")).union(trusted.select(text, F.lit(buckets)))
-    totals = both.mapInArrow(count, "slot long, count long").groupBy("slot").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros(2 * buckets)
-    counts[totals["slot"].to_numpy()] = totals["count"].to_numpy()
-    in_raw, in_trusted = counts.reshape(2, buckets)
+    in_raw, in_trusted = sum_arrays(both, 2 * buckets, count).reshape(2, buckets)
     if not in_raw.any():
         return np.zeros(buckets)
     expected = in_raw * (in_trusted.sum() / in_raw.sum())

@@ -16,7 +16,8 @@ TO_CYRILLIC = str.maketrans("kaiumtn", "каиумтн")
 def model(spark):
     rows = [(prose(seed, 5 + 3 * seed, language), language) for seed in range(40) for language in ("ka", "zo")]
     second_script = [(prose(seed, 60).translate(TO_CYRILLIC), "ka") for seed in range(12)]
-    return fit_languages(frame(spark, [*rows, *second_script, (None, "xx"), ("123", "xx"), ("unlabelled", None)], LABELLED))
+    unusable = [(None, "xx"), ("123", "xx"), ("unlabelled", None)]
+    return fit_languages(frame(spark, rows + second_script + unusable, LABELLED))
 
 
 def test_held_out_documents_are_recognised(spark, medium_snapshot):
@@ -43,6 +44,7 @@ def test_odd_rows_get_a_defined_answer(spark, model):
     assert bag(row[:2] for row in found) == bag(rows)
     for row in found:
         has_letter = any(map(str.isalpha, row.text or ""))
+        assert row.n_letters == sum(map(str.isalpha, row.text or ""))
         assert 0 <= row.score <= 1 and row.lang_pred in (model.languages if has_letter else ["und"])
         assert has_letter or (row.rejected and row.score == 0)
 
@@ -55,7 +57,8 @@ def test_dropping_keeps_columns_whose_names_clash(spark, model):
 def test_a_tie_goes_to_the_first_language_and_no_training_to_none(spark):
     docs = frame(spark, [("the same", "b"), ("the same", "a")], LABELLED)
     assert bag(identify_languages(docs, fit_languages(docs)).select("lang_pred")) == {("a",): 2}
-    assert bag(identify_languages(docs, fit_languages(docs.limit(0))).select("lang_pred")) == {("und",): 2}
+    untrained = identify_languages(docs, fit_languages(docs.limit(0)))
+    assert bag(untrained.select("lang_pred", "rejected")) == {("und", False): 2}
 
 
 def test_the_sample_is_bounded_and_repeatable_and_misses_no_label(spark):

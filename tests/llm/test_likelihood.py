@@ -11,7 +11,8 @@ from starloom.llm.likelihood import PieceModel, load_piece_model, refit, score_l
 from starloom.llm.queries import PIECE_FILE, read_corpus_table, tokenizer_path
 from tests.llm.helpers import frame, lower_ascii, odd_documents, with_clashes, words_of
 
-PIECES = [*(bytes([byte]) for byte in range(256)), b" a", b" ab", b"ab", b"ba", b"aba", b"abab", "é".encode(), b" b\xc3"]
+PIECES = [bytes([byte]) for byte in range(256)]
+PIECES += [b" a", b" ab", b"ab", b"ba", b"aba", b"abab", "é".encode(), b" b\xc3"]
 TOY = PieceModel.from_weights(PIECES, np.random.default_rng(0).uniform(1, 50, len(PIECES)), 7.0)
 
 
@@ -62,10 +63,11 @@ def test_the_word_model_matches_brute_force_on_odd_rows(spark):
 
 
 def test_fitting_makes_held_out_documents_likelier(spark, small_snapshot):
-    docs, model = read_corpus_table(spark, small_snapshot, "documents"), load_piece_model(spark, tokenizer_path(PIECE_FILE))
+    docs = read_corpus_table(spark, small_snapshot, "documents")
+    model, is_training = load_piece_model(spark, tokenizer_path(PIECE_FILE)), F.expr("doc_id % 4 > 0")
     assert np.exp(model.log_probabilities).sum() + math.exp(model.log_end) == pytest.approx(1)
     before, after = (
-        score_likelihood(docs, model, F.expr("doc_id % 4 > 0"), passes).where("doc_id % 4 = 0").agg(F.sum("score")).first()
+        score_likelihood(docs, model, is_training, passes).where(~is_training).agg(F.sum("score")).first()[0]
         for passes in (0, 2)
     )
-    assert before[0] * 0.8 < after[0] < 0
+    assert before * 0.8 < after < 0

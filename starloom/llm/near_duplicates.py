@@ -129,11 +129,11 @@ class _Linker:
         found = join_keys(texts, keys, ["doc_id", "text_hash"], "inner")
         candidates = materialize(found.select("node", "text").dropDuplicates(["node"]))
 
-        seats = cells.selectExpr("cell AS tile", "explode(array(node, anchor)) AS node").distinct()
+        seats = materialize(cells.selectExpr("cell AS tile", "explode(array(node, anchor)) AS node").distinct())
         forest = connected_components(self._link(seats.selectExpr("*", "node AS root", "node AS side"), candidates))
 
-        placed = _with_roots(cells, forest).withColumnRenamed("cell", "first_cell")
-        unsettled, n_unsettled = materialize_counted(self._unsettled(members.select("bucket", "node").join(placed, "node")))
+        placed = _with_roots(cells, forest).withColumnRenamed("cell", "first_cell").join(members.drop("_rows"), "node")
+        unsettled, n_unsettled = materialize_counted(self._unsettled(materialize(placed)))
         if not n_unsettled:
             return forest
         links, n_links = materialize_counted(self._link(self._remaining_meetings(unsettled), candidates))
@@ -171,7 +171,6 @@ class _Linker:
 
         The bucket's largest component fills the last blocks, which need not be compared with each other.
         """
-        members = materialize(members)
         parts = members.groupBy("bucket", "root").agg(
             F.count("*").alias("size"), F.min("first_cell").alias("low"), F.max("first_cell").alias("high")
         )
@@ -222,7 +221,7 @@ class _Linker:
     def _link(self, seats: DataFrame, candidates: DataFrame) -> DataFrame:
         """Verified links (``a``, ``b``) between the nodes that sit on different sides of a tile."""
         test, shingle_words = self._test, self._shingle_words
-        tiles = _in_tiles(seats.join(candidates, "node").select("tile", "side", "root", "text"))
+        tiles = _in_tiles(salted_join(seats, candidates, ["node"]).select("tile", "side", "root", "text"))
         return tiles.mapInArrow(lambda batches: _verify_texts(batches, test, shingle_words), "a long, b long")
 
 
@@ -269,13 +268,11 @@ def _verify_texts(
     batches: Iterator[pa.RecordBatch], test: SimilarityTest, shingle_words: int
 ) -> Iterator[pa.RecordBatch]:
     for rows, tiles in whole_groups(batches, "tile"):
-        roots, sides, links = rows["root"].to_numpy(), rows["side"].to_numpy(), []
-        tile_bytes = np.diff(utf8_bytes(rows["text"])[1][tiles])
-        for first_tile, end_tile in even_runs(tile_bytes, _TEXT_BYTES_AT_ONCE):
-            base = tiles[first_tile]
-            sets = ShingleSets.of(rows["text"][base : tiles[end_tile]], shingle_words)
-            signatures = sets.signatures()
-            for start, stop in pairwise(tiles[first_tile : end_tile + 1]):
-                own_sets, own_signatures = sets.between(start - base, stop - base), signatures[start - base : stop - base]
-                links += test.links(own_sets, own_signatures, roots[start:stop], sides[start:stop])
+        links, tile_bytes = [], np.diff(utf8_bytes(rows["text"])[1][tiles])
+        for first, end in even_runs(tile_bytes, _TEXT_BYTES_AT_ONCE):
+            part = rows[tiles[first] : tiles[end]]
+            sets = ShingleSets.of(part["text"], shingle_words)
+            traits = sets.signatures(), part["root"].to_numpy(), part["side"].to_numpy()
+            for start, stop in pairwise(tiles[first : end + 1] - tiles[first]):
+                links += test.links(sets.between(start, stop), *(trait[start:stop] for trait in traits))
         yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])

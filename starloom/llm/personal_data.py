@@ -28,7 +28,7 @@ _LOCAL_PART_CHARS = string.ascii_letters + string.digits + "._%+-"
 _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _WORD = re.compile(r"[^\W\d_]+")
 
-# Every kind holds a digit or an at sign, and none runs across a line end.
+# No kind runs across a line end, and only lines with a digit or an at sign are searched.
 _TRIGGER = re.compile(r"[0-9@]")
 
 # Words that announce a number which identifies a thing, not a person.
@@ -211,12 +211,12 @@ def _looks_random(value: str) -> bool:
     return len(set(value)) >= 10 and len(re.findall(r"[0-9]+", value)) >= 3
 
 
+_digit_groups = _matches(r"\d+(?:[ -]\d+)*")
+
 RECOGNIZERS = (
     Recognizer("email", _email_addresses, bool, 0.85, "contact correo courriel email mail mailto", True),
     Recognizer("ip", _matches(r"(?<!\d)\d+(?:\.\d+){3}"), _is_ipv4, 0.6, "address client host ip login server", True),
-    Recognizer(
-        "card", _matches(r"\d(?:[ -]?\d)+"), _is_card(16, 19), 0.7, "card carte credit karte tarjeta visa", True
-    ),
+    Recognizer("card", _digit_groups, _is_card(16, 19), 0.7, "card carte credit karte tarjeta visa", True),
     Recognizer(
         "phone", _matches(r"\+\d[ ().\d-]+\d"), _has_digits(8, 15), 0.65, "call fax mobile phone tel telefon", True
     ),
@@ -228,7 +228,7 @@ RECOGNIZERS = (
         0.6,
         "address client host ip ipv login server",
     ),
-    Recognizer("short_card", _matches(r"\d(?:[ -]?\d)+"), _is_card(13, 15), 0.3, "amex card credit diners visa"),
+    Recognizer("short_card", _digit_groups, _is_card(13, 15), 0.3, "amex card credit diners visa"),
     Recognizer(
         "local_phone",
         _matches(r"(?<![\w+.-])(?<!\d )(?:\(\d{2,5}\) ?|\d{2,5}[ ./-])\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?![\w-])"),

@@ -61,9 +61,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     docs = _documents(spark, folder)
     good = read_corpus_table(spark, folder, "labels").where("quality = 1 AND doc_id IS NOT NULL")
     trusted = join_keys(docs, good.select("doc_id").distinct(), ["doc_id"], "left_semi")
-    return judge_quality(docs, fit_log_ratios(docs, trusted)).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "log_ratio"
-    )
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = judge_quality(docs, fit_log_ratios(docs, trusted))
+    return judged.select("doc_id", *measures, "base_failed", "kept", "log_ratio")
 
 
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:

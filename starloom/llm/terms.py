@@ -79,7 +79,8 @@ def sum_over_terms(
         return columns | {"rare": as_lists(np.searchsorted(owner[rare], np.arange(len(texts) + 1)), rest)}
 
     # Kept columns go by their position from here on, so that their names cannot clash with any other.
-    texts = docs.select(column(text_column).alias("text"), *(column(name).alias(f"_{n}") for n, name in enumerate(kept)))
+    numbered = (column(name).alias(f"_{n}") for n, name in enumerate(kept))
+    texts = docs.select(column(text_column).alias("text"), *numbered)
     added = ", ".join([*(f"{name} long" for name in values), "rare array<struct<term: string, frequency: long>>"])
     annotated = annotate(texts, "text", added, lambda: join_frequent, _SLICE_BYTES)
     # Once stored, the row numbers stay the same even if a task runs again.

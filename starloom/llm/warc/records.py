@@ -28,7 +28,8 @@ class DamagedArchive(ValueError):
 
 def encode_record(headers: Mapping[str, str], block: bytes, compression_level: int | None) -> bytes:
     """A whole record, compressed unless the level is none. Control characters in values are percent-encoded."""
-    lines = (f"{quote(name)}: {_UNSAFE_IN_HEADER.sub(lambda m: quote(m[0]), value)}\r\n" for name, value in headers.items())
+    values = (_UNSAFE_IN_HEADER.sub(lambda unsafe: quote(unsafe[0]), value) for value in headers.values())
+    lines = (f"{quote(name)}: {value}\r\n" for name, value in zip(headers, values))
     record = f"WARC/1.1\r\n{''.join(lines)}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
     if compression_level is None:
         return record

@@ -235,7 +235,7 @@ class WarcWriter(ds.DataSourceArrowWriter):
         for batch in batches:
             for start in range(0, len(batch), 256):
                 for row in batch.slice(start, 256).to_pylist():
-                    headers = {header: str(row[name]) for name, header in header_of.items() if row.get(name) is not None}
+                    headers = {header_of[name]: str(row[name]) for name in header_of if row.get(name) is not None}
                     block = (row.get("http_headers") or "").encode("latin-1") + (row.get("payload") or b"")
                     yield encode_record(headers, block, level)
 
@@ -255,7 +255,7 @@ def _header_columns(options: Mapping[str, str]) -> dict[str, str]:
 
 def _locate(path: str) -> tuple[pafs.FileSystem, str]:
     if "://" in path and not path.startswith("file:"):
-        return pafs.FileSystem.from_uri(path.rstrip("/"))
+        return pafs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", path).rstrip("/"))
     return pafs.LocalFileSystem(), os.path.abspath(re.sub(r"^file:/+", "/", path))
 
 

@@ -72,7 +72,13 @@ def test_spans_are_cut_out_and_the_rest_is_untouched(spark, benchmark):
     docs = with_clashes(frame(spark, [DOCUMENTS[0], *DOCUMENTS[4:], (7, None), (8, PASSAGE)]), "spans", "pieces")
     cleaned = remove_hit_spans(docs, find_contamination(docs, benchmark))
     assert cleaned.columns == docs.columns
-    assert dict(cleaned.select("doc_id", "text").collect()) == {1: "Intro: End", 5: "école a b", 6: "(and ", 7: None, 8: ""}
+    texts = dict(cleaned.select("doc_id", "text").collect())
+    assert texts == {1: "Intro: End", 5: "école a b", 6: "(and ", 7: None, 8: ""}
+
+
+def test_a_very_long_text_with_very_many_hits_is_cleaned(spark, benchmark):
+    docs = frame(spark, [(1, "a b c keep " * 100_000)])
+    assert remove_hit_spans(docs, find_contamination(docs, benchmark)).first().text == "keep " * 100_000
 
 
 def test_an_empty_benchmark_hits_nothing(spark, benchmark):

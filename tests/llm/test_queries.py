@@ -21,7 +21,11 @@ UNSTATED = [
     queries.document_likelihoods,
     queries.toxicity_scores,
 ]
-HELD_OUT_FOLDS = {queries.language_predictions: (4, 2), queries.document_likelihoods: (7, 2), queries.toxicity_scores: (5, 0)}
+HELD_OUT_FOLDS = {
+    queries.language_predictions: (4, 2),
+    queries.document_likelihoods: (7, 2),
+    queries.toxicity_scores: (5, 0),
+}
 
 ITEM = prose(500, 30)
 
@@ -104,4 +108,5 @@ def test_each_stage_takes_nulls_repeats_and_further_columns(spark, odd_corpus, n
     result = stage(spark, docs, odd_corpus)
     assert result.dtypes[: len(docs.columns)] == docs.dtypes
     assert name == "byte_bpe" or result.columns == docs.columns
-    assert bag(result.where("doc_id = 0").select("kept", "score")) == {("mine", "mine"): 1 if name == "near_dedup" else 2}
+    copies = 1 if name == "near_dedup" else 2
+    assert bag(result.where("doc_id = 0").select("kept", "score")) == {("mine", "mine"): copies}

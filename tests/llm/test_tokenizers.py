@@ -24,7 +24,8 @@ def library_encoding(name: str = RANK_FILE) -> tiktoken.Encoding:
 
 
 @pytest.mark.parametrize(
-    ("name", "max_broadcast_bytes"), [(WORD_TOKENIZER_FILE, 0), (WORD_TOKENIZER_FILE, 2000), ("byte_bpe_50k.json", 10**8)]
+    ("name", "max_broadcast_bytes"),
+    [(WORD_TOKENIZER_FILE, 0), (WORD_TOKENIZER_FILE, 2000), ("byte_bpe_50k.json", 10**8)],
 )
 def test_counts_equal_the_length_of_a_whole_encoding(spark, name, max_broadcast_bytes):
     rows, library = odd_documents(), Tokenizer.from_file(tokenizer_path(name))
@@ -70,4 +71,5 @@ def test_decoding_gives_raw_bytes_and_null_for_bad_ids(spark):
 @given(st.text("als't 1.\n\r \u0085東。é", max_size=30), st.integers(1, 4))
 def test_cutting_at_safe_boundaries_changes_no_match(text, segment_chars):
     segments = safe_segments(text, segment_chars)
-    assert [match for part in segments for match in regex.findall(SPLIT_PATTERN, part)] == regex.findall(SPLIT_PATTERN, text)
+    matches = [match for part in segments for match in regex.findall(SPLIT_PATTERN, part)]
+    assert matches == regex.findall(SPLIT_PATTERN, text)

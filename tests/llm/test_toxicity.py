@@ -27,7 +27,8 @@ def test_held_out_labels_are_predicted(spark):
 
 
 def test_one_bad_passage_at_the_end_of_a_long_text_counts(spark, model):
-    texts = [f"{prose(1, 30)} {INSULTS}", f"{prose(2, 50_000)} {INSULTS * 3}", "snarflers and grobniks", prose(2, 50_000)]
+    long_text = prose(2, 50_000)
+    texts = [f"{prose(1, 30)} {INSULTS}", f"{long_text} {INSULTS * 3}", "snarflers and grobniks", long_text]
     scored = score_toxicity(frame(spark, enumerate(texts)), model).orderBy("doc_id").collect()
     assert [row.predicted for row in scored] == [1, 1, 1, 0]
 

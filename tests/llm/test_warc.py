@@ -89,7 +89,8 @@ def test_a_file_that_is_cut_short_can_be_read_up_to_the_damage(spark, tmp_path):
 
 
 def test_files_are_rolled_on_writing_and_packed_on_reading(spark, tmp_path):
-    records = spark.range(12, numPartitions=1).selectExpr("'resource' AS record_type", "binary(repeat('x', 950)) AS payload")
+    one_task = spark.range(12, numPartitions=1)
+    records = one_task.selectExpr("'resource' AS record_type", "binary(repeat('x', 950)) AS payload")
     write_warc(records, str(tmp_path), compression_level=None, file_bytes=2000)
     reader = WarcReader({"path": str(tmp_path), "partition_bytes": "4100"}, StructType())
     assert [len(partition.paths) for partition in reader.partitions()] == [2, 2, 2]

@@ -51,7 +51,8 @@ def warehouse_apply_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Load the star, run the daily update with all three feeds, and read the fact with its dimensions."""
     warehouse = sandbox_over(spark, folder)
     load_layers(warehouse, ["silver", "gold"], as_of=DEFAULT_SNAPSHOT_TIME)
-    daily.apply_feeds(warehouse, {name: read_table(spark, folder, name) for name in daily.MERGES}, DEFAULT_SNAPSHOT_TIME)
+    feeds = {name: read_table(spark, folder, name) for name in daily.MERGES}
+    daily.apply_feeds(warehouse, feeds, DEFAULT_SNAPSHOT_TIME)
 
     def lookup(dimension: str, key: str, *columns: str) -> Lookup:
         return Lookup(warehouse.view(dimension), F.col(key), F.col(key), columns, is_unique=True)

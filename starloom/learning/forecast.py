@@ -85,7 +85,10 @@ def _seasons(history: DataFrame) -> DataFrame:
     month_after = F.coalesce(F.lead("units").over(year), F.first("units").over(whole_year))
     own = (
         history.groupBy("category", "season")
-        .agg(F.expr("sum(weight * greatest(units, 0)) AS seen"), F.expr("sum(weight * level / 12 * int(on_sale)) AS even"))
+        .agg(
+            F.expr("sum(weight * greatest(units, 0)) AS seen"),
+            F.expr("sum(weight * level / 12) FILTER (WHERE on_sale) AS even"),
+        )
         .withColumns({"ratio": F.expr("coalesce(try_divide(seen, even), 1)"), "sold": F.sum("seen").over(category)})
         .withColumn("units", F.zeroifnull(F.col("sold") * F.try_divide("ratio", F.sum("ratio").over(category))))
         .withColumn("adjacent", month_before + month_after)

@@ -10,7 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.ordering import Order, first_rows
-from starloom.operators.skew import count_values, fits_broadcast, hot_among, hot_groups, hot_values, reusable, salted_join
+from starloom.operators.skew import (
+    count_values,
+    fits_broadcast,
+    hot_among,
+    hot_groups,
+    hot_values,
+    reusable,
+    salted_join,
+)
 from starloom.sources.scratch import materialize
 
 # The most versions that one row is compared with in the last step of an as-of join.

@@ -21,7 +21,8 @@ def covering_ranges(keys: DataFrame, column: str, max_ranges: int = MAX_RANGES)
     spans = prefixes.groupBy("size", F.left("key", "size")).agg(F.min("key").alias("low"), F.max("key").alias("high"))
     # Longer prefixes are never fewer, so this holds all ranges of every size that qualifies.
     shortest = spans.orderBy("size").limit((max_ranges + 1) * (_LONGEST_PREFIX + 1)).collect()
-    by_size = [sorted((row.low, row.high) for row in shortest if row.size == size) for size in range(_LONGEST_PREFIX + 1)]
+    sizes = range(_LONGEST_PREFIX + 1)
+    by_size = [sorted((row.low, row.high) for row in shortest if row.size == size) for size in sizes]
     too_many = next((size for size, ranges in enumerate(by_size) if len(ranges) > max_ranges), len(by_size))
     return _within(F.col(column), by_size[too_many - 1]) if shortest else F.lit(False)
 

@@ -94,7 +94,8 @@ def suspect_sales(layers: Layers) -> DataFrame:
 def broken_links(suspects: DataFrame) -> DataFrame:
     """The findings of ``check_sales_foreign_keys``, from the flags that ``suspect_sales`` carry."""
     links = "explode(array_compact(array(if(lacks_product, 'product', NULL), if(lacks_customer, 'customer', NULL))))"
-    return suspects.where("lacks_product OR lacks_customer").selectExpr(f"{links} AS broken_link", *RAW_SCHEMAS[SALES].names)
+    broken = suspects.where("lacks_product OR lacks_customer")
+    return broken.selectExpr(f"{links} AS broken_link", *RAW_SCHEMAS[SALES].names)
 
 
 def _with_link_flags(layers: Layers) -> DataFrame:

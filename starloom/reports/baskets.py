@@ -24,8 +24,8 @@ def basket_pairs(layers: Layers, min_baskets: int = MIN_PAIR_BASKETS) -> DataFra
     singles = reusable(orders.item_counts())
     pairs = materialize(frequent_pairs(orders, min_baskets)).toDF("product_a", "product_b", "baskets_both")
     with_a = salted_join(pairs, singles.toDF("product_a", "baskets_a"), ["product_a"])
-    second = ["product_b"]
-    counted = salted_join(with_a, singles.toDF(*second, "baskets_b"), second, find_hot=lambda: hot_groups(pairs, second))
+    of_b = singles.toDF("product_b", "baskets_b")
+    counted = salted_join(with_a, of_b, ["product_b"], find_hot=lambda: hot_groups(pairs, ["product_b"]))
     return counted.selectExpr(
         "*",
         "baskets_both / baskets_a AS confidence",

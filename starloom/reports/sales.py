@@ -55,7 +55,8 @@ def revenue_bridge(layers: Layers) -> DataFrame:
     monthly = m.sales_lines(layers).groupBy(m.order_month(), "product_number").agg(m.units(), m.revenue())
     both_years = monthly.dropna(subset=["order_month"]).selectExpr(
         "product_number",
-        """stack(2, order_month, true, units, revenue, 0L, 0L, add_months(order_month, 12), false, 0L, 0L, units, revenue)
+        """stack(2, order_month, true, units, revenue, 0L, 0L,
+                    add_months(order_month, 12), false, 0L, 0L, units, revenue)
            AS (month, is_own, own_units, own_revenue, old_units, old_revenue)""",
     )
     sums = (F.sum(figure).alias(figure) for figure in ("own_units", "own_revenue", "old_units", "old_revenue"))

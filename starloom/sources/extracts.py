@@ -72,7 +72,9 @@ def read_files(spark: SparkSession, patterns: Sequence[str], table: str) -> Extr
     return Extract(files, parse_lines(lines, RAW_SCHEMAS[table]))
 
 
-def arriving_files(spark: SparkSession, source_dir: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def arriving_files(
+    spark: SparkSession, source_dir: str, table: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """A stream of the ``path`` of each data file of ``table`` that is or arrives in a folder. None is opened."""
     return (
         spark.readStream.format("binaryFile")

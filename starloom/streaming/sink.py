@@ -73,8 +73,8 @@ class StreamJob:
                 return
             with short_lived_results():
                 self.apply(update, batch)
-            tables, origin = sorted({*done["tables"], *update.changed}), self._origin(update.state)
-            update.mark(self._mark, done | {"query_id": query_id, "batch_id": batch_id, "origin": origin, "tables": tables})
+            written = {"origin": self._origin(update.state), "tables": sorted({*done["tables"], *update.changed})}
+            update.mark(self._mark, done | written | {"query_id": query_id, "batch_id": batch_id})
 
     @property
     def _mark(self) -> str:

@@ -113,7 +113,8 @@ def test_a_first_merge_leaves_other_months_alone_and_a_reload_logs_undoing_it(wa
     old_order = orders.agg(F.expr("bool_and(order_month <=> '2022-03-01') AS fits")).where("fits").first()[0]
     merge_lines(warehouse, (old_order, 5), ("NEW", 6))
     after = warehouse.state().files(sales.TABLE).partitions()
-    assert len(before) > 40 and {month for month in after if after[month] != before[month]} == {"2022-03-01", "2024-05-01"}
+    assert len(before) > 40
+    assert {month for month in after if after[month] != before[month]} == {"2022-03-01", "2024-05-01"}
 
     jobs.load_silver(warehouse)
     discarded = read_log(warehouse).where("rows_discarded > 0").select("table_name", "rows_discarded")
@@ -143,7 +144,8 @@ def test_an_outdated_star_is_signalled_until_the_daily_update_rebuilds_it(spark,
 
     daily.apply_feeds(warehouse, feeds, DEFAULT_SNAPSHOT_TIME)
     assert outdated() == []
-    assert bag(warehouse.view("gold.fact_sales")) == bag(row[:9] for row in stated_rows(awkward_snapshot, "warehouse_apply_feeds"))
+    expected = stated_rows(awkward_snapshot, "warehouse_apply_feeds")
+    assert bag(warehouse.view("gold.fact_sales")) == bag(row[:9] for row in expected)
 
 
 def test_keys_and_late_lines_come_out_the_same_day_by_day(spark, warehouse, small_snapshot):

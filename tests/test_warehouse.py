@@ -92,7 +92,8 @@ def test_the_star_is_whole_wherever_publishing_stops(spark, warehouse, monkeypat
             patch.setattr(spark, "sql", lambda *args, **options: (next(statements), run_sql(*args, **options)))
             Warehouse(spark, str(warehouse.root)).publish()
         (sale,) = spark.sql(
-            "FROM gold.fact_sales JOIN gold.dim_products USING (product_key) JOIN gold.dim_customers USING (customer_key)"
+            "FROM gold.fact_sales JOIN gold.dim_products USING (product_key)"
+            " JOIN gold.dim_customers USING (customer_key)"
         ).collect()
         assert (sale.product_id, sale.customer_id) == (7, 7)
         seen_keys.append(sale.product_key)

@@ -107,16 +107,17 @@ def describe_sales(
 def count_facts(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """One row with the size of the fact. Only the few repeated natural keys are joined, to weigh their lines."""
 
-    def repeats(dimension: DataFrame, key: Column, on: Column, name: str) -> Lookup:
-        counts = dimension.groupBy(key.alias("key")).agg(F.count("*").alias(name)).where(F.col(name) > 1)
-        return Lookup(materialize(counts), F.col("key"), on, [name], is_unique=True)
-
-    weighed = enrich_left(
-        sales.select("sls_prd_key", "sls_cust_id"),
-        repeats(products, match_key("product_number"), match_key("sls_prd_key"), "product_rows"),
-        repeats(customers, F.col("customer_id"), F.col("sls_cust_id"), "customer_rows"),
+    def repeats(dimension: DataFrame, key: Column) -> DataFrame:
+        return materialize(dimension.groupBy(key.alias("key")).agg(F.count("*").alias("rows")).where("rows > 1"))
+
+    of_product = repeats(products, match_key("product_number"))
+    lines = enrich_left(sales, Lookup(of_product, F.col("key"), match_key("sls_prd_key"), ["rows"], is_unique=True))
+    return (
+        lines.groupBy(F.col("sls_cust_id").alias("key"))
+        .agg(F.expr("sum(coalesce(rows, 1)) AS lines"))
+        .join(repeats(customers, F.col("customer_id")), "key", "left")
+        .selectExpr("coalesce(sum(lines * coalesce(rows, 1)), 0) AS count")
     )
-    return weighed.selectExpr("coalesce(sum(coalesce(product_rows, 1) * coalesce(customer_rows, 1)), 0) AS count")
 
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:

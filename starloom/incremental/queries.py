@@ -9,7 +9,7 @@ from starloom.loads.queries import sandbox_over
 from starloom.loads.silver import load_if_missing
 from starloom.operators.joins import Lookup, enrich_left
 from starloom.plans.silver import cleanse_sales
-from starloom.schemas import CUSTOMER_FEED, CUSTOMERS, EXTRACT_DAY, PRODUCT_FEED, SALES, SALES_FEED
+from starloom.schemas import CUSTOMER_FEED, CUSTOMERS, EXTRACT_DAY, LOAD_STAMP, PRODUCT_FEED, SALES, SALES_FEED
 from starloom.sources.snapshot import DEFAULT_SNAPSHOT_TIME, read_table
 from starloom.sources.warehouse import Warehouse
 
@@ -19,7 +19,7 @@ def merge_customer_feed(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = sandbox_over(spark, folder)
     feed = read_table(spark, folder, CUSTOMER_FEED)
     customers.merge_customer_feed(warehouse, feed, DEFAULT_SNAPSHOT_TIME)
-    return warehouse.table(customers.TABLE, EXTRACT_DAY)
+    return warehouse.table(customers.TABLE, EXTRACT_DAY).drop(LOAD_STAMP)
 
 
 def customer_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +37,7 @@ def merge_product_feed(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = sandbox_over(spark, folder)
     feed = read_table(spark, folder, PRODUCT_FEED)
     products.merge_product_feed(warehouse, feed, DEFAULT_SNAPSHOT_TIME)
-    return warehouse.table(products.TABLE)
+    return warehouse.table(products.TABLE).drop(LOAD_STAMP)
 
 
 def merge_sales_feed(spark: SparkSession, folder: str) -> DataFrame:

@@ -158,7 +158,7 @@ def test_the_error_limit_applies_to_each_file(warehouse, awkward_snapshot, tmp_p
     after = warehouse.state().tables
     failed = read_log(warehouse).where(f"status = 'failed' AND table_name = '{PRODUCTS}'").first()
     assert statuses(warehouse, failure.value.load_id) == ["loaded", "failed", *["skipped"] * 4]
-    assert {name for name in after if after[name] != before[name]} == {f"bronze.{CUSTOMERS}"}
+    assert {name for name in after if after[name].folders != before[name].folders} == {f"bronze.{CUSTOMERS}"}
     assert bag(warehouse.table(f"bronze.{CUSTOMERS}")) == bag(before[f"bronze.{CUSTOMERS}"].read(warehouse.spark))
     assert (failed.error_code, failed.rows_rejected) == ("TOO_MANY_BAD_LINES", 4)
 

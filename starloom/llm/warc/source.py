@@ -246,6 +246,8 @@ class WarcWriter(ds.DataSourceArrowWriter):
 def _register(spark: SparkSession) -> None:
     # Spark refuses to plan a Python source that takes filters unless this is on.
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    # It also looks the source up in the calling thread's active session, which a new thread lacks.
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
     spark.dataSource.register(WarcSource)
 
 

@@ -2,6 +2,7 @@
 
 import gzip
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
@@ -70,6 +71,12 @@ def test_pushed_conditions_do_not_leak_between_uses_of_one_read(spark, tmp_path)
     assert records.count() == 3 and "Filter (" not in plan_of(records)
 
 
+def test_archives_can_be_read_from_another_thread(spark, tmp_path):
+    (tmp_path / "plain.warc").write_bytes(b"".join(HANDWRITTEN))
+    with ThreadPoolExecutor(1) as pool:
+        assert pool.submit(lambda: read_warc(spark, str(tmp_path / "plain.warc")).count()).result() == 3
+
+
 def test_unwanted_payloads_are_never_inflated(spark, tmp_path):
     # The first record's payload is deliberately corrupted, so inflating it fails its checksum.
     broken = bytearray(encode_record({"WARC-Type": "resource"}, random.Random(0).randbytes(9000), 6))

@@ -36,13 +36,13 @@ def store_lines(update: Update, table: str, lines: DataFrame, append: bool = Fal
     )
 
 
-def record_files(update: Update, table: str, files: list[str]) -> None:
+def record_files(update: Update, table: str, files: list[str], append: bool = False) -> None:
     """Note in ``manifest.<table>`` that the raw table holds these files' lines, so that no stream takes them again."""
     name, origin = f"manifest.{table}", update.state.files(f"bronze.{table}").origin
     paths = update.spark.createDataFrame(pa.table({"path": pa.array(files, pa.string())}))
     rows = paths.withColumn("table_origin", F.lit(origin)).coalesce(1)
-    update.create_if_missing(name, TableFiles(rows.schema))
-    update.append(name, rows)
+    store = update.append if append and name in update.state.tables else update.replace
+    store(name, rows)
 
 
 def unloaded_files(update: Update, table: str, files: DataFrame) -> list[str]:

@@ -42,7 +42,7 @@ def ingest_sales(
         if files := unloaded_files(update, SALES, arrived):
             lines = read_files(update.spark, list(map(as_pattern, files)), SALES).lines
             added = store_lines(update, SALES, lines, append=True)
-            record_files(update, SALES, files)
+            record_files(update, SALES, files, append=True)
             if through_all_layers:
                 _append_to_star(update, added.read(update.spark))
 
@@ -51,8 +51,9 @@ def ingest_sales(
 
 
 def keep_warehouse_current(warehouse: Warehouse, source_dir: str, as_of: datetime | None = None) -> StreamJob:
-    """Carry a folder's arriving sales files through all layers. A new warehouse first loads what is there."""
-    if FACT not in warehouse.state().tables:
+    """Carry a folder's arriving sales files through all layers. Until a star is built, load what is there."""
+    fact = warehouse.state().tables.get(FACT)
+    if fact is None or not (fact.sources or fact.folders):
         refresh_warehouse(warehouse, source_dir, as_of)
     return ingest_sales(warehouse, source_dir, through_all_layers=True)
 

@@ -36,6 +36,9 @@ def local_session(cores: int, overrides: Mapping[str, str] | None = None) -> Spa
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.files.openCostInBytes": "1m",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+            # Many short jobs share one JVM here, and would otherwise compile the same code again and again.
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             **(overrides or {}),

@@ -18,10 +18,15 @@ CLUSTER_LIKE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+# Jobs on a few rows end before the JVM's optimizing compiler would pay off.
+SHORT_JOBS = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = local_session(8, {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog"))})
+    session = local_session(8, {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")), **SHORT_JOBS})
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -33,7 +33,9 @@ from starloom.sources.scratch import materialize, materialize_counted
 THRESHOLD = 0.8
 SHINGLE_WORDS = 5
 MISS_PROBABILITY = 1e-5
-BLOCK_DOCUMENTS = 1024
+BLOCK_DOCUMENTS = 128
+
+_MOST_BLOCKS_PER_CELL = 8
 
 # A longer document takes up the room of several in a cell.
 _SHINGLES_PER_PLACE = 400
@@ -55,7 +57,7 @@ def find_near_duplicates(
 
     Returns ``doc_id``, ``text_hash``, ``n_shingles``, ``component_id`` (the group's smallest id), ``component_size``
     in rows, and ``kept`` for the group's first document. A link at the threshold is missed with at most
-    ``miss_probability``. ``block_documents`` sizes the work of one step of a task.
+    ``miss_probability``. Buckets are cut into blocks of about ``block_documents``.
 
     A null or empty text, or one of white space, is linked with nothing. A text of fewer than ``shingle_words``
     words is one shingle, and long texts are shingled whole. A repeated row gives a repeated result. Null ids
@@ -124,7 +126,7 @@ class _Linker:
         members, n_members = self._bucket_members()
         if not n_members:
             return members.select("node", F.col("node").alias("root"))
-        cells = self._cut_into_cells(self._anchors(members), ["anchor"])
+        cells = self._cut_into_cells(self._anchors(members).withColumn("straggler", F.lit(False)))
         keys = self._nodes.join(cells, "node", "left_semi").select("node", "first.doc_id", "first.text_hash")
         found = join_keys(texts, keys, ["doc_id", "text_hash"], "inner")
         candidates = materialize(found.select("node", "text").dropDuplicates(["node"]))
@@ -157,14 +159,21 @@ class _Linker:
         followed = salted_join(members, materialize(hubs), ["bucket"]).groupBy("node").agg(F.max("hub").alias("hub"))
         return followed.join(self._nodes, "node").selectExpr("node", "hub.node AS anchor", "n_shingles")
 
-    def _cut_into_cells(self, nodes: DataFrame, keys: list[str]) -> DataFrame:
-        """Add ``cell``, which deals the nodes of each key out to as many cells as their texts need."""
+    def _cut_into_cells(self, nodes: DataFrame) -> DataFrame:
+        """Add ``cell``, which deals out each anchor's nodes, keeping those marked as ``straggler`` apart.
+
+        Small cells spread a large group over many tasks. But stragglers are copied to every cell, so the
+        more of them there are, the larger the cells become.
+        """
         nodes = materialize(nodes)
-        places = F.sum(F.greatest(F.col("n_shingles") / _SHINGLES_PER_PLACE, F.lit(1)))
-        crowded = nodes.groupBy(*keys).agg(F.ceil(places / self._block).alias("cells")).where("cells > 1")
-        piece = F.pmod(F.xxhash64("node"), F.coalesce("cells", F.lit(1)))
-        dealt = salted_join(nodes, materialize(crowded), keys, "left")
-        return dealt.withColumn("cell", F.xxhash64(*keys, piece)).drop("cells")
+        places, is_straggler = F.greatest(F.col("n_shingles") / _SHINGLES_PER_PLACE, F.lit(1)), F.col("straggler")
+        loads = nodes.groupBy("anchor").agg(
+            F.sum(places).alias("places"), F.sum(F.when(is_straggler, places).otherwise(0)).alias("straggling")
+        )
+        cell_size = f"least(greatest(straggling, {self._block}), {_MOST_BLOCKS_PER_CELL * self._block})"
+        piece = F.expr(f"pmod(xxhash64(node), ceil(if(straggler, straggling, places - straggling) / {cell_size}))")
+        dealt = salted_join(nodes, materialize(loads.where(F.col("places") > self._block)), ["anchor"], "left")
+        return dealt.select("node", "anchor", "n_shingles", F.xxhash64("anchor", "straggler", piece).alias("cell"))
 
     def _unsettled(self, members: DataFrame) -> DataFrame:
         """The members of buckets that span several components and cells, each in a ``block`` of its bucket.
@@ -195,9 +204,8 @@ class _Linker:
 
     def _remaining_meetings(self, members: DataFrame) -> DataFrame:
         """Seats that bring together every pair of unsettled members whose signatures leave it plausible."""
-        nodes = members.groupBy("node", "anchor", "n_shingles").agg(F.max_by("in_largest", "size").alias("settled"))
-        # Stragglers get cells of their own, so that a large group's texts travel to few of them.
-        cells = self._cut_into_cells(nodes, ["anchor", "settled"]).select("node", "cell")
+        nodes = members.groupBy("node", "anchor", "n_shingles").agg(F.expr("NOT max_by(in_largest, size) AS straggler"))
+        cells = self._cut_into_cells(nodes).select("node", "cell")
         signed = members.join(cells.join(self._nodes.select("node", "signature"), "node"), "node")
         tiled = signed.withColumn(
             "other", F.expr("explode(sequence(0, mixed_blocks + if(in_largest, 0, pure_blocks) - 1))")

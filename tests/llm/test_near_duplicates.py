@@ -62,7 +62,7 @@ def test_groups_match_brute_force(spark):
 def test_no_link_is_lost_when_buckets_are_cut_into_small_blocks(spark, settings, cluster_like):
     rows = tangled_texts()
     with settings({MAX_BROADCAST_ROWS_SETTING: "0"}):
-        assert groups(frame(spark, rows), 0.85, block_documents=3) == bag(brute_force(rows, 0.85))
+        assert groups(frame(spark, rows), 0.85, block_documents=2) == bag(brute_force(rows, 0.85))
 
 
 def test_exactly_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark):

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.skew import salted_join
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize, materialize_counted
 
 # The most edges that a task holds in memory while it shortens chains on its own.
 EDGES_PER_BLOCK = 1_000_000
@@ -23,8 +23,11 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     downward = edges.where("a != b").selectExpr(
         "bigint(greatest(a, b)) AS node", "bigint(least(a, b)) AS root"
     )
-    forest = materialize(_flatten_blocks(downward.distinct(), edges_per_block))
-    while not _is_star_forest(forest):
+    # Full blocks of edges that were found together shorten far more chains than many thin slices would.
+    stored, count = materialize_counted(downward)
+    n_blocks = count // edges_per_block + 1
+    forest = materialize(_flatten_blocks(stored.coalesce(n_blocks), edges_per_block))
+    while n_blocks > 1 and not _is_star_forest(forest):
         forest = materialize(_small_star(materialize(_large_star(forest))))
     return forest
 

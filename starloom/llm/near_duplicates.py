@@ -18,7 +18,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import annotate, even_runs, offsets_of, owners_of, run_offsets, whole_groups
@@ -131,15 +131,14 @@ class _Linker:
         found = join_keys(texts, keys, ["doc_id", "text_hash"], "inner")
         candidates = materialize(found.select("node", "text").dropDuplicates(["node"]))
 
-        seats = materialize(cells.selectExpr("cell AS tile", "explode(array(node, anchor)) AS node").distinct())
+        seats = cells.selectExpr("cell AS tile", "explode(array(node, anchor)) AS node").distinct()
         forest = connected_components(self._link(seats.selectExpr("*", "node AS root", "node AS side"), candidates))
 
         placed = _with_roots(cells, forest).withColumnRenamed("cell", "first_cell").join(members.drop("_rows"), "node")
         unsettled, n_unsettled = materialize_counted(self._unsettled(materialize(placed)))
         if not n_unsettled:
             return forest
-        links, n_links = materialize_counted(self._link(self._remaining_meetings(unsettled), candidates))
-        return connected_components(links.union(forest)) if n_links else forest
+        return connected_components(self._link(self._remaining_meetings(unsettled), candidates).union(forest))
 
     def _bucket_members(self) -> tuple[DataFrame, int]:
         """The nodes of every ``bucket`` that has several, each with the bucket's number of ``_rows``."""
@@ -154,8 +153,8 @@ class _Linker:
 
     def _anchors(self, members: DataFrame) -> DataFrame:
         """Each node's ``anchor``. The original of many near copies shares the most buckets, and so is chosen."""
-        reach = materialize(members.groupBy("node").agg(F.sum("_rows").alias("reach")))
-        hubs = members.join(reach, "node").groupBy("bucket").agg(F.max(F.struct("reach", "node")).alias("hub"))
+        reaching = members.withColumn("reach", F.sum("_rows").over(Window.partitionBy("node")))
+        hubs = reaching.groupBy("bucket").agg(F.max(F.struct("reach", "node")).alias("hub"))
         followed = salted_join(members, materialize(hubs), ["bucket"]).groupBy("node").agg(F.max("hub").alias("hub"))
         return followed.join(self._nodes, "node").selectExpr("node", "hub.node AS anchor", "n_shingles")
 

@@ -19,6 +19,7 @@ from starloom.operators.skew import (
     reusable,
     salted_join,
 )
+from starloom.parallel import parallel_map
 from starloom.sources.scratch import materialize
 
 # The most versions that one row is compared with in the last step of an as-of join.
@@ -82,14 +83,18 @@ def flag_not_in(df: DataFrame, links: Mapping[str, tuple[Column, DataFrame]]) ->
     One pass over ``df`` finds the missing keys of all links. They tend to be few enough to broadcast,
     and then no whole row is ever shuffled.
     """
-    flagged = df
-    for (name, (on, parent)), used in zip(links.items(), count_values(df, [on for on, _ in links.values()], "_key")):
-        keys = reusable(parent.toDF("_key").distinct())
+    used = dict(zip(links, count_values(df, [on for on, _ in links.values()], "_key")))
+
+    def missing_keys(name: str) -> DataFrame:
+        keys = links[name][1].toDF("_key").distinct()
         # True if the parent holds a null key, false if it does not, and null if it has no rows.
         has_null = keys.agg(F.bool_or(F.isnull("_key"))).scalar()
-        decided = used.where(F.isnull(has_null) | (F.isnotnull("_key") & ~has_null))
-        missing = materialize(decided.join(keys, "_key", "left_anti").select("_key", F.lit(True).alias(name)))
-        keyed, find_hot = flagged.withColumn("_key", on), partial(hot_among, used, ["_key"])
+        decided = used[name].where(F.isnull(has_null) | (F.isnotnull("_key") & ~has_null))
+        return materialize(decided.join(keys, "_key", "left_anti").select("_key", F.lit(True).alias(name)))
+
+    flagged = df
+    for (name, (on, _)), missing in zip(links.items(), parallel_map(df.sparkSession, missing_keys, links)):
+        keyed, find_hot = flagged.withColumn("_key", on), partial(hot_among, used[name], ["_key"])
         flagged = salted_join(keyed, missing, ["_key"], "left", match_nulls=True, find_hot=find_hot)
     return flagged.drop("_key")
 

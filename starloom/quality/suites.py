@@ -4,8 +4,9 @@ Findings never stop a suite. The rows of a check are kept in the table ``quality
 in ``quality.silver_<check>`` where it ran on the cleansed layer.
 """
 
+import threading
 from collections.abc import Callable, Iterable, Mapping
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 
@@ -26,13 +27,18 @@ Check = Callable[[Layers], DataFrame]
 
 def run_raw_suite(warehouse: Warehouse, layers: Layers) -> DataFrame:
     """Check the raw layer and return the stored scorecard. The sales are read twice: keys first, then whole lines."""
-    suspects = materialize(raw_checks.suspect_sales(layers))
+    turn, find_suspects = threading.Lock(), cache(lambda: materialize(raw_checks.suspect_sales(layers)))
+
+    def suspects() -> DataFrame:
+        # The first check of the sales finds them, while the checks of other tables go ahead.
+        with turn:
+            return find_suspects()
 
     def read_raw(table: str) -> DataFrame:
-        return suspects.select(*RAW_SCHEMAS[SALES].names) if table == SALES else layers.raw(table)
+        return suspects().select(*RAW_SCHEMAS[SALES].names) if table == SALES else layers.raw(table)
 
     checks = _bound(raw_checks.ALL_CHECKS, DerivedLayers(layers.spark, read_raw, layers.as_of))
-    checks[raw_checks.check_sales_foreign_keys.__name__] = partial(raw_checks.broken_links, suspects)
+    checks[raw_checks.check_sales_foreign_keys.__name__] = lambda: raw_checks.broken_links(suspects())
     with warehouse.update() as update:
         update.replace(RAW_SCORECARD, _run_checks(update, checks))
     return warehouse.table(RAW_SCORECARD)

@@ -71,10 +71,11 @@ def fit_languages(
 
     def make_embedder() -> Annotator:
         vectorizer = _Vectorizer(idf)
-        return lambda texts: {"vector": list(map(bytes, vectorizer.vectors(texts)[0]))}
+        return lambda texts: {"vector": list(map(bytes, vectorizer.vectors(texts)[0].astype(np.float16)))}
 
     def cluster(sample: pa.Table) -> pa.Table:
-        vectors = np.stack([np.frombuffer(vector, np.float32) for vector in sorted(sample["vector"].to_pylist())])
+        in_order = (sample["vector"][row] for row in pc.sort_indices(sample["vector"]).to_pylist())
+        vectors = np.stack([np.frombuffer(vector.as_buffer(), np.float16) for vector in in_order], dtype=np.float32)
         centroids = _spherical_k_means(vectors, centroids_per_language)
         return pa.table({"label": sample["label"].take([0] * len(centroids)), "centroid": list(centroids)})
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from starloom.llm.batches import offsets_of, owners_of
+from starloom.llm.batches import as_lists, offsets_of, owners_of
 from starloom.llm.words import Words, mix, ngram_hashes
 
 SIGNATURE_BYTES = 256
@@ -57,6 +57,10 @@ class ShingleSets(NamedTuple):
         """The number of shingles in each set."""
         return np.diff(self.offsets)
 
+    def lists(self) -> pa.ListArray:
+        """The sets as a column of arrays of longs."""
+        return as_lists(self.offsets, self.hashes.view(np.int64))
+
     def between(self, start: int, stop: int) -> ShingleSets:
         """The sets of a range of the texts."""
         offsets = self.offsets[start : stop + 1]
@@ -103,6 +107,10 @@ class SimilarityTest:
         self.band_bytes = _longest_band(threshold, miss_probability / 2)
         self.min_matches = _min_matches(threshold, miss_probability / 2)
 
+    def reaches(self, common, union):
+        """Whether an intersection and a union of these sizes, as arrays or columns, are similar enough."""
+        return common * self._threshold.denominator >= union * self._threshold.numerator
+
     def survivors(self, signatures: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Which pairs of rows remain plausible after each batch of their signatures has been compared."""
         batches = signatures.reshape(len(signatures), -1, BATCH_BYTES)
@@ -129,7 +137,7 @@ class SimilarityTest:
             bits = sets.shared_bits() if bits is None else bits
             common = np.bitwise_count(bits[others] & bits[one]).sum(axis=1, dtype=np.int64)
             union = sizes[others] + sizes[one] - common
-            joined = roots[others[common * self._threshold.denominator >= union * self._threshold.numerator]]
+            joined = roots[others[self.reaches(common, union)]]
             yield from ((int(roots[one]), root) for root in set(joined.tolist()))
             roots[np.isin(roots, joined)] = roots[one]
 

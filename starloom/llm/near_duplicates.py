@@ -5,7 +5,9 @@
 3. Each candidate follows the best-connected node of its buckets, its anchor. An anchor's followers are cut
    into cells of bounded size, and each cell is linked within itself and with the anchor. This takes linear
    time and settles nearly all buckets, however large a group of copies is.
-4. A bucket that still holds several components is cut into tiles, which compare signatures only. Cells
+4. A bucket that is still crowded with unlinked nodes, as under a shared template, is broken up by counting
+   the holders of their shingles. This takes linear time too, and parts no two nodes that are similar.
+5. A bucket that still holds several components is cut into tiles, which compare signatures only. Cells
    between which a plausible pair remains then meet with the texts concerned.
 
 Every comparison is the sequential Bayesian test of ``SimilarityTest``, and its survivors are verified on their
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import annotate, even_runs, offsets_of, owners_of, run_offsets, whole_groups
+from starloom.llm.crowded_buckets import break_up
 from starloom.llm.minhash import SIGNATURE_BYTES, ShingleSets, SimilarityTest
 from starloom.llm.tables import all_columns, column, join_by_content, join_keys, text_hash
 from starloom.llm.words import utf8_bytes
@@ -37,6 +40,9 @@ BLOCK_DOCUMENTS = 128
 
 _MOST_BLOCKS_PER_CELL = 8
 
+# With more blocks outside a bucket's largest component, counting shingles costs less than pairing the blocks.
+_CROWDED_BLOCKS = 8
+
 # A longer document takes up the room of several in a cell.
 _SHINGLES_PER_PLACE = 400
 
@@ -138,6 +144,9 @@ class _Linker:
         unsettled, n_unsettled = materialize_counted(self._unsettled(materialize(placed)))
         if not n_unsettled:
             return forest
+        crowd = unsettled.where(F.col("mixed_blocks") > _CROWDED_BLOCKS).select("node")
+        if not crowd.isEmpty():
+            unsettled = self._disperse(crowd, unsettled.select(placed.columns), candidates)
         return connected_components(self._link(self._remaining_meetings(unsettled), candidates).union(forest))
 
     def _bucket_members(self) -> tuple[DataFrame, int]:
@@ -201,6 +210,13 @@ class _Linker:
             .withColumn("block", F.expr(block))
         )
 
+    def _disperse(self, crowd: DataFrame, members: DataFrame, candidates: DataFrame) -> DataFrame:
+        """What stays unsettled when every bucket that holds a node of the ``crowd`` is broken up."""
+        touched = materialize(members.join(crowd, "node", "left_semi").select("bucket").distinct())
+        crowded, others = (salted_join(members, touched, ["bucket"], how) for how in ("left_semi", "left_anti"))
+        smaller = break_up(crowded, candidates, self._test, self._shingle_words, self._block)
+        return materialize(self._unsettled(materialize(others.unionByName(smaller))))
+
     def _remaining_meetings(self, members: DataFrame) -> DataFrame:
         """Seats that bring together every pair of unsettled members whose signatures leave it plausible."""
         nodes = members.groupBy("node", "anchor", "n_shingles").agg(F.expr("NOT max_by(in_largest, size) AS straggler"))

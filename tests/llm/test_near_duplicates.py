@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from starloom.llm.crowded_buckets import break_up
 from starloom.llm.minhash import BATCH_BYTES, SIGNATURE_BYTES, ShingleSets, SimilarityTest
 from starloom.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from starloom.llm.tables import MAX_BROADCAST_ROWS_SETTING
@@ -65,6 +66,35 @@ def test_no_link_is_lost_when_buckets_are_cut_into_small_blocks(spark, settings,
         assert groups(frame(spark, rows), 0.85, block_documents=2) == bag(brute_force(rows, 0.85))
 
 
+def meetings_after_break_up(spark, texts, roots, most_rare_holders):
+    """The pairs of texts that still share a bucket, when all started out in one."""
+    rows = [(0, node, root, len(shingles_of(text))) for node, (root, text) in enumerate(zip(roots, texts))]
+    members = frame(spark, rows, "bucket long, node long, root long, n_shingles long")
+    named = frame(spark, enumerate(texts), "node long, text string")
+    smaller = break_up(members, named, SimilarityTest(0.8, 1e-5), 5, most_rare_holders)
+    buckets = smaller.groupBy("bucket").agg({"node": "collect_list"}).collect()
+    return {pair for _, nodes in buckets for pair in combinations(sorted(nodes), 2)}
+
+
+def test_texts_that_share_a_template_leave_fewer_pairs_than_texts(spark):
+    pages = [f"{prose(1, 150)} {prose(seed, 30 + seed % 40)}" for seed in range(100, 400)]
+    linked_already = [f"{page} again" for page in pages[100:]]
+    texts, roots = [*pages, *linked_already, f"{pages[7]} again"], [*range(300), *range(100, 300), 500]
+    meetings = meetings_after_break_up(spark, texts, roots, 8)
+    assert (7, 500) in meetings and len(meetings) < len(texts)
+    assert all(shingles_of(texts[a]) & shingles_of(texts[b]) > shingles_of(prose(1, 150)) for a, b in meetings)
+
+
+@pytest.mark.parametrize("most_rare_holders", [1, 5, 1000])
+def test_breaking_up_a_bucket_parts_no_similar_texts(spark, most_rare_holders):
+    numbers = [str(number) for number in range(104)]
+    texts = [*(text for _, text in tangled_texts()), " ".join(numbers), " ".join(numbers[:84])]
+    sets = enumerate(map(shingles_of, texts))
+    similar = {(a, b) for (a, one), (b, two) in combinations(sets, 2) if 5 * len(one & two) >= 4 * len(one | two)}
+    assert (len(texts) - 2, len(texts) - 1) in similar
+    assert similar <= meetings_after_break_up(spark, texts, range(len(texts)), most_rare_holders)
+
+
 def test_exactly_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark):
     numbers = [str(number) for number in range(300)]
     at_threshold = [(1, " ".join(numbers[:104])), (2, " ".join(numbers[:84]))]

@@ -1,13 +1,21 @@
-"""Repeatable samples of labelled texts, for fitting classifiers."""
+"""Repeatable choices among labelled texts, for fitting classifiers."""
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.batches import annotate
+from starloom.llm.minhash import ShingleSets
+from starloom.llm.tables import join_keys
 from starloom.operators.ordering import first_rows
 from starloom.sources.scratch import materialize
 
 MAX_LABELS = 1000
 
+_SHINGLE_WORDS = 5
+_SKETCH_SHINGLES = 32
+
 
 def sample_per_label(labelled: DataFrame, size: int) -> DataFrame:
     """At most ``size`` distinct texts of each label, from rows of ``label`` and ``text`` that are not null.
@@ -24,3 +32,23 @@ def sample_per_label(labelled: DataFrame, size: int) -> DataFrame:
     drawn = labelled.select("label", "text", (F.xxhash64("text") / 2.0**64 + 0.5).alias("draw"))
     few = drawn.where(F.col("draw") <= share[F.col("label")]).distinct()
     return materialize(first_rows(few, ["label"], ["draw", "text"], size, "place").select("label", "text"))
+
+
+def original_texts(labelled: DataFrame) -> DataFrame:
+    """The rows of ``label`` and ``text`` that are no near copies, with a ``weight`` that sums to 1 over equal rows.
+
+    A text is sketched by its smallest shingle hashes, and each hash belongs to the first text of the label
+    that has it, in the order of the texts' own hashes. A text is original if most of its sketch belongs to it.
+    """
+
+    def sketch(texts: pa.Array) -> dict:
+        return {"sketch": pc.list_slice(ShingleSets.of(texts, _SHINGLE_WORDS).lists(), 0, _SKETCH_SHINGLES)}
+
+    keyed = labelled.select("label", "text", F.xxhash64("label", "text").alias("key"))
+    distinct = annotate(keyed, "text", "sketch array<long>", lambda: sketch).groupBy("label", "key", "sketch").count()
+    held = distinct.selectExpr(
+        "label", "explode_outer(sketch) AS shingle", "struct(key, count AS copies, size(sketch) AS size) AS holder"
+    )
+    owned = held.groupBy("label", "shingle").agg(F.min("holder").alias("owner")).groupBy("owner").count()
+    weights = owned.where("2 * count > owner.size").selectExpr("owner.key", "1 / owner.copies AS weight")
+    return join_keys(keyed, weights, ["key"], "inner").drop("key")

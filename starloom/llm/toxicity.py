@@ -19,10 +19,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import Annotator, annotate, owners_of, text_slices
+from starloom.llm.sampling import original_texts
 from starloom.llm.tables import column
 from starloom.llm.words import Words, mix
 from starloom.sources.scratch import materialize
@@ -60,16 +61,18 @@ class ToxicityModel(NamedTuple):
 def fit_toxicity(docs: DataFrame, text_column: str = "text", label_column: str = "toxic") -> ToxicityModel:
     """Learn from all documents whose label is 1 (toxic) or 0; any other, also null, is ignored.
 
-    Repeated rows count as often as they occur. Without texts of both classes no text has a gain, and all
-    get the same score, which is below 0.5 if there are no labels at all.
+    Repeated rows and near copies count once; otherwise every word of a much-copied toxic text would seem toxic.
+    Without texts of both classes no text has a gain, and all get the same score, which is below 0.5 if there
+    are no labels at all.
     """
     labelled = docs.select(column(text_column).alias("text"), column(label_column).cast("int").alias("label"))
-    labelled = labelled.where("label IN (0, 1)")
+    labelled = original_texts(labelled.where("label IN (0, 1)"))
     dictionaries = _train_dictionaries(labelled)
 
     # Rounding the gains bounds the rows that are fetched, however many documents there are.
     rounded = [F.round(F.asinh(gain) / _CALIBRATION_STEP) * _CALIBRATION_STEP for gain in _GAINS]
-    cells = _measure(labelled, "text", *dictionaries).groupBy(*rounded).agg(F.count("*"), F.sum("label")).collect()
+    totals = _whole_sum("weight"), _whole_sum("weight * label")
+    cells = _measure(labelled, "text", *dictionaries).groupBy(*rounded).agg(*totals).collect()
     one_ordinary_text = (0, 0, 1, 0)
     *gains, total, toxic = np.array([one_ordinary_text, *sorted(cells)], float).T
     return ToxicityModel(*dictionaries, {name: _fit_logistic(gain, total, toxic) for name, gain in zip(_GAINS, gains)})
@@ -105,16 +108,17 @@ def _train_dictionaries(labelled: DataFrame) -> tuple[bytes, bytes]:
             distinct, code = np.unique(codes, return_inverse=True)
             held, _ = np.unique(code * len(texts) + owners_of(offsets), return_counts=True)
             code, owner = np.divmod(held, len(texts))
-            counts = np.bincount(2 * code + rows["label"].to_numpy()[owner], minlength=2 * len(distinct))
+            label, weight = (rows[name].to_numpy()[owner] for name in ("label", "weight"))
+            counts = np.bincount(2 * code + label, weight, 2 * len(distinct)).astype(np.float64)
             yield pa.record_batch({"code": distinct, "ordinary": counts[::2], "toxic": counts[1::2]})
 
     holders = materialize(
-        labelled.mapInArrow(count, "code long, ordinary long, toxic long")
+        labelled.mapInArrow(count, "code long, ordinary double, toxic double")
         .groupBy("code")
-        .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+        .agg(_whole_sum("ordinary").alias("ordinary"), _whole_sum("toxic").alias("toxic"))
         .where("ordinary + toxic > 1")
     )
-    sizes = dict(labelled.groupBy("label").count().collect())
+    sizes = dict(labelled.groupBy("label").agg(_whole_sum("weight")).collect())
     is_own = {
         "toxic": _is_own("toxic", sizes.get(1, 0), "ordinary", sizes.get(0, 0)),
         "ordinary": _is_own("ordinary", sizes.get(0, 0), "toxic", sizes.get(1, 0)),
@@ -129,6 +133,11 @@ def _train_dictionaries(labelled: DataFrame) -> tuple[bytes, bytes]:
     return tuple(content(own, name, OWN_CODES) + shared + _PADDING for name, own in is_own.items())
 
 
+def _whole_sum(weights: str) -> Column:
+    """The weights of equal rows add up to 1, so rounding takes away all that the order of the sum could change."""
+    return F.expr(f"bigint(round(sum({weights})))")
+
+
 def _is_own(these: str, n_these: int, others: str, n_others: int) -> str:
     """The condition that a code, held by so many of ``these`` and of the ``others`` texts, belongs to the former.
 

@@ -3,19 +3,20 @@
 import pytest
 
 from starloom.llm.queries import toxicity_scores
+from starloom.llm.sampling import original_texts
 from starloom.llm.toxicity import fit_toxicity, score_toxicity
 from tests.helpers import bag, data_folder
 from tests.llm.helpers import corpus_rows, frame, odd_documents, prose, with_clashes
 
 LABELLED = "text string, toxic int"
 INSULTS = "you Grobnik, vile snarfling!"
+ORDINARY = [(f"{prose(seed, 80)} you, vile!", 0) for seed in range(80)]
+TOXIC = [(f"{prose(seed, 40)} {INSULTS} {prose(-seed, 40)}", 1) for seed in range(100, 120)]
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    ordinary = [(f"{prose(seed, 80)} you, vile!", 0) for seed in range(80)]
-    toxic = [(f"{prose(seed, 40)} {INSULTS} {prose(-seed, 40)}", 1) for seed in range(100, 120)]
-    return fit_toxicity(frame(spark, [*ordinary, *toxic, (None, 0), (INSULTS, None), (INSULTS, 7)], LABELLED))
+    return fit_toxicity(frame(spark, [*ORDINARY, *TOXIC, (None, 0), (INSULTS, None), (INSULTS, 7)], LABELLED))
 
 
 def test_held_out_labels_are_predicted(spark):
@@ -33,6 +34,21 @@ def test_one_bad_passage_at_the_end_of_a_long_text_counts(spark, model):
     assert [row.predicted for row in scored] == [1, 1, 1, 0]
 
 
+def test_copies_of_a_toxic_text_do_not_make_its_harmless_words_toxic(spark):
+    harmless = prose(7, 100, "zo")
+    copies = [(f"{harmless} {INSULTS} copy{number % 50}", 1) for number in range(200)]
+    model = fit_toxicity(frame(spark, [*ORDINARY, *TOXIC, *copies], LABELLED))
+    scored = score_toxicity(frame(spark, enumerate([harmless, f"{prose(8, 40)} {INSULTS}"])), model)
+    assert [row.predicted for row in scored.orderBy("doc_id").collect()] == [0, 1]
+
+
+def test_equal_rows_and_near_copies_weigh_as_one_text_of_their_label(spark):
+    near_copies = [(f"{prose(1, 200)} copy{number}", 1) for number in range(30)]
+    rows = [*near_copies * 3, (prose(1, 200), 0), *[(prose(2, 9), 0)] * 7, (None, 0), (None, 0)]
+    originals = original_texts(frame(spark, rows, "text string, label int"))
+    assert dict(originals.groupBy("label").sum("weight").collect()) == pytest.approx({1: 1, 0: 3})
+
+
 def test_odd_rows_get_a_low_score(spark, model):
     rows = odd_documents()
     scored = score_toxicity(with_clashes(frame(spark, rows), "score", "peak_gain", "label"), model).collect()

@@ -1,7 +1,6 @@
 """Trial merges of a snapshot's feeds into its tables, each in a new sandbox warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starloom.incremental import customers, daily, keys, products, sales
 from starloom.loads.jobs import load_layers
@@ -9,6 +8,7 @@ from starloom.loads.queries import sandbox_over
 from starloom.loads.silver import load_if_missing
 from starloom.operators.joins import Lookup, enrich_left
 from starloom.plans.silver import cleanse_sales
+from starloom.plans.star import dimension_lookup
 from starloom.schemas import CUSTOMER_FEED, CUSTOMERS, EXTRACT_DAY, LOAD_STAMP, PRODUCT_FEED, SALES, SALES_FEED
 from starloom.sources.snapshot import DEFAULT_SNAPSHOT_TIME, read_table
 from starloom.sources.warehouse import Warehouse
@@ -55,12 +55,13 @@ def warehouse_apply_feeds(spark: SparkSession, folder: str) -> DataFrame:
     daily.apply_feeds(warehouse, feeds, DEFAULT_SNAPSHOT_TIME)
 
     def lookup(dimension: str, key: str, *columns: str) -> Lookup:
-        return Lookup(warehouse.view(dimension), F.col(key), F.col(key), columns, is_unique=True)
+        return dimension_lookup(warehouse.view(dimension), key, *columns)
 
     return enrich_left(
         warehouse.view("gold.fact_sales"),
         lookup("gold.dim_products", "product_key", "product_id", "product_number", "cost"),
         lookup("gold.dim_customers", "customer_key", "customer_id", "last_name", "country"),
+        spread_by="order_number",
     )
 
 

@@ -47,8 +47,9 @@ def merge_sales_feed(warehouse: Warehouse, feed: DataFrame, as_of: datetime) ->
         newer = materialize(sent.join(known, is_merged, "left_anti"))
 
         lines = salted_join(arriving, newer, [ORDER_KEY, EXTRACT_DAY], "left_semi")
-        restated = known.join(newer, ORDER_KEY, "left_semi")
-        upsert.replace_keys(update, TABLE, F.col(ORDER_KEY), newer.select(ORDER_KEY), lines, restated)
+        # Most orders of a feed are new. The others tend to be few enough to broadcast to the stored lines.
+        restated = materialize(known.join(newer, ORDER_KEY, "left_semi"))
+        upsert.replace_keys(update, TABLE, F.col(ORDER_KEY), restated.select(ORDER_KEY).distinct(), lines, restated)
         upsert.quarantine_feed_rows(update, SALES_FEED, feed.where("sls_ord_num IS NULL"))
         record_load_time(update, SALES, as_of)
 

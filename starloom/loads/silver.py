@@ -5,17 +5,22 @@ from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.errors import RejectedData, WarehouseError
 from starloom.functions.dates import is_impossible_int_date
 from starloom.functions.measures import implied_amount
-from starloom.loads.steps import Counts, Step, replace_counted
+from starloom.loads.steps import Counts, Step
+from starloom.operators.sizing import bounded_tasks, task_count
 from starloom.plans.layers import record_load_time
 from starloom.plans.silver import SALES_DATES
 from starloom.plans.stored import SILVER_LAYOUTS, initial_rows
 from starloom.schemas import EXTRACT_DAY, SALES, SOURCE_TABLES
 from starloom.sources.warehouse import Update, Warehouse
 
+# Sales are gathered by month if their files would otherwise hold fewer lines than this on average.
+MIN_LINES_PER_FILE = 10_000
+
 
 def silver_steps(as_of: datetime, strict: bool) -> list[Step]:
     """One step per cleansed table. If ``strict``, any of the ``fatal_sales`` fails the sales."""
@@ -29,8 +34,7 @@ def load_if_missing(warehouse: Warehouse, table: str, as_of: datetime) -> None:
     with warehouse.update() as update:
         stored = update.state.tables.get(f"silver.{table}")
         if stored is None:
-            rows = initial_rows(table, update.table(f"bronze.{table}"), as_of)
-            update.rebuild(f"silver.{table}", rows, SILVER_LAYOUTS[table])
+            _store(update, table, update.table(f"bronze.{table}"), as_of)
         elif stored.hidden != SILVER_LAYOUTS[table].hidden:
             raise WarehouseError("SCHEMA_MISMATCH", f"silver.{table} cannot be merged into until it is loaded again.")
 
@@ -47,9 +51,23 @@ def _load_table(table: str, as_of: datetime, strict: bool, update: Update) -> Co
         message = f"{fatal} sales lines have an impossible date or an oversized amount."
         raise RejectedData("FATAL_SALES_LINES", message, rows_rejected=fatal)
     name, discarded = f"silver.{table}", _merged_rows(update, f"silver.{table}")
-    written = replace_counted(update, name, initial_rows(table, raw, as_of), SILVER_LAYOUTS[table])
+    _store(update, table, raw, as_of)
     record_load_time(update, table, as_of)
-    return Counts(rows_read=raw.count(), rows_written=written, rows_discarded=discarded)
+    return Counts(rows_read=raw.count(), rows_written=update.table(name).count(), rows_discarded=discarded)
+
+
+def _store(update: Update, table: str, raw: DataFrame, as_of: datetime) -> None:
+    layout = SILVER_LAYOUTS[table]
+    with bounded_tasks(raw):
+        rows = initial_rows(table, raw, as_of)
+        in_place = table == SALES and task_count(raw) > 1 and _fills_files(rows, layout.partition_by)
+        update.rebuild(f"silver.{table}", rows, layout, gather=not in_place)
+
+
+def _fills_files(rows: DataFrame, partition_by: str) -> bool:
+    """Whether the files are large enough if every task writes one for each partition that it has rows of."""
+    files = rows.groupBy(F.spark_partition_id(), partition_by).count()
+    return (files.agg(F.avg("count")).first()[0] or 0) >= MIN_LINES_PER_FILE
 
 
 def _merged_rows(update: Update, name: str) -> int:

@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.ordering import Order, first_rows
+from starloom.operators.sizing import join_width
 from starloom.operators.skew import (
     count_values,
     fits_broadcast,
     hot_among,
     hot_groups,
     hot_values,
+    is_short_list,
+    is_small,
     reusable,
     salted_join,
 )
@@ -28,13 +31,18 @@ VERSIONS_PER_BLOCK = 64
 
 @dataclass(frozen=True)
 class Lookup:
-    """Where to find ``columns`` for a row: in the rows of ``table`` whose ``key`` equals its ``on``."""
+    """Where to find ``columns`` for a row: in the rows of ``table`` whose ``key`` equals its ``on``.
+
+    A catalogue is a stored table that tends to be far shorter than the rows, such as the products. While it
+    ``is_short_list``, it is broadcast even above Spark's threshold in bytes, which spares the rows a shuffle.
+    """
 
     table: DataFrame
     key: Column
     on: Column
     columns: Sequence[str]
     is_unique: bool = False
+    is_catalogue: bool = False
 
     @classmethod
     def presence(cls, table: DataFrame, key: Column, on: Column, name: str) -> Lookup:
@@ -43,17 +51,33 @@ class Lookup:
         return cls(keys, F.col("_key"), on, [name], is_unique=True)
 
 
-def enrich_left(df: DataFrame, *lookups: Lookup) -> DataFrame:
+def enrich_left(df: DataFrame, *lookups: Lookup, spread_by: str | None = None) -> DataFrame:
     """Add the columns of every matching row of each lookup, or nulls where there is none.
 
-    Null matches nothing, and a key that repeats in a lookup multiplies the row.
+    Null matches nothing, and a key that repeats in a lookup multiplies the row. ``spread_by`` is as in ``salted_join``.
     """
-    hot_keys = cache(lambda: hot_values(df, [lookup.on for lookup in lookups], "_key"))
+    shuffled = [place for place, lookup in enumerate(lookups) if not _is_broadcast(lookup, df)]
+    width = join_width(df) if shuffled else None
+    hot_keys = cache(lambda: hot_values(df, [lookups[place].on for place in shuffled], "_key", width))
+
+    def join(place: int, rows: DataFrame, table: DataFrame) -> DataFrame:
+        if place not in shuffled:
+            return rows.join(F.broadcast(table), "_key", "left")
+        at = shuffled.index(place)
+        return salted_join(
+            rows, table, ["_key"], "left", find_hot=lambda: hot_keys()[at], width=width, spread_by=spread_by
+        )
+
+    def bulk(place: int) -> tuple[bool, int]:
+        # What a lookup adds travels through all later shuffles. A single column tends to replace its key.
+        added = len(lookups[place].columns)
+        return added > 1 and place not in shuffled, added
+
     enriched = df
-    for place, lookup in enumerate(lookups):
-        keyed = enriched.withColumn("_key", lookup.on)
-        enriched = _look_up(keyed, lookup, lambda place=place: hot_keys()[place]).drop("_key")
-    return enriched
+    for place in sorted(range(len(lookups)), key=bulk):
+        keyed = enriched.withColumn("_key", lookups[place].on)
+        enriched = _look_up(keyed, lookups[place], partial(join, place)).drop("_key")
+    return enriched.select(*df.columns, *(column for lookup in lookups for column in lookup.columns))
 
 
 def anti_unmatched(df: DataFrame, on: Column, parent: DataFrame, key: Column) -> DataFrame:
@@ -135,18 +159,29 @@ def join_as_of(
     return salted_join(located, spans, [key, "_block"], "left", covers).select(*df.columns, *added)
 
 
-def _look_up(rows: DataFrame, lookup: Lookup, find_hot: Callable[[], DataFrame | None]) -> DataFrame:
-    table = lookup.table.select(lookup.key.alias("_key"), *lookup.columns).where("_key IS NOT NULL")
+def _keyed_table(lookup: Lookup) -> DataFrame:
+    return lookup.table.select(lookup.key.alias("_key"), *lookup.columns).where("_key IS NOT NULL")
+
+
+def _is_broadcast(lookup: Lookup, rows: DataFrame) -> bool:
+    table = _keyed_table(lookup)
+    # With nothing to add, a catalogue is better cut down to its repeated keys.
+    is_worth_counting = lookup.is_catalogue and bool(lookup.columns)
+    return fits_broadcast(table) or (is_worth_counting and not is_small(rows) and is_short_list(table))
+
+
+def _look_up(rows: DataFrame, lookup: Lookup, join: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    table = _keyed_table(lookup)
     if not lookup.columns and not fits_broadcast(table):
         # With nothing to add, only the few keys that multiply rows matter.
         repeated = materialize(table.groupBy("_key").count().where("count > 1"))
         table = materialize(salted_join(table, repeated, ["_key"], "left_semi"))
     crowded = None if lookup.is_unique else hot_groups(table, ["_key"])
     if crowded is None:
-        return salted_join(rows, table, ["_key"], "left", find_hot=find_hot)
+        return join(rows, table)
 
     # For keys that are hot in the lookup the sides swap, as every row with such a key has a match.
     ordinary_rows, ordinary_table = (side.join(crowded, "_key", "left_anti") for side in (rows, table))
     crowded_rows, crowded_table = (side.join(crowded, "_key", "left_semi") for side in (rows, table))
-    ordinary = salted_join(ordinary_rows, ordinary_table, ["_key"], "left", find_hot=find_hot)
+    ordinary = join(ordinary_rows, ordinary_table)
     return ordinary.unionByName(salted_join(crowded_table, crowded_rows, ["_key"]))

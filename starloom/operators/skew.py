@@ -17,36 +17,37 @@ from starloom.sources.scratch import materialize, materialize_counted
 MAX_GROUP_ROWS_SETTING = "spark.starloom.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
 
-# A longer list of hot keys is joined like any other table instead of being broadcast.
+# A longer list of keys is joined like any other table instead of being broadcast.
 MAX_BROADCAST_KEYS = 1_000_000
 
 # Roughly what a whole row takes up in Parquet.
 _STORED_BYTES_PER_ROW = 32
 
 
-def hot_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def hot_groups(df: DataFrame, keys: Sequence[str], width: int | None = None) -> DataFrame | None:
     """The keys with more rows than one task should get, and the ``_pieces`` to cut each into.
 
     Returns ``None`` if there are none. The result has at most one row per limit's worth of input.
+    No key gets more pieces than the shuffle has partitions: ``width``, or else the session's number.
     """
-    return None if is_small(df) else hot_among(df.groupBy(*keys).agg(F.count("*").alias("_rows")), keys)
+    return None if is_small(df) else hot_among(df.groupBy(*keys).agg(F.count("*").alias("_rows")), keys, width)
 
 
-def hot_among(key_counts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def hot_among(key_counts: DataFrame, keys: Sequence[str], width: int | None = None) -> DataFrame | None:
     """``hot_groups`` for keys that are counted already: a table of them and their number of ``_rows``."""
     limit = _max_group_rows(key_counts)
-    pieces = f"least(ceil(_rows / {limit}), {shuffle_width(key_counts)}) AS _pieces"
+    pieces = f"least(ceil(_rows / {limit}), {width or shuffle_width(key_counts)}) AS _pieces"
     hot, found = materialize_counted(key_counts.where(f"_rows > {limit}").select(*keys, F.expr(pieces)))
     if found == 0:
         return None
     return F.broadcast(hot) if found <= MAX_BROADCAST_KEYS else hot
 
 
-def hot_values(df: DataFrame, columns: Sequence[Column], name: str) -> list[DataFrame | None]:
+def hot_values(df: DataFrame, columns: Sequence[Column], name: str, width: int | None = None) -> list[DataFrame | None]:
     """``hot_groups`` for each of several columns, as a key called ``name``, from one pass over ``df``."""
     if is_small(df):
         return [None] * len(columns)
-    return [hot_among(counts, [name]) for counts in count_values(df, columns, name, _max_group_rows(df))]
+    return [hot_among(counts, [name], width) for counts in count_values(df, columns, name, _max_group_rows(df))]
 
 
 def count_values(df: DataFrame, columns: Sequence[Column], name: str, above: int = 0) -> list[DataFrame]:
@@ -68,22 +69,27 @@ def salted_join(
     condition: Column | None = None,
     match_nulls: bool = False,
     find_hot: Callable[[], DataFrame | None] | None = None,
+    width: int | None = None,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which any key of ``df``, also null, may be hot.
 
     If ``other`` is within the session's broadcast threshold, it is broadcast and ``df`` stays in place.
     Otherwise a hot key's rows are cut into pieces, and its partners are copied to each piece.
     ``find_hot`` may offer a cheaper way to the result of ``hot_groups`` than counting in ``df``.
+    ``width`` fixes the number of partitions of a shuffled join in which null matches nothing.
+    If a hot key's rows lie together in the input, name a column in which they differ as ``spread_by``.
     """
     if fits_broadcast(other):
         return _join_on(df, F.broadcast(other), keys, how, condition, match_nulls)
-    hot = find_hot() if find_hot else hot_groups(df, keys)
+    hot = find_hot() if find_hot else hot_groups(df, keys, width)
     if hot is None:
-        return _join_on(df, other, keys, how, condition, match_nulls)
+        return _join_on(df, other, keys, how, condition, match_nulls, width)
 
     # The input partition picks the piece. Unlike a random salt, it is the same when a task reruns.
+    salt = F.pmod(F.hash(F.spark_partition_id(), spread_by), 2**31 - 1) if spread_by else F.spark_partition_id()
     salted = (
-        join_groups(df.withColumn("_salt", F.spark_partition_id()), hot, keys, "left")
+        join_groups(df.withColumn("_salt", salt), hot, keys, "left")
         .withColumn("_salt", F.expr("coalesce(_salt % _pieces, 0)"))
         .drop("_pieces")
     )
@@ -92,7 +98,7 @@ def salted_join(
         .withColumn("_salt", F.expr("explode(sequence(0, coalesce(_pieces, 1) - 1))"))
         .drop("_pieces")
     )
-    return _join_on(salted, copied, [*keys, "_salt"], how, condition, match_nulls).drop("_salt")
+    return _join_on(salted, copied, [*keys, "_salt"], how, condition, match_nulls, width).drop("_salt")
 
 
 def join_groups(df: DataFrame, groups: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -112,17 +118,25 @@ def reusable(df: DataFrame) -> DataFrame:
 
 def is_small(df: DataFrame) -> bool:
     """Whether, going by the size of its input files, all of ``df`` would not overload one task."""
-    plan = _optimized_plan(df)
-    inputs = plan.collectLeaves()
     # Choosing few columns shrinks the estimate but not the number of rows, so the inputs count too.
-    input_bytes = sum(_estimated_bytes(inputs.apply(index)) for index in range(inputs.size()))
-    return max(input_bytes, _estimated_bytes(plan)) <= _max_group_rows(df) * _STORED_BYTES_PER_ROW
+    size = max(sum(input_sizes(df)), _estimated_bytes(_optimized_plan(df)))
+    return size <= _max_group_rows(df) * _STORED_BYTES_PER_ROW
+
+
+def input_sizes(df: DataFrame) -> list[int]:
+    """Spark's estimate, in bytes, of each input that ``df`` reads."""
+    inputs = _optimized_plan(df).collectLeaves()
+    return [_estimated_bytes(inputs.apply(index)) for index in range(inputs.size())]
 
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's estimate of the size of ``df`` is within the session's broadcast threshold."""
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(_optimized_plan(df)) <= threshold
+    return _estimated_bytes(_optimized_plan(df)) <= _broadcast_threshold(df)
+
+
+def is_short_list(df: DataFrame) -> bool:
+    """Whether the session allows broadcasts, and ``df`` has few enough rows for one. Counts them."""
+    return _broadcast_threshold(df) > 0 and df.count() <= MAX_BROADCAST_KEYS
 
 
 def shuffle_width(df: DataFrame) -> int:
@@ -139,7 +153,10 @@ def _join_on(
     how: str,
     condition: Column | None,
     match_nulls: bool,
+    width: int | None = None,
 ) -> DataFrame:
+    if width and not match_nulls:
+        df, other = df.repartition(width, *keys), other.repartition(width, *keys)
     aliases = {key: f"_other_{key}" for key in keys}
     equals = "<=>" if match_nulls else "="
     same_keys = F.expr(" AND ".join(f"`{key}` {equals} `{alias}`" for key, alias in aliases.items()))
@@ -155,5 +172,9 @@ def _estimated_bytes(plan: JavaObject) -> int:
     return int(plan.stats().sizeInBytes())
 
 
+def _broadcast_threshold(df: DataFrame) -> int:
+    return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _max_group_rows(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))

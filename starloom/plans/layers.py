@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starloom import schemas
 from starloom.errors import OutdatedStarWarning
 from starloom.functions.text import match_key
-from starloom.operators.joins import Lookup, anti_unmatched, enrich_left
+from starloom.operators.joins import anti_unmatched, enrich_left
 from starloom.operators.skew import reusable
 from starloom.parallel import parallel_map
 from starloom.plans import star
@@ -200,8 +200,8 @@ class StoredLayers(Layers):
         for key, dimension in dimensions.items():
             wanted = [name for name in attributes if name != key and name in dimension.columns]
             if wanted:
-                lookups.append(Lookup(dimension, F.col(key), F.col(key), wanted, is_unique=True))
-        lines = enrich_left(self._read(f"gold.{schemas.FACT_SALES}"), *lookups)
+                lookups.append(star.dimension_lookup(dimension, key, *wanted))
+        lines = enrich_left(self._read(f"gold.{schemas.FACT_SALES}"), *lookups, spread_by="order_number")
         return lines.select(*star.FACT_NAMES.values(), *attributes)
 
     def unmatched_facts(self, key: str) -> DataFrame:

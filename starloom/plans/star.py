@@ -33,6 +33,11 @@ def erp_lookup(erp: DataFrame, *columns: str) -> Lookup:
     return Lookup(erp, match_key("cid"), match_key("cst_key"), columns)
 
 
+def dimension_lookup(dimension: DataFrame, key: str, *columns: str) -> Lookup:
+    """Finds columns of a stored dimension for fact rows, by ``product_key`` or ``customer_key``."""
+    return Lookup(dimension, F.col(key), F.col(key), columns, is_unique=True, is_catalogue=key == "product_key")
+
+
 def customer_attributes(
     customers: DataFrame, demographics: DataFrame, locations: DataFrame
 ) -> DataFrame:
@@ -98,7 +103,7 @@ def describe_sales(
     of_customer = [name for name in attributes if name not in of_product]
     lines = enrich_left(
         sales,
-        Lookup(products, match_key("product_number"), match_key("sls_prd_key"), of_product),
+        Lookup(products, match_key("product_number"), match_key("sls_prd_key"), of_product, is_catalogue=True),
         Lookup(customers, F.col("customer_id"), F.col("sls_cust_id"), of_customer),
     )
     return lines.selectExpr(*(f"{old} AS {new}" for old, new in FACT_NAMES.items()), *attributes)

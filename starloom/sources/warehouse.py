@@ -16,7 +16,7 @@ from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -194,9 +194,12 @@ class Update:
         """Replace all rows of a table, creating it if it is missing."""
         self.rebuild(name, rows, TableFiles(rows.schema, partition_by=partition_by))
 
-    def rebuild(self, name: str, rows: DataFrame, layout: TableFiles) -> None:
-        """Like ``replace``, for a table whose columns and arrangement are declared."""
-        self.adopt(name, layout.plus(self._write(name, rows, layout)))
+    def rebuild(self, name: str, rows: DataFrame, layout: TableFiles, gather: bool = True) -> None:
+        """Like ``replace``, for a table whose columns and arrangement are declared.
+
+        Without ``gather``, the rows of a sorted table are not shuffled: each task sorts and writes its own.
+        """
+        self.adopt(name, layout.plus(self._write(name, rows, layout, gather)))
 
     def rewrite(self, name: str, part: TableFiles) -> None:
         """Gather some of a table's folders into a new one. Its rows, and so its version, stay the same."""
@@ -230,7 +233,7 @@ class Update:
         """Fill two tables, each given as (name, columns), in a single pass. Returns the good rows' files."""
         folder = self._new_folder(good[0])
         routed = rows.withColumn("verdict", F.when(is_good, "good").otherwise("bad"))
-        routed.write.partitionBy("verdict").parquet(str(folder))
+        _writer(routed).partitionBy("verdict").parquet(str(folder))
         store = self._extend if append else self.adopt
         for verdict, (name, columns) in {"bad": bad, "good": good}.items():
             schema = StructType([rows.schema[column] for column in columns])
@@ -277,13 +280,20 @@ class Update:
         self._folders.append(folder)
         return folder.path
 
-    def _write(self, name: str, rows: DataFrame, layout: TableFiles) -> TableFiles:
+    def _write(self, name: str, rows: DataFrame, layout: TableFiles, gather: bool = True) -> TableFiles:
         folder, partition_by = self._new_folder(name), layout.partition_by
         if partition_by is None:
-            rows.write.parquet(str(folder))
+            _writer(rows).parquet(str(folder))
             return TableFiles(rows.schema, (str(folder),))
         if layout.sort_by:
             # One file for a small partition, and many for a large one.
-            rows = rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, layout.sort_by)
-        rows.write.partitionBy(partition_by).parquet(str(folder))
+            rows = rows.hint("rebalance", partition_by) if gather else rows
+            rows = rows.sortWithinPartitions(partition_by, layout.sort_by)
+        _writer(rows).partitionBy(partition_by).parquet(str(folder))
         return TableFiles(rows.schema, tuple(folder.glob(f"{partition_by}=*")), partition_by)
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """Tables are compressed with Zstandard, unless the session names a codec."""
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", None)
+    return rows.write.option("compression", codec or "zstd")

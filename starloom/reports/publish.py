@@ -4,10 +4,11 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
+from starloom.operators.sizing import bounded_tasks
 from starloom.parallel import parallel_map
 from starloom.plans.layers import Layers
 from starloom.reports import customers, estimates, products, sales
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.warehouse import Update, Warehouse
 
 GOLD_REPORTS: dict[str, Callable[[Layers], DataFrame]] = {
     "gold.report_customers": customers.report_customers,
@@ -20,4 +21,10 @@ GOLD_REPORTS: dict[str, Callable[[Layers], DataFrame]] = {
 def publish_reports(warehouse: Warehouse, layers: Layers, names: Iterable[str] = GOLD_REPORTS) -> None:
     """Rebuild some or all of ``GOLD_REPORTS``; the new figures appear together."""
     with warehouse.update() as update:
-        parallel_map(warehouse.spark, lambda name: update.replace(name, GOLD_REPORTS[name](layers)), names)
+        parallel_map(warehouse.spark, lambda name: _store(update, name, GOLD_REPORTS[name](layers)), names)
+
+
+def _store(update: Update, name: str, report: DataFrame) -> None:
+    # Counting different orders and buyers takes up to two hash table entries for each line of a task.
+    with bounded_tasks(report):
+        update.replace(name, report)

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starloom import schemas
@@ -13,6 +14,7 @@ from starloom.operators import skew
 from starloom.operators.joins import Lookup, enrich_left
 from starloom.operators.sizing import TASK_BYTES_SETTING, bounded_tasks, task_count
 from starloom.plans.layers import open_layers
+from starloom.reports.publish import publish_reports
 from starloom.sources.snapshot import read_table
 from tests.helpers import bag, local_path, plan_of, write_rows
 from tests.test_joins import largest_task_share
@@ -98,3 +100,25 @@ def test_tables_are_compressed_tightly_unless_the_session_names_a_codec(spark, s
     with settings(chosen), warehouse.update() as update:
         update.replace("demo.numbers", spark.range(0, 9, numPartitions=1))
     assert [file.row_group(0).column(0).compression for file in stored_files(warehouse, "demo.numbers")] == [codec]
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of the Parquet writes so far whose folder has the given text in its path."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def noting(writer, path):
+        plans[path] = plan_of(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return lambda part: [plan for path, plan in plans.items() if part in path]
+
+
+def test_orders_and_buyers_per_product_are_counted_by_enough_tasks(
+    spark, warehouse, shop, a_file_per_task, written_plans
+):
+    publish_reports(warehouse, open_layers(spark, shop), ["gold.report_products"])
+    (plan,) = written_plans("gold/report_products")
+    assert min(shuffle_widths(plan)) >= FILES
+    assert bag(warehouse.table("gold.report_products").groupBy().sum("orders", "buyers")) == bag([(LINES, LINES)])

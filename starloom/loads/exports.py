@@ -4,6 +4,7 @@ Each export goes to a new folder, which takes the place of the previous export o
 """
 
 from starloom.operators.ordering import sort_and_number
+from starloom.operators.sizing import bounded_tasks
 from starloom.plans.layers import Layers
 from starloom.reports.measures import order_year
 from starloom.schemas import SALES
@@ -40,5 +41,5 @@ def export_sales_wide(warehouse: Warehouse, layers: Layers) -> None:
     wide = layers.sales_with(*_WIDE_ATTRIBUTES).select(
         order_year(), "order_number", "order_date", *_WIDE_ATTRIBUTES, "sales_amount", "quantity", "price"
     )
-    with warehouse.update() as update:
+    with bounded_tasks(wide), warehouse.update() as update:
         update.replace(WIDE_SALES, wide, partition_by="order_year")

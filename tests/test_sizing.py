@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starloom import schemas
+from starloom.loads import exports
 from starloom.operators import skew
 from starloom.operators.joins import Lookup, enrich_left
 from starloom.operators.sizing import TASK_BYTES_SETTING, bounded_tasks, task_count
@@ -122,3 +123,11 @@ def test_orders_and_buyers_per_product_are_counted_by_enough_tasks(
     (plan,) = written_plans("gold/report_products")
     assert min(shuffle_widths(plan)) >= FILES
     assert bag(warehouse.table("gold.report_products").groupBy().sum("orders", "buyers")) == bag([(LINES, LINES)])
+
+
+@pytest.mark.parametrize("joins", [{}, NO_BROADCASTS])
+def test_no_task_sorts_much_of_the_wide_export(spark, settings, warehouse, shop, a_file_per_task, joins):
+    with settings(joins):
+        exports.export_sales_wide(warehouse, open_layers(spark, shop))
+    sizes = [file.num_rows for file in stored_files(warehouse, exports.WIDE_SALES)]
+    assert sum(sizes) == LINES and max(sizes) < LINES * 0.2

@@ -151,12 +151,13 @@ def join_as_of(
         )
     )
     covers = F.expr(f"unix_date(`{day}`) >= _from AND unix_date(`{day}`) < _until")
+    join = partial(salted_join, how="left", condition=covers, width=join_width(df))
     if spans.where("_block > 1").isEmpty():
-        return salted_join(df, spans, [key], "left", covers).select(*df.columns, *added)
+        return join(df, spans, [key]).select(*df.columns, *added)
 
     blocks = spans.groupBy(key, "_block").agg(F.min("_from").alias("_from"), F.max("_until").alias("_until"))
-    located = salted_join(df, blocks, [key], "left", covers).drop("_from", "_until")
-    return salted_join(located, spans, [key, "_block"], "left", covers).select(*df.columns, *added)
+    located = join(df, blocks, [key]).drop("_from", "_until")
+    return join(located, spans, [key, "_block"]).select(*df.columns, *added)
 
 
 def _keyed_table(lookup: Lookup) -> DataFrame:

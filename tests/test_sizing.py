@@ -15,6 +15,7 @@ from starloom.operators import skew
 from starloom.operators.joins import Lookup, enrich_left
 from starloom.operators.sizing import TASK_BYTES_SETTING, bounded_tasks, task_count
 from starloom.plans.layers import open_layers
+from starloom.reports.products import margin_at_order_date
 from starloom.reports.publish import publish_reports
 from starloom.sources.snapshot import read_table
 from tests.helpers import bag, local_path, plan_of, write_rows
@@ -131,3 +132,10 @@ def test_no_task_sorts_much_of_the_wide_export(spark, settings, warehouse, shop,
         exports.export_sales_wide(warehouse, open_layers(spark, shop))
     sizes = [file.num_rows for file in stored_files(warehouse, exports.WIDE_SALES)]
     assert sum(sizes) == LINES and max(sizes) < LINES * 0.2
+
+
+def test_no_task_costs_many_of_the_lines(spark, settings, shop, a_file_per_task):
+    with settings(NO_BROADCASTS):
+        costed = margin_at_order_date(open_layers(spark, shop))
+        assert largest_task_share(costed) < 0.2
+        assert bag(costed.groupBy("margin").count()) == bag([(3, LINES)])

@@ -7,6 +7,7 @@ from starloom.functions.dates import out_of_order
 from starloom.functions.measures import has_bad_measures
 from starloom.functions.text import match_key
 from starloom.operators.joins import Lookup, enrich_left
+from starloom.operators.sizing import bounded_tasks
 from starloom.plans.layers import Layers
 from starloom.plans.silver import SALES_MEASURES
 from starloom.quality.raw_checks import SALES_DATE_ORDER
@@ -39,7 +40,7 @@ def screen_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) ->
 def quarantine_sales(warehouse: Warehouse, layers: Layers) -> None:
     """Replace the accepted and the quarantined sales together, in one pass over the lines."""
     screened = screen_sales(layers.silver(SALES), layers.silver(PRODUCTS), layers.customer_ids)
-    with warehouse.update() as update:
+    with bounded_tasks(screened), warehouse.update() as update:
         update.split(
             screened,
             is_good=F.col("reasons") == "",

@@ -15,6 +15,7 @@ from starloom.operators import skew
 from starloom.operators.joins import Lookup, enrich_left
 from starloom.operators.sizing import TASK_BYTES_SETTING, bounded_tasks, task_count
 from starloom.plans.layers import open_layers
+from starloom.quality import quarantine
 from starloom.reports.products import margin_at_order_date
 from starloom.reports.publish import publish_reports
 from starloom.sources.snapshot import read_table
@@ -139,3 +140,11 @@ def test_no_task_costs_many_of_the_lines(spark, settings, shop, a_file_per_task)
         costed = margin_at_order_date(open_layers(spark, shop))
         assert largest_task_share(costed) < 0.2
         assert bag(costed.groupBy("margin").count()) == bag([(3, LINES)])
+
+
+@pytest.mark.parametrize("joins", [{}, NO_BROADCASTS])
+def test_no_task_screens_many_of_the_lines(spark, settings, warehouse, shop, a_file_per_task, joins):
+    with settings(joins):
+        quarantine.quarantine_sales(warehouse, open_layers(spark, shop))
+    sizes = [file.num_rows for file in stored_files(warehouse, quarantine.ACCEPTED_SALES)]
+    assert sum(sizes) == LINES and max(sizes) < LINES * 0.2

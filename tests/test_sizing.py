@@ -148,3 +148,15 @@ def test_no_task_screens_many_of_the_lines(spark, settings, warehouse, shop, a_f
         quarantine.quarantine_sales(warehouse, open_layers(spark, shop))
     sizes = [file.num_rows for file in stored_files(warehouse, quarantine.ACCEPTED_SALES)]
     assert sum(sizes) == LINES and max(sizes) < LINES * 0.2
+
+
+@pytest.mark.parametrize("joins", [{}, NO_BROADCASTS])
+def test_orders_and_buyers_of_one_month_are_counted_by_enough_tasks(
+    spark, settings, warehouse, shop, a_file_per_task, written_plans, joins
+):
+    with settings(joins):
+        publish_reports(warehouse, open_layers(spark, shop), ["gold.report_sales_monthly"])
+    (plan,) = written_plans("gold/report_sales_monthly")
+    assert min(shuffle_widths(plan)) >= FILES
+    expected = [(date(2024, 5, 1), LINES, CUSTOMERS, LINES, 5 * LINES)]
+    assert bag(warehouse.table("gold.report_sales_monthly")) == bag(expected)

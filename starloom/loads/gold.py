@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from starloom import schemas
 from starloom.loads.steps import PENDING_LAYER, Counts, Step, replace_counted
+from starloom.operators.sizing import bounded_tasks
 from starloom.plans import star
 from starloom.plans.layers import StoredLayers
 from starloom.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, GOLD_SCHEMAS
@@ -47,6 +48,7 @@ def _load_fact(update: Update) -> Counts:
 
 
 def _store(update: Update, layer: str, table: str, rows: DataFrame) -> Counts:
-    written = replace_counted(update, f"{layer}.{table}", rows, TableFiles(GOLD_SCHEMAS[table]))
+    with bounded_tasks(rows):
+        written = replace_counted(update, f"{layer}.{table}", rows, TableFiles(GOLD_SCHEMAS[table]))
     update.record_sources(f"{layer}.{table}", (f"silver.{source}" for source in _SOURCES[table]))
     return Counts(written)

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starloom import schemas
-from starloom.loads import exports
+from starloom.loads import exports, silver
+from starloom.loads.bronze import adopt_snapshot
+from starloom.loads.queries import warehouse_restart
 from starloom.operators import skew
 from starloom.operators.joins import Lookup, enrich_left
 from starloom.operators.sizing import TASK_BYTES_SETTING, bounded_tasks, task_count
@@ -160,3 +162,22 @@ def test_orders_and_buyers_of_one_month_are_counted_by_enough_tasks(
     assert min(shuffle_widths(plan)) >= FILES
     expected = [(date(2024, 5, 1), LINES, CUSTOMERS, LINES, 5 * LINES)]
     assert bag(warehouse.table("gold.report_sales_monthly")) == bag(expected)
+
+
+def test_neither_a_stopped_nor_a_resumed_load_shuffles_sales_that_fill_their_files(
+    spark, shop, a_file_per_task, written_plans
+):
+    tables = warehouse_restart(spark, shop).where(F.col("table_name") == f"silver.{schemas.SALES}")
+    assert bag(tables.select("run_no", "row_count")) == bag([(2, LINES)])
+    assert [shuffle_widths(plan) for plan in written_plans(f"silver/{schemas.SALES}")] == [[], []]
+
+
+def test_sales_that_would_leave_tiny_files_are_gathered_by_month(
+    warehouse, monkeypatch, shop, a_file_per_task, written_plans
+):
+    monkeypatch.setattr(silver, "MIN_LINES_PER_FILE", LINES_PER_FILE + 1)
+    adopt_snapshot(warehouse, shop)
+    silver.load_if_missing(warehouse, schemas.SALES, datetime(2025, 1, 1))
+    assert warehouse.table(f"silver.{schemas.SALES}").count() == LINES
+    (plan,) = written_plans(f"silver/{schemas.SALES}")
+    assert "REBALANCE" in plan

@@ -28,6 +28,9 @@ from starloom.sources.scratch import materialize
 # The most versions that one row is compared with in the last step of an as-of join.
 VERSIONS_PER_BLOCK = 64
 
+# Spark's broadcast threshold goes by the size of compressed files. As a hash table they can be fifty times as large.
+MAX_BROADCAST_ROWS = 5_000_000
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -35,6 +38,8 @@ class Lookup:
 
     A catalogue is a stored table that tends to be far shorter than the rows, such as the products. While it
     ``is_short_list``, it is broadcast even above Spark's threshold in bytes, which spares the rows a shuffle.
+
+    A table with more than ``max_broadcast_rows`` is shuffled even below that threshold, unless both sides are small.
     """
 
     table: DataFrame
@@ -43,6 +48,7 @@ class Lookup:
     columns: Sequence[str]
     is_unique: bool = False
     is_catalogue: bool = False
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS
 
     @classmethod
     def presence(cls, table: DataFrame, key: Column, on: Column, name: str) -> Lookup:
@@ -56,7 +62,8 @@ def enrich_left(df: DataFrame, *lookups: Lookup, spread_by: str | None = None) -
 
     Null matches nothing, and a key that repeats in a lookup multiplies the row. ``spread_by`` is as in ``salted_join``.
     """
-    shuffled = [place for place, lookup in enumerate(lookups) if not _is_broadcast(lookup, df)]
+    tables = [_keyed_table(lookup, df) for lookup in lookups]
+    shuffled = [place for place, lookup in enumerate(lookups) if not _is_broadcast(lookup, tables[place], df)]
     width = join_width(df) if shuffled else None
     hot_keys = cache(lambda: hot_values(df, [lookups[place].on for place in shuffled], "_key", width))
 
@@ -64,19 +71,21 @@ def enrich_left(df: DataFrame, *lookups: Lookup, spread_by: str | None = None) -
         if place not in shuffled:
             return rows.join(F.broadcast(table), "_key", "left")
         at = shuffled.index(place)
-        return salted_join(
-            rows, table, ["_key"], "left", find_hot=lambda: hot_keys()[at], width=width, spread_by=spread_by
-        )
+        shuffled_join = partial(salted_join, width=width, spread_by=spread_by, may_broadcast=False)
+        return shuffled_join(rows, table, ["_key"], "left", find_hot=lambda: hot_keys()[at])
 
     def bulk(place: int) -> tuple[bool, int]:
         # What a lookup adds travels through all later shuffles. A single column tends to replace its key.
         added = len(lookups[place].columns)
         return added > 1 and place not in shuffled, added
 
-    enriched = df
+    enriched, keyed_by = df, None
     for place in sorted(range(len(lookups)), key=bulk):
-        keyed = enriched.withColumn("_key", lookups[place].on)
-        enriched = _look_up(keyed, lookups[place], partial(join, place)).drop("_key")
+        on = lookups[place].on
+        # Rows that keep their key column need no new shuffle for the next lookup.
+        if not on._jc.equals(keyed_by):
+            enriched, keyed_by = enriched.withColumn("_key", on), on._jc
+        enriched = _look_up(enriched, lookups[place], tables[place], partial(join, place))
     return enriched.select(*df.columns, *(column for lookup in lookups for column in lookup.columns))
 
 
@@ -160,23 +169,24 @@ def join_as_of(
     return join(located, spans, [key, "_block"]).select(*df.columns, *added)
 
 
-def _keyed_table(lookup: Lookup) -> DataFrame:
-    return lookup.table.select(lookup.key.alias("_key"), *lookup.columns).where("_key IS NOT NULL")
+def _keyed_table(lookup: Lookup, rows: DataFrame) -> DataFrame:
+    table = lookup.table.select(lookup.key.alias("_key"), *lookup.columns).where("_key IS NOT NULL")
+    if lookup.columns or (fits_broadcast(table) and is_small(table) and is_small(rows)):
+        return table
+    # With nothing to add, only the few keys that multiply rows matter.
+    repeated = materialize(table.groupBy("_key").count().where("count > 1"))
+    return materialize(salted_join(table, repeated, ["_key"], "left_semi"))
 
 
-def _is_broadcast(lookup: Lookup, rows: DataFrame) -> bool:
-    table = _keyed_table(lookup)
-    # With nothing to add, a catalogue is better cut down to its repeated keys.
-    is_worth_counting = lookup.is_catalogue and bool(lookup.columns)
-    return fits_broadcast(table) or (is_worth_counting and not is_small(rows) and is_short_list(table))
+def _is_broadcast(lookup: Lookup, table: DataFrame, rows: DataFrame) -> bool:
+    if fits_broadcast(table):
+        return (is_small(table) and is_small(rows)) or table.count() <= lookup.max_broadcast_rows
+    return lookup.is_catalogue and not is_small(rows) and is_short_list(table)
 
 
-def _look_up(rows: DataFrame, lookup: Lookup, join: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-    table = _keyed_table(lookup)
-    if not lookup.columns and not fits_broadcast(table):
-        # With nothing to add, only the few keys that multiply rows matter.
-        repeated = materialize(table.groupBy("_key").count().where("count > 1"))
-        table = materialize(salted_join(table, repeated, ["_key"], "left_semi"))
+def _look_up(
+    rows: DataFrame, lookup: Lookup, table: DataFrame, join: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
     crowded = None if lookup.is_unique else hot_groups(table, ["_key"])
     if crowded is None:
         return join(rows, table)

@@ -71,20 +71,27 @@ def salted_join(
     find_hot: Callable[[], DataFrame | None] | None = None,
     width: int | None = None,
     spread_by: str | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which any key of ``df``, also null, may be hot.
 
-    If ``other`` is within the session's broadcast threshold, it is broadcast and ``df`` stays in place.
+    With ``may_broadcast``, an ``other`` within the session's threshold is broadcast and ``df`` stays in place.
     Otherwise a hot key's rows are cut into pieces, and its partners are copied to each piece.
     ``find_hot`` may offer a cheaper way to the result of ``hot_groups`` than counting in ``df``.
     ``width`` fixes the number of partitions of a shuffled join in which null matches nothing.
     If a hot key's rows lie together in the input, name a column in which they differ as ``spread_by``.
     """
-    if fits_broadcast(other):
+    fits = fits_broadcast(other)
+    if fits and may_broadcast:
         return _join_on(df, F.broadcast(other), keys, how, condition, match_nulls)
+
+    def shuffled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+        # Without a hint, Spark would broadcast whatever fits of its own accord.
+        return _join_on(left, right.hint("merge") if fits else right, on, how, condition, match_nulls, width)
+
     hot = find_hot() if find_hot else hot_groups(df, keys, width)
     if hot is None:
-        return _join_on(df, other, keys, how, condition, match_nulls, width)
+        return shuffled_join(df, other, keys)
 
     # The input partition picks the piece. Unlike a random salt, it is the same when a task reruns.
     salt = F.pmod(F.hash(F.spark_partition_id(), spread_by), 2**31 - 1) if spread_by else F.spark_partition_id()
@@ -98,7 +105,7 @@ def salted_join(
         .withColumn("_salt", F.expr("explode(sequence(0, coalesce(_pieces, 1) - 1))"))
         .drop("_pieces")
     )
-    return _join_on(salted, copied, [*keys, "_salt"], how, condition, match_nulls, width).drop("_salt")
+    return shuffled_join(salted, copied, [*keys, "_salt"]).drop("_salt")
 
 
 def join_groups(df: DataFrame, groups: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

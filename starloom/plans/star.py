@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import match_key, prefer_source
+from starloom.operators import skew
 from starloom.operators.joins import Lookup, enrich_left
 from starloom.operators.ordering import number_rows
 from starloom.operators.versions import current_versions
@@ -30,7 +31,8 @@ FACT_NAMES = {
 
 def erp_lookup(erp: DataFrame, *columns: str) -> Lookup:
     """Finds columns of a cleansed ERP table for cleansed customers, by customer number."""
-    return Lookup(erp, match_key("cid"), match_key("cst_key"), columns)
+    # An ERP table is about as long as the customers, so broadcasting a long one spares little shuffling.
+    return Lookup(erp, match_key("cid"), match_key("cst_key"), columns, max_broadcast_rows=skew.MAX_BROADCAST_KEYS)
 
 
 def dimension_lookup(dimension: DataFrame, key: str, *columns: str) -> Lookup:

@@ -16,6 +16,7 @@ from starloom.loads.queries import warehouse_restart
 from starloom.operators import skew
 from starloom.operators.joins import Lookup, enrich_left
 from starloom.operators.sizing import TASK_BYTES_SETTING, bounded_tasks, task_count
+from starloom.plans import star
 from starloom.plans.layers import open_layers
 from starloom.quality import quarantine
 from starloom.reports.products import margin_at_order_date
@@ -80,6 +81,48 @@ def test_sales_are_shuffled_by_product_only_for_a_long_catalogue(
         assert len(shuffle_widths(plan_of(open_layers(spark, shop).fact_sales))) == shuffles
 
 
+@pytest.mark.parametrize(("most_keys", "broadcasts", "shuffles"), [(CUSTOMERS, 2, 0), (CUSTOMERS - 1, 0, 3)])
+def test_long_erp_tables_meet_the_customers_in_one_shuffle_however_few_their_bytes(
+    spark, settings, monkeypatch, shop, most_keys, broadcasts, shuffles
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", most_keys)
+    erp = spark.range(CUSTOMERS).selectExpr("id", "concat('k', id) AS cid")
+    demographics = erp.selectExpr("cid", "make_date(1000 + id, 1, 1) AS bdate", "'Male' AS gen")
+    locations = erp.selectExpr("cid", "string(id) AS cntry")
+    with settings({skew.MAX_GROUP_ROWS_SETTING: "100"}):
+        customers = star.customer_attributes(read_table(spark, shop, schemas.CUSTOMERS), demographics, locations)
+        plan = plan_of(customers)
+        assert (plan.count("BroadcastExchange"), len(shuffle_widths(plan))) == (broadcasts, shuffles)
+        expected = [(n, date(1000 + n, 1, 1), str(n)) for n in range(CUSTOMERS)]
+        assert bag(customers.select("customer_id", "birthdate", "country")) == bag(expected)
+
+
+@pytest.mark.parametrize(("row_copies", "table_copies"), [(1, 1), (30, 1), (1, 30)])
+def test_lookups_that_are_too_long_to_broadcast_keep_nulls_repeats_and_hot_keys(
+    spark, settings, row_copies, table_copies
+):
+    def keyed(copies, name):
+        key = f"CASE WHEN id < {copies} THEN 0 WHEN id < 98 THEN id div 2 END AS key"
+        return spark.range(100).selectExpr(key, f"id AS {name}")
+
+    rows, first, second = keyed(row_copies, "n"), keyed(table_copies, "a").where("a < 90"), keyed(1, "b")
+    lookups = [Lookup(df, F.col("key"), F.col("key"), df.columns[1:], max_broadcast_rows=50) for df in (first, second)]
+    with settings({skew.MAX_GROUP_ROWS_SETTING: "10"}):
+        enriched = enrich_left(rows, *lookups)
+        assert not re.search(r"BroadcastHashJoin \[_key.*LeftOuter", plan_of(enriched))
+        assert bag(enriched) == bag(rows.join(first, "key", "left").join(second, "key", "left"))
+
+
+def test_a_lookup_that_adds_nothing_broadcasts_only_its_repeated_keys(spark, settings, monkeypatch):
+    sent, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda df: sent.append(df.count()) or broadcast(df))
+    products = spark.range(PRODUCTS + 1).selectExpr(f"id % {PRODUCTS} AS key")
+    with settings({skew.MAX_GROUP_ROWS_SETTING: "500"}):
+        lines = enrich_left(spark.range(5_000), Lookup(products, F.col("key"), F.col("id"), []))
+        assert bag(lines) == bag((n,) for n in [0, *range(5_000)])
+    assert max(sent) == 2
+
+
 def test_a_hot_key_is_spread_even_if_its_rows_lie_together(spark, settings):
     rows = spark.range(0, 12_000, numPartitions=2).selectExpr("if(id < 6000, -1, id) AS key", "id AS n")
     known = Lookup.presence(spark.range(-1, 12_000), F.col("id"), F.col("key"), "known")

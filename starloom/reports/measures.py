category_rollup: shuffle each sales line once

Symptom: The subtotals spilled 1,892 MB on 53 million sales lines, and one task already held 338 MB on 5.3 million.
Evidence: The distinct order count sat inside the rollup, so each scan task kept a hash entry per line and depth; 5.3 million lines became 15.0 million shuffled rows (409 MB).
Fix: Shuffle the lines once by order into tasks of bounded size, count an order at its first line in each group, and roll up only the product totals. Hot orders are found first and keep the old aggregation.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1791 -> 622 s, shuffle 3.09 -> 2.16 GB, spill 1.66 -> 0.00 GB, read 0.71 -> 1.03 GB, longest task 94 -> 3 s, peak JVM execution memory of a task 908 -> 369 MB; at 6 GB of input CPU 12198 -> 3571 s, shuffle 36.11 -> 22.24 GB, spill 14.58 -> 0.00 GB, read 5.02 -> 6.92 GB, longest task 38 -> 8 s, peak JVM execution memory of a task 973 -> 436 MB; with hot keys, at 1 GB of input CPU 2142 -> 824 s, shuffle 3.03 -> 2.05 GB, spill 1.69 -> 0.00 GB, read 0.70 -> 1.02 GB, longest task 109 -> 4 s, peak JVM execution memory of a task 908 -> 369 MB.

@@ -30,9 +30,18 @@ def lines() -> Column:
     return F.count("*").alias("lines")
 
 
-def orders() -> Column:
-    """The number of different order numbers, ignoring case."""
-    return F.count_distinct(code_key("order_number")).alias("orders")
+def order_key() -> Column:
+    """The order number in the form in which orders are told apart."""
+    return code_key("order_number")
+
+
+def orders(is_first: Column | None = None) -> Column:
+    """The number of different order numbers, ignoring case.
+
+    If ``is_first`` marks exactly one line of each order in a group, no task has to hold the numbers.
+    """
+    counted = F.count_distinct(order_key()) if is_first is None else F.count_if(is_first & F.isnotnull("order_number"))
+    return counted.alias("orders")
 
 
 def buyers() -> Column:

@@ -7,7 +7,8 @@ from starloom.functions.dates import day_literal
 from starloom.functions.text import match_key
 from starloom.operators.joins import join_as_of
 from starloom.operators.ordering import accumulate_rows, first_rows
-from starloom.operators.skew import reusable, salted_join
+from starloom.operators.sizing import bounded_tasks
+from starloom.operators.skew import hot_groups, join_groups, reusable, salted_join
 from starloom.plans.layers import Layers
 from starloom.reports import measures as m
 from starloom.schemas import PRODUCTS, SALES
@@ -19,6 +20,7 @@ TOP_PRODUCTS = 5
 ABC_LIMITS = {"A": 80, "B": 95}
 
 _HIERARCHY = ("category", "subcategory", "product_key")
+_DEPTH = f"int({len(_HIERARCHY)} - bit_count(grouping_id()))"
 
 
 def report_products(layers: Layers) -> DataFrame:
@@ -32,10 +34,9 @@ def report_products(layers: Layers) -> DataFrame:
 
 def category_rollup(layers: Layers) -> DataFrame:
     """Orders and revenue in total and per category, subcategory and product, at depths 0 to 3."""
-    depth = F.expr(f"int({len(_HIERARCHY)} - bit_count(grouping_id())) AS depth")
-    totals = materialize(
-        layers.sales_with(*_HIERARCHY).rollup(*_HIERARCHY).agg(depth, m.orders(), m.revenue())
-    )
+    lines = layers.sales_with(*_HIERARCHY)
+    with bounded_tasks(lines):
+        totals = materialize(_subtotals(lines))
     parents = totals.where(f"depth < {len(_HIERARCHY)}").selectExpr(
         "depth + 1 AS depth",
         "category AS parent_category",
@@ -158,3 +159,43 @@ def margin_at_order_date(layers: Layers) -> DataFrame:
         "prd_cost AS cost",
         "sls_sales - bigint(sls_quantity) * prd_cost AS margin",
     )
+
+
+def _subtotals(lines: DataFrame) -> DataFrame:
+    """Orders and revenue of every group in the hierarchy, with its ``depth``."""
+    keyed = lines.withColumn("order_number", m.order_key())
+    hot = hot_groups(keyed, ["order_number"])
+    if hot is None:
+        return _subtotals_order_by_order(keyed)
+
+    # Hot orders are too long for a window, but so few that partial aggregation absorbs them.
+    ordinary, of_hot = (join_groups(keyed, hot, ["order_number"], how) for how in ("left_anti", "left_semi"))
+    hot_totals = of_hot.rollup(*_HIERARCHY).agg(F.expr(_DEPTH).alias("depth"), m.orders(), m.revenue())
+    return (
+        _subtotals_order_by_order(ordinary)
+        .unionByName(hot_totals)
+        .groupBy(*_HIERARCHY, "depth")
+        .agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
+    )
+
+
+def _subtotals_order_by_order(lines: DataFrame) -> DataFrame:
+    """Count each order at its first line in a group, so that the counts of products add up to those above them.
+
+    A distinct count within the rollup would hold and shuffle each line once for every depth.
+    """
+    in_order = Window.partitionBy("order_number").orderBy(*_HIERARCHY)
+    # A line is the first in its group at the depth where it differs from the line before, and at all below.
+    differs = [~F.lag(column).over(in_order).eqNullSafe(F.col(column)) for column in ("order_number", *_HIERARCHY)]
+    first_from = F.coalesce(*(F.when(change, depth) for depth, change in enumerate(differs)))
+    orders = {f"orders_{depth}": m.orders(F.col("first_from") <= depth) for depth in range(len(differs))}
+    per_product = (
+        lines.withColumn("first_from", first_from)
+        .groupBy(*_HIERARCHY)
+        .agg(*(count.alias(name) for name, count in orders.items()), m.revenue())
+    )
+    return per_product.rollup(*_HIERARCHY).agg(
+        F.expr(_DEPTH).alias("depth"),
+        F.array(*map(F.sum, orders))[F.expr(_DEPTH)].alias("orders"),
+        F.sum("revenue").alias("revenue"),
+    )

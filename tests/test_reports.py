@@ -131,3 +131,31 @@ def shop(tmp_path_factory):
 @pytest.mark.parametrize("name", EXPECTED)
 def test_report_gives_the_figures_worked_out_by_hand(spark, shop, name):
     assert bag(named_queries()[name](spark, shop)) == bag(EXPECTED[name])
+
+
+def test_subtotals_count_an_order_once_per_group_despite_nulls_and_repeats(spark, tmp_path, both_ways):
+    # Stoves are listed twice, nets have no category, X is no product, and two categories share a subcategory's name.
+    products = [*SHOP[schemas.PRODUCTS], (11, "HO-ST-S", "Stove", 5, "M", datetime(2020, 1, 5), None)]
+    categories = [*SHOP[schemas.CATEGORIES], ("HO_ST", "Home", "Stoves", "No")]
+    orders = {"A": "TLT", "a ": "S", "B": "NX", "C": "S", "": "T", " ": "T", "D": [None], None: "TNX"}
+    sales = [(order, product, None, 0, 0, 0, 1, 1, 1) for order, bought in orders.items() for product in bought]
+    tables = {schemas.PRODUCTS: products, schemas.CATEGORIES: categories, schemas.SALES: sales}
+    rollup = named_queries()["category_rollup"](spark, write_snapshot(tmp_path, tables))
+    assert bag(rollup.drop("share_of_parent")) == bag(
+        [
+            (0, None, None, None, 5, 15),
+            (1, "Camp", None, None, 3, 8),
+            (1, "Home", None, None, 2, 2),
+            (1, None, None, None, 2, 5),
+            (2, "Camp", "Tents", None, 2, 5),
+            (2, "Camp", "Stoves", None, 2, 3),
+            (2, "Home", "Stoves", None, 2, 2),
+            (2, None, None, None, 2, 5),
+            (3, "Camp", "Tents", 1, 2, 5),
+            (3, "Camp", "Stoves", 2, 2, 2),
+            (3, "Camp", "Stoves", 3, 1, 1),
+            (3, None, None, 4, 1, 2),
+            (3, "Home", "Stoves", 5, 2, 2),
+            (3, None, None, None, 2, 3),
+        ]
+    )

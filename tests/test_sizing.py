@@ -19,10 +19,10 @@ from starloom.operators.sizing import TASK_BYTES_SETTING, bounded_tasks, task_co
 from starloom.plans import star
 from starloom.plans.layers import open_layers
 from starloom.quality import quarantine
-from starloom.reports.products import margin_at_order_date
+from starloom.reports.products import category_rollup, margin_at_order_date
 from starloom.reports.publish import publish_reports
 from starloom.sources.snapshot import read_table
-from tests.helpers import bag, local_path, plan_of, write_rows
+from tests.helpers import bag, local_path, plan_of, shuffled_rows, write_rows
 from tests.test_joins import largest_task_share
 
 FILES, LINES_PER_FILE, PRODUCTS, CUSTOMERS = 8, 12_000, 997, 1_009
@@ -207,6 +207,32 @@ def test_orders_and_buyers_of_one_month_are_counted_by_enough_tasks(
     assert bag(warehouse.table("gold.report_sales_monthly")) == bag(expected)
 
 
+@pytest.fixture
+def written_frames(monkeypatch):
+    """The DataFrames that have been written as Parquet so far."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def noting(writer, path):
+        frames.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return frames
+
+
+def test_subtotals_are_counted_by_enough_tasks(spark, shop, a_file_per_task, written_plans):
+    category_rollup(open_layers(spark, shop))
+    (plan,) = (plan for plan in written_plans("stage") if "Expand" in plan)
+    assert min(shuffle_widths(plan)) >= FILES
+
+
+def test_subtotals_shuffle_each_line_once(spark, shop, written_frames):
+    rollup = category_rollup(open_layers(spark, shop))
+    (totals,) = (df for df in written_frames if "orders" in df.columns)
+    assert shuffled_rows(totals) < LINES * 1.2
+    assert bag(rollup.groupBy("depth").sum("orders", "revenue")) == bag((n, LINES, 5 * LINES) for n in range(4))
+
+
 def test_neither_a_stopped_nor_a_resumed_load_shuffles_sales_that_fill_their_files(
     spark, shop, a_file_per_task, written_plans
 ):

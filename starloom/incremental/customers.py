@@ -34,7 +34,7 @@ def upsert_customers(update: Update, feed: DataFrame, as_of: datetime) -> None:
     """The work of ``merge_customer_feed``, as part of a larger update."""
     arriving = audit_stamp(feed.where("cst_id IS NOT NULL"), as_of)
     blocks = [block for (block,) in arriving.select(stored.id_block("cst_id")).distinct().collect()]
-    rivals = update.table(TABLE, blocks).join(arriving.select("cst_id").distinct(), "cst_id", "left_semi")
+    rivals = materialize(update.table(TABLE, blocks).join(arriving.select("cst_id").distinct(), "cst_id", "left_semi"))
     contenders = stored.source_rows(rivals).unionByName(arriving)
     winners = materialize(keep_latest(contenders, ["cst_id"], ["cst_create_date", EXTRACT_DAY]))
     upsert.replace_keys(update, TABLE, F.col("cst_id"), winners.select("cst_id"), stored.customer_rows(winners), rivals)

@@ -41,8 +41,9 @@ def merge_sales_feed(warehouse: Warehouse, feed: DataFrame, as_of: datetime) ->
     arriving = sales_rows(feed.where("sls_ord_num IS NOT NULL"))
     with warehouse.update() as update, short_lived_results():
         sent = materialize(_latest_extracts(arriving))
-        nearby = update.table(TABLE).where(covering_ranges(sent, ORDER_KEY))
-        known = materialize(_latest_extracts(salted_join(nearby, sent, [ORDER_KEY], "left_semi"), MONTH))
+        nearby = _latest_extracts(update.table(TABLE).where(covering_ranges(sent, ORDER_KEY)), MONTH)
+        # With one row per order and month no order is hot, so the stored lines need not be counted first.
+        known = materialize(salted_join(nearby, sent, [ORDER_KEY], "left_semi", find_hot=lambda: None))
         is_merged = (sent[ORDER_KEY] == known[ORDER_KEY]) & (sent[EXTRACT_DAY] <= known[EXTRACT_DAY])
         newer = materialize(sent.join(known, is_merged, "left_anti"))
 

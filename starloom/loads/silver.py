@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from starloom.errors import RejectedData, WarehouseError
 from starloom.functions.dates import is_impossible_int_date
 from starloom.functions.measures import implied_amount
-from starloom.loads.steps import Counts, Step
+from starloom.loads.steps import Counts, Step, replace_counted
 from starloom.operators.sizing import bounded_tasks, task_count
 from starloom.plans.layers import record_load_time
 from starloom.plans.silver import SALES_DATES
 from starloom.plans.stored import SILVER_LAYOUTS, initial_rows
-from starloom.schemas import EXTRACT_DAY, SALES, SOURCE_TABLES
+from starloom.schemas import CUSTOMERS, EXTRACT_DAY, SALES, SOURCE_TABLES
 from starloom.sources.warehouse import Update, Warehouse
 
 # Sales are gathered by month if their files would otherwise hold fewer lines than this on average.
@@ -50,18 +50,20 @@ def _load_table(table: str, as_of: datetime, strict: bool, update: Update) -> Co
     if strict and table == SALES and (fatal := fatal_sales(raw).count()):
         message = f"{fatal} sales lines have an impossible date or an oversized amount."
         raise RejectedData("FATAL_SALES_LINES", message, rows_rejected=fatal)
-    name, discarded = f"silver.{table}", _merged_rows(update, f"silver.{table}")
-    _store(update, table, raw, as_of)
+    discarded = _merged_rows(update, f"silver.{table}")
+    written = _store(update, table, raw, as_of)
     record_load_time(update, table, as_of)
-    return Counts(rows_read=raw.count(), rows_written=update.table(name).count(), rows_discarded=discarded)
+    # Only the customers lose rows. In the other tables, every raw row becomes one cleansed row.
+    read = raw.count() if table == CUSTOMERS else written
+    return Counts(rows_read=read, rows_written=written, rows_discarded=discarded)
 
 
-def _store(update: Update, table: str, raw: DataFrame, as_of: datetime) -> None:
+def _store(update: Update, table: str, raw: DataFrame, as_of: datetime) -> int:
     layout = SILVER_LAYOUTS[table]
     with bounded_tasks(raw):
         rows = initial_rows(table, raw, as_of)
         in_place = table == SALES and task_count(raw) > 1 and _fills_files(rows, layout.partition_by)
-        update.rebuild(f"silver.{table}", rows, layout, gather=not in_place)
+        return replace_counted(update, f"silver.{table}", rows, layout, gather=not in_place)
 
 
 def _fills_files(rows: DataFrame, partition_by: str) -> bool:

@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from starloom.errors import LoadFailed, RejectedData, error_code
 from starloom.loads.log import write_log
@@ -46,10 +46,11 @@ class Step:
 Gate = Callable[[str, Update], None]
 
 
-def replace_counted(update: Update, name: str, rows: DataFrame, layout: TableFiles) -> int:
-    """Replace a table, and count the rows that its new files say they hold."""
-    update.rebuild(name, rows, layout)
-    return update.table(name).count()
+def replace_counted(update: Update, name: str, rows: DataFrame, layout: TableFiles, gather: bool = True) -> int:
+    """Replace a table as ``Update.rebuild`` does, and count its rows while they are written."""
+    written = Observation()
+    update.rebuild(name, rows, layout, gather, written)
+    return written.get["rows"]
 
 
 class Run:

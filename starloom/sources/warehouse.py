@@ -16,7 +16,7 @@ from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -194,12 +194,15 @@ class Update:
         """Replace all rows of a table, creating it if it is missing."""
         self.rebuild(name, rows, TableFiles(rows.schema, partition_by=partition_by))
 
-    def rebuild(self, name: str, rows: DataFrame, layout: TableFiles, gather: bool = True) -> None:
+    def rebuild(
+        self, name: str, rows: DataFrame, layout: TableFiles, gather: bool = True, written: Observation | None = None
+    ) -> None:
         """Like ``replace``, for a table whose columns and arrangement are declared.
 
         Without ``gather``, the rows of a sorted table are not shuffled: each task sorts and writes its own.
+        ``written`` receives the number of ``rows``.
         """
-        self.adopt(name, layout.plus(self._write(name, rows, layout, gather)))
+        self.adopt(name, layout.plus(self._write(name, rows, layout, gather, written)))
 
     def rewrite(self, name: str, part: TableFiles) -> None:
         """Gather some of a table's folders into a new one. Its rows, and so its version, stay the same."""
@@ -280,14 +283,20 @@ class Update:
         self._folders.append(folder)
         return folder.path
 
-    def _write(self, name: str, rows: DataFrame, layout: TableFiles, gather: bool = True) -> TableFiles:
+    def _write(
+        self, name: str, rows: DataFrame, layout: TableFiles, gather: bool = True, written: Observation | None = None
+    ) -> TableFiles:
         folder, partition_by = self._new_folder(name), layout.partition_by
+        if partition_by and layout.sort_by and gather:
+            # One file for a small partition, and many for a large one.
+            rows = rows.hint("rebalance", partition_by)
+        if written is not None:
+            # Counted after the last shuffle, as tasks before it may run again and would then count twice.
+            rows = rows.observe(written, F.count("*").alias("rows"))
         if partition_by is None:
             _writer(rows).parquet(str(folder))
             return TableFiles(rows.schema, (str(folder),))
         if layout.sort_by:
-            # One file for a small partition, and many for a large one.
-            rows = rows.hint("rebalance", partition_by) if gather else rows
             rows = rows.sortWithinPartitions(partition_by, layout.sort_by)
         _writer(rows).partitionBy(partition_by).parquet(str(folder))
         return TableFiles(rows.schema, tuple(folder.glob(f"{partition_by}=*")), partition_by)

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starloom import schemas
-from starloom.loads import exports, silver
+from starloom.incremental.sales import merge_sales_feed
+from starloom.loads import exports, jobs, silver
 from starloom.loads.bronze import adopt_snapshot
+from starloom.loads.log import read_log
 from starloom.loads.queries import warehouse_restart
 from starloom.operators import skew
 from starloom.operators.joins import Lookup, enrich_left
@@ -22,7 +24,7 @@ from starloom.quality import quarantine
 from starloom.reports.products import category_rollup, margin_at_order_date
 from starloom.reports.publish import publish_reports
 from starloom.sources.snapshot import read_table
-from tests.helpers import bag, local_path, plan_of, shuffled_rows, write_rows
+from tests.helpers import bag, local_path, plan_of, shuffled_rows, stated_rows, write_rows
 from tests.test_joins import largest_task_share
 
 FILES, LINES_PER_FILE, PRODUCTS, CUSTOMERS = 8, 12_000, 997, 1_009
@@ -250,3 +252,29 @@ def test_sales_that_would_leave_tiny_files_are_gathered_by_month(
     assert warehouse.table(f"silver.{schemas.SALES}").count() == LINES
     (plan,) = written_plans(f"silver/{schemas.SALES}")
     assert "REBALANCE" in plan
+
+
+@pytest.mark.parametrize("snapshot", ["awkward_snapshot", "empty_snapshot"])
+def test_a_load_logs_true_counts_without_reading_its_tables_again(spark, request, monkeypatch, warehouse, snapshot):
+    adopt_snapshot(warehouse, request.getfixturevalue(snapshot))
+    frame = type(spark.range(0))
+    counted, count = [], frame.count
+    with monkeypatch.context() as patch:
+        patch.setattr(frame, "count", lambda df: counted.append(df.columns) or count(df))
+        jobs.load_layers(warehouse, ["silver", "gold"])
+    assert counted == [schemas.RAW_SCHEMAS[schemas.CUSTOMERS].names]
+
+    steps = read_log(warehouse).dropna(subset=["table_name"]).collect()
+    assert len(steps) == 9
+    for step in steps:
+        assert step.rows_written == warehouse.table(f"{step.layer}.{step.table_name}").count()
+        if step.layer == "silver":
+            assert step.rows_read == warehouse.table(f"bronze.{step.table_name}").count()
+
+
+def test_a_merge_searches_the_stored_sales_once(spark, warehouse, awkward_snapshot, cluster_like, written_plans):
+    adopt_snapshot(warehouse, awkward_snapshot)
+    merge_sales_feed(warehouse, read_table(spark, awkward_snapshot, schemas.SALES_FEED), datetime(2025, 1, 1))
+    assert sum(bool(re.search(r"dwh_order#\d+ >= ", plan)) for plan in written_plans("stage")) == 1
+    merged = warehouse.table(f"silver.{schemas.SALES}", schemas.EXTRACT_DAY)
+    assert bag(merged) == bag(stated_rows(awkward_snapshot, "merge_sales_feed"))

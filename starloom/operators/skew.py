@@ -23,13 +23,20 @@ MAX_BROADCAST_KEYS = 1_000_000
 # Roughly what a whole row takes up in Parquet.
 _STORED_BYTES_PER_ROW = 32
 
+# With so many values for each partition of a shuffle, a sketch is off by at most a sixth of a partition's rows.
+_SKETCHED_PER_PARTITION = 32
+_MIN_SKETCHED, _MAX_SKETCHED = 1_000, 1_000_000
+_SKETCHABLE_TYPES = ("string", "int", "bigint")
+
 
 def hot_groups(df: DataFrame, keys: Sequence[str], width: int | None = None) -> DataFrame | None:
     """The keys with more rows than one task should get, and the ``_pieces`` to cut each into.
 
-    Returns ``None`` if there are none. The result has at most one row per limit's worth of input.
+    Returns ``None`` if there are none. The result has at most about one row per limit's worth of input.
     No key gets more pieces than the shuffle has partitions: ``width``, or else the session's number.
     """
+    if len(keys) == 1:
+        return hot_values(df, [F.col(keys[0])], keys[0], width)[0]
     return None if is_small(df) else hot_among(df.groupBy(*keys).agg(F.count("*").alias("_rows")), keys, width)
 
 
@@ -47,13 +54,22 @@ def hot_values(df: DataFrame, columns: Sequence[Column], name: str, width: int |
     """``hot_groups`` for each of several columns, as a key called ``name``, from one pass over ``df``."""
     if is_small(df):
         return [None] * len(columns)
-    return [hot_among(counts, [name], width) for counts in count_values(df, columns, name, _max_group_rows(df))]
+    frequent = count_values(df, columns, name, _max_group_rows(df), width or shuffle_width(df))
+    return [hot_among(counts, [name], width) for counts in frequent]
+
 
+def count_values(
+    df: DataFrame, columns: Sequence[Column], name: str, above: int = 0, width: int | None = None
+) -> list[DataFrame]:
+    """For each column, its values (as ``name``) that have more ``_rows`` than ``above``. Reads ``df`` once.
 
-def count_values(df: DataFrame, columns: Sequence[Column], name: str, above: int = 0) -> list[DataFrame]:
-    """For each column, its values (as ``name``) that have more ``_rows`` than ``above``. Reads ``df`` once."""
+    With ``width``, the counts need only be close enough to balance a shuffle of so many partitions. Each task
+    then sends a sketch of its commonest values, where exact counts would shuffle every value that it has seen.
+    """
     aliases = [f"_value_{place}" for place in range(len(columns))]
     values = df.select(*(column.alias(alias) for column, alias in zip(columns, aliases)))
+    if width and all(kind in _SKETCHABLE_TYPES for _, kind in values.dtypes):
+        return [counts.where(F.col("_rows") > above) for counts in _sketched_counts(values, name, width)]
     counts = values.groupingSets([[alias] for alias in aliases], *aliases).agg(
         F.count("*").alias("_rows"), *(F.grouping(alias).alias(f"{alias}_unused") for alias in aliases)
     )
@@ -153,6 +169,17 @@ def shuffle_width(df: DataFrame) -> int:
     return int(adaptive or conf.get("spark.sql.shuffle.partitions"))
 
 
+def _sketched_counts(values: DataFrame, name: str, width: int) -> list[DataFrame]:
+    size = min(max(width * _SKETCHED_PER_PARTITION, _MIN_SKETCHED), _MAX_SKETCHED)
+    commonest = (F.expr(f"approx_top_k({column}, {size}, {size}) AS {column}") for column in values.columns)
+    # Merging all sketches into one would be the work of a single task.
+    per_task = materialize(values.groupBy(F.spark_partition_id().alias("_task")).agg(*commonest))
+    return [
+        per_task.select(F.inline(column)).groupBy(F.col("item").alias(name)).agg(F.sum("count").alias("_rows"))
+        for column in values.columns
+    ]
+
+
 def _join_on(
     df: DataFrame,
     other: DataFrame,

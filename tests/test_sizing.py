@@ -278,3 +278,22 @@ def test_a_merge_searches_the_stored_sales_once(spark, warehouse, awkward_snapsh
     assert sum(bool(re.search(r"dwh_order#\d+ >= ", plan)) for plan in written_plans("stage")) == 1
     merged = warehouse.table(f"silver.{schemas.SALES}", schemas.EXTRACT_DAY)
     assert bag(merged) == bag(stated_rows(awkward_snapshot, "merge_sales_feed"))
+
+
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_hot_keys_are_found_without_shuffling_the_other_keys(spark, settings, written_frames, kind):
+    key = f"CAST(CASE id % 10 WHEN 0 THEN -1 WHEN 1 THEN NULL ELSE id END AS {kind}) AS key"
+    rows = spark.range(0, LINES, numPartitions=4).selectExpr(key)
+    with settings({skew.MAX_GROUP_ROWS_SETTING: "4000"}):
+        hot = skew.hot_groups(rows, ["key"])
+    assert bag(hot.selectExpr("int(key)", "_pieces")) == bag([(-1, 3), (None, 3)])
+    assert sum(map(shuffled_rows, written_frames)) < LINES / 100
+
+
+@pytest.mark.parametrize("key", ["int(n)", "string(n)", "array(n)", "binary(string(n))"])
+def test_only_keys_above_the_limit_are_hot_whatever_their_type(spark, settings, key):
+    rows = spark.range(100).selectExpr("CASE WHEN id < 11 THEN -1 WHEN id < 21 THEN -2 ELSE id END AS n")
+    keyed = rows.withColumn("key", F.expr(key))
+    with settings({skew.MAX_GROUP_ROWS_SETTING: "10"}):
+        assert skew.hot_groups(keyed, ["key"]).collect() == [(keyed.first().key, 2)]
+        assert skew.hot_groups(keyed.where("n > 100"), ["key"]) is None

@@ -173,7 +173,9 @@ def _sketched_counts(values: DataFrame, name: str, width: int) -> list[DataFrame
     size = min(max(width * _SKETCHED_PER_PARTITION, _MIN_SKETCHED), _MAX_SKETCHED)
     commonest = (F.expr(f"approx_top_k({column}, {size}, {size}) AS {column}") for column in values.columns)
     # Merging all sketches into one would be the work of a single task.
-    per_task = materialize(values.groupBy(F.spark_partition_id().alias("_task")).agg(*commonest))
+    per_task = values.groupBy(F.spark_partition_id().alias("_task")).agg(*commonest)
+    if len(values.columns) > 1:
+        per_task = materialize(per_task)
     return [
         per_task.select(F.inline(column)).groupBy(F.col("item").alias(name)).agg(F.sum("count").alias("_rows"))
         for column in values.columns

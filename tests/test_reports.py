@@ -159,3 +159,15 @@ def test_subtotals_count_an_order_once_per_group_despite_nulls_and_repeats(spark
             (3, None, None, None, 2, 3),
         ]
     )
+
+
+def test_monthly_figures_hold_with_null_and_repeated_keys(spark, tmp_path, both_ways):
+    # Customer 2 has two locations and so two keys, 9 is no customer, and stoves are listed twice.
+    locations = [("K-2", "DE"), ("K-2", "US")]
+    products = [*SHOP[schemas.PRODUCTS], (11, "HO-ST-S", "Stove", 5, "M", datetime(2020, 1, 5), None)]
+    january = [("A", "T", 1), ("A", "T", 1), ("a ", "T", 1), ("B", "S", 2), ("", None, 9)]
+    days = {20240105: january, 20240201: [("A", "T", 1)], 0: [(None, None, None)] * 3}
+    sales = [(*line, day, 0, 0, 5, 1, 5) for day, lines in days.items() for line in lines]
+    tables = {**SHOP, schemas.LOCATIONS: locations, schemas.PRODUCTS: products, schemas.SALES: sales}
+    report = named_queries()["report_sales_monthly"](spark, write_snapshot(tmp_path, tables))
+    assert bag(report) == bag([(date(2024, 1, 1), 3, 3, 8, 40), (date(2024, 2, 1), 1, 1, 1, 5), (None, 0, 0, 3, 15)])

@@ -297,3 +297,10 @@ def test_only_keys_above_the_limit_are_hot_whatever_their_type(spark, settings,
     with settings({skew.MAX_GROUP_ROWS_SETTING: "10"}):
         assert skew.hot_groups(keyed, ["key"]).collect() == [(keyed.first().key, 2)]
         assert skew.hot_groups(keyed.where("n > 100"), ["key"]) is None
+
+
+def test_finding_the_hot_keys_of_one_column_stores_only_those_keys(spark, settings, written_frames):
+    rows = spark.range(100).selectExpr("if(id < 50, -1, id) AS key")
+    with settings({skew.MAX_GROUP_ROWS_SETTING: "10"}):
+        assert bag(skew.hot_groups(rows, ["key"]).select("key")) == bag([(-1,)])
+    assert [df.columns for df in written_frames] == [["key", "_pieces"]]
